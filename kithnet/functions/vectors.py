@@ -1,0 +1,11 @@
+"""Arrays of a fixed length, used as vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def slot_sums(vector: str, length: int) -> Column:
+    """An aggregate that adds arrays slot by slot, and does so before the shuffle as well."""
+    return F.expr(f"array({', '.join(f'sum({vector}[{slot}])' for slot in range(length))})")

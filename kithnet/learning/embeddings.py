@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.functions.vectors import slot_sums
 from kithnet.operators.graph import FriendGraph
 from kithnet.plans.relay import relay
 from kithnet.plans.staging import materialize
@@ -22,27 +23,20 @@ def user_embeddings(
     Few steps are best, since many would draw a connected group to a single point.
     """
     graph = graph.saved()
-    names = [f"x_{i}" for i in range(dimensions)]
-    length = f"sqrt({_balanced_sum([f'{name} * {name}' for name in names])}) AS length"
-    sums = [F.expr(f"sum({name}) AS {name}") for name in names]
-    weighted = [f"{name} / length / sqrt(friend_count + 1) AS {name}" for name in names]
+    users = graph.friend_counts
+    noise = f"slot -> xxhash64(user_id, {seed}, slot) / pow(2, 63)"
+    vectors = users.selectExpr("*", f"transform(sequence(1, {dimensions}), {noise}) AS vector")
+    sums = [F.expr("count(*) - 1 AS friend_count"), slot_sums("vector", dimensions).alias("vector")]
+    with relay(graph.edges.union(users.select("user_id", "user_id")), graph.hubs) as send:
+        for _ in range(steps):
+            sent = send(_with_length(vectors, "1 / sqrt(friend_count + 1)"))
+            vectors = sent.groupBy("user_id").agg(*sums)
+        return materialize(_with_length(vectors, "1"), "embeddings").toDF(*users.columns, "embedding")
+
 
-    vectors = graph.friend_counts.selectExpr(
-        "*", *(f"xxhash64(user_id, {seed}, {i}) / pow(2, 63) AS {x}" for i, x in enumerate(names))
+def _with_length(vectors: DataFrame, length: str) -> DataFrame:
+    scaled = (
+        "aggregate(vector, 0D, (squares, x) -> squares + x * x,"
+        f" squares -> transform(vector, x -> x / sqrt(squares) * {length}))"
     )
-    to_self = graph.friend_counts.selectExpr("user_id", "user_id AS friend_id")
-    with relay(graph.edges.union(to_self), graph.hubs) as send:
-        for _ in range(steps):
-            sent = send(vectors.selectExpr("*", length).selectExpr("user_id", *weighted))
-            vectors = sent.groupBy("user_id").agg(F.expr("count(*) - 1 AS friend_count"), *sums)
-        unit = f"array({', '.join(f'{name} / length' for name in names)}) AS embedding"
-        vectors = vectors.selectExpr("*", length).selectExpr("user_id", "friend_count", unit)
-        return materialize(vectors, "embeddings")
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    """A sum nested as a shallow tree, which Spark analyses much faster than a long chain."""
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+    return vectors.selectExpr("user_id", "friend_count", f"{scaled} AS vector")

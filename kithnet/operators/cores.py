@@ -11,7 +11,6 @@ from kithnet.operators.triangles import triangles
 from kithnet.plans.relay import Send, relay
 from kithnet.plans.staging import IterationState
 
-_STEPS_PER_CHECK = 4
 _SIDES = (("low", "mid"), ("low", "top"), ("mid", "top"))
 
 
@@ -19,21 +18,28 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, core_number)`` for each user with a friend.
 
     The core number is the largest k such that the user is in a set whose members all have k
-    friends inside it. Starting from their friend counts, all users repeatedly take the largest
-    k for which k friends stand at k or more. The values only fall, and come to rest exactly on
-    the core numbers (Montresor, De Pellegrini and Miorandi, 2013).
+    friends inside it. The sets for all k are peeled at once (Montresor, De Pellegrini and
+    Miorandi, 2013). A user starts in the sets up to their friend count, ``inside[k - 1]`` counts
+    their friends who are still in set k, and the array ends at the last set that they are in.
+    While many users move, friends are counted afresh; later only those who move send anything.
     """
     graph = graph.saved()
-    bounds = graph.friend_counts.toDF("user_id", "core_number")
-    state, total = IterationState("cores"), -1
+    state = IterationState("cores")
+    users, step = graph.friend_counts.toDF("user_id", "core_number"), _recount
     with relay(graph.edges, graph.hubs) as send:
         while True:
-            for _ in range(_STEPS_PER_CHECK):
-                bounds = _tighten(send, bounds)
-            bounds, found = state.advance(bounds, total="sum(core_number)")
-            if found["total"] == total:
-                return graph.friend_counts.join(bounds, "user_id")
-            total = found["total"]
+            moved = step(send, users).selectExpr(
+                "user_id",
+                "inside",
+                "core_number - size(inside) AS sets_left",
+                "bigint(size(inside)) AS core_number",
+            )
+            users, found = state.advance(
+                moved, edges="sum(inside[0])", notices="sum(inside[0] * sets_left)"
+            )
+            if not found["notices"]:
+                return users.selectExpr("user_id", "inside[0] AS friend_count", "core_number")
+            step = _recount if found["notices"] > found["edges"] else _notify
 
 
 def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
@@ -61,14 +67,42 @@ def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
             alive = graph.hubs.join(alive, weak.toDF(*side), side, "left_anti")
 
 
-def _tighten(send: Send, bounds: DataFrame) -> DataFrame:
-    """One step. Friends are counted per value first, so a hub ranks only its distinct values."""
-    at_least = "sum(friends) OVER (PARTITION BY user_id ORDER BY core_number DESC)"
+def _recount(send: Send, users: DataFrame) -> DataFrame:
+    """Add a fresh ``inside`` to each user's ``core_number``.
+
+    Friends are counted per value first, so a hub sorts only its friends' distinct values. An
+    array of length k needs k friends with k friends each, which keeps it short.
+    """
+    descending = "OVER (PARTITION BY user_id ORDER BY core_number DESC)"
+    run = "array_repeat(at_least, int(least(core_number, at_least) - next_lower))"
     return (
-        send(bounds)
+        send(users.select("user_id", "core_number"))
         .groupBy("user_id", "core_number")
-        .agg(F.expr("count(*) AS friends"))
-        .selectExpr("user_id", f"least(core_number, {at_least}) AS held")
+        .count()
+        .selectExpr(
+            "*",
+            f"sum(count) {descending} AS at_least",
+            f"lead(core_number, 1, 0) {descending} AS next_lower",
+        )
+        .where("next_lower < at_least")
+        .groupBy("user_id")
+        .agg(F.expr(f"sort_array(flatten(collect_list({run})), false) AS inside"))
+        .join(users.select("user_id", "core_number").hint("merge"), "user_id")
+    )
+
+
+def _notify(send: Send, users: DataFrame) -> DataFrame:
+    """Lower ``inside`` by the friends who have just left a set."""
+    leavers = users.where("sets_left > 0").drop("inside")
+    losses = (
+        send(leavers)
+        .selectExpr("user_id", "explode(sequence(core_number, core_number + sets_left - 1)) AS at")
+        .groupBy("user_id", "at")
+        .count()
         .groupBy("user_id")
-        .agg(F.expr("max(held) AS core_number"))
+        .agg(F.expr("map_from_entries(collect_list(struct(at, count))) AS lost"))
+    )
+    remaining = "filter(transform(inside, (n, at) -> n - ifnull(lost[at], 0)), (n, at) -> n > at)"
+    return users.join(losses.hint("merge"), "user_id", "left").selectExpr(
+        "user_id", "core_number", f"if(lost IS NULL, inside, {remaining}) AS inside"
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.functions.vectors import slot_sums
 from kithnet.operators.graph import FriendGraph
 from kithnet.plans.ranking import top_rows
 from kithnet.plans.relay import Send, relay
@@ -37,19 +38,19 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
                 .agg(F.expr("min(hops) AS hops"), F.expr("min(sender_id) AS via_id"))
                 .where(f"hops = {len(levels)}")
             )
-            level, found = materialize_measured(level, "level", users="count(*)")
-            if not found["users"]:
+            level = materialize(level, "level")
+            if level.isEmpty():
                 break
             levels.append(level)
     return users.select("user_id").join(reduce(DataFrame.union, levels), "user_id", "left")
 
 
-def broker_scores(graph: FriendGraph, sources: int = 48, seed: int = 0) -> DataFrame:
+def broker_scores(graph: FriendGraph, sources: int = 32, seed: int = 0) -> DataFrame:
     """Estimate betweenness: ``(user_id, friend_count, broker_score, broker_share)``.
 
     ``broker_score`` adds up, over all pairs of other users, the share of their shortest chains
     that pass through the user, and ``broker_share`` divides that by the number of such pairs.
-    Chains are followed from a random choice of ``sources`` at once, one column each. A user
+    Chains are followed from a random choice of ``sources`` at once, one array slot each. A user
     counts for more the farther along a chain they lie, which keeps the estimate unbiased and
     stops it from favouring a source's own friends (Geisberger, Sanders and Schultes, 2008).
     With as many sources as users it is exact.
@@ -59,10 +60,10 @@ def broker_scores(graph: FriendGraph, sources: int = 48, seed: int = 0) -> DataF
     sources = max(1, min(sources, found["total"]))
     chosen = top_rows(users, [F.expr(f"xxhash64(user_id, {seed})"), "user_id"], sources)
     start = chosen.selectExpr(
-        "user_id", *(f"double(place = {i + 1}) AS chains_{i}" for i in range(sources))
+        "user_id", f"transform(sequence(1, {sources}), slot -> double(slot = place)) AS chains"
     )
     with relay(graph.edges, graph.hubs) as send:
-        credits = _credit_backwards(send, _count_chains(send, start))
+        credits = _credit_backwards(send, _count_chains(send, start, sources), sources)
     pair_count = (found["total"] - 1) * (found["total"] - 2) / 2
     scale = found["total"] / sources
     return (
@@ -79,46 +80,48 @@ def broker_scores(graph: FriendGraph, sources: int = 48, seed: int = 0) -> DataF
     )
 
 
-def _count_chains(send: Send, start: DataFrame) -> list[DataFrame]:
-    """Per distance, the number of shortest chains from each source to the users that far away."""
-    names = start.columns[1:]
+def _count_chains(send: Send, start: DataFrame, sources: int) -> list[DataFrame]:
+    """Per distance, the number of shortest ``chains`` from each source to users that far away."""
     # Adding minus infinity blots out the chains of a source that has reached the user already.
-    blot = [F.expr(f"if({name} > 0, double('-inf'), 0) AS {name}") for name in names]
-    total = [F.expr(f"greatest(sum({name}), 0) AS {name}") for name in names]
+    blot = "transform(chains, n -> if(n > 0, double('-inf'), 0))"
+    total = slot_sums("chains", sources).alias("sums")
     levels = [materialize(start, "chains")]
-    reached = [levels[0].select("user_id", *blot)]
     while True:
+        reached = (level.selectExpr("user_id", blot) for level in levels[-2:])
         level = (
-            reduce(DataFrame.unionByName, reached[-2:], send(levels[-1]).drop("sender_id"))
+            reduce(DataFrame.union, reached, send(levels[-1]).select("user_id", "chains"))
             .groupBy("user_id")
-            .agg(*total)
-            .where(f"greatest(0, {', '.join(names)}) > 0")
+            .agg(total)
+            .where("array_max(sums) > 0")
+            .selectExpr("user_id", "transform(sums, n -> greatest(n, 0)) AS chains")
         )
-        level, found = materialize_measured(level, "chains", users="count(*)")
-        if not found["users"]:
+        level = materialize(level, "chains")
+        if level.isEmpty():
             return levels
         levels.append(level)
-        reached.append(level.select("user_id", *blot))
 
 
-def _credit_backwards(send: Send, levels: list[DataFrame]) -> list[DataFrame]:
+def _credit_backwards(send: Send, levels: list[DataFrame], sources: int) -> list[DataFrame]:
     """Per distance, ``(user_id, credit)`` for lying on chains to the users farther out.
 
-    ``onward`` is the weight that one chain arriving at a user gains from all its continuations.
+    ``onward`` is the weight that one chain arriving at a user gains by ending there, plus what
+    it gains ``beyond`` from all its continuations.
     """
-    numbers = range(len(levels[0].columns) - 1)
-    total = [F.expr(f"sum(onward_{i}) AS beyond_{i}") for i in numbers]
-    onward = [
-        F.expr(f"if(chains_{i} > 0, 1 / chains_{i} / hops + ifnull(beyond_{i}, 0), 0) AS onward_{i}")
-        for i in numbers
-    ]
-    products = ", ".join(f"chains_{i} * beyond_{i}" for i in numbers)
-    credit = F.expr(f"hops * aggregate(array({products}), 0D, (sum, x) -> sum + x) AS credit")
-    farther = levels[0].limit(0).toDF("user_id", *(f"onward_{i}" for i in numbers))
+    total = slot_sums("onward", sources).alias("beyond")
+    farther = levels[0].limit(0).toDF("user_id", "onward")
     credits = []
     for hops in range(len(levels) - 1, 0, -1):
-        level = levels[hops].join(send(farther).groupBy("user_id").agg(*total), "user_id", "left")
-        level = level.withColumn("hops", F.lit(hops)).select("user_id", credit, *onward)
+        level = (
+            levels[hops]
+            .join(send(farther).groupBy("user_id").agg(total).hint("merge"), "user_id", "left")
+            .selectExpr(
+                "user_id",
+                "zip_with(chains, ifnull(beyond, array()),"
+                f" (n, gain) -> if(n > 0, 1 / n / {hops} + ifnull(gain, 0), 0)) AS onward",
+                "aggregate(zip_with(chains, beyond, (n, gain) -> n * gain), 0D, (a, b) -> a + b)"
+                f" * {hops} AS credit",
+            )
+        )
         farther = materialize(level, "credits")
         credits.append(farther.select("user_id", "credit"))
     return credits

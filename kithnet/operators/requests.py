@@ -58,7 +58,10 @@ def requested_mutual_profiles(
 ) -> DataFrame:
     """``(request_id, mutual_id, name, state)`` for each mutual friend who has a profile."""
     people = _shared_people(graph.saved(), profiles, answerable(requests), "inner")
-    return lookup(answerable(requests, "request_id"), people, PAIR, "inner").select(
+    # Both sides can be hot: two hubs have many mutual friends, and a pair may be asked for often.
+    people = graph.hubs.deal(people, PAIR, "mutual_id", "share")
+    asked = graph.hubs.copy(answerable(requests, "request_id"), PAIR, "share")
+    return lookup(asked, people, [*PAIR, "share"], "inner").select(
         "request_id", "mutual_id", "person.name", "person.state"
     )
 

@@ -22,8 +22,11 @@ def forward_lists(graph: FriendGraph, carry: str | None = None) -> DataFrame:
     With ``carry``, the array ``carried`` holds that column of the same friendships.
     """
     carried = f", {carry} AS carried" if carry else ""
-    oriented = graph.hubs.with_sizes(graph.friendships, size_a="user_a", size_b="user_b").selectExpr(
-        "if(size_a <= size_b, user_a, user_b) AS low",
+    sized = graph.hubs.with_sizes(graph.friendships, size_a="user_a", size_b="user_b")
+    oriented = sized.selectExpr(
+        # On a nullable key, Spark would filter one side of the lists' self-join for nulls, and
+        # the two sides could no longer share their shuffles.
+        "ifnull(if(size_a <= size_b, user_a, user_b), 0) AS low",
         "struct(greatest(size_a, size_b) AS size, if(size_a <= size_b, user_b, user_a) AS id"
         f"{carried}) AS friend",
     )

@@ -75,13 +75,13 @@ class Hubs:
         dealt, copied = self.deal(rows, hot or on, spread), self.copy(other, hot or on)
         return dealt.join(copied, [*on, SALT], how).drop(SALT)
 
-    def deal(self, rows: DataFrame, hot: Sequence[str], spread: str) -> DataFrame:
+    def deal(self, rows: DataFrame, hot: Sequence[str], spread: str, name: str = SALT) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
-        return rows.selectExpr("*", f"pmod(hash({spread}), {self._salt_count(hot)}) AS {SALT}")
+        return rows.selectExpr("*", f"pmod(hash({spread}), {self._salt_count(hot)}) AS {name}")
 
-    def copy(self, rows: DataFrame, hot: Sequence[str]) -> DataFrame:
+    def copy(self, rows: DataFrame, hot: Sequence[str], name: str = SALT) -> DataFrame:
         """Repeat each row with every salt that :meth:`deal` can give to its key."""
-        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(hot)} - 1)) AS {SALT}")
+        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(hot)} - 1)) AS {name}")
 
     def _salt_count(self, hot: Sequence[str]) -> str:
         shares = ", ".join(f"1 + {self._named_size(key)} div {self.threshold}" for key in hot)

@@ -14,7 +14,7 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     ``position`` orders the lines of a file, also when many tasks read it. Without
     ``line_end``, a line ends at a line feed, a carriage return or both.
     """
-    return spark.read.text(str(path), lineSep=line_end).selectExpr(
+    return spark.read.text(str(path), lineSep=line_end, recursiveFileLookup=True).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
         "struct(_metadata.file_block_start AS split_start,"
         " monotonically_increasing_id() AS row_id) AS position",
@@ -48,8 +48,10 @@ def restore_text(lines: DataFrame, path: str, keep_order: bool = True) -> None:
     """Write an archive of ``(file_name, line_no, line_text)`` rows as a folder of text files.
 
     With ``keep_order`` the new files, taken by name, hold the lines in their old order; a large
-    file is written by several tasks. Without it nothing is shuffled.
+    file is written by several tasks. Without it nothing is shuffled, and each old file becomes
+    a subfolder.
     """
     if keep_order:
-        lines = lines.orderBy("file_name", "line_no")
-    lines.select("line_text").write.text(str(path))
+        lines.orderBy("file_name", "line_no").select("line_text").write.text(str(path))
+    else:
+        lines.select("file_name", "line_text").write.partitionBy("file_name").text(str(path))

@@ -53,7 +53,7 @@ def write_text(rows: DataFrame, path: str, layout: Layout, ordered: bool = False
     folder.require_absent()
     lines = rows.withColumn("line", F.concat_ws("\t", F.expr(layout.key), layout.value()))
     if layout.ranked:
-        lines = lines.coalesce(1).sortWithinPartitions("place")
+        lines = lines.repartition(1).sortWithinPartitions("place")
     else:
         # A tab sorts before every character of a key, so lines sort as their keys do.
         lines = lines.orderBy("line") if ordered else lines.sortWithinPartitions("line")

@@ -13,28 +13,36 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 
 from kithnet.errors import KithnetError
 from kithnet.jobs import loads, reports
+from kithnet.queries.catalog import QUERIES
 from kithnet.session import build_session
 from kithnet.sources.exports import TextOptions
+from kithnet.sources.folders import publishing
 
 
 class Command(NamedTuple):
     job: Callable[..., object]
     summary: str
-    paths: tuple[str, ...]
+    positionals: tuple[str, ...]
     flags: tuple[str, ...] = ("--strict",)
 
 
-PATHS = {
-    "adjacency_path": "friend-list text: one file or a folder",
-    "profile_path": "user text: one file or a folder",
-    "stage_path": "folder of the intermediate result",
-    "output_path": "folder to write",
-}
+def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
+    """Run the named query on a data folder and publish its result as Parquet."""
+    with publishing(spark, output_path) as draft:
+        QUERIES[name](spark, data_dir).write.parquet(draft)
+
 
-FLAGS = {
+ARGUMENTS = {
+    "adjacency_path": {"help": "friend-list text: one file or a folder"},
+    "profile_path": {"help": "user text: one file or a folder"},
+    "stage_path": {"help": "folder of the intermediate result"},
+    "output_path": {"help": "folder to write"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "data_dir": {"help": "folder of the network's Parquet tables"},
     "--strict": {"action": "store_true", "help": "fail on any line with an unreadable id"},
     "--ordered": {"action": "store_true", "help": "sort across the files, not just within each"},
     "--drop-unknown": {"action": "store_true", "help": "skip users with no friend of known age"},
@@ -109,6 +117,9 @@ COMMANDS = {
         "rewrite the lists with only two-sided entries",
         ("adjacency_path", "output_path"),
     ),
+    "query": Command(
+        save_query, "save any query's result as Parquet", ("name", "data_dir", "output_path"), ()
+    ),
 }
 
 
@@ -133,8 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, command in COMMANDS.items():
         job = jobs.add_parser(name, help=command.summary, description=command.summary)
-        for path in command.paths:
-            job.add_argument(path, help=PATHS[path])
-        for flag in command.flags:
-            job.add_argument(flag, **FLAGS[flag])
+        for argument in command.positionals + command.flags:
+            job.add_argument(argument, **ARGUMENTS[argument])
     return parser

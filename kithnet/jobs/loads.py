@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kithnet.errors import RejectedLinesError
 from kithnet.jobs.reports import text_job
 from kithnet.operators import lists
-from kithnet.operators.graph import edges
 from kithnet.plans.staging import materialize
 from kithnet.sources.exports import TextOptions, parse_adjacency_lines, parse_profile_lines
 from kithnet.sources.folders import publishing
@@ -37,7 +36,7 @@ def load_edges(
 ) -> DataFrame:
     """Write and return the Parquet table ``(user_id, friend_id, times_listed, listed_back)``."""
     with text_job(spark, output_path, options) as (intake, draft):
-        table = lists.counted_edges(edges(intake.adjacency(adjacency_path)))
+        table = lists.counted_edges(intake.adjacency(adjacency_path))
         table.write.parquet(draft)
     return spark.read.schema(table.schema).parquet(output_path)
 

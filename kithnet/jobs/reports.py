@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.operators import ages, mutual
-from kithnet.operators.graph import edges
 from kithnet.sources import reports
 from kithnet.sources.exports import Intake, TextOptions
 from kithnet.sources.folders import Folder, publishing
@@ -123,8 +122,8 @@ def write_age_report(
 ) -> None:
     """Write ``id<TAB>address,age`` for the ``k`` users whose youngest friend is oldest."""
     with text_job(spark, output_path, options) as (intake, draft):
-        links, profiles = edges(intake.adjacency(adjacency_path)), intake.profiles(profile_path)
-        ranking = ages.top_users_by_youngest_friend(links, profiles, k, as_of_year, drop_unknown)
+        lists, profiles = intake.adjacency(adjacency_path), intake.profiles(profile_path)
+        ranking = ages.top_users_by_youngest_friend(lists, profiles, k, as_of_year, drop_unknown)
         reports.write_text(ranking, draft, reports.AGE_RANKING)
 
 
@@ -172,7 +171,7 @@ def write_all_reports(
         _write_mutual_profiles(lists_path, profiles(), draft, ordered=False)
 
     def write_ages(draft: str) -> None:
-        ranking = ages.top_users_by_youngest_friend(edges(adjacency()), profiles(), k, as_of_year)
+        ranking = ages.top_users_by_youngest_friend(adjacency(), profiles(), k, as_of_year)
         reports.write_text(ranking, draft, reports.AGE_RANKING)
 
     lists_path = f"{output_path}/{REPORT_NAMES[0]}"

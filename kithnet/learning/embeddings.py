@@ -27,11 +27,12 @@ def user_embeddings(
     noise = f"slot -> xxhash64(user_id, {seed}, slot) / pow(2, 63)"
     vectors = users.selectExpr("*", f"transform(sequence(1, {dimensions}), {noise}) AS vector")
     sums = [F.expr("count(*) - 1 AS friend_count"), slot_sums("vector", dimensions).alias("vector")]
-    with relay(graph.edges.union(users.select("user_id", "user_id")), graph.hubs) as send:
+    with relay(graph.edges.union(graph.self_edges), graph.hubs) as send:
         for _ in range(steps):
             sent = send(_with_length(vectors, "1 / sqrt(friend_count + 1)"))
             vectors = sent.groupBy("user_id").agg(*sums)
-        return materialize(_with_length(vectors, "1"), "embeddings").toDF(*users.columns, "embedding")
+        vectors = materialize(_with_length(vectors, "1"), "embeddings")
+    return vectors.withColumnRenamed("vector", "embedding")
 
 
 def _with_length(vectors: DataFrame, length: str) -> DataFrame:

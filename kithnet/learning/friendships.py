@@ -7,14 +7,13 @@ before it, and the outcomes of held-out pairs reach no model.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithnet.functions.dates import birth_year
 from kithnet.functions.ids import ordered_pair
 from kithnet.learning.models import held_out, with_probability
 from kithnet.operators.graph import ENTRY, PAIR, FriendGraph
-from kithnet.operators.pairs import shared_friends, summarize_pairs
-from kithnet.operators.requests import answerable
+from kithnet.operators.pairs import describe_pairs
+from kithnet.operators.requests import requested_pairs
 from kithnet.operators.triangles import mutual_counts
 from kithnet.plans.staging import materialize
 
@@ -41,10 +40,7 @@ def predict_friendships(
     A pair is ``befriended`` if each of the two adds the other at some time.
     """
     graph = graph.saved()
-    strangers = answerable(requests).join(graph.friendships, PAIR, "left_anti")
-    pairs = summarize_pairs(
-        strangers, shared_friends(graph, strangers), "count(mutual_id) AS mutual_count"
-    )
+    pairs = describe_pairs(graph, requested_pairs(requests)).where("NOT are_friends")
     befriended = FriendGraph.from_links(changes.where("change_kind = 'add'")).friendships
     return _score_pairs(graph, profiles, pairs, befriended, "befriended")
 

@@ -17,7 +17,7 @@ _REGULARIZATION = 1e-4
 
 
 def held_out(user_id: str) -> str:
-    """The SQL condition for the fifth of all ids that is kept from training, to judge models."""
+    """The SQL condition for the fifth of all ids that is kept back to evaluate models."""
     return f"pmod({user_id}, 5) = 0"
 
 

@@ -28,5 +28,5 @@ def user_segments(graph: FriendGraph, segments: int = 6, seed: int = 0) -> DataF
         return users.withColumn("segment", F.lit(0))
     scaled = [f"{trait} / {found[name] or 1.0}D" for name, trait in zip(spreads, TRAITS)]
     points = with_vector(users, scaled)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")

@@ -4,7 +4,8 @@ The inputs go by these names throughout:
 
 * ``adjacency``: ``(user_id, friends array<bigint>)``, possibly several rows per user.
 * ``links``: ``(user_id, friend_id[, listed_at])``, one row each time a user lists someone.
-  Nulls, repeats, self entries and one-sided entries are all allowed.
+  Nulls, repeats, self entries and one-sided entries are all allowed, and ``adjacency`` may be
+  given instead.
 * ``profiles``: ``(user_id, name, address, state, birth_date)``, one row per user.
 * ``graph``: a :class:`~kithnet.operators.graph.FriendGraph` of two-sided friendships.
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.operators.components import name_groups
-from kithnet.operators.graph import FriendGraph, both_directions
+from kithnet.operators.graph import PAIR, FriendGraph, both_directions
 from kithnet.operators.triangles import mutual_counts
 from kithnet.plans.relay import Send, relay
 from kithnet.plans.staging import IterationState
@@ -26,14 +26,13 @@ def friend_communities(
     ``settled_share`` of them have it. A friend weighs more for every mutual friend and less
     for having many friends, so a hub can't flood the network with its label.
     """
-    graph = graph.saved()
-    ties = both_directions(mutual_counts(graph)).selectExpr(
+    graph = graph.with_friendships(mutual_counts(graph)).saved()
+    ties = both_directions(graph.friendships).selectExpr(
         "user_id", "friend_id", "1 + mutual_count AS closeness"
     )
-    to_self = graph.friend_counts.selectExpr("user_id", "user_id AS friend_id", "0")
     labels = graph.friend_counts.selectExpr("*", "user_id AS label")
     state = IterationState("communities")
-    with relay(ties.union(to_self), graph.hubs) as send:
+    with relay(ties.union(graph.self_edges.selectExpr("*", "0")), graph.hubs) as send:
         for step in range(1, max_steps + 1):
             labels = _adopt(send, labels, f"{seed}, {step}")
             if step % _STEPS_PER_CHECK == 0 or step == max_steps:
@@ -43,17 +42,25 @@ def friend_communities(
     return name_groups(labels, "community")
 
 
-def modularity(graph: FriendGraph, communities: DataFrame) -> DataFrame:
-    """One row with the ``modularity`` of a division ``(user_id, community_id)``."""
-    ends = graph.attach_to_ends(graph.friendships, communities.select("user_id", "community_id"))
+def community_summary(graph: FriendGraph, communities: DataFrame) -> DataFrame:
+    """How well each community of a division ``(user_id, community_id, community_size)`` holds.
+
+    Returns its size, its friendships inside and to outsiders, and its ``modularity``: the share
+    of all friendships that lie inside it, less the share that chance would put there. That
+    column adds up to the modularity of the division.
+    """
+    graph = graph.saved()
+    all_ends = 2 * graph.friendships.count()
+    ends = graph.attach_to_ends(graph.friendships.select(*PAIR), communities, "inner")
+    inside = "count_if(community_id = friend_community_id)"
     return (
-        both_directions(ends, "community_id")
-        .groupBy("community_id")
+        both_directions(ends, "community_id", "community_size")
+        .groupBy("community_id", "community_size")
         .agg(
-            F.expr("count(*) AS ends"),
-            F.expr("count_if(community_id = friend_community_id) AS inside"),
+            F.expr(f"{inside} div 2 AS inside_friendships"),
+            F.expr(f"count(*) - {inside} AS outside_friendships"),
+            F.expr(f"{inside} / {all_ends} - pow(count(*) / {all_ends}, 2) AS modularity"),
         )
-        .selectExpr("sum(inside) / sum(ends) - sum(pow(ends, 2)) / pow(sum(ends), 2) AS modularity")
     )
 
 
@@ -76,6 +83,9 @@ def _adopt(send: Send, labels: DataFrame, draw: str) -> DataFrame:
             F.expr("max(if(is_own, label, NULL)) AS own"),
         )
         .selectExpr(
-            "user_id", "friend_count", f"if({rests}, own, best) AS label", "own = best AS is_settled"
+            "user_id",
+            "friend_count",
+            f"if({rests}, own, best) AS label",
+            "own = best AS is_settled",
         )
     )

@@ -78,8 +78,8 @@ def component_labels(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -
             links.orderBy("scope", "one", "other")
             .mapInArrow(merge, "scope bigint, node bigint, label bigint")
             .groupBy(*_NODE)
-            .agg(F.expr("collect_set(label) AS labels"))
-            .selectExpr(*_NODE, "array_min(labels) AS label", "array_remove(labels, label) AS rivals")
+            .agg(F.expr("min(label) AS label"), F.expr("collect_set(label) AS labels"))
+            .selectExpr(*_NODE, "label", "array_remove(labels, label) AS rivals")
         )
         seen, found = materialize_measured(seen, "contraction", open_links="sum(size(rivals))")
         passes.append(seen.drop("rivals"))

@@ -60,8 +60,8 @@ def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
             .agg(F.expr("count(*) AS support_count"))
         )
         weak = support.where(f"support_count < {min_support}").drop("support_count")
-        weak, found = weak_state.advance(weak, sides="count(*)")
-        if not found["sides"]:
+        weak, _ = weak_state.advance(weak)
+        if weak.isEmpty():
             return support.select(*ordered_pair("one", "other"), "support_count")
         for side in _SIDES:
             alive = graph.hubs.join(alive, weak.toDF(*side), side, "left_anti")

@@ -78,7 +78,7 @@ def _growing_balls(
     if max_hops < 1:
         raise ValueError("the number of hops must be positive")
     graph = graph.saved()
-    closed = graph.edges.union(graph.friend_counts.selectExpr("user_id", "user_id AS same"))
+    closed = graph.edges.union(graph.self_edges)
     balls = closed.groupBy("user_id").agg(
         F.expr("count(*) - 1 AS friend_count"),
         F.expr(f"hll_sketch_agg(friend_id, {sketch_bits}) AS ball"),

@@ -9,21 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.ids import ordered_pair
-from kithnet.plans.skew import Hubs, fits_broadcast
+from kithnet.plans.sizes import fits_broadcast
+from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import materialize
 
 ENTRY = ["user_id", "friend_id"]
 PAIR = ["user_a", "user_b"]
 
 
-def edges(adjacency: DataFrame) -> DataFrame:
-    """``(user_id, friend_id)`` for every list entry, repeats included."""
-    return adjacency.selectExpr("user_id", "explode(friends) AS friend_id")
+def edges(lists: DataFrame) -> DataFrame:
+    """Turn ``adjacency`` into ``links``, repeats included; ``links`` stay as they are."""
+    if "friend_id" in lists.columns:
+        return lists
+    return lists.selectExpr("user_id", "explode(friends) AS friend_id")
 
 
 def entries(links: DataFrame) -> DataFrame:
     """``(user_id, friend_id)`` for the rows that have both ids, repeats included."""
-    return links.select(*ENTRY).where("user_id IS NOT NULL AND friend_id IS NOT NULL")
+    return edges(links).select(*ENTRY).where("user_id IS NOT NULL AND friend_id IS NOT NULL")
 
 
 def entries_with(
@@ -47,7 +50,8 @@ def friend_pairs(links: DataFrame) -> DataFrame:
     """
     time = "listed_at" if "listed_at" in links.columns else "timestamp(NULL)"
     directions = (
-        links.where("user_id <> friend_id")
+        edges(links)
+        .where("user_id <> friend_id")
         .groupBy(*ordered_pair(*ENTRY))
         .agg(
             F.expr("bool_or(user_id < friend_id) AS a_lists"),
@@ -92,7 +96,7 @@ class FriendGraph:
         """The friendships in ``links``; with ``dated`` they keep their ``friends_since``."""
         friendships = friend_pairs(links).where("listed_by = 'both'")
         columns = [*PAIR, "friends_since"] if dated else PAIR
-        return cls(friendships.select(*columns), Hubs(links, "user_id"))
+        return cls(friendships.select(*columns), Hubs(edges(links), "user_id"))
 
     def saved(self) -> FriendGraph:
         """The same graph, computed once, for operators that read it several times."""
@@ -114,6 +118,11 @@ class FriendGraph:
         """``(user_id, friend_count)`` for the users who have a friend."""
         return self.edges.groupBy("user_id").agg(F.expr("count(*) AS friend_count"))
 
+    @cached_property
+    def self_edges(self) -> DataFrame:
+        """An edge from each user to themselves, by which they keep a value between steps."""
+        return self.friend_counts.selectExpr("user_id", "user_id AS friend_id")
+
     def attach_to_ends(self, pairs: DataFrame, per_user: DataFrame, how: str = "left") -> DataFrame:
         """Add each column of ``per_user`` to ``pairs`` twice, as ``<name>_a`` and ``<name>_b``."""
         names = [column for column in per_user.columns if column != "user_id"]

@@ -13,6 +13,7 @@ from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import IterationState, materialize
 
 _STEPS_PER_CHECK = 4
+_CARRIED = ("list_size", "previous", "score")
 
 
 def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -61,15 +62,12 @@ def _step(send: Send, scores: DataFrame, damping: float, momentum: float) -> Dat
 
     Users' own values travel with the messages, so ``scores`` is read once and steps can chain.
     """
-    own = "FILTER (WHERE sender_id = user_id)"
+    own = [f"max(if(sender_id = user_id, {name}, NULL)) AS {name}" for name in _CARRIED]
     passed_on = "sum(if(sender_id = user_id, 0, try_divide(score, list_size)))"
     return (
         send(scores)
         .groupBy("user_id")
-        .agg(
-            F.expr(f"{1 - damping}D + {damping}D * {passed_on} AS solved"),
-            *(F.expr(f"max({name}) {own} AS {name}") for name in ("list_size", "previous", "score")),
-        )
+        .agg(F.expr(f"{1 - damping}D + {damping}D * {passed_on} AS solved"), *map(F.expr, own))
         .selectExpr(
             "user_id",
             "list_size",

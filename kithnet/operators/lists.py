@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.ids import ordered_pair
-from kithnet.operators.graph import ENTRY, both_directions, edges
+from kithnet.operators.graph import ENTRY, both_directions, edges, entries
 
 
 def merge_lists(adjacency: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def counted_edges(links: DataFrame) -> DataFrame:
     A self entry counts as listed back.
     """
     pairs = (
-        links.where("user_id IS NOT NULL AND friend_id IS NOT NULL")
+        entries(links)
         .groupBy(*ordered_pair(*ENTRY))
         .agg(
             F.expr("count_if(user_id <= friend_id) AS times_a"),
@@ -57,7 +57,7 @@ def graph_violations(adjacency: DataFrame, profiles: DataFrame | None = None) ->
     ``profiles`` has a 'missing_profile'.
     """
     of_entries = _findings(
-        counted_edges(edges(adjacency)),
+        counted_edges(adjacency),
         "friend_id",
         one_sided="NOT listed_back",
         self_loop="user_id = friend_id",
@@ -78,7 +78,7 @@ def graph_violations(adjacency: DataFrame, profiles: DataFrame | None = None) ->
 
 def repair_lists(adjacency: DataFrame) -> DataFrame:
     """``(user_id, friends, dropped_count)``: each user's two-sided entries, once and ascending."""
-    judged = counted_edges(edges(adjacency)).selectExpr(
+    judged = counted_edges(adjacency).selectExpr(
         "user_id", "if(listed_back, nullif(friend_id, user_id), NULL) AS kept_id", "times_listed"
     )
     return (
@@ -113,7 +113,7 @@ def reconcile(adjacency: DataFrame, links: DataFrame) -> DataFrame:
 
 def list_reciprocity(links: DataFrame) -> DataFrame:
     """Per id: how many others it lists, how many list it, and for how many both hold."""
-    listed = counted_edges(links.where("user_id <> friend_id"))
+    listed = counted_edges(links).where("user_id <> friend_id")
     ends = listed.selectExpr(
         "stack(2, user_id, true, friend_id, false) AS (id, lists)", "listed_back"
     )

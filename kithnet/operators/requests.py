@@ -15,23 +15,16 @@ from kithnet.functions.dates import micros, period_number
 from kithnet.functions.ids import ordered_pair
 from kithnet.operators.changes import USABLE_FRIEND_CHANGE
 from kithnet.operators.graph import PAIR, FriendGraph
-from kithnet.operators.pairs import (
-    flag_friends,
-    shared_counts,
-    shared_friends,
-    smaller_first,
-    summarize_pairs,
-)
-from kithnet.plans.skew import lookup
+from kithnet.operators.pairs import connected_pairs, describe_pairs, shared_friends, smaller_first
+from kithnet.plans.skew import lookup, lookup_distinct
 from kithnet.plans.staging import materialize
 
 ANSWERABLE = "ifnull(user_id <> other_id, false)"
 
 
-def answerable(requests: DataFrame, *kept: str) -> DataFrame:
-    """The distinct ``(user_a, user_b, *kept)`` of requests that name two different users."""
-    pairs = requests.where(ANSWERABLE).select(*ordered_pair("user_id", "other_id"), *kept)
-    return pairs.distinct()
+def requested_pairs(requests: DataFrame) -> DataFrame:
+    """The distinct ``(user_a, user_b)`` of the requests that name two different users."""
+    return _with_pair(requests).select(*PAIR).distinct()
 
 
 def requested_mutual_friends(graph: FriendGraph, requests: DataFrame) -> DataFrame:
@@ -39,17 +32,15 @@ def requested_mutual_friends(graph: FriendGraph, requests: DataFrame) -> DataFra
 
     All three are null unless the request names two different users.
     """
-    graph = graph.saved()
-    pairs = answerable(requests)
-    answers = summarize_pairs(
-        flag_friends(graph, pairs),
-        shared_friends(graph, pairs),
-        "count(mutual_id) AS mutual_count",
-        "sort_array(collect_list(mutual_id)) AS mutual_friends",
+    answers = connected_pairs(graph.saved(), requested_pairs(requests))
+    requests = requests.select("request_id", "user_id", "other_id")
+    answered = lookup_distinct(_with_pair(requests), answers, PAIR).selectExpr(
+        *requests.columns,
+        "ifnull(are_friends, false) AS are_friends",
+        "ifnull(mutual_count, 0) AS mutual_count",
+        "ifnull(mutual_friends, array()) AS mutual_friends",
     )
-    asked = ["request_id", "user_id", "other_id"]
-    answered = lookup(answerable(requests, *asked), answers, PAIR).drop(*PAIR)
-    unanswered = requests.where(f"NOT {ANSWERABLE}").select(*asked).distinct()
+    unanswered = requests.where(f"NOT {ANSWERABLE}").distinct()
     return answered.unionByName(unanswered, allowMissingColumns=True)
 
 
@@ -57,11 +48,11 @@ def requested_mutual_profiles(
     graph: FriendGraph, profiles: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """``(request_id, mutual_id, name, state)`` for each mutual friend who has a profile."""
-    people = _shared_people(graph.saved(), profiles, answerable(requests), "inner")
+    people = _shared_people(graph.saved(), profiles, requested_pairs(requests), "inner")
     # Both sides can be hot: two hubs have many mutual friends, and a pair may be asked for often.
     people = graph.hubs.deal(people, PAIR, "mutual_id", "share")
-    asked = graph.hubs.copy(answerable(requests, "request_id"), PAIR, "share")
-    return lookup(asked, people, [*PAIR, "share"], "inner").select(
+    asked = graph.hubs.copy(_with_pair(requests).select("request_id", *PAIR), PAIR, "share")
+    return lookup_distinct(asked, people, [*PAIR, "share"], "inner").select(
         "request_id", "mutual_id", "person.name", "person.state"
     )
 
@@ -71,14 +62,17 @@ def request_answers(graph: FriendGraph, profiles: DataFrame, requests: DataFrame
 
     The count covers all mutual friends; the array holds those with a profile, by id.
     """
-    pairs = answerable(requests)
-    answers = summarize_pairs(
-        pairs,
-        _shared_people(graph.saved(), profiles, pairs, "left"),
-        "count(mutual_id) AS mutual_count",
-        "sort_array(collect_list(person)) AS mutual_profiles",
+    answers = (
+        _shared_people(graph.saved(), profiles, requested_pairs(requests), "left")
+        .groupBy(*PAIR)
+        .agg(F.expr("count(*) AS mutual_count"), F.expr("collect_list(person) AS people"))
+    )
+    asked = _with_pair(requests).select("request_id", *PAIR)
+    return lookup_distinct(asked, answers, PAIR).selectExpr(
+        "request_id",
+        "ifnull(mutual_count, 0) AS mutual_count",
+        "ifnull(sort_array(people), array()) AS mutual_profiles",
     )
-    return lookup(answerable(requests, "request_id"), answers, PAIR).drop(*PAIR)
 
 
 def connection_degrees(graph: FriendGraph, requests: DataFrame) -> DataFrame:
@@ -88,16 +82,13 @@ def connection_degrees(graph: FriendGraph, requests: DataFrame) -> DataFrame:
     otherwise null, and ``route_count`` is the number of such chains.
     """
     graph = graph.saved()
-    pairs = flag_friends(graph, answerable(requests))
-    shared = shared_friends(graph, pairs.where("NOT are_friends"))
-    near = materialize(summarize_pairs(pairs, shared, "count(mutual_id) AS two_step"), "pairs")
-    distant = near.where("NOT are_friends AND two_step = 0")
-    routes = summarize_pairs(near, _three_step_routes(graph, distant), "sum(routes) AS three_step")
-    return routes.selectExpr(
+    near = materialize(describe_pairs(graph, requested_pairs(requests)), "pairs")
+    distant = near.where("NOT are_friends AND mutual_count = 0")
+    return near.join(_three_step_routes(graph, distant), PAIR, "left").selectExpr(
         *PAIR,
-        "CASE WHEN are_friends THEN 1 WHEN two_step > 0 THEN 2 WHEN three_step > 0 THEN 3 END"
+        "CASE WHEN are_friends THEN 1 WHEN mutual_count > 0 THEN 2 WHEN routes > 0 THEN 3 END"
         " AS degree",
-        "if(are_friends, 1, two_step + ifnull(three_step, 0)) AS route_count",
+        "if(are_friends, 1, mutual_count + ifnull(routes, 0)) AS route_count",
     )
 
 
@@ -108,20 +99,13 @@ def request_conversion(
     within: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """By number of mutual friends: how many looks at a non-friend lead to adding them in time."""
-    graph = graph.saved()
-    strangers = answerable(requests).join(graph.friendships, PAIR, "left_anti")
-    outcomes = _with_conversion(requests, changes, within).select(*PAIR, "converted")
-    facts = shared_friends(graph, strangers).unionByName(outcomes, allowMissingColumns=True)
-    per_pair = summarize_pairs(
-        strangers.selectExpr("*", "true AS are_strangers"),
-        facts,
-        "count(mutual_id) AS mutual_count",
-        "count(converted) AS asked",
-        "count_if(converted) AS added",
-    )
     return (
-        per_pair.where("are_strangers")
-        .groupBy("mutual_count")
+        _with_conversion(requests, changes, within)
+        .groupBy(*PAIR)
+        .agg(F.expr("count(*) AS asked"), F.expr("count_if(converted) AS added"))
+        .join(connected_pairs(graph.saved(), requested_pairs(requests)), PAIR, "left")
+        .where("are_friends IS NOT TRUE")
+        .groupBy(F.expr("ifnull(mutual_count, 0) AS mutual_count"))
         .agg(
             F.expr("sum(asked) AS request_count"),
             F.expr("sum(added) AS converted_count"),
@@ -130,6 +114,10 @@ def request_conversion(
     )
 
 
+def _with_pair(requests: DataFrame) -> DataFrame:
+    return requests.where(ANSWERABLE).select("*", *ordered_pair("user_id", "other_id"))
+
+
 def _shared_people(
     graph: FriendGraph, profiles: DataFrame, pairs: DataFrame, how: str
 ) -> DataFrame:
@@ -138,17 +126,20 @@ def _shared_people(
 
 
 def _three_step_routes(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
-    """``(user_a, user_b, routes)`` for each first step from the smaller user that leads on.
+    """``(user_a, user_b, routes)`` for the pairs that a chain of three friendships joins.
 
-    The routes after that step are the mutual friends of where it lands and the other user.
+    After a first step from the smaller user, the routes on are the mutual friends of where it
+    lands and the other user.
     """
-    first_steps = graph.hubs.join(graph.edges, smaller_first(graph, pairs), "user_id").select(
+    first_steps = graph.hubs.join(graph.edges, smaller_first(pairs, graph.hubs), "user_id").select(
         "user_id", "other_id", *ordered_pair("friend_id", "other_id")
     )
     first_steps = materialize(first_steps, "first-steps")
-    onward = shared_counts(graph, first_steps.select(*PAIR).distinct())
-    return lookup(first_steps, onward, PAIR, "inner").select(
-        *ordered_pair("user_id", "other_id"), F.expr("mutual_count AS routes")
+    onward = connected_pairs(graph, first_steps.select(*PAIR).distinct())
+    return (
+        lookup(first_steps, onward.select(*PAIR, "mutual_count"), PAIR, "inner")
+        .groupBy(*ordered_pair("user_id", "other_id"))
+        .agg(F.expr("sum(mutual_count) AS routes"))
     )
 
 
@@ -168,9 +159,8 @@ def _with_conversion(requests: DataFrame, changes: DataFrame, within: timedelta)
             F.expr("min(if(own > period, changed_at, NULL)) AS next_add"),
         )
     )
-    asked = answerable(requests, "request_id", "user_id", "other_id", "requested_at")
-    asked = asked.withColumn("period", period_number("requested_at", within))
+    asked = _with_pair(requests).withColumn("period", period_number("requested_at", within))
     in_time = f"unix_micros(next_add) - unix_micros(requested_at) <= {micros(within)}"
-    return lookup(asked, adds, ["user_id", "other_id", "period"]).selectExpr(
+    return lookup_distinct(asked, adds, ["user_id", "other_id", "period"]).selectExpr(
         "*", f"ifnull(last_add >= requested_at OR {in_time}, false) AS converted"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.ids import ordered_pair
 from kithnet.operators.graph import PAIR, FriendGraph, both_directions
-from kithnet.operators.pairs import shared_counts, shared_friends, summarize_pairs
+from kithnet.operators.pairs import connected_pairs
 from kithnet.plans.skew import lookup
 from kithnet.plans.staging import materialize
 
@@ -30,7 +30,7 @@ def duplicate_accounts(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     people = profiles.selectExpr("user_id", "lower(trim(name)) AS name", "birth_date")
     people = people.where("name <> '' AND birth_date <> ''")
     shared = people.groupBy(*identity).count().where("count > 1").drop("count")
-    namesakes = lookup(people, shared, identity, "left_semi")
+    namesakes = materialize(lookup(people, shared, identity, "left_semi"), "namesakes")
 
     friends = graph.hubs.join(graph.edges, namesakes, "user_id")
     friends = materialize(graph.hubs.with_sizes(friends, size="friend_id"), "namesake-friends")
@@ -41,7 +41,8 @@ def duplicate_accounts(graph: FriendGraph, profiles: DataFrame) -> DataFrame:
     one, other = (prefix.withColumnRenamed("user_id", end) for end in PAIR)
     met = graph.hubs.join(one, other, [*identity, "friend_id"], hot=["friend_id"])
     candidates = met.where("user_a < user_b").select(*PAIR).distinct()
-    return shared_counts(graph, candidates).where("mutual_count >= 2")
+    counted = connected_pairs(graph, materialize(candidates, "candidates"))
+    return counted.where("mutual_count >= 2").select(*PAIR, "mutual_count")
 
 
 def similar_friend_sets(
@@ -55,9 +56,7 @@ def similar_friend_sets(
         raise ValueError("min_similarity must lie in (0, 1] and min_mutual must be positive")
     graph = graph.saved()
     candidates = materialize(_similar_candidates(graph, min_similarity, min_mutual), "candidates")
-    counted = summarize_pairs(
-        candidates, shared_friends(graph, candidates), "count(mutual_id) AS mutual_count"
-    )
+    counted = connected_pairs(graph, candidates).join(candidates, PAIR)
     return counted.selectExpr(
         *PAIR, "mutual_count", "mutual_count / (ends - mutual_count) AS similarity"
     ).where(f"mutual_count >= {min_mutual} AND similarity >= {min_similarity}D")
@@ -67,7 +66,8 @@ def _similar_candidates(graph: FriendGraph, min_similarity: float, min_mutual: i
     """``(user_a, user_b, ends)`` for pairs that can qualify; ``ends`` adds their friend counts.
 
     Two users meet at their least connected mutual friend, and each must have enough friends
-    left from there on (the positional filter of Xiao et al., 2008).
+    left from there on (the positional filter of Xiao et al., 2008). Each bit in which their
+    signatures differ proves one more friend that they don't share (Sandes et al., 2020).
     """
     overlap_share = min_similarity / (1 + min_similarity) - _SLACK
     prefix = _with_friends_left(graph).where(
@@ -75,29 +75,39 @@ def _similar_candidates(graph: FriendGraph, min_similarity: float, min_mutual: i
     )
     prefix = materialize(prefix, "prefixes")
     smaller = prefix.where(f"remaining >= {2 * overlap_share} * size").selectExpr(
-        "friend_id", "user_id AS other_id", "size AS other_size", "remaining AS other_remaining"
+        "friend_id",
+        "user_id AS other_id",
+        *(f"{name} AS other_{name}" for name in ("size", "signature", "remaining")),
+    )
+    most_shared = (
+        "least(remaining, other_remaining,"
+        " (size + other_size - bit_count(signature ^ other_signature)) div 2)"
     )
     return (
         graph.hubs.join(prefix, smaller, "friend_id")
         .where("other_size < size OR other_size = size AND other_id < user_id")
-        .where(f"least(remaining, other_remaining) >= {overlap_share} * (size + other_size)")
+        .where(f"{most_shared} >= {overlap_share} * (size + other_size)")
         .select(*ordered_pair("user_id", "other_id"), F.expr("size + other_size AS ends"))
         .distinct()
     )
 
 
 def _with_friends_left(graph: FriendGraph) -> DataFrame:
-    """``(user_id, friend_id, size, remaining)``: how many friends are at least as well connected.
+    """The edges with the user's ``size`` and ``signature``, and the friends ``remaining``.
 
-    A hub's friends aren't sorted. Its ``size`` stands in, which only lets more pairs through.
+    Those are the ones at least as well connected as this friend. A hub's friends aren't sorted:
+    its size stands in, which only lets more pairs through.
     """
-    sizes = graph.friend_counts.toDF("user_id", "size")
-    links = both_directions(
-        graph.attach_to_ends(graph.friendships.select(*PAIR), sizes, "inner"), "size"
+    users = graph.edges.groupBy("user_id").agg(
+        F.expr("count(*) AS size"),
+        F.expr("bit_or(shiftleft(1L, pmod(hash(friend_id), 64))) AS signature"),
     )
+    described = graph.attach_to_ends(graph.friendships.select(*PAIR), users, "inner")
     is_hub = f"size > {graph.hubs.threshold}"
     from_top = (
         f"row_number() OVER (PARTITION BY user_id, if({is_hub}, friend_id, NULL)"
         " ORDER BY friend_size DESC, friend_id DESC)"
     )
-    return links.selectExpr("user_id", "friend_id", "size", f"if({is_hub}, size, {from_top}) AS remaining")
+    return both_directions(described, "size", "signature").selectExpr(
+        "user_id", "friend_id", "size", "signature", f"if({is_hub}, size, {from_top}) AS remaining"
+    )

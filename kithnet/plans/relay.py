@@ -12,6 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from kithnet.plans.sizes import partitions_for
 from kithnet.plans.skew import SALT, Hubs
 
 Send = Callable[[DataFrame], DataFrame]
@@ -25,9 +26,9 @@ def relay(edges: DataFrame, hubs: Hubs) -> Iterator[Send]:
     rows and of ``edges``. Results must be saved before the block ends.
     """
     key = ["sender_id", SALT]
-    routes = edges.withColumnRenamed("user_id", "sender_id").withColumnRenamed("friend_id", "user_id")
+    routes = edges.withColumnsRenamed({"user_id": "sender_id", "friend_id": "user_id"})
     routes = hubs.deal(routes, ["sender_id"], spread="user_id")
-    routes = routes.repartition(*key).sortWithinPartitions(*key).persist()
+    routes = routes.repartition(partitions_for(edges), *key).sortWithinPartitions(*key).persist()
 
     def send(values: DataFrame) -> DataFrame:
         copies = hubs.copy(values.withColumnRenamed("user_id", "sender_id"), ["sender_id"])

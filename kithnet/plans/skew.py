@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.plans.sizes import fits_broadcast
 from kithnet.plans.staging import materialize
 
 HUB_SIZE_SETTING = "spark.kithnet.hubSize"
@@ -67,7 +68,7 @@ class Hubs:
         all ``hot`` expressions, by default the join columns, name hubs. Both sides then come
         straight from a shuffle, so adaptive execution can split whatever skew is left.
         """
-        on = [on] if isinstance(on, str) else list(on)
+        on = _names(on)
         if fits_broadcast(other):
             return rows.join(F.broadcast(other), on, how)
         if not self._named:
@@ -119,26 +120,35 @@ def lookup(
 
     Unless ``table`` is small, an extra pass over the keys of ``rows`` finds them.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    key = f"xxhash64({', '.join(on)})"
-    return Hubs(rows, key).join(rows, table, on, how, hot=[key])
+    return Hubs(rows, _hashed(on)).join(rows, table, on, how, hot=[_hashed(on)])
 
 
-def with_matches(few: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left-join a few rows, such as a ranking or a batch, to a large table with unique keys.
+def lookup_distinct(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, and drop copies from ``rows`` first, since no salt can part them."""
+    return Hubs(rows, _hashed(on)).join(rows.distinct(), table, on, how, hot=[_hashed(on)])
 
-    Spark can't broadcast the left side of a left join, but it can use it to filter ``table``
-    first, which spares shuffling the table.
+
+def narrowed(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Cut a large ``table`` down to the keys in ``few``, if these are few enough to broadcast.
+
+    This only saves work: a later join with ``few`` then needn't shuffle the whole table.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(table):
-        table = table.join(few.select(*on), on, "left_semi")
-    return few.join(table, on, "left")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``rows`` within the session's broadcast threshold."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    keys = few.select(*_names(on))
+    if fits_broadcast(table) or not fits_broadcast(keys):
+        return table
+    return table.join(F.broadcast(keys), _names(on), "left_semi")
+
+
+def with_matches(few: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Left-join a few rows, such as a ranking or a batch, to a large table with unique keys."""
+    return few.join(narrowed(table, few, on), _names(on), "left")
+
+
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _hashed(on: str | Sequence[str]) -> str:
+    return f"xxhash64({', '.join(_names(on))})"

@@ -14,12 +14,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.errors import NoSharedFolderError
-from kithnet.sources.folders import Folder
+from kithnet.sources.folders import OwnFolder, unused_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,13 +28,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach, until the application or scope ends."""
-    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    return f"{_scratch_folder(spark)}/{unused_name(label)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables saved inside the block when it ends, as a long-running job must."""
-    folder = Folder(spark, scratch_path(spark, "scope"))
+    folder = OwnFolder(spark, _scratch_folder(spark), "scope")
     outer = _scope_folder.set(folder.path)
     try:
         yield
@@ -67,7 +66,7 @@ class IterationState:
     def advance(self, state: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Save and measure ``state``. The state before it can't be read afterwards."""
         spark = state.sparkSession
-        folder = Folder(spark, scratch_path(spark, self._label))
+        folder = OwnFolder(spark, _scratch_folder(spark), self._label)
         saved = _save(state, folder.path)
         if self._newest:
             self._newest.remove()
@@ -89,12 +88,14 @@ def _measure(saved: DataFrame, measures: dict[str, str]) -> dict[str, Any]:
     return found.asDict()
 
 
-def _own_folder(spark: SparkSession) -> str:
+def _scratch_folder(spark: SparkSession) -> str:
+    if scope := _scope_folder.get():
+        return scope
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _own_folders:
-        folder = Folder(spark, shared).child(f"kithnet-{uuid4().hex}")
-        folder.create_temporary()
+        folder = OwnFolder(spark, shared, "kithnet")
+        folder.create_until_exit()
         _own_folders[owner] = folder.path
     return _own_folders[owner]
 

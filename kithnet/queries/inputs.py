@@ -8,7 +8,7 @@ from kithnet.operators.graph import FriendGraph
 from kithnet.plans.staging import scratch_path
 from kithnet.sources.dataset import read_table
 from kithnet.sources.exports import Intake, TextOptions, last_profiles, parse_profile_lines
-from kithnet.sources.lines import restore_text
+from kithnet.sources.lines import restore_in_any_order, restore_in_order
 
 # The tables describe the network at the start of this year.
 AS_OF_YEAR = 2020
@@ -51,12 +51,12 @@ def exported_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjacency_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived friend-list export as text files, and return their folder."""
     path = scratch_path(spark, "friend-lists")
-    restore_text(read_table(spark, data_dir, "adjacency_lines"), path, keep_order=False)
+    restore_in_any_order(read_table(spark, data_dir, "adjacency_lines"), path)
     return path
 
 
 def profile_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived user file as text files, and return their folder."""
     path = scratch_path(spark, "user-file")
-    restore_text(read_table(spark, data_dir, "profile_lines"), path)
+    restore_in_order(read_table(spark, data_dir, "profile_lines"), path)
     return path

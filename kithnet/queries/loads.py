@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kithnet.functions.lists import list_text
 from kithnet.jobs import loads
 from kithnet.operators import lists
+from kithnet.operators.profiles import profile_differences
 from kithnet.plans.staging import scratch_path
 from kithnet.queries import inputs
 from kithnet.queries.inputs import RESTORED
@@ -129,7 +130,8 @@ ADJACENCY_REPAIR_SQL = with_terms(
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that only the text export or only the later edge table has."""
-    return lists.reconcile(inputs.exported_adjacency(spark, data_dir), inputs.links(spark, data_dir))
+    exported = inputs.exported_adjacency(spark, data_dir)
+    return lists.reconcile(exported, inputs.links(spark, data_dir))
 
 
 EXPORT_RECONCILIATION_SQL = with_terms(
@@ -143,3 +145,28 @@ EXPORT_RECONCILIATION_SQL = with_terms(
     EXPORTED_LISTS,
     ENTRIES,
 )
+
+
+def profile_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and fields in which the later profile table differs from the text export."""
+    exported = inputs.exported_profiles(spark, data_dir)
+    return profile_differences(exported, inputs.profiles(spark, data_dir))
+
+
+PROFILE_RECONCILIATION_SQL = with_terms(
+    """
+    SELECT * FROM (
+        SELECT user_id, unnest(['name', 'address', 'state', 'birth_date']) AS difference,
+               unnest([e.name, e.address, e.state, e.birth_date]) AS old_value,
+               unnest([p.name, p.address, p.state, p.birth_date]) AS new_value
+        FROM exported_profiles e JOIN user_profiles p USING (user_id)
+    ) WHERE old_value IS DISTINCT FROM new_value
+    UNION ALL
+    SELECT user_id, 'added', NULL, NULL
+    FROM user_profiles ANTI JOIN exported_profiles USING (user_id)
+    UNION ALL
+    SELECT user_id, 'removed', NULL, NULL
+    FROM exported_profiles ANTI JOIN user_profiles USING (user_id)
+    """,
+    EXPORTED_PROFILES,
+)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kithnet.functions.lists import list_text, profile_list_text
 from kithnet.jobs import reports as jobs
 from kithnet.operators import ages, mutual
-from kithnet.operators.graph import edges
 from kithnet.plans.staging import scratch_path
 from kithnet.queries import inputs
 from kithnet.queries.inputs import AS_OF_YEAR, RESTORED
@@ -52,8 +51,9 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mutual_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`top_mutual_friend_pairs` from text files, through stored counts, to a text report."""
-    lists, output = inputs.adjacency_files(spark, data_dir), scratch_path(spark, "report")
-    jobs.write_top_pairs_report(spark, lists, output, scratch_path(spark, "stage"), options=RESTORED)
+    lists = inputs.adjacency_files(spark, data_dir)
+    output, stage = scratch_path(spark, "report"), scratch_path(spark, "stage")
+    jobs.write_top_pairs_report(spark, lists, output, stage, options=RESTORED)
     return reports.read_top_pairs(spark, output)
 
 
@@ -92,11 +92,27 @@ MUTUAL_FRIEND_PROFILES_SQL = MUTUAL_PROFILES_REPORT_SQL = with_terms(
 )
 
 
+def min_friend_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The age of every user's youngest friend in the export."""
+    lists = inputs.exported_adjacency(spark, data_dir)
+    return ages.min_friend_age(lists, inputs.exported_profiles(spark, data_dir), AS_OF_YEAR)
+
+
+MIN_FRIEND_AGE_SQL = with_terms(
+    f"""
+    SELECT e.user_id, min({age_of("birth_date")}) AS min_friend_age
+    FROM exported e LEFT JOIN exported_profiles p ON p.user_id = friend_id GROUP BY ALL
+    """,
+    EXPORTED_LISTS,
+    EXPORTED_PROFILES,
+)
+
+
 def top_users_by_youngest_friend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users in the export whose youngest friend is oldest, with their own addresses."""
-    links = edges(inputs.exported_adjacency(spark, data_dir))
+    lists = inputs.exported_adjacency(spark, data_dir)
     profiles = inputs.exported_profiles(spark, data_dir)
-    return ages.top_users_by_youngest_friend(links, profiles, as_of_year=AS_OF_YEAR)
+    return ages.top_users_by_youngest_friend(lists, profiles, as_of_year=AS_OF_YEAR)
 
 
 def oldest_youngest_friend_report(spark: SparkSession, data_dir: str) -> DataFrame:

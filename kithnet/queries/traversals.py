@@ -44,6 +44,12 @@ def friend_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.friend_communities(inputs.graph(spark, data_dir))
 
 
+def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of those communities with its friendships inside and out, and its modularity."""
+    graph = inputs.graph(spark, data_dir).saved()
+    return communities.community_summary(graph, communities.friend_communities(graph))
+
+
 def approx_three_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people lie within three friendships of each user."""
     return estimates.reach_estimates(inputs.graph(spark, data_dir), hops=3)

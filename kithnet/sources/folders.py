@@ -27,10 +27,10 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def hidden_sibling(self, purpose: str) -> Folder:
+    def hidden_sibling(self, purpose: str) -> OwnFolder:
         """An unused path beside this one, which readers of the parent folder skip."""
         parent, name = self.path.rsplit("/", 1)
-        return Folder(self.spark, f"{parent}/_{name}.{purpose}-{uuid4().hex[:12]}")
+        return OwnFolder(self.spark, parent, f"_{name}.{purpose}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -60,16 +60,31 @@ class Folder:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"can't move {self.path} to {target.path}")
 
-    def create_temporary(self) -> None:
-        """Make a new folder that is removed when the application ends."""
-        self.require_absent()
+    def create(self) -> None:
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+
+
+class OwnFolder(Folder):
+    """A path under a new random name. Only such a path, which this run made, can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{unused_name(label)}")
 
     def remove(self) -> None:
-        """Delete the path. This is only for what the running application made itself."""
         self._fs.delete(self._path, True)
 
+    def remove_marker(self) -> None:
+        self._fs.delete(self._new_path(self._path, COMPLETE_MARKER), False)
+
+    def create_until_exit(self) -> None:
+        """Make the folder, and have it removed when the application ends."""
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+
+def unused_name(label: str) -> str:
+    return f"{label}-{uuid4().hex[:16]}"
+
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
@@ -83,7 +98,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     draft = target.hidden_sibling("draft")
     try:
         yield draft.path
-        draft.child(COMPLETE_MARKER).remove()
+        draft.remove_marker()
         draft.move_to(target)
     except Exception:
         draft.remove()

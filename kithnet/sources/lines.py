@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithnet.plans.sizes import partitions_for
 from kithnet.plans.staging import materialize
 
+# Spark pads the numbers in the names of its output files to five digits.
+_FILES_THAT_SORT_BY_NAME = 100_000
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``(file_name, position, line_text)`` for one headerless text file or a folder of them.
@@ -44,14 +48,19 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = N
     )
 
 
-def restore_text(lines: DataFrame, path: str, keep_order: bool = True) -> None:
+def restore_in_order(lines: DataFrame, path: str) -> None:
     """Write an archive of ``(file_name, line_no, line_text)`` rows as a folder of text files.
 
-    With ``keep_order`` the new files, taken by name, hold the lines in their old order; a large
-    file is written by several tasks. Without it nothing is shuffled, and each old file becomes
-    a subfolder.
+    Taken by name, the new files hold the lines in their old order. A large file is written by
+    several tasks.
     """
-    if keep_order:
-        lines.orderBy("file_name", "line_no").select("line_text").write.text(str(path))
-    else:
-        lines.select("file_name", "line_text").write.partitionBy("file_name").text(str(path))
+    file_count = min(partitions_for(lines), _FILES_THAT_SORT_BY_NAME)
+    order = ["file_name", "line_no"]
+    ordered = lines.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
+    ordered.select("line_text").write.text(str(path))
+
+
+def restore_in_any_order(lines: DataFrame, path: str) -> None:
+    """Like :func:`restore_in_order` without a shuffle; each old file becomes a subfolder."""
+    origin = r"left(regexp_replace(file_name, r'[^\w.-]', '_'), 100) AS origin"
+    lines.selectExpr(origin, "line_text").write.partitionBy("origin").text(str(path))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kithnet.functions.dates import micros, period_start
 from kithnet.operators.changes import USABLE_FRIEND_CHANGE
 from kithnet.sources.merged_table import MergedTable
-from kithnet.streaming.feeds import start_batches
+from kithnet.streaming.feeds import first_arrivals, start_batches
 
 HOUR = timedelta(hours=1)
 
@@ -25,23 +25,24 @@ def start_hourly_changes(
     A change gives two facts: that it happened, and that its user was active in the hour. Only
     a fact's first arrival counts, which both removes redeliveries and keeps the users distinct.
     """
+    is_late = f"unix_micros(received_at) - unix_micros(changed_at) > {micros(late_after)}"
     facts = (
         changes.where(USABLE_FRIEND_CHANGE)
         .withColumn("hour_start", period_start("changed_at", HOUR))
         .selectExpr(
             "hour_start",
-            "stack(2, change_kind, change_id, 'active', user_id) AS (fact, id)",
-            f"unix_micros(received_at) - unix_micros(changed_at) > {micros(late_after)} AS is_late",
+            f"stack(2, change_kind, change_id, {is_late}, 'active', user_id, false)"
+            " AS (fact, id, is_late)",
         )
     )
     hours = (
-        facts.dropDuplicates(["hour_start", "fact", "id"])
+        first_arrivals(facts)
         .groupBy("hour_start")
         .agg(
             F.expr("count_if(fact = 'add') AS add_count"),
             F.expr("count_if(fact = 'remove') AS remove_count"),
             F.expr("count_if(fact = 'active') AS user_count"),
-            F.expr("count_if(fact <> 'active' AND is_late) AS late_count"),
+            F.expr("count_if(is_late) AS late_count"),
         )
     )
     return _start_upserts(hours, state_path, _hours(changes.sparkSession, state_path), trigger)
@@ -64,11 +65,13 @@ def start_add_bursts(
 
     An alert appears with the batch that reaches the number, and later adds raise its count.
     """
-    alerts = (
+    adds = (
         changes.where(f"{USABLE_FRIEND_CHANGE} AND change_kind = 'add'")
         .select("user_id", "friend_id", F.window("changed_at", window, slide))
         .selectExpr("user_id", "window.start AS window_start", "friend_id")
-        .dropDuplicates()
+    )
+    alerts = (
+        first_arrivals(adds)
         .groupBy("user_id", "window_start")
         .agg(F.expr("count(*) AS added_count"))
         .where(f"added_count >= {min_adds}")

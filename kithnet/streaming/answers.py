@@ -12,7 +12,7 @@ from kithnet.operators.graph import FriendGraph
 from kithnet.operators.requests import ANSWERABLE, request_answers
 from kithnet.sources.dataset import SCHEMAS
 from kithnet.sources.merged_table import MergedTable
-from kithnet.streaming.feeds import start_batches
+from kithnet.streaming.feeds import first_arrivals, start_batches
 
 
 def start_request_answers(
@@ -33,7 +33,7 @@ def start_request_answers(
         unanswerable.merge(batch, lambda: arrived.where(f"NOT {ANSWERABLE}"))
         answers.merge(batch, answered)
 
-    return start_batches(requests.dropDuplicates(["request_id"]), state_path, apply, **trigger)
+    return start_batches(first_arrivals(requests), state_path, apply, **trigger)
 
 
 def read_request_answers(spark: SparkSession, state_path: str) -> DataFrame:

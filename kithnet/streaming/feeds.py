@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +28,21 @@ def read_text_feed(spark: SparkSession, inbox: str, **options: Any) -> DataFrame
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Copies are
+    therefore merged within each Arrow batch before the shuffle.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+
+
 def start_batches(
     stream: DataFrame, state_path: str, apply: Callable[[int, DataFrame], None], **trigger: Any
 ) -> StreamingQuery:

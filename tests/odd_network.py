@@ -29,7 +29,7 @@ ODD_LIST_LINES = [
     *("1\t2,3x", "1\t2.0", "1\t1e3", "1\t+", "1\t4-5", "1\t\x014", "1\t٣", "x1\tnull", " 1\t2"),
     *(f"1\t{LARGEST_ID + 1}", f"{SMALLEST_ID - 1}\t1", "74\x0b900\r", f"75 {'0' * 30}7"),
 ]
-ODD_PROFILE_LINES = ["", " ", "id,name", " 5,Pad", "5 ,Pad", ",Nobody", "6.0,Dot", "8", "+009,Short,x"]
+ODD_PROFILE_LINES = ["", " ", "id,name", " 5,Pad", "5 ,Pad", ",Nobody", "6.0,Dot", "8", "+009,Cut"]
 
 
 def friendships(seed: int = 0) -> list[tuple[int, int]]:

@@ -1,4 +1,4 @@
-"""Finding the queries, and running many of them side by side.
+"""Running many queries side by side.
 
 On small tables a query mostly waits for its own short jobs, so several at once take little
 longer than one.
@@ -6,34 +6,18 @@ longer than one.
 
 from __future__ import annotations
 
-import inspect
-import pkgutil
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from importlib import import_module
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-import kithnet.queries
+from kithnet.queries.catalog import QUERIES
 from kithnet.queries.sql_terms import FRIENDS, with_terms
 from tests import brute_force
 from tests.helpers import rows_of, run_sql
 
-QUERIES: dict[str, Callable] = {}
-DEFINITIONS: dict[str, str] = {}
-
-for _found in pkgutil.iter_modules(kithnet.queries.__path__):
-    if _found.name in ("inputs", "sql_terms"):
-        continue
-    _module = import_module(f"kithnet.queries.{_found.name}")
-    for _name, _function in inspect.getmembers(_module, inspect.isfunction):
-        if _function.__module__ == _module.__name__ and not _name.startswith("_"):
-            QUERIES[_name] = _function
-            if _sql := getattr(_module, f"{_name.upper()}_SQL", None):
-                DEFINITIONS[_name] = _sql
-
 
 @contextmanager
 def running(

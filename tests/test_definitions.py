@@ -2,8 +2,9 @@
 
 import pytest
 
+from kithnet.queries.catalog import DEFINITIONS, QUERIES
 from tests.helpers import assert_same_rows, rows_of, run_sql
-from tests.query_runs import DEFINITIONS, QUERIES, running, selected_names
+from tests.query_runs import running, selected_names
 
 # What the queries without a definition return for an empty network, if anything.
 WHEN_EMPTY = {

@@ -103,10 +103,12 @@ def test_communities_are_modular_and_stay_inside_connected_groups(network):
         assert {community[user] for user in group} <= group
 
 
-def test_modularity_of_a_given_division(spark):
+def test_summary_of_a_given_division(spark):
     friendships = [(1, 2), (2, 3), (1, 3), (3, 4), (4, 5)]
-    community = {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
-    division = spark.createDataFrame(community.items(), "user_id bigint, community_id bigint")
+    members = [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 2), (5, 4, 2)]
+    division = spark.createDataFrame(members, ["user_id", "community_id", "community_size"])
+    rows = rows_of(communities.community_summary(graph_of(spark, friendships), division))
+    assert [row[:4] for row in rows] == [(1, 3, 3, 1), (4, 2, 1, 1)]
+    community = {user: name for user, name, _ in members}
     expected = brute_force.modularity(brute_force.friends_of(friendships), community)
-    measured = communities.modularity(graph_of(spark, friendships), division)
-    assert rows_of(measured) == [(pytest.approx(expected),)]
+    assert sum(row[4] for row in rows) == pytest.approx(expected)

@@ -27,7 +27,8 @@ def shared(network, a, b):
 
 
 def changed(network, kind):
-    return set(network.select(f"user_id, friend_id FROM friend_changes WHERE change_kind = '{kind}'"))
+    entries = f"user_id, friend_id FROM friend_changes WHERE change_kind = '{kind}'"
+    return set(network.select(entries))
 
 
 def assert_ranks_well(rows, simple_rule, calibration):
@@ -52,7 +53,8 @@ def test_friendship_prediction(network):
 def test_unfriend_prediction(network):
     rows, removals = network.result("unfriend_prediction"), changed(network, "remove")
     pairs = network.select("user_a, user_b FROM friendships")
-    assert [row[:3] for row in rows] == [(a, b, bool({(a, b), (b, a)} & removals)) for a, b in pairs]
+    outcomes = [(a, b, (a, b) in removals or (b, a) in removals) for a, b in pairs]
+    assert [row[:3] for row in rows] == outcomes
     assert_ranks_well(rows, lambda a, b: -shared(network, a, b), calibration=0.02)
 
 
@@ -117,7 +119,8 @@ def test_mass_inviters_score_as_unusual(network):
         " GROUP BY user_id, time_bucket(INTERVAL 10 MINUTES, changed_at)"
         " HAVING count(DISTINCT friend_id) >= 20"
     )
-    suspects = {user for (user,) in inviters} | {max(network.friends, key=lambda u: len(network.friends[u]))}
+    hub = max(network.friends, key=lambda user: len(network.friends[user]))
+    suspects = {hub} | {user for (user,) in inviters}
     flagged = {user for user, _, is_unusual, _ in rows if is_unusual}
     assert len(suspects) > 1 and suspects <= flagged
     assert len(flagged) <= 0.02 * len(rows)

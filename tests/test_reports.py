@@ -6,9 +6,10 @@ from kithnet import cli
 from kithnet.errors import IncompleteFolderError, OutputExistsError, RejectedLinesError
 from kithnet.jobs import loads
 from kithnet.jobs import reports as jobs
+from kithnet.queries.ages import USER_AGES_SQL
 from kithnet.sources import reports
 from kithnet.sources.exports import Intake, TextOptions, read_rejected
-from tests.helpers import part_files, report_lines, rows_of, session_with, write_lines
+from tests.helpers import part_files, report_lines, rows_of, run_sql, session_with, write_lines
 
 LISTS = [
     *("0\t1,2,3,10", "1\t0,2,3", "2\t0,1,3,10", "3\t0,1,2,4", "4\t3,5,6", "5\t4,6", "6\t4,5,7"),
@@ -197,3 +198,8 @@ def test_validation_names_file_and_line_even_when_strict(spark, lists, users, ou
         ("adjacency", f"file:{lists}/b.txt", 8, "bad_friend_id", "5\t4,abc"),
         ("profile", f"file:{users}", 1, "bad_user_id", "id,name"),
     ]
+
+
+def test_any_query_can_be_saved(spark, odd_dir, out):
+    assert run("query", "user_ages", odd_dir, out) == 0
+    assert rows_of(spark.read.parquet(str(out))) == rows_of(run_sql(odd_dir, USER_AGES_SQL))

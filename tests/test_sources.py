@@ -1,4 +1,4 @@
-"""Text that many tasks read, text round trips, and the merged table."""
+"""Text that many tasks read, text stored and loaded again, and the merged table."""
 
 import pytest
 from hypothesis import given, settings
@@ -64,7 +64,8 @@ def test_stored_lists_and_counts_load_unchanged(spark, tmp_path_factory, lists):
 class TestMergedTable:
     @pytest.fixture
     def opened(self, spark, tmp_path):
-        return lambda: MergedTable(spark, str(tmp_path), "id int, text string", ["id"], fold_every=2)
+        schema = "id int, text string"
+        return lambda: MergedTable(spark, str(tmp_path), schema, ["id"], fold_every=2)
 
     @pytest.fixture
     def values(self, spark):

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from kithnet.jobs.stores import ExportCountStore, MutualCountStore, ProfileStore
 from kithnet.queries import inputs
+from kithnet.queries.catalog import DEFINITIONS
 from kithnet.queries.sql_terms import ENTRIES, MERGED_ENTRIES, with_terms
 from kithnet.sources.folders import Folder
 from kithnet.streaming import activity, answers, confirmations, upkeep
 from kithnet.streaming.feeds import read_feed, read_text_feed
 from tests import odd_network
 from tests.helpers import arrow_table, frame, rows_of, run_sql, write_lines
-from tests.query_runs import DEFINITIONS, selected_names
+from tests.query_runs import selected_names
 
 TABLES = odd_network.tables()
 

@@ -21,7 +21,9 @@ EXACT_QUERIES = [
 ]
 
 
-@pytest.fixture(scope="module", params=[("spark", "small_dir"), ("crowded", "odd_dir")], ids="-".join)
+@pytest.fixture(
+    scope="module", params=[("spark", "small_dir"), ("crowded", "odd_dir")], ids="-".join
+)
 def network(request):
     session, data_dir = map(request.getfixturevalue, request.param)
     with running(session, data_dir, EXACT_QUERIES) as results:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.jobs.stores import LinkStore, MutualCountStore, ProfileStore
+from kithnet.jobs.stores import LatestChangeStore, LinkStore, MutualCountStore, ProfileStore
 from kithnet.plans.staging import scratch_path
 from kithnet.queries import inputs
 from kithnet.queries.sql_terms import ENTRIES, FRIENDS, MERGED_ENTRIES, MERGED_PROFILES, with_terms
@@ -40,8 +40,7 @@ def mutual_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mutual-friend counts that the log of changes alters."""
     store = MutualCountStore(spark, scratch_path(spark, "store"))
     store.start_with(inputs.links(spark, data_dir))
-    store.apply(1, inputs.friend_changes(spark, data_dir))
-    return store.changed_by(1)
+    return store.changed_by(store.apply(inputs.friend_changes(spark, data_dir)))
 
 
 MUTUAL_COUNTS_REFRESH_SQL = with_terms(
@@ -55,9 +54,9 @@ MUTUAL_COUNTS_REFRESH_SQL = with_terms(
 )
 
 
-def _apply_in_two_batches(store: ProfileStore | LinkStore, changes: DataFrame) -> None:
+def _apply_in_two_batches(store: LatestChangeStore, changes: DataFrame) -> None:
     """Merge the half of the log that arrived first, and then the rest."""
     (middle,) = changes.selectExpr("ifnull(percentile_approx(change_id, 0.5), 0)").first()
     is_early = F.expr(f"ifnull(change_id <= {middle}L, false)")
-    store.apply(1, changes.where(is_early))
-    store.apply(2, changes.where(~is_early))
+    store.apply(changes.where(is_early))
+    store.apply(changes.where(~is_early))

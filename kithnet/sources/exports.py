@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kithnet.errors import RejectedLinesError
 from kithnet.functions.ids import all_ids_read, parse_id, parse_id_list
-from kithnet.plans.staging import materialize_measured
+from kithnet.plans.staging import materialize
 from kithnet.sources.lines import read_lines
 
 log = logging.getLogger(__name__)
@@ -111,15 +111,13 @@ class Intake:
 
     def _screen(self, name: str, parsed: DataFrame, kept: list[str]) -> DataFrame:
         rejection = "if(reason IS NULL, NULL, struct(file_name, reason, line_text)) AS rejection"
-        saved, found = materialize_measured(
-            parsed.selectExpr(*kept, rejection), name, rejected="count(rejection)"
-        )
-        if found["rejected"]:
-            message = f"{found['rejected']} {name} lines have unreadable ids"
+        saved = materialize(parsed.selectExpr(*kept, rejection), name)
+        rejected = saved.where("rejection.reason IS NOT NULL").select("rejection.*")
+        if (self.options.strict or log.isEnabledFor(logging.INFO)) and (count := rejected.count()):
             if self.options.strict:
-                raise RejectedLinesError(message)
-            log.info(message)
-        self.rejected[name] = saved.where("rejection.reason IS NOT NULL").select("rejection.*")
+                raise RejectedLinesError(f"{count} {name} lines have unreadable ids")
+            log.info("%d %s lines have unreadable ids and are set aside", count, name)
+        self.rejected[name] = rejected
         return saved.where("rejection.reason IS NULL").select(*kept)
 
 

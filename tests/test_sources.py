@@ -88,3 +88,8 @@ class TestMergedTable:
         opened().merge(1, values("(1, 'first', false)"))
         opened().merge(1, values("(1, 'again', false)"))
         assert rows_of(opened().read()) == [(1, "first")]
+
+    def test_a_skipped_version_is_refused_rather_than_lost(self, opened, values):
+        opened().merge(2, values("(1, 'second', false)"))
+        with pytest.raises(ValueError, match="can't follow"):
+            opened().merge(1, values("(1, 'first', false)"))

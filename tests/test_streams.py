@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kithnet.jobs.stores import ExportCountStore, MutualCountStore, ProfileStore
+from kithnet.jobs.stores import MutualCountStore, ProfileStore
 from kithnet.queries import inputs
 from kithnet.queries.catalog import DEFINITIONS
 from kithnet.queries.sql_terms import ENTRIES, MERGED_ENTRIES, with_terms
 from kithnet.sources.folders import Folder
-from kithnet.streaming import activity, answers, confirmations, upkeep
+from kithnet.streaming import activity, answers, confirmations, export_counts, upkeep
 from kithnet.streaming.feeds import read_feed, read_text_feed
 from tests import odd_network
 from tests.helpers import arrow_table, frame, rows_of, run_sql, write_lines
@@ -25,8 +25,8 @@ STREAMS = {
     "stream_top_pairs": ("friend_changes", upkeep.start_top_pairs, upkeep.read_top_pairs),
     "stream_mutual_counts": (
         "adjacency_lines",
-        upkeep.start_mutual_counts,
-        upkeep.read_mutual_counts,
+        export_counts.start_mutual_counts,
+        export_counts.read_mutual_counts,
     ),
     "stream_youngest_friend_ages": (
         "profile_changes",
@@ -85,7 +85,7 @@ def deliver(spark, table, inbox):
 
 @pytest.fixture(scope="module")
 def crashed_and_resumed(request, spark, odd_dir, tmp_path_factory):
-    """Each stream's state path, after a run that crashed after every table write of batch 2."""
+    """Each stream's state path, after a run that crashed after each table reached version 2."""
     root, mark_complete = tmp_path_factory.mktemp("streams"), Folder.mark_complete
 
     def mark_and_crash(folder):
@@ -125,7 +125,7 @@ def test_refreshed_counts_equal_a_fresh_count(name, crashed_and_resumed, spark,
     fresh = run_sql(odd_dir, with_terms("FROM new_counts", ENTRIES, MERGED_ENTRIES))
     assert rows_of(store.read()) == rows_of(fresh)
     unusable = {c[0] for c in TABLES["friend_changes"] if None in c or c[3] in ("mute", "ADD")}
-    assert {row[0] for row in rows_of(store.links.ignored.read())} == unusable
+    assert [row[0] for row in rows_of(store.source.ignored.read())] == sorted(unusable)
 
 
 @pytest.mark.parametrize("name", ["stream_request_answers"])
@@ -137,16 +137,16 @@ def test_unanswerable_requests_are_set_aside_once(name, crashed_and_resumed, spa
 
 @pytest.mark.parametrize("name", ["stream_mutual_counts"])
 def test_rejected_lines_are_set_aside(name, crashed_and_resumed, spark, odd_dir):
-    aside = ExportCountStore(spark, crashed_and_resumed[name].result()).rejected.read()
+    aside = export_counts.read_rejected_lines(spark, crashed_and_resumed[name].result())
     rejected = rows_of(run_sql(odd_dir, DEFINITIONS["rejected_lines"]))
     assert {row[1:] for row in rows_of(aside)} == {r[3:] for r in rejected if r[0] == "adjacency"}
 
 
 def test_profile_changes_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
     newest_first = sorted(TABLES["profile_changes"], key=lambda row: row[-1], reverse=True)
-    for batch, rows in [(1, newest_first[:40]), (1, []), (2, newest_first[40:]), (3, newest_first)]:
+    for rows in (newest_first[:40], newest_first[40:], newest_first):
         store = ProfileStore(spark, str(tmp_path))
         store.start_with(inputs.profiles(spark, odd_dir))
-        store.apply(batch, frame(spark, "profile_changes", rows))
+        store.apply(frame(spark, "profile_changes", rows))
     assert rows_of(store.read()) == rows_of(run_sql(odd_dir, DEFINITIONS["profile_upsert"]))
     assert store.table.changes(3).isEmpty()

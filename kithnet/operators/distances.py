@@ -45,15 +45,15 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
     return users.select("user_id").join(reduce(DataFrame.union, levels), "user_id", "left")
 
 
-def broker_scores(graph: FriendGraph, sources: int = 32, seed: int = 0) -> DataFrame:
+def broker_scores(graph: FriendGraph, sources: int = 24, seed: int = 0) -> DataFrame:
     """Estimate betweenness: ``(user_id, friend_count, broker_score, broker_share)``.
 
     ``broker_score`` adds up, over all pairs of other users, the share of their shortest chains
     that pass through the user, and ``broker_share`` divides that by the number of such pairs.
-    Chains are followed from a random choice of ``sources`` at once, one array slot each. A user
-    counts for more the farther along a chain they lie, which keeps the estimate unbiased and
-    stops it from favouring a source's own friends (Geisberger, Sanders and Schultes, 2008).
-    With as many sources as users it is exact.
+    Chains are followed from a random choice of ``sources`` at once, one array slot each. A chain
+    credits only the users in its far half, as the other half is credited from its other end.
+    That keeps the estimate unbiased and stops it from favouring the sources' own surroundings
+    (Geisberger, Sanders and Schultes, 2008). With as many sources as users it is exact.
     """
     graph = graph.saved()
     users, found = materialize_measured(graph.friend_counts, "users", total="count(*)")
@@ -104,24 +104,42 @@ def _count_chains(send: Send, start: DataFrame, sources: int) -> list[DataFrame]
 def _credit_backwards(send: Send, levels: list[DataFrame], sources: int) -> list[DataFrame]:
     """Per distance, ``(user_id, credit)`` for lying on chains to the users farther out.
 
-    ``onward`` is the weight that one chain arriving at a user gains by ending there, plus what
-    it gains ``beyond`` from all its continuations.
+    ``beyond`` holds the weight that one chain arriving at a user gains from its continuations,
+    in three runs of slots: for those of one step, of two steps, and of more.
     """
-    total = slot_sums("onward", sources).alias("beyond")
+    total = slot_sums("onward", 3 * sources).alias("sums")
+    one, two, more = (f"beyond[slot + {run * sources}]" for run in range(3))
+    onward = ", ".join(
+        f"transform(chains, (n, slot) -> if(n > 0, {gain}, 0))"
+        for gain in ("1 / n", one, f"{two} + {more}")
+    )
     farther = levels[0].limit(0).toDF("user_id", "onward")
     credits = []
     for hops in range(len(levels) - 1, 0, -1):
+        gain = " + ".join(
+            f"{_far_half_weight(hops, steps)}D * {run}"
+            for steps, run in enumerate((one, two, more), start=1)
+        )
+        gains = f"transform(chains, (n, slot) -> n * ({gain}))"
         level = (
             levels[hops]
             .join(send(farther).groupBy("user_id").agg(total).hint("merge"), "user_id", "left")
+            .selectExpr("*", f"ifnull(sums, array_repeat(0D, {3 * sources})) AS beyond")
             .selectExpr(
                 "user_id",
-                "zip_with(chains, ifnull(beyond, array()),"
-                f" (n, gain) -> if(n > 0, 1 / n / {hops} + ifnull(gain, 0), 0)) AS onward",
-                "aggregate(zip_with(chains, beyond, (n, gain) -> n * gain), 0D, (a, b) -> a + b)"
-                f" * {hops} AS credit",
+                f"concat({onward}) AS onward",
+                f"aggregate({gains}, 0D, (a, b) -> a + b) AS credit",
             )
         )
         farther = materialize(level, "credits")
         credits.append(farther.select("user_id", "credit"))
     return credits
+
+
+def _far_half_weight(from_source: int, to_end: int) -> float:
+    """How much a user on a chain counts; seen from its two ends, the weights add up to 1.
+
+    Distances of three and more are treated as equal.
+    """
+    lead = min(from_source, 3) - min(to_end, 3)
+    return 0.5 if lead == 0 else float(lead > 0)

@@ -8,6 +8,7 @@ The chains user - friend - other fall into three kinds:
 3. Only the middle is a hub. Its friends form *cohorts* of those who also have the same larger
    hubs as friends. Members of a cohort are interchangeable, so cohorts are compared instead of
    users: the largest hub has one cohort, the next at most two, the third at most four.
+   At worst, when all its friends have different hubs, there are as many as it has friends.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kithnet.operators.graph import FriendGraph
 from kithnet.plans.ranking import Order, top_rows_per_group
+from kithnet.plans.sizes import partitions_for
 from kithnet.plans.staging import materialize
 
 _COHORT = ["hub_id", "larger_hubs"]
@@ -153,15 +155,29 @@ def _cohort_members(users: DataFrame) -> DataFrame:
     )
 
 
+def _compare_cohorts(graph: FriendGraph, members: DataFrame, summary: str) -> DataFrame:
+    """Set each cohort beside the aggregate ``summary`` of every cohort of the same hub.
+
+    ``shared_hubs`` counts the larger hubs that both have. Cohorts are few for the work that
+    they cause, so they are spread over the tasks by hand, by their smallest member, ``leader``.
+    """
+    cohorts = members.groupBy(*_COHORT).agg(
+        F.expr("min(user_id) AS leader"), F.expr(f"{summary} AS summary")
+    )
+    spread = cohorts.drop("summary").repartition(partitions_for(graph.edges), "leader")
+    others = cohorts.selectExpr("hub_id", "larger_hubs AS theirs", "summary")
+    return graph.hubs.join(spread, others, "hub_id").selectExpr(
+        *spread.columns, "summary", "size(array_intersect(larger_hubs, theirs)) AS shared_hubs"
+    )
+
+
 def _reach_through_hubs(graph: FriendGraph, users: DataFrame) -> DataFrame:
     """``(user_id, reached)`` per hub of a user: its ordinary friends that no larger one brought."""
     members = _cohort_members(users).drop("friends")
-    cohorts = members.groupBy(*_COHORT).count()
     fresh = (
-        graph.hubs.join(cohorts.drop("count"), cohorts.toDF("hub_id", "theirs", "count"), "hub_id")
-        .where("NOT arrays_overlap(larger_hubs, theirs)")
+        _compare_cohorts(graph, members, "count(*)")
         .groupBy(*_COHORT)
-        .agg(F.expr("sum(count) AS reached"))
+        .agg(F.expr("sum(if(shared_hubs = 0, summary, 0)) AS reached"))
     )
     return graph.hubs.join(members, fresh, _COHORT, hot=["hub_id"]).select("user_id", "reached")
 
@@ -173,24 +189,22 @@ def _best_through_hubs(graph: FriendGraph, users: DataFrame, k: int, min_mutual:
     own friends in that ranking, so its head holds every candidate who can make their top ``k``.
     A count is complete at the smallest hub that two users share, and too low at the others.
     """
-    hubs = graph.hubs
-    depth = k + 1 + hubs.threshold
+    depth = k + 1 + graph.hubs.threshold
     members = _cohort_members(users).where(f"size(larger_hubs) + 1 >= {min_mutual}")
     heads = top_rows_per_group(members.drop("friends"), _COHORT, ["user_id"], depth)
-    cohorts = heads.where("place = 1").select(*_COHORT)
-    others = heads.selectExpr("hub_id", "larger_hubs AS theirs", "user_id AS other_id")
     scored = (
-        hubs.join(cohorts, others, "hub_id")
-        .selectExpr("*", "1 + size(array_intersect(larger_hubs, theirs)) AS mutual_count")
-        .where(f"mutual_count >= {min_mutual}")
+        _compare_cohorts(graph, heads, "collect_list(user_id)")
+        .selectExpr("*", f"explode(if(shared_hubs + 1 >= {min_mutual}, summary, NULL)) AS other_id")
+        .selectExpr("leader", *_COHORT, "other_id", "shared_hubs + 1 AS mutual_count")
     )
     rankings = (
-        top_rows_per_group(scored, _COHORT, _best_first(), depth)
-        .groupBy(*_COHORT)
+        # Its leader and hub identify a cohort, and sort much faster than its array.
+        top_rows_per_group(scored, ["leader", "hub_id"], _best_first(), depth)
+        .groupBy("leader", *_COHORT)
         .agg(F.expr("sort_array(collect_list(struct(place, other_id, mutual_count))) AS ranking"))
     )
     return (
-        hubs.join(members, rankings, _COHORT, hot=["hub_id"], spread="user_id")
+        graph.hubs.join(members, rankings, _COHORT, hot=["hub_id"], spread="user_id")
         .selectExpr("user_id", "friends", f"inline(slice(ranking, 1, {k} + 1 + size(friends)))")
         .where("other_id <> user_id AND NOT array_contains(friends, other_id)")
         .select("user_id", "other_id", "mutual_count")

@@ -8,6 +8,7 @@ and joins spread those rows over many tasks by adding a salt to the join key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,7 @@ class Hubs:
         self.threshold = int(conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
         self._max_named = int(conf.get(NAMED_HUBS_SETTING, str(DEFAULT_NAMED_HUBS)))
         self._rows, self._key, self._weight = rows, key, weight
+        self._origin = copy_context()
 
     def with_sizes(self, rows: DataFrame, **keys: str) -> DataFrame:
         """For each ``name=key``, add a column with that key's size, or 0 if it is ordinary."""
@@ -110,7 +112,8 @@ class Hubs:
 
     @cached_property
     def _table(self) -> DataFrame:
-        return materialize(self._sizes, "hubs")
+        # The table must last as long as this object, not just the scratch scope that first asks.
+        return self._origin.run(materialize, self._sizes, "hubs")
 
 
 def lookup(

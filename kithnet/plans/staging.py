@@ -61,7 +61,7 @@ class IterationState:
 
     def __init__(self, label: str):
         self._label = label
-        self._newest: Folder | None = None
+        self._newest: OwnFolder | None = None
 
     def advance(self, state: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Save and measure ``state``. The state before it can't be read afterwards."""

@@ -21,6 +21,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the partitions turn out to be small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cut groups before the shuffle for any ranking depth that a larger hub size brings about.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Let equal stages of different plans share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     # Streams accept rows of any lateness, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",

@@ -26,8 +26,9 @@ def start_mutual_counts(lines: DataFrame, state_path: str, **trigger: Any) -> St
 
     def apply(batch: int, arrived: DataFrame) -> None:
         intake = Intake(spark)
-        listed = edges(intake.adjacency_of(arrived)).where("user_id <> friend_id")
-        known = narrowed(entries.read(), listed, "user_id")
+        adjacency = intake.adjacency_of(arrived)
+        listed = edges(adjacency).where("user_id <> friend_id")
+        known = narrowed(entries.read(), adjacency, "user_id")
         rejected.merge(batch, lambda: intake.rejected["adjacency"])
         entries.merge(batch, lambda: listed.distinct().join(known, ENTRY, "left_anti"))
         counts.merge(batch, lambda: grown_list_counts(entries.read(), entries.changes(batch)))

@@ -70,6 +70,7 @@ def test_on_odd_rows_with_hubs_and_no_broadcast(name, odd_results, odd_dir):
         "mutual_friends",
         "requested_connection_degree",
         "stream_mutual_counts",
+        "stream_request_answers",
     ],
 )
 def test_with_more_hubs_than_a_plan_may_name(name, crowded_results, odd_dir):

@@ -92,6 +92,19 @@ def test_broker_scores_add_up_to_the_inner_steps_of_all_chains(network, reach):
     assert all(score == 0 for _, friend_count, score, _ in rows if friend_count == 1)
 
 
+def test_broker_scores_find_the_top_brokers_better_than_friend_counts_do(spark, small_dir):
+    def top_tenth(scores):
+        return set(sorted(scores, key=scores.get, reverse=True)[: len(scores) // 10])
+
+    with running(spark, small_dir, ["approx_broker_scores"]) as results:
+        network = Network(small_dir, results)
+        rows = network.result("approx_broker_scores")
+    true = top_tenth(brute_force.betweenness(network.friends))
+    by_friends, by_score = (top_tenth({row[0]: row[at] for row in rows}) for at in (1, 2))
+    assert len(true & by_score) >= 0.7 * len(true)
+    assert len(true & by_score) > len(true & by_friends)
+
+
 def test_communities_are_modular_and_stay_inside_connected_groups(network):
     rows = network.result("friend_communities")
     community = {user: name for user, name, _ in rows}

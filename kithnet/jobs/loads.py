@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.errors import RejectedLinesError
-from kithnet.jobs.reports import text_job
+from kithnet.jobs.text_job import text_job
 from kithnet.operators import lists
 from kithnet.plans.staging import materialize
 from kithnet.sources.exports import TextOptions, parse_adjacency_lines, parse_profile_lines

@@ -7,11 +7,11 @@ only when it is whole. Rejected input lines are published with it, under ``_reje
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithnet.jobs.text_job import text_job
 from kithnet.operators import ages, mutual
 from kithnet.sources import reports
 from kithnet.sources.exports import Intake, TextOptions
@@ -27,17 +27,6 @@ REPORT_NAMES = (
 )
 
 
-@contextmanager
-def text_job(
-    spark: SparkSession, output_path: str, options: TextOptions
-) -> Iterator[tuple[Intake, str]]:
-    """Yield an intake and a draft path; publish the draft together with the rejected lines."""
-    intake = Intake(spark, options)
-    with publishing(spark, output_path) as draft:
-        yield intake, draft
-        intake.set_aside(draft)
-
-
 def write_mutual_friends_report(
     spark: SparkSession,
     adjacency_path: str,

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.dates import birth_year, period_number
+from kithnet.learning.gaussian import Gaussian
 from kithnet.operators.changes import USABLE_FRIEND_CHANGE
 from kithnet.operators.graph import FriendGraph, both_directions
 from kithnet.operators.lists import list_reciprocity
@@ -31,9 +31,6 @@ TRAITS = {
 _BURST = timedelta(minutes=10)
 _OTHER_AGE_YEARS = 15
 
-# Keeps the covariance invertible when a trait never varies among ordinary accounts.
-_VARIANCE_FLOOR = 1e-3
-
 
 def unusual_accounts(
     links: DataFrame, profiles: DataFrame, changes: DataFrame, ordinary_share: float = 0.975
@@ -46,10 +43,14 @@ def unusual_accounts(
     ``is_unusual`` marks scores more than twice those typical of ordinary accounts.
     """
     accounts = materialize(account_traits(links, profiles, changes), "traits")
-    first = _scored(accounts, accounts)
-    (limit,) = first.selectExpr(f"percentile_approx(score, {ordinary_share}D)").first()
-    return _scored(accounts, first.where(F.col("score") <= limit)).selectExpr(
-        "user_id", "score", f"score > 2 * sqrt({len(TRAITS)}) AS is_unusual", "main_trait"
+    rough = accounts.withColumn("score", Gaussian.fit(accounts, list(TRAITS)).distance())
+    (limit,) = rough.selectExpr(f"percentile_approx(score, {ordinary_share}D)").first()
+    ordinary = Gaussian.fit(rough.where(F.col("score") <= limit), list(TRAITS))
+    return accounts.withColumn("score", ordinary.distance()).select(
+        "user_id",
+        "score",
+        F.expr(f"score > 2 * sqrt({len(TRAITS)}) AS is_unusual"),
+        ordinary.farthest_column().alias("main_trait"),
     )
 
 
@@ -96,33 +97,3 @@ def _recent_activity(changes: DataFrame) -> list[DataFrame]:
         .agg(F.expr("count(DISTINCT user_id)"))
     )
     return [adds, removals.toDF("user_id", "removed_count")]
-
-
-def _scored(accounts: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Add ``score`` and ``main_trait`` under the Gaussian that fits ``ordinary``."""
-    count, means, covariances = ordinary.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({x})' for x in TRAITS)})",
-        f"array({', '.join(f'avg({x} * {y})' for x in TRAITS for y in TRAITS if x <= y)})",
-    ).first()
-    names = list(TRAITS)
-    centre, covariance = np.zeros(len(names)), _VARIANCE_FLOOR * np.eye(len(names))
-    if count:
-        moments = dict(zip(((x, y) for x in names for y in names if x <= y), covariances))
-        centre = np.array(means)
-        covariance += [[moments[min(x, y), max(x, y)] for y in names] for x in names]
-        covariance -= np.outer(centre, centre)
-    offsets = [f"({name} - {float(mean)}D)" for name, mean in zip(names, centre)]
-    axes = (
-        " + ".join(f"{float(weight)}D * {offset}" for weight, offset in zip(row, offsets) if weight)
-        for row in np.tril(np.linalg.inv(np.linalg.cholesky(covariance)))
-    )
-    departures = (
-        f"struct(abs{offset} / {float(np.sqrt(variance))}D AS size, '{name}' AS trait)"
-        for name, offset, variance in zip(names, offsets, np.diag(covariance))
-    )
-    return accounts.selectExpr(
-        "*",
-        f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)}) AS score",
-        f"greatest({', '.join(departures)}).trait AS main_trait",
-    )

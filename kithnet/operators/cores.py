@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,8 @@ from kithnet.functions.ids import ordered_pair
 from kithnet.operators.graph import FriendGraph
 from kithnet.operators.triangles import triangles
 from kithnet.plans.relay import Send, relay
-from kithnet.plans.staging import IterationState, materialize
+from kithnet.plans.staging import IterationState
 
-# The standing triangles are saved anew once this many sides per triangle have been dropped.
-_REWRITE_SHARE = 0.05
 _SIDES = (("low", "mid"), ("low", "top"), ("mid", "top"))
 
 
@@ -50,34 +46,25 @@ def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` triangles of the set.
 
     Returns ``(user_a, user_b, support_count)``. Triangles are listed once; each pass drops the
-    ones that have a weak side, until no side is weak. They are written out again only when many
-    sides have gone, so a late pass writes nothing but its few weak sides.
+    ones that have a weak side, until no side is weak.
     """
     if min_support < 1:
         raise ValueError("min_support must be positive")
-    state, standing = IterationState("triangles"), triangles(graph)
+    triangle_state, weak_state = IterationState("triangles"), IterationState("weak-sides")
+    standing = triangles(graph)
     while True:
-        saved, found = state.advance(standing, triangles="count(*)")
-        standing, dropped, dropped_count = saved, [], 0
-        while dropped_count <= _REWRITE_SHARE * found["triangles"]:
-            support = _support(standing)
-            weak = support.where(f"support_count < {min_support}").drop("support_count")
-            dropped.append(materialize(weak, "weak-sides"))
-            if not (weak_count := dropped[-1].count()):
-                return support.select(*ordered_pair("one", "other"), "support_count")
-            dropped_count += weak_count
-            standing = _without_sides(graph, saved, reduce(DataFrame.union, dropped))
-
-
-def _support(standing: DataFrame) -> DataFrame:
-    sides = standing.selectExpr("stack(3, low, mid, low, top, mid, top) AS (one, other)")
-    return sides.groupBy("one", "other").agg(F.expr("count(*) AS support_count"))
-
-
-def _without_sides(graph: FriendGraph, standing: DataFrame, sides: DataFrame) -> DataFrame:
-    for side in _SIDES:
-        standing = graph.hubs.join(standing, sides.toDF(*side), side, "left_anti")
-    return standing
+        standing, _ = triangle_state.advance(standing)
+        support = (
+            standing.selectExpr("stack(3, low, mid, low, top, mid, top) AS (one, other)")
+            .groupBy("one", "other")
+            .agg(F.expr("count(*) AS support_count"))
+        )
+        weak = support.where(f"support_count < {min_support}").drop("support_count")
+        weak, _ = weak_state.advance(weak)
+        if weak.isEmpty():
+            return support.select(*ordered_pair("one", "other"), "support_count")
+        for side in _SIDES:
+            standing = graph.hubs.join(standing, weak.toDF(*side), side, "left_anti")
 
 
 def _recount(send: Send, users: DataFrame) -> DataFrame:

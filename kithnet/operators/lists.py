@@ -54,7 +54,7 @@ def graph_violations(adjacency: DataFrame, profiles: DataFrame | None = None) ->
 
     Entries can be 'one_sided', a 'self_loop' or a 'repeated_edge'. With a null ``friend_id``,
     a user with several rows is a 'repeated_user', and one who lists someone but isn't in
-    ``profiles`` has a 'missing_profile'.
+    ``profiles`` has a 'missing_profile'. Only the ids of ``profiles`` are read; they may repeat.
     """
     of_entries = _findings(
         counted_edges(adjacency),

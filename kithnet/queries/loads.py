@@ -20,6 +20,7 @@ from kithnet.queries.sql_terms import (
     with_terms,
 )
 from kithnet.sources.dataset import read_table
+from kithnet.sources.exports import parse_profile_lines
 
 
 def adjacency_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +87,8 @@ REJECTED_LINES_SQL = with_terms(
 
 def graph_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wherever the export isn't a simple undirected graph whose users have profiles."""
-    return lists.graph_violations(
-        inputs.exported_adjacency(spark, data_dir), inputs.exported_profiles(spark, data_dir)
-    )
+    profiles = parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
+    return lists.graph_violations(inputs.exported_adjacency(spark, data_dir), profiles)
 
 
 GRAPH_VIOLATIONS_SQL = with_terms(

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column triples the time to build a plan.
@@ -25,9 +23,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Let equal stages of different plans share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Streams accept rows of any lateness, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -2,10 +2,10 @@
 
 Each ``start_*`` function takes a streaming DataFrame and one ``state_path``, which holds its
 checkpoint and its tables, and the matching ``read_*`` function returns the current result.
-Starting again with the same path resumes. Keyword arguments go to ``trigger``; by default a job
-processes what has arrived and stops.
+Starting again with the same path resumes. Further keyword arguments, such as the trigger, are
+those of :func:`kithnet.streaming.feeds.start_batches`.
 
 No job sets a watermark: a row counts however late it is, and the result doesn't depend on batch
-boundaries, arrival order or restarts. State therefore grows with the stream, and belongs in the
-RocksDB state store that :func:`kithnet.session.build_session` selects.
+boundaries, arrival order or restarts. State therefore grows with the stream, so it is kept in
+RocksDB unless the session names another state store.
 """

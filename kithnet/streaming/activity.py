@@ -18,7 +18,7 @@ HOUR = timedelta(hours=1)
 
 
 def start_hourly_changes(
-    changes: DataFrame, state_path: str, late_after: timedelta = HOUR, **trigger: Any
+    changes: DataFrame, state_path: str, late_after: timedelta = HOUR, **options: Any
 ) -> StreamingQuery:
     """Count adds, removals, distinct users and late arrivals per UTC hour of ``changed_at``.
 
@@ -45,7 +45,7 @@ def start_hourly_changes(
             F.expr("count_if(is_late) AS late_count"),
         )
     )
-    return _start_upserts(hours, state_path, _hours(changes.sparkSession, state_path), trigger)
+    return _start_upserts(hours, state_path, _hours(changes.sparkSession, state_path), options)
 
 
 def read_hourly_changes(spark: SparkSession, state_path: str) -> DataFrame:
@@ -59,7 +59,7 @@ def start_add_bursts(
     min_adds: int = 20,
     window: str = "10 minutes",
     slide: str = "5 minutes",
-    **trigger: Any,
+    **options: Any,
 ) -> StreamingQuery:
     """Alert when a user adds ``min_adds`` different people within a sliding ``window``.
 
@@ -76,7 +76,7 @@ def start_add_bursts(
         .agg(F.expr("count(*) AS added_count"))
         .where(f"added_count >= {min_adds}")
     )
-    return _start_upserts(alerts, state_path, _alerts(changes.sparkSession, state_path), trigger)
+    return _start_upserts(alerts, state_path, _alerts(changes.sparkSession, state_path), options)
 
 
 def read_add_bursts(spark: SparkSession, state_path: str) -> DataFrame:
@@ -85,12 +85,12 @@ def read_add_bursts(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def _start_upserts(
-    updates: DataFrame, state_path: str, table: MergedTable, trigger: dict[str, Any]
+    updates: DataFrame, state_path: str, table: MergedTable, options: dict[str, Any]
 ) -> StreamingQuery:
     def apply(batch: int, rows: DataFrame) -> None:
         table.merge(batch, lambda: rows)
 
-    return start_batches(updates, state_path, apply, **trigger)
+    return start_batches(updates, state_path, apply, **options)
 
 
 def _hours(spark: SparkSession, state_path: str) -> MergedTable:

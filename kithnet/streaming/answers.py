@@ -16,7 +16,7 @@ from kithnet.streaming.feeds import first_arrivals, start_batches
 
 
 def start_request_answers(
-    requests: DataFrame, state_path: str, graph: FriendGraph, profiles: DataFrame, **trigger: Any
+    requests: DataFrame, state_path: str, graph: FriendGraph, profiles: DataFrame, **options: Any
 ) -> StreamingQuery:
     """Answer each request once, from a ``graph`` and ``profiles`` that stand still.
 
@@ -33,7 +33,7 @@ def start_request_answers(
         unanswerable.merge(batch, lambda: arrived.where(f"NOT {ANSWERABLE}"))
         answers.merge(batch, answered)
 
-    return start_batches(first_arrivals(requests), state_path, apply, **trigger)
+    return start_batches(first_arrivals(requests), state_path, apply, **options)
 
 
 def read_request_answers(spark: SparkSession, state_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from kithnet.streaming.feeds import start_batches
 
 
 def start_confirmed_friendships(
-    links: DataFrame, state_path: str, within: timedelta = timedelta(hours=168), **trigger: Any
+    links: DataFrame, state_path: str, within: timedelta = timedelta(hours=168), **options: Any
 ) -> StreamingQuery:
     """Record for each pair the first time that one entry answered the other ``within`` time.
 
@@ -37,7 +37,7 @@ def start_confirmed_friendships(
 
         table.merge(batch, earlier)
 
-    return start_batches(first_matches(links, within), state_path, apply, **trigger)
+    return start_batches(first_matches(links, within), state_path, apply, **options)
 
 
 def read_confirmed_friendships(spark: SparkSession, state_path: str) -> DataFrame:

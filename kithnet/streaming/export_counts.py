@@ -15,7 +15,7 @@ from kithnet.sources.merged_table import MergedTable
 from kithnet.streaming.feeds import start_batches
 
 
-def start_mutual_counts(lines: DataFrame, state_path: str, **trigger: Any) -> StreamingQuery:
+def start_mutual_counts(lines: DataFrame, state_path: str, **options: Any) -> StreamingQuery:
     """Keep every pair's count current; a later line can make a pair or raise a count.
 
     Lines with an unreadable id are set aside.
@@ -33,7 +33,7 @@ def start_mutual_counts(lines: DataFrame, state_path: str, **trigger: Any) -> St
         entries.merge(batch, lambda: listed.distinct().join(known, ENTRY, "left_anti"))
         counts.merge(batch, lambda: grown_list_counts(entries.read(), entries.changes(batch)))
 
-    return start_batches(lines, state_path, apply, **trigger)
+    return start_batches(lines, state_path, apply, **options)
 
 
 def read_mutual_counts(spark: SparkSession, state_path: str) -> DataFrame:

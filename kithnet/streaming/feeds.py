@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from kithnet.plans.staging import scratch_path, scratch_scope
 from kithnet.sources.dataset import SCHEMAS
 
+# Rows count however late they are, so state must be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = Lock()
+
 
 def read_feed(spark: SparkSession, inbox: str, table: str, **options: Any) -> DataFrame:
     """Parquet files that arrive under ``inbox``, with the schema of the named ``table``.
@@ -44,13 +58,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def start_batches(
-    stream: DataFrame, state_path: str, apply: Callable[[int, DataFrame], None], **trigger: Any
+    stream: DataFrame,
+    state_path: str,
+    apply: Callable[[int, DataFrame], None],
+    state_partitions: int | None = None,
+    **trigger: Any,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch of new or updated rows and its number, from 1.
 
     After a restart the last batch may come again under the same number. A batch is saved
     first, so that state advances exactly once whether ``apply`` reads it often or not at all,
     and so that ``apply`` runs as a batch job with adaptive execution.
+
+    The first start fixes ``state_partitions`` for good; it defaults to the session's shuffle
+    partitions. Without a ``trigger``, the query processes what has arrived and stops.
     """
     spark = stream.sparkSession
 
@@ -60,10 +81,31 @@ def start_batches(
             rows.write.parquet(path)
             apply(batch_id + 1, spark.read.schema(rows.schema).parquet(path))
 
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_path}/checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .foreachBatch(handle)
-        .start()
     )
+    with _starting:
+        settings = {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _briefly(spark, settings):
+            return writer.start()
+
+
+@contextmanager
+def _briefly(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the block only; a query that starts inside keeps its own copy."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,10 +6,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from kithnet.learning.gaussian import Gaussian
 from kithnet.queries.sql_terms import age_of
 from tests import odd_network
 from tests.brute_force import area_under_curve
-from tests.helpers import assert_same_rows, write_tables
+from tests.helpers import assert_same_rows, rows_of, write_tables
 from tests.query_runs import Network, running
 
 SUPERVISED = ["friendship_prediction", "unfriend_prediction", "age_inference", "state_inference"]
@@ -143,3 +144,12 @@ def test_held_out_values_influence_no_prediction(skewed, odd_dir, tmp_path_facto
             after = Network(odd_dir, on_pairs | on_users).result(name)
             assert before != after
             assert_same_rows([row[-1:] for row in after], [row[-1:] for row in before])
+
+
+def test_gaussian_distance_is_the_mahalanobis_distance(spark):
+    points = np.random.default_rng(0).normal(size=(50, 3)) @ [[9, 4, 0], [0, 5, -3], [0, 0, 7]]
+    rows = spark.createDataFrame(points.tolist(), ["x", "y", "z"])
+    offsets = points - points.mean(axis=0)
+    squares = (offsets @ np.linalg.inv(np.cov(points.T, bias=True)) * offsets).sum(axis=1)
+    distances = rows_of(rows.select(Gaussian.fit(rows, rows.columns).distance()))
+    assert [distance for (distance,) in distances] == pytest.approx(sorted(squares**0.5), rel=1e-3)

@@ -1,7 +1,8 @@
 """Streams and stored tables don't depend on batch boundaries, arrival order or crashes."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from kithnet.queries.catalog import DEFINITIONS
 from kithnet.queries.sql_terms import ENTRIES, MERGED_ENTRIES, with_terms
 from kithnet.sources.folders import Folder
 from kithnet.streaming import activity, answers, confirmations, export_counts, upkeep
-from kithnet.streaming.feeds import read_feed, read_text_feed
+from kithnet.streaming.feeds import STATE_ON_DISK, read_feed, read_text_feed
 from tests import odd_network
 from tests.helpers import arrow_table, frame, rows_of, run_sql, write_lines
 from tests.query_runs import selected_names
@@ -142,6 +143,14 @@ def test_rejected_lines_are_set_aside(name, crashed_and_resumed, spark, odd_dir)
     assert {row[1:] for row in rows_of(aside)} == {r[3:] for r in rejected if r[0] == "adjacency"}
 
 
+@pytest.mark.parametrize("name", ["stream_hourly_changes"])
+def test_state_is_kept_on_disk_without_changing_the_session(name, crashed_and_resumed, spark):
+    first_batch = Path(crashed_and_resumed[name].result(), "checkpoint", "offsets", "0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    wait(crashed_and_resumed.values())
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_profile_changes_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
     newest_first = sorted(TABLES["profile_changes"], key=lambda row: row[-1], reverse=True)
     for rows in (newest_first[:40], newest_first[40:], newest_first):

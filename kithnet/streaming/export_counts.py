@@ -7,9 +7,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithnet.operators.graph import ENTRY, PAIR, edges
+from kithnet.operators.graph import PAIR
 from kithnet.operators.incremental import grown_list_counts
-from kithnet.plans.skew import narrowed
 from kithnet.sources.exports import Intake
 from kithnet.sources.merged_table import MergedTable
 from kithnet.streaming.feeds import start_batches
@@ -22,16 +21,14 @@ def start_mutual_counts(lines: DataFrame, state_path: str, **options: Any) -> St
     """
     spark = lines.sparkSession
     counts, rejected = _counts(spark, state_path), _rejected(spark, state_path)
-    entries = MergedTable(spark, f"{state_path}/entries", "user_id bigint, friend_id bigint")
+    lists = MergedTable(spark, f"{state_path}/lists", "user_id bigint, friends array<bigint>")
 
     def apply(batch: int, arrived: DataFrame) -> None:
         intake = Intake(spark)
-        adjacency = intake.adjacency_of(arrived)
-        listed = edges(adjacency).where("user_id <> friend_id")
-        known = narrowed(entries.read(), adjacency, "user_id")
+        accepted = intake.adjacency_of(arrived)
         rejected.merge(batch, lambda: intake.rejected["adjacency"])
-        entries.merge(batch, lambda: listed.distinct().join(known, ENTRY, "left_anti"))
-        counts.merge(batch, lambda: grown_list_counts(entries.read(), entries.changes(batch)))
+        lists.merge(batch, lambda: accepted)
+        counts.merge(batch, lambda: grown_list_counts(lists.read(), accepted))
 
     return start_batches(lines, state_path, apply, **options)
 

@@ -31,21 +31,10 @@ def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) ->
     """
     graph = graph.saved()
     users = _ordinary_users(graph)
-    nearby = (
-        _received_lists(users)
-        .repartition("user_id")
-        .selectExpr("*", "posexplode(ids) AS (at, other_id)")
-        .where("other_id <> user_id")
-        .groupBy("user_id", "other_id")
-        .agg(
-            F.expr("count(*) + ifnull(max(get(shared_hubs, at)), 0) AS mutual_count"),
-            F.expr("bool_or(other_id = friend_id) AS is_friend"),
-        )
-        .where(f"NOT is_friend AND mutual_count >= {min_mutual}")
-    )
+    nearby = _met_in_lists(users, min_mutual)
     candidates = (
         top_rows_per_group(nearby, ["user_id"], _best_first(), k)
-        .drop("place", "is_friend")
+        .drop("place")
         .unionByName(_strangers_of_hubs(graph).where(f"mutual_count >= {min_mutual}"))
         .unionByName(_best_through_hubs(graph, users, k, min_mutual))
         .groupBy("user_id", "other_id")
@@ -127,6 +116,37 @@ def _received_lists(users: DataFrame) -> DataFrame:
     )
 
 
+def _met_in_lists(users: DataFrame, min_mutual: int) -> DataFrame:
+    """``(user_id, other_id, mutual_count)`` for the non-friends in a user's received lists.
+
+    Most of these are met just once and share no hub. Unless that is enough, only the meetings
+    after someone's first become rows; sorting a user's ids sets those side by side.
+    """
+    unlisted = int(min_mutual > 1)
+    sharers = "if(shared_hubs IS NULL, NULL, filter(ids, (id, at) -> shared_hubs[at] > 0))"
+    gathered = (
+        _received_lists(users)
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            F.expr("collect_list(friend_id) AS friends"),
+            F.expr("sort_array(flatten(collect_list(ids))) AS met"),
+            F.expr(f"flatten(collect_list({sharers})) AS sharers"),
+            F.expr("flatten(collect_list(array_remove(shared_hubs, 0))) AS shared"),
+        )
+    )
+    meetings = f"filter(met, (id, at) -> id = get(met, at - {unlisted}))"
+    # A row is either one of the sharers with their number of hubs, or a meeting with a null.
+    facts = f"inline_outer(arrays_zip(concat(sharers, {meetings}), shared)) AS (other_id, hubs)"
+    return (
+        gathered.selectExpr("user_id", "friends", facts)
+        .where("other_id <> user_id AND NOT array_contains(friends, other_id)")
+        .groupBy("user_id", "other_id")
+        .agg(F.expr(f"{unlisted} + count_if(hubs IS NULL) + ifnull(max(hubs), 0) AS mutual_count"))
+        .where(f"mutual_count >= {min_mutual}")
+    )
+
+
 def _strangers_of_hubs(graph: FriendGraph) -> DataFrame:
     """``(user_id, other_id, mutual_count)`` from both ends for non-friends of whom one is a hub."""
     hubs = graph.hubs

@@ -36,9 +36,9 @@ class Hubs:
     hubs found in a table also serve every subset of that table.
     """
 
-    def __init__(self, rows: DataFrame, key: str, weight: str = "1"):
+    def __init__(self, rows: DataFrame, key: str, weight: str = "1", threshold: int | None = None):
         conf = rows.sparkSession.conf
-        self.threshold = int(conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
+        self.threshold = threshold or int(conf.get(HUB_SIZE_SETTING, str(DEFAULT_HUB_SIZE)))
         self._max_named = int(conf.get(NAMED_HUBS_SETTING, str(DEFAULT_NAMED_HUBS)))
         self._rows, self._key, self._weight = rows, key, weight
         self._origin = copy_context()

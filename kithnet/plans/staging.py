@@ -13,14 +13,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.errors import NoSharedFolderError
-from kithnet.sources.folders import OwnFolder, unused_name
+from kithnet.sources.folders import Folder, OwnFolder, unused_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -56,6 +58,13 @@ def materialize_measured(
     return saved, _measure(saved, measures)
 
 
+def save_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
+    """Write a small file that lasts until the application ends, and return its path."""
+    path = f"{_application_folder(spark)}/{unused_name(label)}{suffix}"
+    Folder(spark, path).write_bytes(content)
+    return path
+
+
 class IterationState:
     """Saves the successive states of an iteration, keeping only the newest on disk."""
 
@@ -75,10 +84,22 @@ class IterationState:
 
 
 def _save(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files at once: the saved table replaces them."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _measure(saved: DataFrame, measures: dict[str, str]) -> dict[str, Any]:
     # DataFrame.observe would spare this scan, but in Spark 4.1 it leaves the session unable to
     # apply ML models.
@@ -89,8 +110,10 @@ def _measure(saved: DataFrame, measures: dict[str, str]) -> dict[str, Any]:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    if scope := _scope_folder.get():
-        return scope
+    return _scope_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _own_folders:
@@ -109,5 +132,5 @@ def _shared_folder(spark: SparkSession) -> str:
         raise NoSharedFolderError(
             f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach"
         )
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithnet-"))
-    return context.getCheckpointDir()
+    # A local master is one machine, whose temporary folder all tasks share.
+    return Path(tempfile.gettempdir()).as_uri()

@@ -63,6 +63,14 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file, unless something is there."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
 
 class OwnFolder(Folder):
     """A path under a new random name. Only such a path, which this run made, can be removed."""

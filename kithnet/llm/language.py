@@ -180,9 +180,9 @@ def _calibrate(
     bits, is_true = np.array(sample["bits"].to_pylist()), langs[:, None] == np.array(names)
 
     def log_loss(sharpness: float) -> float:
-        # As in Platt scaling, softened targets keep a flawless sample from asking for certainty.
-        targets = np.where(is_true, 1, 1 / len(langs))
-        return -np.sum(targets * np.log(_posteriors(bits, lengths, sharpness) + 1e-12))
+        # The first term is a prior, which keeps a flawless sample from asking for certainty.
+        likelihoods = _posteriors(bits, lengths, sharpness)[is_true]
+        return np.log(sharpness) - np.log(likelihoods + 1e-6).sum()
 
     own = bits[is_true]
     usual = {lang: float(np.median(own[langs == lang])) for lang in set(langs.tolist())}

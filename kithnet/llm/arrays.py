@@ -8,9 +8,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the SplitMix64 mixer)."""
@@ -55,6 +59,14 @@ def runs(member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def runs_within(member: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`runs`, but no run goes on from one sequence into the next."""
+    inner = np.unique(bounds[(bounds > 0) & (bounds < len(member))])
+    crossed = inner[member[inner - 1] & member[inner]]
+    starts, ends = runs(member)
+    return np.sort(np.append(starts, crossed)), np.sort(np.append(ends, crossed))
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each of ``size`` positions lies in one of the spans, which may overlap."""
     depth = np.zeros(size + 1, np.int32)
@@ -78,6 +90,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def split_spans(starts: np.ndarray, ends: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Cut spans into consecutive parts of at most ``longest``: their spans, starts and ends."""
+    counts = (ends - starts - 1) // longest + 1
+    span = np.repeat(np.arange(len(starts)), counts)
+    starts = starts[span] + longest * ranges(np.zeros_like(counts), counts)
+    return [span, starts, np.minimum(ends[span], starts + longest)]
+
+
 def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """The sum of each sequence; 0 for an empty one."""
     filled = np.diff(bounds) > 0
@@ -95,6 +115,16 @@ def from_lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return column.flatten(), bounds_of(column.value_lengths().fill_null(0).to_numpy())
 
 
+def fields(column: pa.StructArray, *names: str) -> list[pa.Array]:
+    """The named fields of a struct column, null where the struct is."""
+    return [pc.struct_field(column, name) for name in names]
+
+
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The given spans of ``data`` as a binary column."""
+    return to_binary(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
+
+
 def to_binary(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -23,12 +23,6 @@ REPEAT_WINDOW = 8
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
-# Tokens are runs of word bytes (1) or of punctuation (2); white space (0) only parts them.
-_BYTE_KINDS = np.array(
-    [0 if bytes([b]).isspace() else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)],
-    np.uint8,
-)
-
 # Added to a bucket's seen and expected trusted counts, so that rare buckets say little.
 _PRIOR_COUNT = 5.0
 _CALIBRATION_FOLDS = 4
@@ -139,8 +133,7 @@ def _bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 def _hashed_ngrams(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The buckets of the unigrams and then of the bigrams, with their bounds by text."""
-    data, bounds = texts.separated_bytes(column)
-    tokens = texts.typed_tokens(data, bounds, _BYTE_KINDS[data])
+    tokens = texts.words_and_marks(column)
     for width in (1, 2):
         starts, window_bounds = tokens.windows(width)
         hashes = arrays.rolling_hashes(tokens.hashes, width)[starts]
@@ -152,7 +145,8 @@ def _repeated_words(words: texts.Tokens) -> np.ndarray:
     hashes = arrays.rolling_hashes(words.hashes, REPEAT_WINDOW)[starts]
     window, _ = arrays.group_numbers(hashes + arrays.owners(bounds).view(np.uint64))
     again = starts[np.bincount(window)[window] > 1]
-    return arrays.sums(arrays.covered(len(words.starts), again, again + REPEAT_WINDOW), words.bounds)
+    repeated = arrays.covered(len(words.starts), again, again + REPEAT_WINDOW)
+    return arrays.sums(repeated, words.bounds)
 
 
 def _repeated_lines(text: bytes) -> int:

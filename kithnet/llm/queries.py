@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.llm import bpe, language, mixing, quality
+from kithnet.llm import (
+    bpe,
+    jaccard,
+    language,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    substrings,
+    suffixes,
+    toxicity,
+)
+from kithnet.llm.pii_patterns import BASE_KINDS
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -23,6 +35,15 @@ def multilingual_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer.from_file(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(1, of=3)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels), threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -48,6 +69,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word passages of earlier documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return substrings.remove_repeated_words(docs, window=13).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by sharing 85% of their four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    grouped = jaccard.similarity_groups(docs, shingle_words=4, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffixes.remove_repeated_bytes(docs, min_bytes=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that never saw the held-out quarter."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -56,5 +104,31 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.drop("text")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found among all embeddings for every 20th id."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the base spans, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(named, ",")
+
+    return pii.find_pii(docs, pii.fit_span_classifier(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -56,6 +56,12 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
+def group_count(spark: SparkSession, total: int, per_group: int) -> int:
+    """Enough groups to hold ``total``, and more where that gives every task a real share."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 1 + max(total // per_group, min(2 * partitions, 50 * total // per_group))
+
+
 def annotate(
     rows: DataFrame, work: Callable[..., Columns], schema: str, inputs: Sequence[str] = ("text",)
 ) -> DataFrame:
@@ -85,7 +91,10 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of at most ``limit`` bytes of one column, plus one whole value."""
     for batch in batches:
-        before = arrays.bounds_of(pc.binary_length(batch[sized_by]).fill_null(0).to_numpy())[:-1]
+        column = batch[sized_by]
+        is_vector = pa.types.is_list(column.type)
+        sizes = pc.multiply(column.value_lengths(), 8) if is_vector else pc.binary_length(column)
+        before = arrays.bounds_of(sizes.fill_null(0).to_numpy())[:-1]
         starts = np.flatnonzero(arrays.changes(before // limit)).tolist()
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)

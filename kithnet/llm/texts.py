@@ -12,7 +12,13 @@ from kithnet.llm import arrays
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# A typical figure, which serves only to size shuffles.
+BYTES_PER_WORD = 6
+
+_SPACE, _LETTER, _MARK = range(3)
+_BYTE_KINDS = np.full(256, _LETTER, np.uint8)
+_BYTE_KINDS[[byte for byte in range(128) if not chr(byte).isalnum()]] = _MARK
+_BYTE_KINDS[list(b" \t\n\v\f\r")] = _SPACE
 
 
 @dataclass
@@ -34,7 +40,7 @@ class Tokens:
         eights, lengths = arrays.eight_byte_view(self.data), self.ends - self.starts
 
         def hash_part(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-            part = eights[at] & _FIRST_BYTES[np.minimum(left, 8)]
+            part = eights[at] & arrays.FIRST_BYTES[np.minimum(left, 8)]
             return arrays.mix(part + left.astype(np.uint64) * arrays.GOLDEN)
 
         hashes = hash_part(self.starts, lengths)
@@ -70,10 +76,12 @@ def words(column: pa.Array, lower_ascii: bool = False) -> Tokens:
     return Tokens(data, starts, ends, np.searchsorted(starts, bounds))
 
 
-def typed_tokens(data: np.ndarray, bounds: np.ndarray, kinds: np.ndarray) -> Tokens:
-    """The runs of bytes of one kind in separated texts, leaving out those of kind 0."""
+def words_and_marks(column: pa.Array, marks: bool = True) -> Tokens:
+    """The runs of letters and digits and, if ``marks``, the runs of ASCII punctuation."""
+    data, bounds = separated_bytes(column)
+    kinds = _BYTE_KINDS[data]
     edges = np.flatnonzero(arrays.changes(kinds))
-    wanted = np.flatnonzero(kinds[edges])
+    wanted = np.flatnonzero(kinds[edges] != _SPACE if marks else kinds[edges] == _LETTER)
     starts = edges[wanted]
     return Tokens(data, starts, edges[wanted + 1], np.searchsorted(starts, bounds))
 

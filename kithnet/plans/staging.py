@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -91,13 +94,23 @@ def _save(rows: DataFrame, path: str) -> DataFrame:
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files at once: the saved table replaces them."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark free a write's shuffle files at once: the saved table replaces them.
+
+    Threads may share a session, so the last of them to finish puts its setting back.
+    """
+    with _writers_lock:
+        count, before = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _writers[spark] = count + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _writers_lock:
+            count, before = _writers.pop(spark)
+            if count > 1:
+                _writers[spark] = count - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _measure(saved: DataFrame, measures: dict[str, str]) -> dict[str, Any]:

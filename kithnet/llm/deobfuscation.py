@@ -29,7 +29,7 @@ LOOK_ALIKES = {
     "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e",
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ѕ": "s",
 }
-SPACERS = " .-_*​"
+SPACERS = " .-_*\u200b"
 
 _SUBSTITUTED = 2.5
 _DOUBLED, _STRETCHED = 7.0, 1.0
@@ -41,7 +41,6 @@ _LITERAL_INSIDE, _LITERAL_AT_EDGE = 9.0, 3.0
 _SYMBOLS, _ORDER = 40, 6
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
-_BEAM = 20.0
 _LONGEST_LATTICE = 96
 _REMEMBERED_STRETCHES = 200_000
 
@@ -73,6 +72,11 @@ class Deobfuscator:
             restored.append("".join(parts) + joined[at : stop - 1])
         return restored
 
+    def cost(self, text: str) -> float:
+        """How unlikely the spelling of a lower-case ``text`` is."""
+        grams = _word_grams(_alphabet().symbols[texts.code_points(text + "\n")])
+        return float(_spelling_costs(self.spelling, grams).sum())
+
     def _readings(self, stretches: list[str]) -> list[str]:
         if len(self._decoded) > _REMEMBERED_STRETCHES:
             self._decoded.clear()
@@ -138,10 +142,10 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return readings, costs
 
 
-def viterbi(stretches: list[str], spelling: KneserNey) -> list[str]:
+def viterbi(stretches: list[str], spelling: KneserNey, beam: float = 20.0) -> list[str]:
     """The cheapest reading of each stretch. All lattices advance together, a character a step.
 
-    A state is the letters that the model still looks back on. Paths that fall ``_BEAM`` behind
+    A state is the letters that the model still looks back on. Paths that fall ``beam`` behind
     their lattice's best are given up.
     """
     points = texts.code_points("\n".join(stretches) + "\n")
@@ -163,7 +167,7 @@ def viterbi(stretches: list[str], spelling: KneserNey) -> list[str]:
 
         best = np.lexsort((cost, at))
         heads = arrays.changes(at[best])
-        best = best[cost[best] <= cost[best[heads]][np.cumsum(heads) - 1] + _BEAM]
+        best = best[cost[best] <= cost[best[heads]][np.cumsum(heads) - 1] + beam]
         best = best[arrays.group_numbers(at[best] * _CONTEXTS + state[best])[1]]
         steps.append((at[best], choice[best], alive[path[best]]))
         alive = np.flatnonzero(~is_last[at[best]])
@@ -211,6 +215,11 @@ class _Observed:
         roles = _alphabet().roles[points]
         self.is_letter, self.look_alike = roles & _LETTER > 0, roles & _LOOK_ALIKE > 0
         self.in_word = self.is_letter | self.look_alike
+        # An exclamation mark that only more of them follow is punctuation.
+        marks = points == ord("!")
+        closing = marks & ~_moved(self.in_word & ~marks, -1)
+        self.look_alike &= ~closing
+        self.in_word &= ~closing
         self.repeat = self.in_word & ~arrays.changes(points)
         # Spacing takes at least three lone characters, with one spacer between each two.
         lone = self.in_word & ~_moved(self.in_word, 1) & ~_moved(self.in_word, -1)

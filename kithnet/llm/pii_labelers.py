@@ -118,11 +118,16 @@ def regex_randomness(mention: Mention) -> int:
     return _vote(len(set(digits)) > 4, len(set(digits)) < 3) if len(digits) >= 9 else 0
 
 
-def gazetteer_names(mention: Mention) -> int:
-    """Known personal names and street words, or the words of public names."""
-    words = set(mention.words)
+def gazetteer_given_names(mention: Mention) -> int:
+    """A known given name, or the words of a public name."""
+    words = set(mention.words) if mention.kind == "name" else set()
+    return _vote(words & GIVEN_NAMES, words & PUBLIC_WORDS)
+
+
+def gazetteer_endings(mention: Mention) -> int:
+    """Whether a name ends in a known surname, and an address in a word for a street."""
     if mention.kind == "name":
-        return _vote(words & GIVEN_NAMES or words & SURNAMES, words & PUBLIC_WORDS)
+        return _vote(mention.words[-1] in SURNAMES, mention.words[-1] in STREET_WORDS)
     if mention.kind == "address":
         return 1 if mention.words[-1] in STREET_WORDS else -1
     return 0
@@ -158,7 +163,8 @@ def context_position(mention: Mention) -> int:
 LABELERS = (
     regex_format,
     regex_randomness,
-    gazetteer_names,
+    gazetteer_given_names,
+    gazetteer_endings,
     gazetteer_issuers,
     context_cues,
     context_position,

@@ -1,16 +1,19 @@
 """Toxicity scores that disguised spellings don't evade.
 
 Each text is first restored (see :mod:`kithnet.llm.deobfuscation`). Its *terms* are then its
-words, their stems and their bigrams, and a term's *evidence* is how much more often it occurs in
-toxic than in clean training documents. One insult makes a long text toxic, so the score depends
-on the few strongest terms and not on an average. A logistic regression turns their evidence into
-a probability; it is fitted with each training document left out of the counts.
+distinct words, their stems and its distinct bigrams, and a term's *evidence* is how much more
+often it occurs in toxic than in clean training documents.
+
+The score is the larger of two probabilities. A logistic regression, fitted with each training
+document left out of the counts, weighs the strongest words and the density of evidence. And a
+term that hardly any clean document has is enough by itself, however long the text.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,17 +26,22 @@ from kithnet.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from kithnet.llm.logistic import fit_logistic, sigmoid
 from kithnet.plans.staging import materialize, materialize_measured
 
-_STEM_BYTES = (5, 6, 7)
-_STRONGEST = 3
-_MIN_TOXIC_DOCUMENTS = 2
+_STEM_BYTES = (4, 5, 6, 7)
+_MIN_TOXIC_COUNT = 2
+
+# Features: a constant and the length, and then the density and the strongest words' evidence.
+_NEUTRAL_FEATURES, _STRONGEST = 2, 3
+_FEATURES = _NEUTRAL_FEATURES + 1 + _STRONGEST
 
-# Each term starts as if seen in this many documents, toxic and clean in their overall shares.
-_PRIOR_DOCUMENTS = 2.0
+# Among so many terms, some look toxic by chance. Each therefore starts as if seen in a few
+# documents, and its evidence is lowered by some standard errors.
+_PRIOR_DOCUMENTS, _STANDARD_ERRORS = 2.0, 3.0
+_UNSEEN_CLEAN_DOCUMENTS = 8.0
 
 
 @dataclass
 class TermCounts:
-    """In how many ``toxic`` and ``clean`` documents each term occurs, of how many in all."""
+    """How often each term occurs in ``toxic`` and in ``clean`` documents, of how many in all."""
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -41,44 +49,67 @@ class TermCounts:
     all_toxic: int
     all_clean: int
 
-    def occurrences(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The known terms in restored texts: their numbers, their words, and the words' bounds."""
-        terms, word, bounds = _terms(column)
-        number = self._index.get_indexer(terms)
-        return number[number >= 0], word[number >= 0], bounds
-
-    def evidence(self, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
-        """Each term's log-likelihood ratio where it is positive, leaving out some documents."""
+    def occurrences(self, column: pa.Array) -> Occurrences:
+        """The known terms in restored texts, by their numbers."""
+        found = _terms(column)
+        number = self._index.get_indexer(found.term)
+        known = number >= 0
+        return Occurrences(number[known], found.word[known], found.text[known], found.lengths)
+
+    def features(self, found: Occurrences, labels: np.ndarray | None = None) -> np.ndarray:
+        """A row per text. With ``labels`` they are training texts, and each leaves itself out."""
+        toxic, clean = self.toxic[found.term], self.clean[found.term]
+        if labels is not None:
+            same, _ = arrays.group_numbers(found.term << 32 | found.text)
+            own, is_toxic = np.bincount(same)[same], labels[found.text]
+            toxic, clean = toxic - own * is_toxic, clean - own * (1 - is_toxic)
+        evidence = self.evidence(toxic, clean)
+
+        # Each word speaks once, through its strongest term.
+        order = np.flatnonzero(evidence > 0)
+        order = order[np.lexsort((-evidence[order], found.text[order]))]
+        order = order[arrays.group_numbers(found.word[order])[1]]
+        text, evidence, size = found.text[order], evidence[order], 1 + found.lengths / 100
+        place = np.arange(len(text)) - np.searchsorted(text, text)
+        strongest = np.zeros((len(size), _STRONGEST))
+        top = place < _STRONGEST
+        strongest[text[top], place[top]] = evidence[top]
+        density = np.bincount(text, np.maximum(evidence - 1, 0), len(size)) / size
+        return np.column_stack([np.ones(len(size)), np.log(size), np.log1p(density), strongest])
+
+    def evidence(self, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+        """A cautious log-likelihood ratio for terms with these counts."""
         prior = _PRIOR_DOCUMENTS / max(self.all_toxic + self.all_clean, 1)
-        toxic, clean = self.toxic - less_toxic, np.maximum(self.clean - less_clean, 0)
         ratio = (toxic / max(self.all_toxic, 1) + prior) / (clean / max(self.all_clean, 1) + prior)
-        return np.log(np.maximum(ratio, 1)) * (toxic >= _MIN_TOXIC_DOCUMENTS)
-
-    def features(self, column: pa.Array, labels: np.ndarray | None = None) -> np.ndarray:
-        """Per text: 1, its log length and its strongest evidence, one term for each word.
-
-        With ``labels`` the texts are training documents, and each leaves itself out.
-        """
-        number, word, bounds = self.occurrences(column)
-        text = np.searchsorted(bounds, word, "right") - 1
-        evidence = self._evidence[-1 if labels is None else labels[text], number]
-        features = np.zeros((len(column), 2 + _STRONGEST))
-        features[:, 0], features[:, 1] = 1, np.log1p(np.diff(bounds) / 100)
-        for strongest in features.T[2:]:
-            np.maximum.at(strongest, text, evidence)
-            used = np.zeros(bounds[-1], bool)
-            used[word[evidence == strongest[text]]] = True
-            evidence = evidence * ~used[word]
-        return features
+        cautious = np.log(ratio) - _STANDARD_ERRORS / np.sqrt(np.maximum(toxic, 1))
+        return cautious * (toxic >= _MIN_TOXIC_COUNT)
+
+    def sufficiency(self, found: Occurrences) -> np.ndarray:
+        """For each text, the highest chance that one of its terms alone makes it toxic."""
+        toxic, clean = self.toxic[found.term], self.clean[found.term]
+        by_chance = (clean + 1) * self.all_toxic / max(self.all_clean, 1)
+        chances = (toxic - by_chance) / (toxic + clean + _UNSEEN_CLEAN_DOCUMENTS)
+        highest = np.zeros(len(found.lengths))
+        np.maximum.at(highest, found.text, chances)
+        return highest
+
+    def telling(self) -> TermCounts:
+        """Only the terms with evidence, which are all that scoring needs."""
+        kept = self.evidence(self.toxic, self.clean) > 0
+        return replace(self, terms=self.terms[kept], toxic=self.toxic[kept], clean=self.clean[kept])
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.terms)
 
-    @cached_property
-    def _evidence(self) -> np.ndarray:
-        """Rows for a clean training document, a toxic one and any other text."""
-        return np.stack([self.evidence(less_clean=1), self.evidence(less_toxic=1), self.evidence()])
+
+class Occurrences(NamedTuple):
+    """Terms with the word and text where they start, and each text's number of distinct words."""
+
+    term: np.ndarray
+    word: np.ndarray
+    text: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -88,7 +119,9 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, restored: pa.Array) -> np.ndarray:
-        return sigmoid((self.counts.features(restored) * self.weights).sum(1))
+        found = self.counts.occurrences(restored)
+        weighed = sigmoid((self.counts.features(found) * self.weights).sum(1))
+        return np.maximum(weighed, self.counts.sufficiency(found))
 
 
 def fit_toxicity_model(
@@ -111,13 +144,13 @@ def fit_toxicity_model(
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def describe(chunk: pa.RecordBatch) -> tasks.Columns:
-        return list(shared.value.features(chunk["text"], chunk["label"].to_numpy())), chunk["label"]
+        found, marks = shared.value.occurrences(chunk["text"]), chunk["label"].to_numpy()
+        return [list(np.column_stack([shared.value.features(found, marks), marks]))]
 
-    sample = tasks.map_chunks(examples, describe, "features array<double>, label int").toArrow()
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, 2 + _STRONGEST)
-    rows = np.column_stack([features, sample["label"].to_numpy()])
+    sample = tasks.map_chunks(examples, describe, "row array<double>").toArrow()
+    rows = sample["row"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES + 1)
     rows = rows[np.lexsort(rows.T)]
-    return ToxicityModel(deobfuscator, counts, fit_logistic(rows[:, :-1], rows[:, -1], penalty=0.1))
+    return ToxicityModel(deobfuscator, counts.telling(), _fit_weights(rows[:, :-1], rows[:, -1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -136,6 +169,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return tasks.annotate(docs, score, "score double, predicted int")
 
 
+def _fit_weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic weights under which evidence never lowers a score, and nothing else raises it."""
+    used = np.ones(_FEATURES, bool)
+    signs = np.where(np.arange(_FEATURES) < _NEUTRAL_FEATURES, -1, 1)
+    while True:
+        weights = fit_logistic(features * used, labels, penalty=0.1)
+        if (signs * weights).min() >= 0:
+            return weights
+        used[(signs * weights).argmin()] = False
+
+
 def _distinct_examples(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
     """``(label, text)``, restored. Near copies count once, or all their words would look toxic.
 
@@ -160,38 +204,39 @@ def _count_terms(examples: DataFrame, totals: dict[str, int], max_terms: int) ->
     """Gather the terms of the toxic examples, and then count only those in the clean ones."""
 
     def in_toxic(chunk: pa.RecordBatch) -> tasks.Columns:
-        terms, word, bounds = _terms(chunk["text"])
-        text = np.searchsorted(bounds, word, "right").view(np.uint64)
-        once = terms[arrays.group_numbers(terms + arrays.mix(text))[1]]
-        return np.unique(once.view(np.int64), return_counts=True)
+        return np.unique(_terms(chunk["text"]).term.view(np.int64), return_counts=True)
 
     def summed(label: int, count) -> DataFrame:
         parts = tasks.map_chunks(examples.where(f"label = {label}"), count, "term long, n long")
         return parts.groupBy("term").agg(F.sum("n").alias("n"))
 
-    frequent = summed(1, in_toxic).where(f"n >= {_MIN_TOXIC_DOCUMENTS}")
+    frequent = summed(1, in_toxic).where(f"n >= {_MIN_TOXIC_COUNT}")
     found = materialize(frequent.orderBy(F.desc("n"), "term").limit(max_terms), "terms").toArrow()
     terms, toxic = found["term"].to_numpy().view(np.uint64), found["n"].to_numpy()
     known = examples.sparkSession.sparkContext.broadcast(TermCounts(terms, toxic, toxic, **totals))
 
     def in_clean(chunk: pa.RecordBatch) -> tasks.Columns:
-        number, word, bounds = known.value.occurrences(chunk["text"])
-        in_text = np.sort(number << 32 | np.searchsorted(bounds, word, "right"))
-        return np.unique(in_text[arrays.changes(in_text)] >> 32, return_counts=True)
+        return np.unique(known.value.occurrences(chunk["text"]).term, return_counts=True)
 
     found = summed(0, in_clean).toArrow()
     clean = np.bincount(found["term"].to_numpy(), found["n"].to_numpy(), len(terms))
     return TermCounts(terms, toxic, clean, **totals)
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all terms, the word at which each starts, and the words' bounds by text."""
+def _terms(column: pa.Array) -> Occurrences:
+    """All terms of restored texts, by their hashes."""
     words = texts.words_and_marks(column, marks=False)
-    beginnings = arrays.eight_byte_view(words.data)[words.starts]
-    pairs, _ = words.windows(2)
-    terms = [words.hashes, arrays.rolling_hashes(words.hashes, 2)[pairs]]
-    at = [np.arange(len(words.starts)), pairs]
+    text = arrays.owners(words.bounds)
+
+    def distinct(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = at[arrays.group_numbers(hashes[at] + text[at].view(np.uint64))[1]]
+        return hashes[at], at
+
+    found = [distinct(arrays.rolling_hashes(words.hashes, n), words.windows(n)[0]) for n in (1, 2)]
+    at = found[0][1]
+    beginnings = arrays.eight_byte_view(words.data)[words.starts[at]]
     for length in _STEM_BYTES:
-        at.append(np.flatnonzero(words.ends - words.starts > length))
-        terms.append(arrays.mix(beginnings[at[-1]] & arrays.FIRST_BYTES[length]))
-    return np.concatenate(terms), np.concatenate(at), words.bounds
+        longer = words.ends[at] - words.starts[at] > length
+        found.append((arrays.mix(beginnings[longer] & arrays.FIRST_BYTES[length]), at[longer]))
+    terms, word = map(np.concatenate, zip(*found))
+    return Occurrences(terms, word, text[word], np.bincount(text[at], minlength=len(column)))

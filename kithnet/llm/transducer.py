@@ -129,7 +129,7 @@ class StreamDecoder:
     def feed(self, ids: np.ndarray) -> str:
         """The characters that ``ids`` complete."""
         found = self._tokens.take(pa.array(ids, mask=ids >= len(self._tokens)))
-        data = self._held + arrays.from_binary(found.fill_null("�".encode()))[0].tobytes()
+        data = self._held + arrays.from_binary(found.fill_null("\ufffd".encode()))[0].tobytes()
         complete = len(data) - _unfinished(data)
         self._held = data[complete:]
         return data[:complete].decode(errors="replace")

@@ -12,10 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from kithnet.plans.pruning import pruned
 from kithnet.plans.sizes import partitions_for
 from kithnet.plans.skew import SALT, Hubs
 
-Send = Callable[[DataFrame], DataFrame]
+Send = Callable[..., DataFrame]
 
 
 @contextmanager
@@ -23,16 +24,18 @@ def relay(edges: DataFrame, hubs: Hubs) -> Iterator[Send]:
     """Yield a function that sends rows keyed by ``user_id`` from each user to their friends.
 
     Its result has the receiver as ``user_id``, the ``sender_id``, and the other columns of the
-    rows and of ``edges``. Results must be saved before the block ends.
+    rows and of ``edges``. Results must be saved before the block ends. With ``few=True`` the
+    rows are looked at first, so that the edges of all other users can be skipped.
     """
     key = ["sender_id", SALT]
     routes = edges.withColumnsRenamed({"user_id": "sender_id", "friend_id": "user_id"})
     routes = hubs.deal(routes, ["sender_id"], spread="user_id")
     routes = routes.repartition(partitions_for(edges), *key).sortWithinPartitions(*key).persist()
 
-    def send(values: DataFrame) -> DataFrame:
-        copies = hubs.copy(values.withColumnRenamed("user_id", "sender_id"), ["sender_id"])
-        return routes.join(copies.hint("merge"), key).drop(SALT)
+    def send(values: DataFrame, few: bool = False) -> DataFrame:
+        values = values.withColumnRenamed("user_id", "sender_id")
+        used = pruned(routes, values, ["sender_id"]) if few else routes
+        return used.join(hubs.copy(values, ["sender_id"]).hint("merge"), key).drop(SALT)
 
     try:
         yield send

@@ -1,26 +1,50 @@
-"""Choices that depend on how large a DataFrame is, made from Spark's statistics without a job."""
+"""Choices that depend on how large a DataFrame is."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 # Statistics mostly count compressed bytes on disk; the rows take several times as much.
 _BYTES_PER_PARTITION = 16 * 2**20
 
+# Spark's statistics assume that these steps return no more rows than they read.
+_MAKES_ROWS = re.compile(r"^[ :+-]*(Generate|MapInArrow|FlatMap\w+) ", re.MULTILINE)
+
+
+def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's statistics say nothing of the rows that ``explode`` or a Python function makes. Such
+    rows are counted, unless the caller has measured that there are ``at_most`` so many.
+    """
+    if not looks_small(rows):
+        return False
+    if not _MAKES_ROWS.search(rows._jdf.queryExecution().optimizedPlan().treeString()):
+        return True
+    room = _broadcast_limit(rows) // (8 + rows._jdf.schema().defaultSize())
+    return (rows.count() if at_most is None else at_most) <= room
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and _size_in_bytes(rows) <= limit
+
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, left to its statistics, would broadcast ``rows``."""
+    limit = _broadcast_limit(rows)
+    return limit >= 0 and size_in_bytes(rows) <= limit
 
 
 def partitions_for(rows: DataFrame) -> int:
     """A partition count for a shuffle that adaptive execution isn't free to coalesce."""
     spark = rows.sparkSession
-    needed = _size_in_bytes(rows) // _BYTES_PER_PARTITION
+    needed = size_in_bytes(rows) // _BYTES_PER_PARTITION
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(needed, spark.sparkContext.defaultParallelism), configured)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, which for a plain scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,20 +7,20 @@ and joins spread those rows over many tasks by adding a salt to the join key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextvars import copy_context
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.plans.sizes import fits_broadcast
+from kithnet.plans.sizes import fits_broadcast, looks_small
 from kithnet.plans.staging import materialize
 
 HUB_SIZE_SETTING = "spark.kithnet.hubSize"
 DEFAULT_HUB_SIZE = 512
 
-# This many of the largest hubs are written into plans as literals.
+# This many of the largest hubs are written into plans as literals; more are read from a table.
 NAMED_HUBS_SETTING = "spark.kithnet.namedHubs"
 DEFAULT_NAMED_HUBS = 500
 
@@ -43,14 +43,25 @@ class Hubs:
         self._rows, self._key, self._weight = rows, key, weight
         self._origin = copy_context()
 
+    @property
+    def count(self) -> int | None:
+        """How many hubs there are; None if they are too many to name."""
+        return len(self._named) if len(self._named) < self._max_named else None
+
+    @property
+    def total_size(self) -> int | None:
+        """The sum of the hubs' sizes; None if they are too many to name."""
+        return None if self.count is None else sum(self._named.values())
+
     def with_sizes(self, rows: DataFrame, **keys: str) -> DataFrame:
         """For each ``name=key``, add a column with that key's size, or 0 if it is ordinary."""
-        if len(self._named) < self._max_named:
-            sizes = (f"{self._named_size(key)} AS {name}" for name, key in keys.items())
-            return rows.selectExpr("*", *sizes)
+        if self.count is not None:
+            return self._with_named_sizes(rows, **keys)
         for name, key in keys.items():
-            sized = self.join(rows, self._table.toDF(key, name), key, "left")
-            rows = sized.selectExpr(*rows.columns, f"coalesce({name}, 0) AS {name}")
+            hub = spare_name(rows, "hub_id")
+            keyed, table = rows.withColumn(hub, F.expr(key)), self._table.toDF(hub, name)
+            sized = self._join(keyed, table, [hub], "left", [hub], "*", self._with_named_sizes)
+            rows = sized.drop(hub).withColumn(name, F.expr(f"ifnull({name}, 0)"))
         return rows
 
     def join(
@@ -62,33 +73,58 @@ class Hubs:
         *,
         hot: Sequence[str] | None = None,
         spread: str = "*",
+        at_most: int | None = None,
     ) -> DataFrame:
         """An inner, left, semi or anti join in which ``rows`` may be skewed towards hubs.
 
-        A small ``other`` is broadcast. Otherwise a hub's rows are dealt out by the hash of
-        ``spread``, and its rows in ``other`` are copied to each share. Rows count as a hub's if
-        all ``hot`` expressions, by default the join columns, name hubs. Both sides then come
-        straight from a shuffle, so adaptive execution can split whatever skew is left.
+        A small ``other`` is left for Spark to broadcast; ``at_most`` is a measured bound on its
+        rows, if one is at hand. Otherwise a hub's rows are dealt out by the hash of ``spread``,
+        and its rows in ``other`` are copied to each share. Rows count as a hub's if all ``hot``
+        expressions, by default the join columns, name hubs.
         """
         on = _names(on)
-        if fits_broadcast(other):
-            return rows.join(F.broadcast(other), on, how)
-        if not self._named:
-            return rows.join(other, on, how)
-        dealt, copied = self.deal(rows, hot or on, spread), self.copy(other, hot or on)
-        return dealt.join(copied, [*on, SALT], how).drop(SALT)
+        return self._join(rows, other, on, how, hot or on, spread, self.with_sizes, at_most)
 
     def deal(self, rows: DataFrame, hot: Sequence[str], spread: str, name: str = SALT) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task agrees."""
-        return rows.selectExpr("*", f"pmod(hash({spread}), {self._salt_count(hot)}) AS {name}")
+        return _dealt(self._with_salt_count(rows, hot, name, self.with_sizes), name, spread)
 
     def copy(self, rows: DataFrame, hot: Sequence[str], name: str = SALT) -> DataFrame:
         """Repeat each row with every salt that :meth:`deal` can give to its key."""
-        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(hot)} - 1)) AS {name}")
+        return _copied(self._with_salt_count(rows, hot, name, self.with_sizes), name)
+
+    def _join(
+        self,
+        rows: DataFrame,
+        other: DataFrame,
+        on: list[str],
+        how: str,
+        hot: Sequence[str],
+        spread: str,
+        with_sizes: Callable[..., DataFrame],
+        at_most: int | None = None,
+    ) -> DataFrame:
+        if fits_broadcast(other, at_most):
+            return rows.join(other, on, how)
+        if looks_small(other):
+            other = other.hint("merge")
+        if not self._named:
+            return rows.join(other, on, how)
+        salt = spare_name(other, spare_name(rows, SALT))
+        rows, other = (self._with_salt_count(side, hot, salt, with_sizes) for side in (rows, other))
+        return _dealt(rows, salt, spread).join(_copied(other, salt), [*on, salt], how).drop(salt)
 
-    def _salt_count(self, hot: Sequence[str]) -> str:
-        shares = ", ".join(f"1 + {self._named_size(key)} div {self.threshold}" for key in hot)
-        return f"int(least({MAX_SALTS}, {shares}))"
+    def _with_salt_count(
+        self, rows: DataFrame, hot: Sequence[str], name: str, with_sizes: Callable[..., DataFrame]
+    ) -> DataFrame:
+        sizes = {spare_name(rows, f"hub_size_{at}"): key for at, key in enumerate(hot)}
+        shares = ", ".join(f"1 + {size} div {self.threshold}" for size in sizes)
+        count = F.expr(f"int(least({MAX_SALTS}, {shares}))")
+        return with_sizes(rows, **sizes).withColumn(name, count).drop(*sizes)
+
+    def _with_named_sizes(self, rows: DataFrame, **keys: str) -> DataFrame:
+        sizes = (f"{self._named_size(key)} AS {name}" for name, key in keys.items())
+        return rows.selectExpr("*", *sizes)
 
     def _named_size(self, key: str) -> str:
         if not self._named:
@@ -141,7 +177,7 @@ def narrowed(table: DataFrame, few: DataFrame, on: str | Sequence[str]) -> DataF
     keys = few.select(*_names(on))
     if fits_broadcast(table) or not fits_broadcast(keys):
         return table
-    return table.join(F.broadcast(keys), _names(on), "left_semi")
+    return table.join(keys, _names(on), "left_semi")
 
 
 def with_matches(few: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -149,6 +185,22 @@ def with_matches(few: DataFrame, table: DataFrame, on: str | Sequence[str]) -> D
     return few.join(narrowed(table, few, on), _names(on), "left")
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _dealt(rows: DataFrame, count: str, spread: str) -> DataFrame:
+    return rows.withColumn(count, F.expr(f"pmod(hash({spread}), {count})"))
+
+
+def _copied(rows: DataFrame, count: str) -> DataFrame:
+    return rows.withColumn(count, F.expr(f"explode(sequence(0, {count} - 1))"))
+
+
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

@@ -50,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return a scan of the saved result."""
-    return _save(rows, scratch_path(rows.sparkSession, label))
+    return save(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_measured(
@@ -79,14 +79,15 @@ class IterationState:
         """Save and measure ``state``. The state before it can't be read afterwards."""
         spark = state.sparkSession
         folder = OwnFolder(spark, _scratch_folder(spark), self._label)
-        saved = _save(state, folder.path)
+        saved = save(state, folder.path)
         if self._newest:
             self._newest.remove()
         self._newest = folder
         return saved, _measure(saved, measures)
 
 
-def _save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`materialize`, to a new ``path`` of the caller's."""
     with _dropping_shuffle_files(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from kithnet.llm import places
 from kithnet.llm.shingles import copy_classes, linkable_sets
-from kithnet.llm.tasks import spare_name
 from kithnet.operators.components import component_labels
-from kithnet.plans.skew import Hubs, lookup
+from kithnet.plans.skew import Hubs, lookup, spare_name
 from kithnet.plans.staging import materialize
 
 CROWDED_LIST = 16

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithnet.llm.tasks import spare_name
 from kithnet.llm.texts import WORD_PATTERN
-from kithnet.plans.skew import lookup
+from kithnet.plans.skew import lookup, spare_name
 from kithnet.plans.staging import materialize, materialize_measured
 
 _DRAW_BITS = 60

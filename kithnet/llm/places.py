@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks
+from kithnet.plans.skew import spare_name
 from kithnet.plans.staging import materialize
 
 # Rows that share a ``doc_id`` are told apart by the hash of their text.
@@ -84,7 +85,7 @@ def text_bytes(docs: DataFrame) -> int:
 
 def attach(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, str]:
     """Add each document's row of ``found``, or null, as a struct; also return its name."""
-    name, text_hash = tasks.spare_name(docs, "found"), tasks.spare_name(docs, "text_hash")
+    name, text_hash = spare_name(docs, "found"), spare_name(docs, "text_hash")
     own = F.expr(f"doc_id = {name}.doc_id AND {text_hash} = {name}.text_hash")
     hashed = docs.withColumn(text_hash, F.xxhash64("text"))
     return hashed.join(found.select(F.struct("*").alias(name)), own, "left").drop(text_hash), name

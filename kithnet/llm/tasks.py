@@ -132,14 +132,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, bound: int)
     return docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
 
 
-def spare_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def supply_package(spark: SparkSession) -> None:
     """Send this library's code to the executors, once per application."""
     context = spark.sparkContext

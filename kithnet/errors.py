@@ -19,3 +19,11 @@ class RejectedLinesError(KithnetError):
 
 class NoSharedFolderError(KithnetError):
     """A cluster session names no shared folder for intermediate tables."""
+
+
+class NotConvergedError(KithnetError):
+    """An iteration stopped making progress before its result had settled."""
+
+
+class ErasureError(KithnetError):
+    """Rewritten files still name an erased account, so they were not published."""

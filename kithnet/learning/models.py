@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.plans.staging import materialize_measured
+from kithnet.plans.staging import materialize, materialize_measured
 
 # Enough to keep a fit well-posed when features are constant or move together.
 _REGULARIZATION = 1e-4
+_RIDGE = 0.01
+
+_FOLDS = 5
 
 
 def held_out(user_id: str) -> str:
@@ -39,15 +42,35 @@ def with_probability(rows: DataFrame, features: Sequence[str], outcome: str) ->
     return scored.select(*rows.columns, score).drop("features", "label")
 
 
-def with_estimate(rows: DataFrame, features: Sequence[str], value: str) -> DataFrame:
-    """Add ``prediction``, a linear estimate of ``value`` from the rows where it isn't null."""
-    rows, found = _examples(rows, features, value)
-    if found["varies"]:
-        learner = LinearRegression(regParam=_REGULARIZATION, solver="normal")
-        rows = learner.fit(rows.where("label IS NOT NULL")).transform(rows)
-    else:
-        rows = rows.withColumn("prediction", F.lit(found["total"] / max(1, found["examples"])))
-    return rows.drop("features", "label")
+def with_correction(
+    rows: DataFrame, guess: str, features: Sequence[str], value: str, fold_by: str
+) -> DataFrame:
+    """Add ``prediction``: ``guess`` plus a ridge regression of its error on ``features``.
+
+    It learns from the rows where ``value`` isn't null. The correction is used only if it beats
+    the bare guess in every fold of a cross-validation.
+    """
+    rows = materialize(rows, "examples")
+    terms = [f"ifnull(double({term}), 0)" for term in (*features, f"{value} - ({guess})")]
+    products = (F.expr(f"sum({one} * {other})") for one in terms for other in terms)
+    fold = F.expr(f"pmod(xxhash64({fold_by}), {_FOLDS})")
+    found = rows.where(f"{value} IS NOT NULL").groupBy(fold).agg(*products).collect()
+    folds = [np.reshape(row[1:], (len(terms), len(terms))) for row in sorted(found)]
+
+    def helps(held: np.ndarray) -> bool:
+        miss = np.append(_ridge(sum(other for other in folds if other is not held)), -1)
+        return miss @ held @ miss < held[-1, -1]
+
+    prediction = f"double({guess})"
+    if len(folds) == _FOLDS and all(map(helps, folds)):
+        prediction += "".join(f" + {w}D * {term}" for w, term in zip(_ridge(sum(folds)), terms))
+    return rows.withColumn("prediction", F.expr(prediction))
+
+
+def _ridge(products: np.ndarray) -> np.ndarray:
+    """The weights that the summed products of the features and, last, the target give."""
+    own = products[:-1, :-1]
+    return np.linalg.solve(own + np.diag(_RIDGE * np.diag(own) + 1), products[:-1, -1])
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, dict]:

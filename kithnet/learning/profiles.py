@@ -10,21 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.dates import age
-from kithnet.learning.models import held_out, with_estimate, with_probability
+from kithnet.learning.models import held_out, with_correction, with_probability
 from kithnet.operators.graph import FriendGraph, both_directions
 from kithnet.operators.triangles import mutual_counts
 from kithnet.plans.skew import lookup
 from kithnet.plans.staging import materialize
 
-# Birth years aren't validated; one of nine digits would otherwise outweigh all the others.
-_YOUNGEST, _OLDEST = -20, 130
-
-_AGE_SUMMARIES = ("mean_age", "close_mean_age", "median_age")
+# Each feature is a direction in which the friends' mean age may be off.
 AGE_FEATURES = (
-    "known IS NULL",
-    "1 / known",
-    *_AGE_SUMMARIES,
-    *(f"{summary} / known" for summary in _AGE_SUMMARIES),
+    "close_mean_age - mean_age",
+    "median_age - mean_age",
+    "overall_age - mean_age",
+    "(overall_age - mean_age) / known",
 )
 
 STATE_FEATURES = (
@@ -38,21 +35,26 @@ STATE_FEATURES = (
 
 
 def infer_ages(graph: FriendGraph, profiles: DataFrame, as_of_year: int | None = None) -> DataFrame:
-    """``(user_id, age, held_out, predicted_age)`` for every profile, by linear regression."""
+    """``(user_id, age, held_out, predicted_age)`` for every profile.
+
+    The estimate is the friends' mean age, or everyone's, with a learned correction. All ages
+    count as they are, however implausible.
+    """
     users = _split(profiles.select("user_id", age("birth_date", as_of_year).alias("age")), "age")
-    bounded = f"if(given IS NULL, NULL, least(greatest(given, {_YOUNGEST}), {_OLDEST}))"
-    users = users.withColumn("given", F.expr(bounded))
+    (overall_age,) = users.selectExpr("ifnull(avg(given), 0)").first()
     around = (
         _given_by_friends(graph, users)
         .groupBy("user_id")
         .agg(
             F.expr("count(*) AS known"),
             F.expr("avg(given) AS mean_age"),
-            F.expr("sum(closeness * given) / sum(closeness) AS close_mean_age"),
+            F.expr("sum(closeness * double(given)) / sum(closeness) AS close_mean_age"),
             F.expr("median(given) AS median_age"),
         )
     )
-    estimated = with_estimate(users.join(around, "user_id", "left"), AGE_FEATURES, "given")
+    described = users.join(around, "user_id", "left").withColumn("overall_age", F.lit(overall_age))
+    guess = "ifnull(mean_age, overall_age)"
+    estimated = with_correction(described, guess, AGE_FEATURES, "given", fold_by="user_id")
     return estimated.selectExpr("user_id", "age", "held_out", "prediction AS predicted_age")
 
 

@@ -6,6 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.errors import NotConvergedError
 from kithnet.learning.models import with_vector
 from kithnet.operators.graph import FriendGraph
 from kithnet.operators.structure import local_clustering
@@ -14,10 +15,13 @@ from kithnet.plans.staging import materialize_measured
 TRAITS = ("ln(friend_count)", "clustering", "lone_share")
 
 
-def user_segments(graph: FriendGraph, segments: int = 6, seed: int = 0) -> DataFrame:
+def user_segments(
+    graph: FriendGraph, segments: int = 6, seed: int = 0, max_steps: int = 1000
+) -> DataFrame:
     """``(user_id, friend_count, clustering, lone_share, segment)`` by k-means.
 
-    The three traits are scaled to variance 1, so that each counts alike.
+    The three traits are scaled to variance 1, so that each counts alike. The job fails if the
+    centres still move after ``max_steps``.
     """
     users = local_clustering(graph).selectExpr(
         "user_id", "friend_count", "clustering", "lone_count / friend_count AS lone_share"
@@ -28,5 +32,8 @@ def user_segments(graph: FriendGraph, segments: int = 6, seed: int = 0) -> DataF
         return users.withColumn("segment", F.lit(0))
     scaled = [f"{trait} / {found[name] or 1.0}D" for name, trait in zip(spreads, TRAITS)]
     points = with_vector(users, scaled)
-    learner = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
-    return learner.fit(points).transform(points).drop("features")
+    learner = KMeans(k=segments, seed=seed, maxIter=max_steps + 1, tol=0.01)
+    model = learner.setPredictionCol("segment").fit(points)
+    if model.summary.numIter > max_steps:
+        raise NotConvergedError(f"the segments still moved after {max_steps} steps")
+    return model.transform(points).drop("features")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.errors import NotConvergedError
 from kithnet.operators.components import name_groups
 from kithnet.operators.graph import PAIR, FriendGraph, both_directions
 from kithnet.operators.triangles import mutual_counts
@@ -18,28 +21,33 @@ _RESTING_ONE_IN = 4
 
 
 def friend_communities(
-    graph: FriendGraph, settled_share: float = 0.97, max_steps: int = 30, seed: int = 0
+    graph: FriendGraph, settled_share: float = 0.97, patience: int = 30, seed: int = 0
 ) -> DataFrame:
     """``(user_id, community_id, community_size)``, named by each community's smallest id.
 
     Users keep adopting the label with the most weight among their friends, until
     ``settled_share`` of them have it. A friend weighs more for every mutual friend and less
-    for having many friends, so a hub can't flood the network with its label.
+    for having many friends, so a hub can't flood the network with its label. If that share stops
+    rising for ``patience`` steps, the job fails and does not return unsettled labels.
     """
     graph = graph.with_friendships(mutual_counts(graph)).saved()
     ties = both_directions(graph.friendships).selectExpr(
         "user_id", "friend_id", "1 + mutual_count AS closeness"
     )
     labels = graph.friend_counts.selectExpr("*", "user_id AS label")
-    state = IterationState("communities")
+    state, best, best_step = IterationState("communities"), 0.0, 0
     with relay(ties.union(graph.self_edges.selectExpr("*", "0")), graph.hubs) as send:
-        for step in range(1, max_steps + 1):
+        for step in count(1):
             labels = _adopt(send, labels, f"{seed}, {step}")
-            if step % _STEPS_PER_CHECK == 0 or step == max_steps:
-                labels, found = state.advance(labels, settled="ifnull(avg(int(is_settled)), 1)")
-                if found["settled"] >= settled_share:
-                    break
-    return name_groups(labels, "community")
+            if step % _STEPS_PER_CHECK:
+                continue
+            labels, found = state.advance(labels, settled="ifnull(avg(int(is_settled)), 1)")
+            if found["settled"] >= settled_share:
+                return name_groups(labels, "community")
+            if found["settled"] > best:
+                best, best_step = found["settled"], step
+            elif step - best_step >= patience:
+                raise NotConvergedError(f"only {best:.1%} of users settled in {step} steps")
 
 
 def community_summary(graph: FriendGraph, communities: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.vectors import slot_sums
+from kithnet.operators.components import connected_groups
 from kithnet.operators.graph import FriendGraph
-from kithnet.plans.ranking import top_rows
+from kithnet.plans.ranking import top_rows_per_group
 from kithnet.plans.relay import Send, relay
 from kithnet.plans.staging import materialize, materialize_measured
 
@@ -45,37 +46,61 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
     return users.select("user_id").join(reduce(DataFrame.union, levels), "user_id", "left")
 
 
-def broker_scores(graph: FriendGraph, sources: int = 24, seed: int = 0) -> DataFrame:
+def broker_scores(
+    graph: FriendGraph, sources: int = 32, relative_error: float = 0.25, seed: int = 0
+) -> DataFrame:
     """Estimate betweenness: ``(user_id, friend_count, broker_score, broker_share)``.
 
     ``broker_score`` adds up, over all pairs of other users, the share of their shortest chains
     that pass through the user, and ``broker_share`` divides that by the number of such pairs.
-    Chains are followed from a random choice of ``sources`` at once, one array slot each. A chain
-    credits only the users in its far half, as the other half is credited from its other end.
-    That keeps the estimate unbiased and stops it from favouring the sources' own surroundings
-    (Geisberger, Sanders and Schultes, 2008). With as many sources as users it is exact.
+
+    Each pass follows the chains from a further random choice of ``sources`` in every connected
+    group at once, one array slot each. Passes go on until the standard errors of the hundred
+    highest scores average at most ``relative_error``. A group whose users have all been sources
+    is exact.
+
+    A chain credits only the users in its far half, as the other half is credited from its other
+    end. That keeps the estimate unbiased and stops it from favouring the sources' own
+    surroundings (Geisberger, Sanders and Schultes, 2008).
     """
     graph = graph.saved()
-    users, found = materialize_measured(graph.friend_counts, "users", total="count(*)")
-    sources = max(1, min(sources, found["total"]))
-    chosen = top_rows(users, [F.expr(f"xxhash64(user_id, {seed})"), "user_id"], sources)
-    start = chosen.selectExpr(
-        "user_id", f"transform(sequence(1, {sources}), slot -> double(slot = place)) AS chains"
+    groups = connected_groups(graph, graph.friend_counts.limit(0))
+    users, found = materialize_measured(
+        groups.join(graph.friend_counts, "user_id"), "users", total="count(*)"
     )
+    at_random = [F.expr(f"xxhash64(user_id, {seed})"), "user_id"]
+    totals, used = users.selectExpr("user_id", "0D AS credit", "0D AS squares"), 0
     with relay(graph.edges, graph.hubs) as send:
-        credits = _credit_backwards(send, _count_chains(send, start, sources), sources)
-    pair_count = (found["total"] - 1) * (found["total"] - 2) / 2
-    scale = found["total"] / sources
+        while True:
+            chosen = top_rows_per_group(users, ["group_id"], at_random, used + sources)
+            own_slot = f"transform(sequence(1, {sources}), slot -> double({used} + slot = place))"
+            start = chosen.where(f"place > {used}").selectExpr("user_id", f"{own_slot} AS chains")
+            credits = _credit_backwards(send, _count_chains(send, start, sources), sources)
+            used += sources
+            scores = _scaled(reduce(DataFrame.union, credits, totals), users, used)
+            scores = materialize(scores, "scores")
+            highest = scores.where("broker_score > 0").orderBy(F.desc("broker_score")).limit(100)
+            if (highest.agg(F.expr("avg(error / broker_score)")).first()[0] or 0) <= relative_error:
+                break
+            totals = scores.select(*totals.columns)
+    pair_count = max((found["total"] - 1) * (found["total"] - 2) / 2, 1.0)
+    return scores.selectExpr(
+        "user_id", "friend_count", "broker_score", f"broker_score / {pair_count}D AS broker_share"
+    )
+
+
+def _scaled(credits: DataFrame, users: DataFrame, sources: int) -> DataFrame:
+    """Scale each user's summed credits up to a ``broker_score`` with a standard ``error``."""
+    variance = "greatest(squares - credit * credit / n, 0) / greatest(n - 1, 1)"
     return (
-        reduce(DataFrame.union, credits, users.selectExpr("user_id", "0D AS credit"))
-        .groupBy("user_id")
-        .agg(F.expr(f"sum(credit) * {scale}D AS broker_score"))
+        credits.groupBy("user_id")
+        .agg(F.expr("sum(credit) AS credit"), F.expr("sum(squares) AS squares"))
         .join(users, "user_id")
+        .withColumn("n", F.expr(f"least(group_size, {sources})"))
         .selectExpr(
-            "user_id",
-            "friend_count",
-            "broker_score",
-            f"broker_score / {max(pair_count, 1.0)}D AS broker_share",
+            "*",
+            "credit * group_size / n AS broker_score",
+            f"sqrt({variance} * group_size * (group_size - n) / n) AS error",
         )
     )
 
@@ -102,8 +127,9 @@ def _count_chains(send: Send, start: DataFrame, sources: int) -> list[DataFrame]
 
 
 def _credit_backwards(send: Send, levels: list[DataFrame], sources: int) -> list[DataFrame]:
-    """Per distance, ``(user_id, credit)`` for lying on chains to the users farther out.
+    """Per distance, ``(user_id, credit, squares)`` for lying on chains to users farther out.
 
+    ``credit`` sums what each source gives the user, and ``squares`` the squares of that.
     ``beyond`` holds the weight that one chain arriving at a user gains from its continuations,
     in three runs of slots: for those of one step, of two steps, and of more.
     """
@@ -129,10 +155,11 @@ def _credit_backwards(send: Send, levels: list[DataFrame], sources: int) -> list
                 "user_id",
                 f"concat({onward}) AS onward",
                 f"aggregate({gains}, 0D, (a, b) -> a + b) AS credit",
+                f"aggregate({gains}, 0D, (a, b) -> a + b * b) AS squares",
             )
         )
         farther = materialize(level, "credits")
-        credits.append(farther.select("user_id", "credit"))
+        credits.append(farther.select("user_id", "credit", "squares"))
     return credits
 
 

@@ -38,18 +38,18 @@ def separation_curve(
 
 
 def triangle_estimate(
-    graph: FriendGraph, relative_error: float = 0.01, first_sample: int = 50_000, seed: int = 0
+    graph: FriendGraph, relative_error: float = 0.01, first_share: float = 2**-8, seed: int = 0
 ) -> DataFrame:
     """One row: ``(friendship_count, triangle_estimate, mean_mutual_estimate)``.
 
     Every triangle belongs to one of its friendships. A random share of the friendships is
-    closed, starting with about ``first_sample``, and the share grows until the standard error
-    measured on the sample is within ``relative_error``. A small network is counted in full.
+    closed, starting with ``first_share``, and at every size the share grows until the standard
+    error measured on the sample is within ``relative_error``.
     """
     lists, found = materialize_measured(
         forward_lists(graph), "forward-lists", friendships="ifnull(sum(size(ids)), 0)"
     )
-    share = min(1.0, first_sample / max(1, found["friendships"]))
+    share = first_share
     while True:
         draw = f"shiftrightunsigned(xxhash64(low, mid, {seed}), 11) / pow(2, 53)"
         closed = close_sides(graph, open_sides(lists).where(f"{draw} < {share}D"), lists)
@@ -58,7 +58,9 @@ def triangle_estimate(
         ).first()
         if share == 1 or total and sqrt((1 - share) * squares) <= relative_error * total:
             break
-        share = min(1.0, 4 * share)
+        # The share at which a sample like this one would just be exact enough.
+        enough = 1 / (1 + (relative_error * total) ** 2 / (share * squares)) if total else 8 * share
+        share = min(1.0, 1.25 * max(enough, share))
     return graph.friendships.sparkSession.sql(
         f"SELECT {found['friendships']}L AS friendship_count,"
         f" {int(total / share + 0.5)}L AS triangle_estimate,"

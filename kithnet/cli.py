@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from kithnet.errors import KithnetError
-from kithnet.jobs import loads, reports
+from kithnet.jobs import accounts, loads, reports
 from kithnet.queries.catalog import QUERIES
 from kithnet.session import build_session
 from kithnet.sources.exports import TextOptions
@@ -39,6 +39,10 @@ def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str)
 ARGUMENTS = {
     "adjacency_path": {"help": "friend-list text: one file or a folder"},
     "profile_path": {"help": "user text: one file or a folder"},
+    "changes_path": {"help": "Parquet log of profile changes"},
+    "links_table": {"help": "Parquet table of list entries"},
+    "profiles_table": {"help": "Parquet table of profiles"},
+    "audit_path": {"help": "folder for the rejected lines and the counts of what was removed"},
     "stage_path": {"help": "folder of the intermediate result"},
     "output_path": {"help": "folder to write"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -117,6 +121,17 @@ COMMANDS = {
         "rewrite the lists with only two-sided entries",
         ("adjacency_path", "output_path"),
     ),
+    "erase": Command(
+        accounts.erase_accounts,
+        "rewrite both text inputs without the deleted accounts",
+        ("adjacency_path", "profile_path", "changes_path", "output_path", "audit_path"),
+    ),
+    "consolidate": Command(
+        accounts.consolidate_accounts,
+        "fold each person's duplicate accounts into one",
+        ("links_table", "profiles_table", "output_path"),
+        (),
+    ),
     "query": Command(
         save_query, "save any query's result as Parquet", ("name", "data_dir", "output_path"), ()
     ),

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kithnet.errors import RejectedLinesError
 from kithnet.jobs.text_job import text_job
 from kithnet.operators import lists
-from kithnet.plans.staging import materialize
-from kithnet.sources.exports import TextOptions, parse_adjacency_lines, parse_profile_lines
+from kithnet.plans.staging import save
+from kithnet.sources.exports import (
+    ADJACENCY_LINE,
+    TextOptions,
+    parse_adjacency_lines,
+    parse_profile_lines,
+)
 from kithnet.sources.folders import publishing
 from kithnet.sources.lines import read_numbered_lines
 
@@ -80,18 +85,18 @@ def repair_adjacency(
 ) -> DataFrame:
     """Write friend-list text with one line per user and only two-sided entries.
 
-    Returns ``(user_id, line_text, kept_count, dropped_count)`` for the lines written.
+    Returns ``(user_id, line_text, kept_count, dropped_count)`` for the lines written, which is
+    also kept under ``<output_path>/_repairs``.
     """
     with text_job(spark, output_path, options) as (intake, draft):
         repaired = lists.repair_lists(intake.adjacency(adjacency_path)).selectExpr(
             "user_id",
-            r"concat(user_id, '\t', array_join(cast(friends AS array<string>), ',')) AS line_text",
+            f"{ADJACENCY_LINE} AS line_text",
             "bigint(size(friends)) AS kept_count",
             "dropped_count",
         )
-        repaired = materialize(repaired, "repaired")
-        repaired.select("line_text").write.text(draft)
-    return repaired
+        save(repaired, f"{draft}/_repairs").select("line_text").write.mode("append").text(draft)
+    return spark.read.schema(repaired.schema).parquet(f"{output_path}/_repairs")
 
 
 def quarantine_lines(

@@ -6,19 +6,18 @@ only when it is whole. Rejected input lines are published with it, under ``_reje
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithnet.jobs.restarts import ensure_complete
 from kithnet.jobs.text_job import text_job
 from kithnet.operators import ages, mutual
+from kithnet.plans.skew import Hubs
 from kithnet.sources import reports
-from kithnet.sources.exports import Intake, TextOptions
+from kithnet.sources.exports import Intake, TextOptions, accepted_rows
 from kithnet.sources.folders import Folder, publishing
 
-log = logging.getLogger(__name__)
-
 REPORT_NAMES = (
     "mutual_friends_report",
     "top_mutual_pairs_report",
@@ -92,10 +91,11 @@ def write_mutual_profiles_report(
     """Store the mutual-friend ids in ``stage_path``, then write ``a b<TAB>[name:state, ...]``."""
     with text_job(spark, output_path, options) as (intake, draft):
         with publishing(spark, stage_path) as stage:
-            profiles = intake.profiles(profile_path)
-            lists = mutual.mutual_friends(intake.adjacency(adjacency_path))
+            profiles, adjacency = intake.profiles(profile_path), intake.adjacency(adjacency_path)
+            hubs = mutual.find_hubs(adjacency)
+            lists = mutual.mutual_friends(adjacency, hubs)
             reports.write_text(lists, stage, reports.MUTUAL_FRIENDS)
-        _write_mutual_profiles(stage_path, profiles, draft, ordered)
+        _write_mutual_profiles(stage_path, profiles, draft, ordered, hubs)
 
 
 def write_age_report(
@@ -137,11 +137,12 @@ def write_all_reports(
 
     def parsed(name: str, read: Callable[[Intake], DataFrame]) -> DataFrame:
         def write(draft: str) -> None:
-            intake = Intake(spark, options)
-            read(intake).write.parquet(draft)
+            intake = Intake(spark, options, stage_path=draft)
+            read(intake)
             intake.set_aside(draft)
 
-        return spark.read.parquet(_ensure_complete(spark, f"{output_path}/stages/{name}", write))
+        stage = ensure_complete(spark, f"{output_path}/stages/{name}", write)
+        return accepted_rows(spark.read.parquet(stage))
 
     def adjacency() -> DataFrame:
         return parsed("adjacency", lambda intake: intake.adjacency(adjacency_path))
@@ -157,7 +158,7 @@ def write_all_reports(
         _write_top_pairs(lists.selectExpr("*", "size(mutual_friends) AS mutual_count"), draft, k)
 
     def write_profiles(draft: str) -> None:
-        _write_mutual_profiles(lists_path, profiles(), draft, ordered=False)
+        _write_mutual_profiles(lists_path, profiles(), draft, False, mutual.find_hubs(adjacency()))
 
     def write_ages(draft: str) -> None:
         ranking = ages.top_users_by_youngest_friend(adjacency(), profiles(), k, as_of_year)
@@ -167,29 +168,17 @@ def write_all_reports(
     writers = dict(zip(REPORT_NAMES, (write_lists, write_top_pairs, write_profiles, write_ages)))
     missing = [name for name in writers if not Folder(spark, f"{output_path}/{name}").is_complete()]
     for name in missing[:stop_after]:
-        _ensure_complete(spark, f"{output_path}/{name}", writers[name])
+        ensure_complete(spark, f"{output_path}/{name}", writers[name])
     return missing[:stop_after]
 
 
-def _ensure_complete(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """Write ``path`` unless it is complete. What a stopped run left there is kept beside it."""
-    folder = Folder(spark, path)
-    if folder.is_complete():
-        return path
-    if folder.exists():
-        leftover = folder.hidden_sibling("incomplete")
-        log.warning("%s is incomplete and is moved to %s", folder.path, leftover.path)
-        folder.move_to(leftover)
-    with publishing(spark, path) as draft:
-        write(draft)
-    return path
-
-
 def _write_top_pairs(counts: DataFrame, draft: str, k: int) -> None:
     reports.write_text(mutual.top_pairs(counts, k), draft, reports.TOP_PAIRS)
 
 
-def _write_mutual_profiles(lists_path: str, profiles: DataFrame, draft: str, ordered: bool) -> None:
+def _write_mutual_profiles(
+    lists_path: str, profiles: DataFrame, draft: str, ordered: bool, hubs: Hubs
+) -> None:
     lists = reports.read_mutual_friends(profiles.sparkSession, lists_path)
-    named = mutual.attach_profiles(lists, profiles)
+    named = mutual.attach_profiles(lists, profiles, hubs)
     reports.write_text(named, draft, reports.MUTUAL_PROFILES, ordered)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from kithnet.plans.staging import scratch_scope
 from kithnet.sources.exports import Intake, TextOptions
 from kithnet.sources.folders import publishing
 
@@ -15,8 +16,11 @@ from kithnet.sources.folders import publishing
 def text_job(
     spark: SparkSession, output_path: str, options: TextOptions
 ) -> Iterator[tuple[Intake, str]]:
-    """Yield an intake and a draft path; publish the draft together with the rejected lines."""
+    """Yield an intake and a draft path; publish the draft together with the rejected lines.
+
+    The job's scratch tables are removed when it ends.
+    """
     intake = Intake(spark, options)
-    with publishing(spark, output_path) as draft:
+    with scratch_scope(spark), publishing(spark, output_path) as draft:
         yield intake, draft
         intake.set_aside(draft)

@@ -139,18 +139,28 @@ def youngest_friend_rollup(
 def _listed_ages(
     links: DataFrame, profiles: DataFrame, as_of_year: int | None, distinct: bool = False
 ) -> DataFrame:
-    ages = profiles.select(
-        F.expr("user_id AS friend_id"), age("birth_date", as_of_year).alias("age")
-    )
+    ages = _ages_by_friend(profiles, as_of_year)
     return entries_with(links, ages, "friend_id", "left", distinct=distinct)
 
 
+def _ages_by_friend(profiles: DataFrame, as_of_year: int | None) -> DataFrame:
+    return profiles.select("user_id", age("birth_date", as_of_year)).toDF("friend_id", "age")
+
+
 def _youngest(links: DataFrame, profiles: DataFrame, as_of_year: int | None) -> DataFrame:
+    # Age and id are packed into one number, whose minimum needs no sorting as a struct's would.
+    rank = f"cast(age AS decimal(11)) * {2**64} + friend_id + {2**63} AS rank"
+    ranks = _ages_by_friend(profiles, as_of_year).selectExpr("friend_id", rank)
     return (
-        _listed_ages(links, profiles, as_of_year)
+        entries_with(links, ranks, "friend_id", "left", distinct=False)
         .groupBy("user_id")
-        .agg(F.expr("min(if(age IS NULL, NULL, struct(age, friend_id))) AS least"))
-        .selectExpr("user_id", "least.friend_id AS youngest_id", "least.age AS min_friend_age")
+        .agg(F.expr("min(rank) AS rank"))
+        .withColumn("rest", F.expr(f"pmod(rank, {2**64})"))
+        .selectExpr(
+            "user_id",
+            f"bigint(rest - {2**63}) AS youngest_id",
+            f"(rank - rest) div {2**64} AS min_friend_age",
+        )
     )
 
 

@@ -1,17 +1,31 @@
-"""The dense parts of the network, by number of friends and by number of mutual friends."""
+"""The dense parts of the network, by number of friends and by number of mutual friends.
+
+Both are found by peeling, which ends in long cascades of few changes. Such rounds read and write
+only the rows that they change.
+"""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.functions.ids import ordered_pair
-from kithnet.operators.graph import FriendGraph
-from kithnet.operators.triangles import triangles
+from kithnet.operators.components import component_labels
+from kithnet.operators.graph import PAIR, FriendGraph
+from kithnet.operators.triangles import mutual_rows
+from kithnet.plans.pruning import pruned
 from kithnet.plans.relay import Send, relay
-from kithnet.plans.staging import IterationState
+from kithnet.plans.skew import lookup
+from kithnet.plans.staging import IterationState, materialize, scratch_path
+from kithnet.sources.merged_table import DELETED, MergedTable
 
-_SIDES = (("low", "mid"), ("low", "top"), ("mid", "top"))
+# A cascade that lasts this many rounds is taken to run along chains.
+_ROUNDS_PER_CONTRACTION = 6
+
+_USERS = "user_id bigint, inside array<bigint>, sets_left bigint, core_number bigint"
+_SUPPORT = [*PAIR, "mutual_id"]
 
 
 def core_numbers(graph: FriendGraph) -> DataFrame:
@@ -24,47 +38,74 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     While many users move, friends are counted afresh; later only those who move send anything.
     """
     graph = graph.saved()
-    state = IterationState("cores")
-    users, step = graph.friend_counts.toDF("user_id", "core_number"), _recount
+    table = _scratch_table(graph, _USERS, ["user_id"])
     with relay(graph.edges, graph.hubs) as send:
-        while True:
-            moved = step(send, users).selectExpr(
-                "user_id",
-                "inside",
-                "core_number - size(inside) AS sets_left",
-                "bigint(size(inside)) AS core_number",
-            )
-            users, found = state.advance(
-                moved, edges="sum(inside[0])", notices="sum(inside[0] * sets_left)"
-            )
-            if not found["notices"]:
-                return users.selectExpr("user_id", "inside[0] AS friend_count", "core_number")
-            step = _recount if found["notices"] > found["edges"] else _notify
+        table.start_with(lambda: _recount_while_many_move(send, graph))
+        changed, state = table.read(), IterationState("losses")
+        for version in count(1):
+            leavers = changed.where("sets_left > 0").drop("inside")
+            if leavers.isEmpty():
+                break
+            notices = _sets_left(send(leavers, few=True))
+            if version % _ROUNDS_PER_CONTRACTION == 0:
+                notices = notices.union(_doomed(graph, table.read(), leavers))
+            losses, _ = state.advance(_losses(notices))
+            table.merge(version, lambda: _lowered(table.read(), losses))
+            changed = table.changes(version)
+    return table.read().selectExpr("user_id", "inside[0] AS friend_count", "core_number")
 
 
 def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` triangles of the set.
 
-    Returns ``(user_a, user_b, support_count)``. Triangles are listed once; each pass drops the
-    ones that have a weak side, until no side is weak.
+    Returns ``(user_a, user_b, support_count)``. Triangles are listed once, under each of their
+    sides. A round strikes out those on a weak side and counts only their other sides again.
     """
     if min_support < 1:
         raise ValueError("min_support must be positive")
-    triangle_state, weak_state = IterationState("triangles"), IterationState("weak-sides")
-    standing = triangles(graph)
+
+    def support(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(F.expr("count(*) AS support_count"))
+
+    def standing_on(sides: DataFrame) -> DataFrame:
+        return graph.hubs.join(pruned(table.read(), sides, PAIR), sides, PAIR, "left_semi")
+
+    table = _scratch_table(graph, ", ".join(f"{name} bigint" for name in _SUPPORT), _SUPPORT)
+    table.start_with(lambda: mutual_rows(graph).where("mutual_id IS NOT NULL"))
+    doubtful, state = table.read(), IterationState("weak-sides")
     while True:
-        standing, _ = triangle_state.advance(standing)
-        support = (
-            standing.selectExpr("stack(3, low, mid, low, top, mid, top) AS (one, other)")
-            .groupBy("one", "other")
-            .agg(F.expr("count(*) AS support_count"))
-        )
-        weak = support.where(f"support_count < {min_support}").drop("support_count")
-        weak, _ = weak_state.advance(weak)
+        weak, _ = state.advance(support(doubtful).where(f"support_count < {min_support}"))
         if weak.isEmpty():
-            return support.select(*ordered_pair("one", "other"), "support_count")
-        for side in _SIDES:
-            standing = graph.hubs.join(standing, weak.toDF(*side), side, "left_anti")
+            return support(table.read())
+        table.merge(table.next_version, lambda: _struck_out(standing_on(weak)))
+        doubtful = standing_on(table.changes(table.version).select(*PAIR).distinct())
+
+
+def _scratch_table(graph: FriendGraph, schema: str, key: list[str]) -> MergedTable:
+    spark = graph.friendships.sparkSession
+    return MergedTable(spark, scratch_path(spark, "peeled"), schema, key, fold_every=4)
+
+
+def _struck_out(triangles: DataFrame) -> DataFrame:
+    """The deletions of these triangles under each of their three sides."""
+    turns = "user_a, user_b, mutual_id, user_a, mutual_id, user_b, user_b, mutual_id, user_a"
+    return (
+        triangles.selectExpr(f"stack(3, {turns}) AS (one, other, mutual_id)")
+        .select(*ordered_pair("one", "other"), "mutual_id", F.lit(True).alias(DELETED))
+        .distinct()
+    )
+
+
+def _recount_while_many_move(send: Send, graph: FriendGraph) -> DataFrame:
+    state, users = IterationState("cores"), graph.friend_counts.toDF("user_id", "core_number")
+    while True:
+        users, found = state.advance(
+            _moved(_recount(send, users)),
+            edges="ifnull(sum(inside[0]), 0)",
+            notices="ifnull(sum(inside[0] * sets_left), 0)",
+        )
+        if found["notices"] <= found["edges"]:
+            return users
 
 
 def _recount(send: Send, users: DataFrame) -> DataFrame:
@@ -91,18 +132,49 @@ def _recount(send: Send, users: DataFrame) -> DataFrame:
     )
 
 
-def _notify(send: Send, users: DataFrame) -> DataFrame:
-    """Lower ``inside`` by the friends who have just left a set."""
-    leavers = users.where("sets_left > 0").drop("inside")
-    losses = (
-        send(leavers)
-        .selectExpr("user_id", "explode(sequence(core_number, core_number + sets_left - 1)) AS at")
-        .groupBy("user_id", "at")
-        .count()
-        .groupBy("user_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(at, count))) AS lost"))
+def _sets_left(leavers: DataFrame) -> DataFrame:
+    """``(user_id, at)`` with the place in ``inside`` of each set that has just been left."""
+    places = "sequence(core_number, core_number + sets_left - 1)"
+    return leavers.selectExpr("user_id", f"explode({places}) AS at")
+
+
+def _doomed(graph: FriendGraph, users: DataFrame, leavers: DataFrame) -> DataFrame:
+    """``(user_id, at)`` for the users who are sure to follow the ``leavers`` out of a set.
+
+    A user with exactly k friends in set k leaves with any one of them. A connected group of such
+    users, such as a chain, thus goes as a whole and needn't be peeled user by user.
+    """
+    tight = users.where("core_number > 1 AND element_at(inside, -1) = core_number")
+    tight = materialize(tight.selectExpr("user_id", "core_number - 1 AS at"), "tight")
+    nodes = tight.union(_sets_left(leavers)).toDF("friend_id", "scope")
+    links = graph.hubs.join(graph.hubs.join(graph.edges, tight, "user_id"), nodes, "friend_id")
+    links = links.where("at = scope").selectExpr("scope", "user_id AS one", "friend_id AS other")
+    groups = component_labels(materialize(links, "links")).selectExpr(
+        "node AS user_id", "scope AS at", "label"
     )
+    falling = groups.join(_sets_left(leavers), ["user_id", "at"]).select("at", "label").distinct()
+    falling = materialize(falling, "falling")
+    return lookup(groups, falling, ["at", "label"], "left_semi").select("user_id", "at")
+
+
+def _losses(notices: DataFrame) -> DataFrame:
+    """``(user_id, lost)``: a map from places in ``inside`` to the friends lost there."""
+    counted = notices.groupBy("user_id", "at").count().groupBy("user_id")
+    return counted.agg(F.expr("map_from_entries(collect_list(struct(at, count))) AS lost"))
+
+
+def _lowered(users: DataFrame, losses: DataFrame) -> DataFrame:
+    """The new rows of the users who lose a friend inside one of their sets."""
     remaining = "filter(transform(inside, (n, at) -> n - ifnull(lost[at], 0)), (n, at) -> n > at)"
-    return users.join(losses.hint("merge"), "user_id", "left").selectExpr(
-        "user_id", "core_number", f"if(lost IS NULL, inside, {remaining}) AS inside"
+    losers = pruned(users, losses, ["user_id"]).join(losses, "user_id")
+    affected = losers.where("array_min(map_keys(lost)) < core_number")
+    return _moved(affected.withColumn("inside", F.expr(remaining)))
+
+
+def _moved(users: DataFrame) -> DataFrame:
+    return users.selectExpr(
+        "user_id",
+        "inside",
+        "core_number - size(inside) AS sets_left",
+        "bigint(size(inside)) AS core_number",
     )

@@ -5,10 +5,7 @@ The chains user - friend - other fall into three kinds:
 1. All three are ordinary. The friend's list is sent to the user, so a user receives at most
    the square of the hub size.
 2. An end is a hub. These are counted from the hub's side, in rows spread over all tasks.
-3. Only the middle is a hub. Its friends form *cohorts* of those who also have the same larger
-   hubs as friends. Members of a cohort are interchangeable, so cohorts are compared instead of
-   users: the largest hub has one cohort, the next at most two, the third at most four.
-   At worst, when all its friends have different hubs, there are as many as it has friends.
+3. Only the middle is a hub. These follow from the users' sets of hubs; see ``hub_sets``.
 """
 
 from __future__ import annotations
@@ -16,12 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.operators.graph import FriendGraph
+from kithnet.operators.graph import PAIR, FriendGraph, both_directions
+from kithnet.operators.hub_sets import best_through_hubs, reach_through_hubs
 from kithnet.plans.ranking import Order, top_rows_per_group
-from kithnet.plans.sizes import partitions_for
-from kithnet.plans.staging import materialize
-
-_COHORT = ["hub_id", "larger_hubs"]
+from kithnet.plans.staging import materialize, materialize_measured
 
 
 def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) -> DataFrame:
@@ -36,15 +31,42 @@ def friend_suggestions(graph: FriendGraph, k: int = 10, min_mutual: int = 2) ->
         top_rows_per_group(nearby, ["user_id"], _best_first(), k)
         .drop("place")
         .unionByName(_strangers_of_hubs(graph).where(f"mutual_count >= {min_mutual}"))
-        .unionByName(_best_through_hubs(graph, users, k, min_mutual))
-        .groupBy("user_id", "other_id")
-        .agg(F.expr("max(mutual_count) AS mutual_count"))
     )
+    if graph.hubs.count is None or graph.hubs.count >= min_mutual:
+        candidates = (
+            candidates.unionByName(best_through_hubs(users, k, min_mutual))
+            .groupBy("user_id", "other_id")
+            .agg(F.expr("max(mutual_count) AS mutual_count"))
+        )
     return top_rows_per_group(candidates, ["user_id"], _best_first(), k).selectExpr(
         "user_id", "place", "other_id AS candidate_id", "mutual_count"
     )
 
 
+def suggestion_backtest(before: FriendGraph, after: FriendGraph, k: int = 10) -> DataFrame:
+    """How well the suggestions on ``before`` foretell the friendships that are new in ``after``.
+
+    For each ``cutoff`` of 1 to ``k`` suggestions per user, returns the ``suggested_count``, the
+    ``hit_count``, their ratio as ``precision``, and as ``recall`` the share of the new
+    friendships' ends that were suggested. A ratio without a divisor is null.
+    """
+    before = before.saved()
+    begun = after.friendships.select(*PAIR).join(before.friendships, PAIR, "left_anti")
+    begun, found = materialize_measured(begun, "begun", ends="2 * count(*)")
+    hits = both_directions(begun).selectExpr("user_id", "friend_id AS candidate_id", "true AS hit")
+    judged = friend_suggestions(before, k).join(hits, ["user_id", "candidate_id"], "left")
+    cutoffs = ", ".join(
+        f"{cutoff}, count_if(place <= {cutoff}), count_if(hit AND place <= {cutoff})"
+        for cutoff in range(1, k + 1)
+    )
+    totals = judged.selectExpr(f"stack({k}, {cutoffs}) AS (cutoff, suggested_count, hit_count)")
+    return totals.selectExpr(
+        "*",
+        "try_divide(hit_count, suggested_count) AS precision",
+        f"try_divide(hit_count, {found['ends']}L) AS recall",
+    )
+
+
 def friends_of_friends_count(graph: FriendGraph) -> DataFrame:
     """``(user_id, friend_count, second_degree_count)``: the non-friends with a mutual friend."""
     graph = graph.saved()
@@ -61,7 +83,7 @@ def friends_of_friends_count(graph: FriendGraph) -> DataFrame:
         .agg(F.expr("size(array_distinct(flatten(collect_list(ids)))) AS reached"))
     )
     reached = (
-        only_in_lists.union(_reach_through_hubs(graph, users))
+        only_in_lists.union(reach_through_hubs(users))
         .union(users.selectExpr("user_id", "-1 - size(friends)"))
         .union(_strangers_of_hubs(graph).selectExpr("user_id", "1"))
     )
@@ -167,65 +189,3 @@ def _strangers_of_hubs(graph: FriendGraph) -> DataFrame:
         .selectExpr(f"{mirrored} AS (user_id, other_id)", "mutual_count")
         .where("user_id IS NOT NULL")
     )
-
-
-def _cohort_members(users: DataFrame) -> DataFrame:
-    return users.selectExpr("*", "posexplode(hubs) AS (at, hub_id)").selectExpr(
-        "user_id", "friends", "hub_id", "slice(hubs, 1, at) AS larger_hubs"
-    )
-
-
-def _compare_cohorts(graph: FriendGraph, members: DataFrame, summary: str) -> DataFrame:
-    """Set each cohort beside the aggregate ``summary`` of every cohort of the same hub.
-
-    ``shared_hubs`` counts the larger hubs that both have. Cohorts are few for the work that
-    they cause, so they are spread over the tasks by hand, by their smallest member, ``leader``.
-    """
-    cohorts = members.groupBy(*_COHORT).agg(
-        F.expr("min(user_id) AS leader"), F.expr(f"{summary} AS summary")
-    )
-    spread = cohorts.drop("summary").repartition(partitions_for(graph.edges), "leader")
-    others = cohorts.selectExpr("hub_id", "larger_hubs AS theirs", "summary")
-    return graph.hubs.join(spread, others, "hub_id").selectExpr(
-        *spread.columns, "summary", "size(array_intersect(larger_hubs, theirs)) AS shared_hubs"
-    )
-
-
-def _reach_through_hubs(graph: FriendGraph, users: DataFrame) -> DataFrame:
-    """``(user_id, reached)`` per hub of a user: its ordinary friends that no larger one brought."""
-    members = _cohort_members(users).drop("friends")
-    fresh = (
-        _compare_cohorts(graph, members, "count(*)")
-        .groupBy(*_COHORT)
-        .agg(F.expr("sum(if(shared_hubs = 0, summary, 0)) AS reached"))
-    )
-    return graph.hubs.join(members, fresh, _COHORT, hot=["hub_id"]).select("user_id", "reached")
-
-
-def _best_through_hubs(graph: FriendGraph, users: DataFrame, k: int, min_mutual: int) -> DataFrame:
-    """``(user_id, other_id, mutual_count)``, where only hubs count as mutual friends.
-
-    Each cohort ranks its hub's friends once. A member passes over at most themselves and their
-    own friends in that ranking, so its head holds every candidate who can make their top ``k``.
-    A count is complete at the smallest hub that two users share, and too low at the others.
-    """
-    depth = k + 1 + graph.hubs.threshold
-    members = _cohort_members(users).where(f"size(larger_hubs) + 1 >= {min_mutual}")
-    heads = top_rows_per_group(members.drop("friends"), _COHORT, ["user_id"], depth)
-    scored = (
-        _compare_cohorts(graph, heads, "collect_list(user_id)")
-        .selectExpr("*", f"explode(if(shared_hubs + 1 >= {min_mutual}, summary, NULL)) AS other_id")
-        .selectExpr("leader", *_COHORT, "other_id", "shared_hubs + 1 AS mutual_count")
-    )
-    rankings = (
-        # Its leader and hub identify a cohort, and sort much faster than its array.
-        top_rows_per_group(scored, ["leader", "hub_id"], _best_first(), depth)
-        .groupBy("leader", *_COHORT)
-        .agg(F.expr("sort_array(collect_list(struct(place, other_id, mutual_count))) AS ranking"))
-    )
-    return (
-        graph.hubs.join(members, rankings, _COHORT, hot=["hub_id"], spread="user_id")
-        .selectExpr("user_id", "friends", f"inline(slice(ranking, 1, {k} + 1 + size(friends)))")
-        .where("other_id <> user_id AND NOT array_contains(friends, other_id)")
-        .select("user_id", "other_id", "mutual_count")
-    )

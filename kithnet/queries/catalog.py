@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.queries import (
+    accounts,
     ages,
     friendships,
     loads,
@@ -20,7 +21,19 @@ from kithnet.queries import (
     traversals,
 )
 
-TOPICS = (reports, loads, friendships, ages, requests, network, merges, streams, traversals, models)
+TOPICS = (
+    reports,
+    loads,
+    friendships,
+    ages,
+    requests,
+    network,
+    merges,
+    accounts,
+    streams,
+    traversals,
+    models,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kithnet.operators import friendships, graph, similarity, triangles, two_hop
+from kithnet.operators.changes import changed_entries
 from kithnet.queries import inputs
-from kithnet.queries.sql_terms import FRIENDS, TWO_STEPS, with_terms
+from kithnet.queries.sql_terms import FRIENDS, MERGED_ENTRIES, TWO_STEPS, with_terms
 
 
 def friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +193,29 @@ FRIEND_SUGGESTIONS_SQL = with_terms(
 )
 
 
+def suggestion_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of those suggestions on the friendships that the changes bring."""
+    later = changed_entries(inputs.links(spark, data_dir), inputs.friend_changes(spark, data_dir))
+    return two_hop.suggestion_backtest(
+        inputs.graph(spark, data_dir), graph.FriendGraph.from_links(later)
+    )
+
+
+SUGGESTION_BACKTEST_SQL = with_terms(
+    """
+    SELECT cutoff::INT AS cutoff, count(place) AS suggested_count, count(friend_id) AS hit_count,
+           hit_count / nullif(suggested_count, 0) AS "precision",
+           hit_count / nullif((SELECT count(*) FROM begun), 0) AS recall
+    FROM range(1, 11) cutoffs(cutoff) LEFT JOIN suggested s ON place <= cutoff
+    LEFT JOIN begun b ON b.user_id = s.user_id AND friend_id = candidate_id GROUP BY cutoff
+    """,
+    FRIENDS,
+    MERGED_ENTRIES,
+    "begun AS (FROM new_friends ANTI JOIN friends USING (user_id, friend_id))",
+    f"suggested AS ({FRIEND_SUGGESTIONS_SQL})",
+)
+
+
 def friends_of_friends_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how many people each user can reach through one mutual friend."""
     return two_hop.friends_of_friends_count(inputs.graph(spark, data_dir))

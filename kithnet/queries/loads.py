@@ -158,7 +158,7 @@ PROFILE_RECONCILIATION_SQL = with_terms(
     SELECT * FROM (
         SELECT user_id, unnest(['name', 'address', 'state', 'birth_date']) AS difference,
                unnest([e.name, e.address, e.state, e.birth_date]) AS old_value,
-               unnest([p.name, p.address, p.state, p.birth_date]) AS new_value
+               nullif(unnest([p.name, p.address, p.state, p.birth_date]), '') AS new_value
         FROM exported_profiles e JOIN user_profiles p USING (user_id)
     ) WHERE old_value IS DISTINCT FROM new_value
     UNION ALL

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithnet.jobs.stores import LatestChangeStore, LinkStore, MutualCountStore, ProfileStore
+from kithnet.jobs.stores import (
+    DerivedStore,
+    LatestChangeStore,
+    LinkStore,
+    MutualCountStore,
+    ProfileHistoryStore,
+    ProfileStore,
+)
 from kithnet.plans.staging import scratch_path
 from kithnet.queries import inputs
 from kithnet.queries.sql_terms import ENTRIES, FRIENDS, MERGED_ENTRIES, MERGED_PROFILES, with_terms
@@ -23,6 +30,33 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 PROFILE_UPSERT_SQL = with_terms("SELECT * FROM new_profiles", MERGED_PROFILES)
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every profile with its period of validity, merged in two batches."""
+    store = ProfileHistoryStore(spark, scratch_path(spark, "store"))
+    store.start_with(inputs.profiles(spark, data_dir))
+    _apply_in_two_batches(store, read_table(spark, data_dir, "profile_changes"))
+    return store.read()
+
+
+PROFILE_HISTORY_SQL = """
+    WITH edits AS (
+        SELECT user_id, changed_at AT TIME ZONE 'UTC' AS since,
+               if(change_kind = 'upsert', [name, address, state, birth_date], NULL) AS fields
+        FROM profile_changes WHERE change_kind IN ('upsert', 'delete')
+        QUALIFY row_number() OVER (PARTITION BY user_id, changed_at ORDER BY change_id DESC) = 1
+        UNION ALL SELECT user_id, NULL, [name, address, state, birth_date] FROM user_profiles
+    ), turns AS (
+        FROM edits QUALIFY fields IS DISTINCT FROM
+            lag(fields) OVER (PARTITION BY user_id ORDER BY since NULLS FIRST)
+    )
+    SELECT user_id, (count(fields) OVER life)::INT AS version, fields[1] AS name,
+           fields[2] AS address, fields[3] AS state, fields[4] AS birth_date,
+           since AS valid_from, lead(since) OVER life AS valid_to
+    FROM turns WINDOW life AS (PARTITION BY user_id ORDER BY since NULLS FIRST)
+    QUALIFY fields IS NOT NULL
+"""
+
+
 def friend_links_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored entries after all adds and removals have been merged, in two batches."""
     store = LinkStore(spark, scratch_path(spark, "store"))
@@ -40,7 +74,8 @@ def mutual_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mutual-friend counts that the log of changes alters."""
     store = MutualCountStore(spark, scratch_path(spark, "store"))
     store.start_with(inputs.links(spark, data_dir))
-    return store.changed_by(store.apply(inputs.friend_changes(spark, data_dir)))
+    store.apply(inputs.friend_changes(spark, data_dir))
+    return store.changed_since(0)
 
 
 MUTUAL_COUNTS_REFRESH_SQL = with_terms(
@@ -54,7 +89,7 @@ MUTUAL_COUNTS_REFRESH_SQL = with_terms(
 )
 
 
-def _apply_in_two_batches(store: LatestChangeStore, changes: DataFrame) -> None:
+def _apply_in_two_batches(store: LatestChangeStore | DerivedStore, changes: DataFrame) -> None:
     """Merge the half of the log that arrived first, and then the rest."""
     (middle,) = changes.selectExpr("ifnull(percentile_approx(change_id, 0.5), 0)").first()
     is_early = F.expr(f"ifnull(change_id <= {middle}L, false)")

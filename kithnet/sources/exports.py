@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 
 from kithnet.errors import RejectedLinesError
 from kithnet.functions.ids import all_ids_read, parse_id, parse_id_list
-from kithnet.plans.staging import materialize
-from kithnet.sources.lines import read_lines
+from kithnet.plans.staging import save, scratch_path
+from kithnet.sources.lines import read_lines, source_name
 
 log = logging.getLogger(__name__)
 
 # Where the user file keeps each profile field, counting from the user id at 0.
 PROFILE_FIELDS = {"name": 1, "address": 3, "state": 5, "birth_date": 9}
 
+# A row of ``(user_id, friends)`` as a tidy friend-list line.
+ADJACENCY_LINE = r"concat(user_id, '\t', array_join(cast(friends AS array<string>), ','))"
+
 REJECTED_FOLDER = "_rejected"
 
 _NOT_BLANK = r"line_text RLIKE r'\S'"
+_REJECTION = "if(reason IS NULL, NULL, struct(file_name, reason, line_text)) AS rejection"
 
 
 @dataclass(frozen=True)
@@ -83,42 +87,68 @@ def last_profiles(parsed: DataFrame, position: str = "position") -> DataFrame:
 
 
 class Intake:
-    """Parses the text inputs of one job, once each, and keeps their rejected lines."""
+    """Parses the text inputs of one job, saves each once, and keeps their rejected lines.
+
+    They are saved as scratch tables, unless a job with one input names a ``stage_path`` for it.
+    """
 
-    def __init__(self, spark: SparkSession, options: TextOptions = TextOptions()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        options: TextOptions = TextOptions(),
+        stage_path: str | None = None,
+    ):
         self.spark = spark
         self.options = options
         self.rejected: dict[str, DataFrame] = {}
+        self._stage_path = stage_path
+
+    def adjacency(self, path: str, *more: str) -> DataFrame:
+        """``(user_id, friends)`` for each accepted line, so a user may have several rows.
 
-    def adjacency(self, path: str) -> DataFrame:
-        """``(user_id, friends)`` for each accepted line, so a user may have several rows."""
-        return self.adjacency_of(read_lines(self.spark, path, self.options.line_end))
+        ``more`` names further columns of :func:`~kithnet.sources.lines.read_lines` to keep.
+        """
+        return self.adjacency_of(self._lines(path), *more)
 
-    def adjacency_of(self, lines: DataFrame) -> DataFrame:
+    def adjacency_of(self, lines: DataFrame, *more: str) -> DataFrame:
         """Like :meth:`adjacency`, for a table with ``file_name`` and ``line_text``."""
-        return self._screen("adjacency", parse_adjacency_lines(lines), ["user_id", "friends"])
+        parsed = parse_adjacency_lines(lines)
+        return self._screen("adjacency", parsed.selectExpr("user_id", "friends", *more, _REJECTION))
 
     def profiles(self, path: str) -> DataFrame:
         """``(user_id, name, address, state, birth_date, line_count)``, one row per user."""
-        parsed = parse_profile_lines(read_lines(self.spark, path, self.options.line_end))
-        kept = ["file_name", "position", "user_id", *PROFILE_FIELDS]
-        return last_profiles(self._screen("profile", parsed, kept))
+        parsed = parse_profile_lines(self._lines(path))
+        rejected = parsed.where("user_id IS NULL").selectExpr(_REJECTION)
+        both = last_profiles(parsed).unionByName(rejected, allowMissingColumns=True)
+        return self._screen("profile", both)
+
+    def profile_lines(self, path: str) -> DataFrame:
+        """``(user_id, file_name, position, line_text)`` for each accepted line."""
+        columns = ["user_id", "file_name", "position", "line_text", _REJECTION]
+        return self._screen("profile", parse_profile_lines(self._lines(path)).selectExpr(*columns))
 
     def set_aside(self, output_path: str) -> None:
         """Write the rejected lines as Parquet to ``<output_path>/_rejected/<input name>``."""
         for name, lines in self.rejected.items():
             lines.write.parquet(f"{output_path}/{REJECTED_FOLDER}/{name}")
 
-    def _screen(self, name: str, parsed: DataFrame, kept: list[str]) -> DataFrame:
-        rejection = "if(reason IS NULL, NULL, struct(file_name, reason, line_text)) AS rejection"
-        saved = materialize(parsed.selectExpr(*kept, rejection), name)
+    def _lines(self, path: str) -> DataFrame:
+        return read_lines(self.spark, path, self.options.line_end)
+
+    def _screen(self, name: str, parsed: DataFrame) -> DataFrame:
+        saved = save(parsed, self._stage_path or scratch_path(self.spark, name))
         rejected = saved.where("rejection.reason IS NOT NULL").select("rejection.*")
         if (self.options.strict or log.isEnabledFor(logging.INFO)) and (count := rejected.count()):
             if self.options.strict:
                 raise RejectedLinesError(f"{count} {name} lines have unreadable ids")
             log.info("%d %s lines have unreadable ids and are set aside", count, name)
-        self.rejected[name] = rejected
-        return saved.where("rejection.reason IS NULL").select(*kept)
+        self.rejected[name] = rejected.withColumn("file_name", source_name("file_name"))
+        return accepted_rows(saved)
+
+
+def accepted_rows(saved: DataFrame) -> DataFrame:
+    """What an :class:`Intake` saved, without the rejected lines."""
+    return saved.where("rejection.reason IS NULL").drop("rejection")
 
 
 def read_adjacency(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithnet.plans.sizes import partitions_for
@@ -11,12 +11,17 @@ from kithnet.plans.staging import materialize
 # Spark pads the numbers in the names of its output files to five digits.
 _FILES_THAT_SORT_BY_NAME = 100_000
 
+# Three folders hold any name that a file can have.
+ORIGIN = ["origin0", "origin1", "origin2"]
+_HEX_DIGITS_PER_FOLDER = 240
+
 
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``(file_name, position, line_text)`` for one headerless text file or a folder of them.
 
     ``position`` orders the lines of a file, also when many tasks read it. Without
-    ``line_end``, a line ends at a line feed, a carriage return or both.
+    ``line_end``, a line ends at a line feed, a carriage return or both. Like every Spark reader,
+    this skips files whose names start with ``_`` or ``.``.
     """
     return spark.read.text(str(path), lineSep=line_end, recursiveFileLookup=True).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
@@ -48,19 +53,50 @@ def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = N
     )
 
 
+def write_in_order(lines: DataFrame, path: str, *order: str) -> None:
+    """Write ``line_text`` to files that, taken by name, hold the lines in ``order``."""
+    _ranged(lines, *order).sortWithinPartitions(*order).select("line_text").write.text(str(path))
+
+
 def restore_in_order(lines: DataFrame, path: str) -> None:
     """Write an archive of ``(file_name, line_no, line_text)`` rows as a folder of text files.
 
-    Taken by name, the new files hold the lines in their old order. A large file is written by
-    several tasks.
+    Each old file becomes a subfolder, which several tasks may write. Taken by path, the new files
+    hold the lines in their old order.
     """
-    file_count = min(partitions_for(lines), _FILES_THAT_SORT_BY_NAME)
-    order = ["file_name", "line_no"]
-    ordered = lines.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
-    ordered.select("line_text").write.text(str(path))
+    ranged = with_origin(_ranged(lines, "file_name", "line_no"))
+    _restore(ranged.sortWithinPartitions(*ORIGIN, "line_no"), path)
 
 
 def restore_in_any_order(lines: DataFrame, path: str) -> None:
-    """Like :func:`restore_in_order` without a shuffle; each old file becomes a subfolder."""
-    origin = r"left(regexp_replace(file_name, r'[^\w.-]', '_'), 100) AS origin"
-    lines.selectExpr(origin, "line_text").write.partitionBy("origin").text(str(path))
+    """Like :func:`restore_in_order` without a shuffle, so a file's lines may change places."""
+    _restore(with_origin(lines), path)
+
+
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Add the ``ORIGIN`` columns, which spell ``file_name`` as the names of nested folders.
+
+    Hex digits are safe on every file system and sort as the names do.
+    """
+    lengths = [_HEX_DIGITS_PER_FOLDER] * (len(ORIGIN) - 1) + [2**30]
+    parts = (
+        f"concat('x', substring(hex(file_name), {1 + at * _HEX_DIGITS_PER_FOLDER}, {length}))"
+        for at, length in enumerate(lengths)
+    )
+    return lines.selectExpr("*", *(f"{part} AS {name}" for part, name in zip(parts, ORIGIN)))
+
+
+def source_name(path: str) -> Column:
+    """The whole name of the archived file that ``path`` was restored from, or else ``path``."""
+    folders = "".join(f"/{name}=x([0-9A-F]*)" for name in ORIGIN)
+    digits = (F.regexp_extract(path, folders, 1 + at) for at in range(len(ORIGIN)))
+    archived = F.unhex(F.concat(*digits)).cast("string")
+    return F.when(F.col(path).rlike(folders), archived).otherwise(F.col(path))
+
+
+def _ranged(lines: DataFrame, *order: str) -> DataFrame:
+    return lines.repartitionByRange(min(partitions_for(lines), _FILES_THAT_SORT_BY_NAME), *order)
+
+
+def _restore(lines: DataFrame, path: str) -> None:
+    lines.select(*ORIGIN, "line_text").write.partitionBy(*ORIGIN).text(str(path))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kithnet.functions.dates import micros, period_number
 from kithnet.functions.ids import ordered_pair
 from kithnet.operators.graph import ENTRY, PAIR
+from kithnet.plans.pruning import pruned
 from kithnet.plans.skew import with_matches
 from kithnet.sources.merged_table import MergedTable
 from kithnet.streaming.feeds import start_batches
@@ -30,7 +31,7 @@ def start_confirmed_friendships(
         def earlier() -> DataFrame:
             found = matches.groupBy(*PAIR).agg(F.expr("min(matched_at) AS matched_at"))
             return (
-                with_matches(found, table.read(), PAIR)
+                with_matches(found, pruned(table.read(), matches, PAIR), PAIR)
                 .where("confirmed_at IS NULL OR matched_at < confirmed_at")
                 .selectExpr(*PAIR, "matched_at AS confirmed_at")
             )

@@ -7,12 +7,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kithnet.operators.graph import PAIR
+from kithnet.operators.graph import ENTRY, PAIR, edges
 from kithnet.operators.incremental import grown_list_counts
 from kithnet.sources.exports import Intake
 from kithnet.sources.merged_table import MergedTable
 from kithnet.streaming.feeds import start_batches
 
+_LINES = "user_id bigint, friends array<bigint>"
+_ENTRIES = "user_id bigint, friend_id bigint"
+
 
 def start_mutual_counts(lines: DataFrame, state_path: str, **options: Any) -> StreamingQuery:
     """Keep every pair's count current; a later line can make a pair or raise a count.
@@ -21,14 +24,16 @@ def start_mutual_counts(lines: DataFrame, state_path: str, **options: Any) -> St
     """
     spark = lines.sparkSession
     counts, rejected = _counts(spark, state_path), _rejected(spark, state_path)
-    lists = MergedTable(spark, f"{state_path}/lists", "user_id bigint, friends array<bigint>")
+    lists = MergedTable(spark, f"{state_path}/lists", _LINES, sorted_by=["user_id"])
+    listers = MergedTable(spark, f"{state_path}/listers", _ENTRIES, sorted_by=ENTRY[::-1])
 
     def apply(batch: int, arrived: DataFrame) -> None:
         intake = Intake(spark)
         accepted = intake.adjacency_of(arrived)
         rejected.merge(batch, lambda: intake.rejected["adjacency"])
         lists.merge(batch, lambda: accepted)
-        counts.merge(batch, lambda: grown_list_counts(lists.read(), accepted))
+        listers.merge(batch, lambda: edges(accepted))
+        counts.merge(batch, lambda: grown_list_counts(lists.read(), accepted, listers.read()))
 
     return start_batches(lines, state_path, apply, **options)
 

@@ -101,6 +101,26 @@ def betweenness(friends: Friends) -> dict[int, float]:
     return scores
 
 
+def betweenness_by_arrays(friends: Friends) -> dict[int, float]:
+    """The same as :func:`betweenness` on arrays of edges, which is fast enough for thousands."""
+    edges = np.array([(user, friend) for user in friends for friend in friends[user]])
+    ids, ends = np.unique(edges, return_inverse=True)
+    tail, head = ends.reshape(-1, 2).T
+    scores = np.zeros(len(ids))
+    for source in range(len(ids)):
+        chains = level = (np.arange(len(ids)) == source).astype(float)
+        steps, left, share = [], (tail, head), np.zeros(len(ids))
+        while level.any():
+            left = [end[chains[left[1]] == 0] for end in left]
+            steps.append([end[level[left[0]] > 0] for end in left])
+            level = np.bincount(steps[-1][1], level[steps[-1][0]], len(ids))
+            chains = chains + level
+        for near, far in reversed(steps[1:]):
+            share += np.bincount(near, chains[near] / chains[far] * (1 + share[far]), len(ids))
+        scores += share / 2
+    return dict(zip(ids.tolist(), scores.tolist()))
+
+
 def influence(entries: Iterable[tuple[int, int]]) -> dict[int, float]:
     ids, at = np.unique(np.array(sorted(set(entries))), return_inverse=True)
     lister, listed = at.reshape(-1, 2).T

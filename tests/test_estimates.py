@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from kithnet.operators import communities, estimates
+from kithnet.errors import NotConvergedError
+from kithnet.operators import communities, distances, estimates
 from kithnet.queries import inputs
 from tests import brute_force
 from tests.helpers import graph_of, rows_of
@@ -61,15 +62,15 @@ def test_separation_curve(network, reach):
     assert rows[-1][1] <= rows[-1][2]
 
 
-def test_triangle_count_in_full_and_from_a_sample(spark, medium_dir, network):
+def test_triangle_count_samples_as_much_as_its_error_demands(spark, medium_dir, network):
     counts = [count for *_, count in brute_force.mutual_counts(network.friends)]
     exact = (len(counts), sum(counts) // 3, pytest.approx(np.mean(counts)))
-    assert network.result("approx_triangle_count") == [exact]
-
     graph = inputs.graph(spark, medium_dir)
-    [sampled] = rows_of(estimates.triangle_estimate(graph, relative_error=0.02, first_sample=700))
-    assert sampled[0] == exact[0]
-    assert sampled[1] != exact[1] and sampled[1] == pytest.approx(exact[1], rel=0.05)
+    assert rows_of(estimates.triangle_estimate(graph, relative_error=0)) == [exact]
+
+    [sampled] = network.result("approx_triangle_count")
+    assert sampled[0] == exact[0] and sampled[2] == pytest.approx(3 * sampled[1] / exact[0])
+    assert sampled[1] != exact[1] and sampled[1] == pytest.approx(exact[1], rel=0.03)
 
 
 def test_state_reach(network):
@@ -105,6 +106,26 @@ def test_broker_scores_find_the_top_brokers_better_than_friend_counts_do(spark,
     assert len(true & by_score) > len(true & by_friends)
 
 
+def test_broker_scores_recall_most_of_the_true_top_brokers(network):
+    true = brute_force.betweenness_by_arrays(network.friends)
+    found = {user: score for user, _, score, _ in network.result("approx_broker_scores")}
+    for top in (20, 100):
+        best, estimated = (set(sorted(scores, key=scores.get)[-top:]) for scores in (true, found))
+        assert len(best & estimated) >= 0.7 * top
+
+
+def test_every_connected_group_gets_broker_scores(spark):
+    stars = [(10 * star, 10 * star + leaf) for star in range(500) for leaf in range(1, 5)]
+    rows = rows_of(distances.broker_scores(graph_of(spark, stars)))
+    assert Counter((friends, score) for _, friends, score, _ in rows) == {(4, 6): 500, (1, 0): 2000}
+
+
+def test_communities_that_cannot_settle_are_not_returned(spark):
+    graph = graph_of(spark, [(1, 2)])
+    with pytest.raises(NotConvergedError):
+        communities.friend_communities(graph, settled_share=1.1, patience=3)
+
+
 def test_communities_are_modular_and_stay_inside_connected_groups(network):
     rows = network.result("friend_communities")
     community = {user: name for user, name, _ in rows}

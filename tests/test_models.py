@@ -1,12 +1,16 @@
 """Models do at least as well as simple rules on held-out rows, and never see those rows."""
 
 from collections import Counter
+from itertools import permutations
 from random import Random
 
 import numpy as np
 import pytest
 
+from kithnet.errors import NotConvergedError
 from kithnet.learning.gaussian import Gaussian
+from kithnet.learning.segments import user_segments
+from kithnet.queries import inputs, models
 from kithnet.queries.sql_terms import age_of
 from tests import odd_network
 from tests.brute_force import area_under_curve
@@ -79,6 +83,26 @@ def test_age_inference(network):
     assert np.linalg.norm(predicted - truth) <= np.linalg.norm(simple - truth)
 
 
+@pytest.mark.parametrize("spread", [0, 3])
+def test_age_inference_takes_negative_ages_as_they_are(spark, tmp_path, spread):
+    random, links, profiles = Random(1), [], []
+    for circle in range(400):
+        users = range(len(profiles), len(profiles) + random.randint(5, 20))
+        born = 2060 if circle % 20 == 0 else random.randint(1950, 2005)
+        profiles += [(n, "", "", "", f"1/1/{born + random.randint(0, spread)}") for n in users]
+        links += permutations(users, 2)
+    data_dir = write_tables(tmp_path, {"friend_links": links, "user_profiles": profiles})
+    rows = rows_of(models.age_inference(spark, data_dir))
+    truth, predicted, simple = np.array(list(guesses(Network(data_dir, {}), rows, np.mean))).T
+    assert len(truth) >= 500 and truth.min() <= -40
+    assert np.linalg.norm(predicted - truth) <= 1.05 * np.linalg.norm(simple - truth)
+
+
+def test_segments_that_still_move_are_not_returned(spark, small_dir):
+    with pytest.raises(NotConvergedError):
+        user_segments(inputs.graph(spark, small_dir), max_steps=1)
+
+
 def test_state_inference(network):
     def most_frequent(states):
         return min((-count, state) for state, count in Counter(states).items())[1]

@@ -1,7 +1,7 @@
 """Hubs cost linear work and are spread over tasks, and plans have the shapes that scale."""
 
 import re
-from itertools import combinations
+from itertools import combinations, pairwise, product
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithnet.errors import NoSharedFolderError
-from kithnet.operators import mutual, pairs, similarity, triangles, two_hop
-from kithnet.operators.graph import FriendGraph, both_directions
+from kithnet.operators import hub_sets, mutual, pairs, similarity, triangles, two_hop
+from kithnet.operators.graph import FriendGraph, both_directions, edges
 from kithnet.plans import staging
 from kithnet.plans.relay import relay
+from kithnet.plans.sizes import fits_broadcast, looks_small
 from kithnet.plans.skew import HUB_SIZE_SETTING, Hubs, lookup
 from kithnet.queries import inputs
 from kithnet.queries.catalog import QUERIES
 from tests import brute_force
-from tests.helpers import graph_of, rows_of, session_with
+from tests.helpers import arrow_table, graph_of, rows_of, session_with
 
 FANS = 100_000
 
@@ -96,6 +97,51 @@ def test_suggestions_among_many_overlapping_hubs(spark, seed, k, min_mutual):
     assert rows_of(two_hop.friend_suggestions(graph, k, min_mutual)) == expected
 
 
+def fans_of_many_hubs(fans):
+    random = Random(0)
+    return [(-hub, fan) for fan in range(fans) for hub in random.sample(range(1, 41), 6)]
+
+
+def test_users_with_different_hubs_equal_brute_force(spark):
+    friendships = fans_of_many_hubs(900) + [(fan, fan + 7) for fan in range(0, 800, 3)]
+    friends = brute_force.friends_of(friendships)
+    graph = graph_of(session_with(spark, {HUB_SIZE_SETTING: "20"}), friendships).saved()
+    assert rows_of(two_hop.friend_suggestions(graph)) == brute_force.suggestions(friends, 10, 2)
+    assert rows_of(two_hop.friends_of_friends_count(graph)) == [
+        (user, len(own), len(set().union(*map(friends.get, own)) - own - {user}))
+        for user, own in sorted(friends.items())
+    ]
+
+
+def test_users_with_different_hubs_cost_linear_work(spark):
+    def rows_joined(fans):
+        links = spark.createDataFrame(arrow_table("friend_links", fans_of_many_hubs(fans)))
+        users = links.groupBy("friend_id").agg(F.expr("sort_array(collect_list(user_id))"))
+        filed = hub_sets._file(hub_sets._cohorts(users.toDF("user_id", "hubs"), "count(*) users"))
+        return filed.count() + hub_sets._compare(filed).count()
+
+    counts = [rows_joined(fans) for fans in (4_000, 8_000, 16_000)]
+    assert all(more <= 2.5 * fewer for fewer, more in pairwise(counts))
+    assert counts[-1] < 200 * 16_000
+
+
+def test_hubs_beyond_the_named_ones_are_salted_too(spark):
+    rows = spark.range(501 * 2000).selectExpr("id % 501 AS user_id", "id AS friend_id")
+    hubs = Hubs(rows, "user_id")
+    dealt = hubs.deal(rows, ["user_id"], "friend_id").select("user_id", "salt").distinct()
+    copied = hubs.copy(spark.range(501).toDF("user_id"), ["user_id"])
+    assert rows_of(dealt) == rows_of(copied) == list(product(range(501), range(4)))
+
+
+def test_rows_exploded_from_a_small_file_are_not_broadcast(spark, capsys):
+    lists = spark.range(1).selectExpr("id AS user_id", "array_repeat(1L, 3000000) AS friends")
+    entries = edges(staging.materialize(lists, "lists"))
+    wanted = spark.range(10**9).selectExpr("id AS user_id", "id AS friend_id")
+    assert looks_small(entries) and not fits_broadcast(entries)
+    joined = Hubs(entries, "user_id").join(wanted, entries, entries.columns, "left_semi")
+    assert "Broadcast" not in plan_of(joined, capsys)
+
+
 def test_a_few_pairs_shuffle_only_their_own_friendships(spark, medium_dir, capsys):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
     graph = inputs.graph(session, medium_dir).saved()

@@ -1,15 +1,18 @@
 """Text that many tasks read, text stored and loaded again, and the merged table."""
 
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kithnet.errors import RejectedLinesError
+from kithnet.jobs.loads import load_profiles
 from kithnet.sources import reports
-from kithnet.sources.exports import read_adjacency, read_profiles
-from kithnet.sources.lines import read_lines, read_numbered_lines
+from kithnet.sources.exports import read_adjacency, read_profiles, read_rejected
+from kithnet.sources.lines import read_lines, read_numbered_lines, restore_in_order
 from kithnet.sources.merged_table import MergedTable
-from tests.helpers import rows_of, session_with, write_lines
+from tests.helpers import frame, rows_of, session_with, write_lines
 
 IDS = st.integers(-(2**63), 2**63 - 1)
 
@@ -37,6 +40,22 @@ def test_last_profile_line_wins_across_splits_and_files(tiny_splits, tmp_path):
     ]
 
 
+def test_restored_files_keep_their_whole_names_and_their_order(spark, tmp_path):
+    names = sorted(["", "_é/=%.txt", "a", "a b", "a.txt", "n" * 254 + "1", "n" * 254 + "2"])
+    lines = [(name, n, line) for name in names for n, line in ((1, f"7,{name}"), (2, "bad"))]
+    restore_in_order(frame(spark, "profile_lines", lines), f"{tmp_path}/users")
+    profiles = load_profiles(spark, f"{tmp_path}/users", f"{tmp_path}/out")
+    assert rows_of(profiles.select("name", "line_count")) == [(names[-1], len(names))]
+    assert [row[0] for row in rows_of(read_rejected(spark, f"{tmp_path}/out", "profile"))] == names
+
+
+def test_a_text_job_leaves_no_scratch_tables(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/*"))
+    load_profiles(spark, write_lines(tmp_path / "users.txt", ["1,Ann"]), f"{tmp_path}/out")
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_very_long_list_is_read_whole(spark, tmp_path):
     friends = list(range(300_000))
     path = write_lines(tmp_path / "hub.txt", [f"7\t{','.join(map(str, friends))}"])
@@ -82,6 +101,17 @@ class TestMergedTable:
         assert rows_of(opened().read(1)) == [(1, "A"), (3, "c"), (4, "d")]
         assert rows_of(opened().read()) == [(1, None), (2, "back"), (3, "C")]
 
+    def test_few_changes_are_folded_without_rewriting_the_table(
+        self, spark, opened, values, tmp_path
+    ):
+        opened().start_with(lambda: spark.range(5000).selectExpr("int(id)", "md5(string(id)) text"))
+        for version in range(1, 5):
+            opened().merge(version, values(f"(0, 'v{version}', false), ({version}, NULL, true)"))
+        assert len(list(tmp_path.glob("*-whole-*"))) == 1
+        assert len({Path(file).parent for file in opened().read().inputFiles()}) == 2
+        assert rows_of(opened().read().where("id < 5")) == [(0, "v4")]
+        assert opened().read().count() == 4996 and opened().read(2).count() == 4998
+
     def test_a_version_counts_once_and_only_when_complete(self, opened, values, tmp_path):
         write_lines(tmp_path / "00000001-changes-stopped" / "part-00000.parquet", ["half a file"])
         assert opened().version == -1

@@ -7,6 +7,7 @@ import pytest
 
 from kithnet.operators import components, cores, distances, influence
 from kithnet.queries import inputs
+from kithnet.sources.merged_table import MergedTable
 from tests import brute_force
 from tests.helpers import frame, graph_of, rows_of
 from tests.query_runs import Network, running
@@ -89,6 +90,37 @@ def test_separation_from_a_given_or_unknown_source(spark):
     assert {row[1:] for row in rows_of(distances.degrees_of_separation(graph, 5))} == {(None, None)}
 
 
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The number of rows that each round of peeling merges into its table."""
+    counts, merge = [], MergedTable.merge
+
+    def counting(table, version, rows):
+        merge(table, version, rows)
+        counts.append(table.changes(version).count())
+
+    monkeypatch.setattr(MergedTable, "merge", counting)
+    return counts
+
+
+def test_a_long_tail_is_peeled_in_few_small_rounds(spark, rows_written):
+    ring = [(user, (user + step) % 2000) for user in range(2000) for step in (1, 2)]
+    friendships = [*ring, *pairwise(range(1999, 2200)), *pairwise([5, *range(3000, 3050), 900])]
+    expected = brute_force.core_numbers(brute_force.friends_of(friendships))
+    rows = rows_of(cores.core_numbers(graph_of(spark, friendships)))
+    assert {user: number for user, _, number in rows} == expected
+    assert len(rows_written) < 10 and sum(rows_written) < 250
+
+
+def test_a_crumbling_strip_rewrites_only_its_own_triangles(spark, rows_written):
+    strip = [(user, user + step) for user in range(100, 109) for step in (1, 2)]
+    friendships = [*combinations(range(20), 2), *((a, b) for a, b in strip if b <= 109)]
+    friendships += [(apex, user) for apex in (98, 99) for user in range(100, 110)]
+    expected = brute_force.backbone(brute_force.friends_of(friendships), 3)
+    assert rows_of(cores.strong_tie_backbone(graph_of(spark, friendships))) == expected
+    assert len(rows_written) > 2 and sum(rows_written) == 3 * (8 + 2 * 17)
+
+
 def test_backbone_can_crumble_to_nothing(spark):
     almost_clique = [pair for pair in combinations(range(5), 2) if pair != (0, 1)]
     assert rows_of(cores.strong_tie_backbone(graph_of(spark, almost_clique))) == []

@@ -47,7 +47,7 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
 
 
 def broker_scores(
-    graph: FriendGraph, sources: int = 32, relative_error: float = 0.25, seed: int = 0
+    graph: FriendGraph, sources: int = 32, relative_error: float = 0.15, seed: int = 0
 ) -> DataFrame:
     """Estimate betweenness: ``(user_id, friend_count, broker_score, broker_share)``.
 

@@ -8,23 +8,22 @@ and an empty table gives an empty one. A null text is encoded like an empty one,
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from kithnet.llm import tasks, texts
+from kithnet.llm import arrays, tasks, texts
 from kithnet.llm.transducer import ID_TYPE, StreamDecoder, Transducer
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 2**16
 _IDS_PER_FEED = 4096
 _ENCODED = "token_ids binary, n_tokens bigint"
 
@@ -53,24 +52,44 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self._encode_piece, self._splitter.findall(text, concurrent=False)))
+        return self.encode_all([text])[0].as_py()
+
+    def encode_all(self, strings: list[str]) -> pa.Array:
+        """The packed ids of each text. Equal pieces pass through the transducer once."""
+        split = [self._splitter.findall(text, concurrent=False) for text in strings]
+        pieces, bounds = arrays.from_lists(pa.array(split, pa.large_list(pa.large_binary())))
+        pieces = pieces.dictionary_encode()
+
+        # A piece that is a token stays whole, even if no chain of merges leads to it.
+        whole = pc.index_in(pieces.dictionary, self._tokens).view(pa.binary(ID_TYPE.itemsize))
+        ids = pc.coalesce(whole.cast(pa.large_binary()), self._transducer.encode(pieces.dictionary))
+        data, piece_bounds = arrays.from_binary(ids.take(pieces.indices))
+        return arrays.to_binary(data, piece_bounds[bounds])
 
     def decode(self, packed_ids: bytes) -> str:
-        ids, decoder = np.frombuffer(packed_ids, ID_TYPE), self.stream_decoder()
-        feeds = (ids[at : at + _IDS_PER_FEED] for at in range(0, len(ids), _IDS_PER_FEED))
-        return "".join(map(decoder.feed, feeds)) + decoder.finish()
+        return self.decode_all(pa.array([packed_ids]))[0]
+
+    def decode_all(self, column: pa.Array) -> list[str]:
+        """The text of each value of packed ids, which are streamed through one decoder."""
+        decoder, decoded = self.stream_decoder(), []
+        for packed_ids in column.to_pylist():
+            ids = np.frombuffer(packed_ids or b"", ID_TYPE)
+            feeds = (ids[at : at + _IDS_PER_FEED] for at in range(0, len(ids), _IDS_PER_FEED))
+            decoded.append("".join(map(decoder.feed, feeds)) + decoder.finish())
+        return decoded
 
     def stream_decoder(self) -> StreamDecoder:
-        return StreamDecoder(self._tokens)
+        """A decoder that gives U+FFFD for an id that is no token."""
+        tokens = pa.concat_arrays([self._tokens, pa.nulls(1, self._tokens.type)])
+        return StreamDecoder(*arrays.from_binary(tokens.fill_null("\ufffd".encode())))
 
     @cached_property
     def _splitter(self) -> regex.Pattern:
         return regex.compile(self.pattern)
 
     @cached_property
-    def _encode_piece(self) -> Callable[[str], bytes]:
-        transducer = Transducer(self.ranks)
-        return lru_cache(_REMEMBERED_PIECES)(lambda piece: transducer.encode(piece.encode()))
+    def _transducer(self) -> Transducer:
+        return Transducer(self.ranks)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -89,7 +108,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     def decode(token_ids: pa.Array) -> tasks.Columns:
-        return [[shared.value.decode(ids or b"") for ids in token_ids.to_pylist()]]
+        return [shared.value.decode_all(token_ids)]
 
     return tasks.annotate(encoded, decode, "decoded string", ["token_ids"])
 
@@ -100,11 +119,11 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     def there_and_back(text: pa.Array) -> tasks.Columns:
         token_ids, counts = _encode(shared.value, text)
-        return token_ids, counts, [shared.value.decode(ids) for ids in token_ids]
+        return token_ids, counts, shared.value.decode_all(token_ids)
 
     return tasks.annotate(docs, there_and_back, f"{_ENCODED}, decoded string")
 
 
-def _encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[list[bytes], list[int]]:
-    token_ids = [tokenizer.encode(text) for text in texts.strings(column)]
-    return token_ids, [len(ids) // ID_TYPE.itemsize for ids in token_ids]
+def _encode(tokenizer: Tokenizer, column: pa.Array) -> tuple[pa.Array, pa.Array]:
+    token_ids = tokenizer.encode_all(texts.strings(column))
+    return token_ids, pc.divide(pc.binary_length(token_ids), ID_TYPE.itemsize)

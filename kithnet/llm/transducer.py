@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Mapping
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kithnet.llm import arrays
 
@@ -15,6 +18,12 @@ ID_TYPE = np.dtype("<u4")
 
 _NO_MERGE = 2**32
 
+# The machine reads the 256 bytes and a mark for the end of a piece.
+_END, _SYMBOLS = 256, 257
+
+_PIECES_AT_ONCE, _LONG_PIECE = 8192, 32
+_SLOT_BITS = 20
+
 
 class Transducer:
     """A deterministic transducer from bytes to token ids, built as its arcs are first needed.
@@ -28,64 +37,95 @@ class Transducer:
     Beyond ``max_arcs`` the machine is forgotten and built anew, which bounds its memory.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000):
-        self._ranks = ranks
-        self._ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 800_000):
+        self._ranks, self._max_arcs = ranks, max_arcs
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._max_arcs = max_arcs
         self._merged = lru_cache(2**15)(self._merge)
         self._forget()
 
-    def encode(self, piece: bytes) -> bytes:
-        """The ids of one piece, packed as ``ID_TYPE``. A piece that is a token stays whole."""
-        if piece in self._ids:
-            return self._ids[piece]
-        arcs, state, output = self._arcs, 0, []
-        for byte in piece:
-            try:
-                emitted, state = arcs[state | byte]
-            except KeyError:
-                emitted, state = self._add_arc(state, byte)
-                arcs = self._arcs
-            output.append(emitted)
-        output.append(self._endings.get(state) or self._add_ending(state))
-        return b"".join(output)
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece, packed as ``ID_TYPE``."""
+        starts = range(0, max(len(pieces), 1), _PIECES_AT_ONCE)
+        return pa.concat_arrays([self._run(pieces.slice(at, _PIECES_AT_ONCE)) for at in starts])
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._pending))
 
-    def _forget(self) -> None:
-        # States are numbered in steps of 256, so that ``state | byte`` names an arc.
-        self._pending = [b""]
-        self._states = {b"": 0}
-        self._arcs: dict[int, tuple[bytes, int]] = {}
-        self._endings: dict[int, bytes] = {}
+    def _run(self, pieces: pa.Array) -> pa.Array:
+        """Short pieces advance through the machine together, and long ones one by one."""
+        is_long = pc.binary_length(pieces).to_numpy() > _LONG_PIECE
+        short = self._run_together(*arrays.from_binary(pieces.filter(~is_long)))
+        long = pieces.filter(is_long).cast(short.type).to_pylist()
+        both = pa.concat_arrays([short, pa.array(map(self._run_alone, long), short.type)])
+        return both.take(np.where(is_long, len(short) + is_long.cumsum(), (~is_long).cumsum()) - 1)
+
+    def _run_alone(self, piece: bytes) -> bytes:
+        state, ids = 0, array("I")
+        for symbol in chain(piece, [_END]):
+            if len(self._arcs) >= self._max_arcs:
+                pending = self._pending[state]
+                self._forget()
+                state = self._state_of(pending)
+            arc = self._arc(state * _SYMBOLS + symbol)
+            ids += self._emitted[self._emitted_bounds[arc] : self._emitted_bounds[arc + 1]]
+            state = self._targets[arc]
+        return np.asarray(ids, ID_TYPE).tobytes()
+
+    def _run_together(self, data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        if len(self._arcs) >= self._max_arcs:
+            self._forget()
+        symbols = np.insert(data.astype(np.int64), bounds[1:], _END)
+        bounds = bounds + np.arange(len(bounds))
+        path, at, states = np.empty_like(symbols), bounds[:-1], 0
+        while len(at):
+            path[at] = self._look_up(states * _SYMBOLS + symbols[at])
+            at = at[symbols[at] != _END]
+            at, states = at + 1, np.asarray(self._targets)[path[at]]
+        starts, ends = (np.asarray(self._emitted_bounds)[path + side] for side in (0, 1))
+        ids = np.asarray(self._emitted, ID_TYPE)[arrays.ranges(starts, ends - starts)]
+        return arrays.to_binary(ids, ID_TYPE.itemsize * arrays.bounds_of(ends - starts)[bounds])
+
+    def _look_up(self, moves: np.ndarray) -> np.ndarray:
+        """The arcs of many moves. An array remembers one arc per hash slot; the rest are asked."""
+        slots = (moves.view(np.uint64) * arrays.GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        remembered, arcs = self._slots.take(slots, axis=0).T
+        missed = np.flatnonzero(remembered != moves)
+        asked, first, same = np.unique(moves[missed], return_index=True, return_inverse=True)
+        found = np.array([self._arc(move) for move in asked.tolist()], np.int64)
+        self._slots[slots[missed[first]]] = np.column_stack([asked, found])
+        arcs[missed] = found[same]
+        return arcs
+
+    def _arc(self, move: int) -> int:
+        """The number of the arc that leaves a state by a symbol, which is built if it is new."""
+        if move not in self._arcs:
+            state, symbol = divmod(move, _SYMBOLS)
+            pending = self._pending[state]
+            if symbol == _END:
+                final = self._merged(pending)
+            else:
+                pending += bytes([symbol])
+                cuts = [cut for cut in range(len(pending)) if pending[cut:] in self._beginnings]
+                final = commonprefix([self._merged(pending[:cut]) for cut in cuts])
+            self._arcs[move] = len(self._arcs)
+            self._targets.append(self._state_of(pending[sum(map(len, final)) :]))
+            self._emitted.extend(self._ranks[token] for token in final)
+            self._emitted_bounds.append(len(self._emitted))
+        return self._arcs[move]
 
     def _state_of(self, pending: bytes) -> int:
         if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
+            self._states[pending] = len(self._pending)
             self._pending.append(pending)
         return self._states[pending]
 
-    def _add_arc(self, state: int, byte: int) -> tuple[bytes, int]:
-        pending = self._pending[state >> 8] + bytes([byte])
-        if len(self._arcs) >= self._max_arcs:
-            self._forget()
-            state = self._state_of(pending[:-1])
-        cuts = [cut for cut in range(len(pending)) if pending[cut:] in self._beginnings]
-        final = commonprefix([self._merged(pending[:cut]) for cut in cuts])
-        arc = self._packed(final), self._state_of(pending[sum(map(len, final)) :])
-        self._arcs[state | byte] = arc
-        return arc
-
-    def _add_ending(self, state: int) -> bytes:
-        self._endings[state] = self._packed(self._merged(self._pending[state >> 8]))
-        return self._endings[state]
-
-    def _packed(self, tokens: Sequence[bytes]) -> bytes:
-        return b"".join([self._ids[token] for token in tokens])
+    def _forget(self) -> None:
+        self._pending, self._states = [b""], {b"": 0}
+        self._arcs: dict[int, int] = {}
+        self._targets, self._emitted, self._emitted_bounds = array("q"), array("I"), array("q", [0])
+        self._slots = np.full((2**_SLOT_BITS, 2), -1)
 
     def _merge(self, data: bytes) -> tuple[bytes, ...]:
         """Apply the merges to a few bytes: lowest rank first, and leftmost among equals."""
@@ -119,17 +159,18 @@ _CONTINUATIONS = {
 class StreamDecoder:
     """Turns ids into text as they arrive, holding back a character that tokens have split.
 
-    ``tokens`` holds the bytes of each id. Unknown ids and ill-formed bytes become U+FFFD.
+    ``data`` and ``bounds`` hold the bytes of each id, and last of all those of any unknown id.
+    Ill-formed bytes become U+FFFD.
     """
 
-    def __init__(self, tokens: pa.Array):
-        self._tokens = tokens
+    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+        self._data, self._starts, self._lengths = data, bounds[:-1], np.diff(bounds)
         self._held = b""
 
     def feed(self, ids: np.ndarray) -> str:
         """The characters that ``ids`` complete."""
-        found = self._tokens.take(pa.array(ids, mask=ids >= len(self._tokens)))
-        data = self._held + arrays.from_binary(found.fill_null("\ufffd".encode()))[0].tobytes()
+        spans = (column.take(ids, mode="clip") for column in (self._starts, self._lengths))
+        data = self._held + self._data[arrays.ranges(*spans)].tobytes()
         complete = len(data) - _unfinished(data)
         self._held = data[complete:]
         return data[:complete].decode(errors="replace")

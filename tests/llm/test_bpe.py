@@ -6,6 +6,7 @@ import codecs
 import unicodedata
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -47,7 +48,7 @@ def test_every_kind_of_character_is_split_as_by_the_library(tokenizer, expected_
 def test_lookahead_and_memory_stay_bounded_on_long_pieces(tokenizer, expected_ids):
     transducer = Transducer(tokenizer.ranks, max_arcs=500)
     for piece in ("a" * 5000, "." * 5000, "ab" * 2500, prose(1, 1000).replace(" ", "")):
-        assert transducer.encode(piece.encode()) == expected_ids(piece)
+        assert transducer.encode(pa.array([piece])).to_pylist() == [expected_ids(piece)]
         assert transducer.lookahead <= 3 * max(map(len, tokenizer.ranks))
 
 
@@ -65,6 +66,12 @@ def test_a_split_character_appears_with_its_last_byte(tokenizer):
     assert [decoder.feed(np.array([token])) for token in ids] == ["", "", "", "🙂", "\ufffd"]
 
 
+def test_a_piece_that_is_a_token_needs_no_merges():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    ids = np.frombuffer(bpe.Tokenizer(ranks).encode("abc abc"), ID_TYPE)
+    assert ids.tolist() == [256, *b" abc"]
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Tokenizer({b"a": 0})

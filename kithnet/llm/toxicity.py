@@ -6,7 +6,7 @@ often it occurs in toxic than in clean training documents.
 
 The score is the larger of two probabilities. A logistic regression, fitted with each training
 document left out of the counts, weighs the strongest words and the density of evidence. And a
-term that hardly any clean document has is enough by itself, however long the text.
+word that hardly any clean document has is enough by itself, however long the text.
 """
 
 from __future__ import annotations
@@ -39,6 +39,16 @@ _PRIOR_DOCUMENTS, _STANDARD_ERRORS = 2.0, 3.0
 _UNSEEN_CLEAN_DOCUMENTS = 8.0
 
 
+class Occurrences(NamedTuple):
+    """Terms with the word and text where they start, and each text's number of distinct words."""
+
+    term: np.ndarray
+    is_stem: np.ndarray
+    word: np.ndarray
+    text: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass
 class TermCounts:
     """How often each term occurs in ``toxic`` and in ``clean`` documents, of how many in all."""
@@ -54,7 +64,8 @@ class TermCounts:
         found = _terms(column)
         number = self._index.get_indexer(found.term)
         known = number >= 0
-        return Occurrences(number[known], found.word[known], found.text[known], found.lengths)
+        columns = (column[known] for column in (number, found.is_stem, found.word, found.text))
+        return Occurrences(*columns, found.lengths)
 
     def features(self, found: Occurrences, labels: np.ndarray | None = None) -> np.ndarray:
         """A row per text. With ``labels`` they are training texts, and each leaves itself out."""
@@ -85,12 +96,12 @@ class TermCounts:
         return cautious * (toxic >= _MIN_TOXIC_COUNT)
 
     def sufficiency(self, found: Occurrences) -> np.ndarray:
-        """For each text, the highest chance that one of its terms alone makes it toxic."""
+        """For each text, the highest chance that one word or bigram alone makes it toxic."""
         toxic, clean = self.toxic[found.term], self.clean[found.term]
         by_chance = (clean + 1) * self.all_toxic / max(self.all_clean, 1)
         chances = (toxic - by_chance) / (toxic + clean + _UNSEEN_CLEAN_DOCUMENTS)
         highest = np.zeros(len(found.lengths))
-        np.maximum.at(highest, found.text, chances)
+        np.maximum.at(highest, found.text, chances * ~found.is_stem)
         return highest
 
     def telling(self) -> TermCounts:
@@ -103,15 +114,6 @@ class TermCounts:
         return pd.Index(self.terms)
 
 
-class Occurrences(NamedTuple):
-    """Terms with the word and text where they start, and each text's number of distinct words."""
-
-    term: np.ndarray
-    word: np.ndarray
-    text: np.ndarray
-    lengths: np.ndarray
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     deobfuscator: Deobfuscator
@@ -233,10 +235,11 @@ def _terms(column: pa.Array) -> Occurrences:
         return hashes[at], at
 
     found = [distinct(arrays.rolling_hashes(words.hashes, n), words.windows(n)[0]) for n in (1, 2)]
-    at = found[0][1]
+    at, n_whole = found[0][1], len(found[0][1]) + len(found[1][1])
     beginnings = arrays.eight_byte_view(words.data)[words.starts[at]]
     for length in _STEM_BYTES:
         longer = words.ends[at] - words.starts[at] > length
         found.append((arrays.mix(beginnings[longer] & arrays.FIRST_BYTES[length]), at[longer]))
     terms, word = map(np.concatenate, zip(*found))
-    return Occurrences(terms, word, text[word], np.bincount(text[at], minlength=len(column)))
+    lengths = np.bincount(text[at], minlength=len(column))
+    return Occurrences(terms, np.arange(len(terms)) >= n_whole, word, text[word], lengths)

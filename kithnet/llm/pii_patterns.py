@@ -88,7 +88,7 @@ _CANDIDATE_FINDERS = (
     _Finder(
         "secret",
         r"[0-9=:]|[A-Z]{16}",
-        r"""(?<=\w ?[=:] ?["']?)[\w+/@!.-]{6,}+(?<![!.])|(?<=\w ?[=:] ?["']?)[\w+/@-]{6,}+"""
+        r"""(?<=\w ?[=:] ?["']?)[\w+/@!.-]{5,}[\w+/@-]"""
         r"|(?<![\w-])(?=[\w-]*?(?:[0-9]|[A-Z]{16}))[A-Za-z0-9_-]{16,}+(?!\w)",
     ),
     _Finder(

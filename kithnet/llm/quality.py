@@ -27,6 +27,9 @@ _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _PRIOR_COUNT = 5.0
 _CALIBRATION_FOLDS = 4
 
+# A handful of good documents understate how far good scores spread.
+_LEAST_MARGIN = 0.25
+
 _COLUMNS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, base_failed boolean, log_ratio double, kept boolean"
@@ -67,13 +70,13 @@ def fit_quality_model(
     labelled = tasks.labelled_texts(docs, labels, "quality", max_labelled)
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     ratios = fit_ratios(docs, labelled.where(~calibrates).where("label = 1"))
-    trial = judge_quality(labelled.where(calibrates), QualityModel(ratios))
+    trial = assess_quality(labelled.where(calibrates), QualityModel(ratios))
     scored = trial.where("NOT base_failed").select("log_ratio", "label").distinct().toArrow()
     scores, good = scored["log_ratio"].to_numpy(), scored["label"].to_numpy() == 1
     return QualityModel(ratios, _threshold(scores[good], scores[~good], max_loss))
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame, model: QualityModel, min_words: int = 20, max_repeat_percent: int = 30
 ) -> DataFrame:
     """Add the measures of each whole text, its ``log_ratio`` and whether it is ``kept``.
@@ -88,7 +91,7 @@ def judge_quality(
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(column: pa.Array) -> tasks.Columns:
+    def assess(column: pa.Array) -> tasks.Columns:
         data, bounds = arrays.from_binary(column)
         words = texts.words(column)
         repeated = _repeated_words(words)
@@ -105,17 +108,17 @@ def judge_quality(
             ~failed & (scores >= shared.value.threshold),
         )
 
-    return tasks.annotate(docs, judge, _COLUMNS)
+    return tasks.annotate(docs, assess, _COLUMNS)
 
 
 def _threshold(good: np.ndarray, bad: np.ndarray, max_loss: float) -> float:
-    """Halfway from the low end of the good scores to the bad ones that lie clearly below it."""
+    """A margin under the low end of the good scores, or halfway to the next bad one if lower."""
     if not len(good):
         return -np.inf
     low_end = np.quantile(good, max_loss, method="lower")
-    margin = np.median(good) - low_end
-    below = bad[bad < low_end - margin]
-    return float((low_end + np.quantile(below, 0.9)) / 2 if len(below) else low_end - margin)
+    highest = low_end - max(np.median(good) - low_end, _LEAST_MARGIN)
+    below = bad[bad < highest]
+    return float(min(highest, (low_end + below.max()) / 2) if len(below) else highest)
 
 
 def _bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -132,12 +135,16 @@ def _bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def _hashed_ngrams(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets of the unigrams and then of the bigrams, with their bounds by text."""
+    """The buckets of the unigrams and then of the bigrams, with their bounds by text.
+
+    Every token said twice is the same bigram, so that stammering shows in rare words too.
+    """
     tokens = texts.words_and_marks(column)
-    for width in (1, 2):
-        starts, window_bounds = tokens.windows(width)
-        hashes = arrays.rolling_hashes(tokens.hashes, width)[starts]
-        yield ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), window_bounds
+    starts, bigram_bounds = tokens.windows(2)
+    differ = tokens.hashes[starts] != tokens.hashes[starts + 1]
+    bigrams = arrays.rolling_hashes(tokens.hashes, 2)[starts] * differ
+    for hashes, bounds in ((tokens.hashes, tokens.bounds), (bigrams, bigram_bounds)):
+        yield ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), bounds
 
 
 def _repeated_words(words: texts.Tokens) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from kithnet.llm.pii_patterns import BASE_KINDS
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The SQL constants state in DuckDB's dialect what the query before them returns.
+_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels`` or ``embeddings`` of a data folder."""
@@ -59,7 +63,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, its likeness to trusted text and whether it is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge_quality(docs, model).drop("text")
+    return quality.assess_quality(docs, model).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +81,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH split AS (
+        SELECT doc_id, {_WORDS} AS words FROM documents
+    ), places AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+    ), passages AS (
+        SELECT *, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+        FROM places
+    ), repeats AS (
+        SELECT *, len(passage) = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS seen
+        FROM passages
+    ), judged AS (
+        SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone
+        FROM repeats
+    )
+    SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), ''))
+               AS kept_sha256
+    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, linked by sharing 85% of their four-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -84,6 +111,32 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE lowered AS (
+        SELECT doc_id, translate(text, '{ascii_uppercase}', '{ascii_lowercase}') AS text
+        FROM documents
+    ), split AS (
+        SELECT doc_id, {_WORDS} AS words FROM lowered WHERE len(words) > 0
+    ), shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest([words[n : n + 3] FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+        FROM split
+    ), sized AS (
+        SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+    ), links AS MATERIALIZED (
+        SELECT a.doc_id, b.doc_id AS other, a.size
+        FROM sized a JOIN sized b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+    ), reached AS (
+        FROM links
+        UNION SELECT r.doc_id, l.other, r.size FROM reached r JOIN links l ON l.doc_id = r.other
+    )
+    SELECT doc_id, coalesce(max(size), 0) AS n_shingles,
+           coalesce(min(other), doc_id) AS component_id
+    FROM documents LEFT JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

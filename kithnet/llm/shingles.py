@@ -25,8 +25,8 @@ def copy_classes(docs: DataFrame, width: int) -> DataFrame:
     A document with an empty set represents itself. Rows without an id or a text are left out.
     """
     schema = "doc_id bigint, text_hash bigint, size bigint, sum bigint, check bigint"
-    measure = partial(_fingerprints, width=width)
-    sets = materialize(tasks.map_chunks(places.identified(docs), measure, schema).distinct(), "sets")
+    sets = tasks.map_chunks(places.identified(docs), partial(_fingerprints, width=width), schema)
+    sets = materialize(sets.distinct(), "sets")
     smallest = F.min("doc_id").alias("representative")
     classes = sets.where("size > 0").groupBy("sum", "check").agg(smallest, F.count("*").alias("n"))
     classes = materialize(classes.where("n > 1"), "classes")

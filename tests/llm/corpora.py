@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,12 @@ def table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return sorted(connection.sql(sql).fetchall())
+
+
 def by_id(result: DataFrame) -> dict[int, dict]:
     rows = result.toArrow().to_pylist()
     assert len({row["doc_id"] for row in rows}) == len(rows)

@@ -9,7 +9,7 @@ import pytest
 
 from kithnet.llm import jaccard, queries
 from tests.llm import brute_force
-from tests.llm.corpora import collected, documents, edited, odd_rows, prose, table, tally
+from tests.llm.corpora import collected, documents, edited, odd_rows, prose, run_sql, table, tally
 
 
 def expected_groups(rows: list[tuple], width: int, threshold: str) -> Counter:
@@ -88,3 +88,4 @@ def test_query_equals_brute_force(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in table(medium_dir, "documents")]
     found = Counter(map(tuple, queries.near_duplicate_groups(spark, medium_dir).collect()))
     assert found == expected_groups(rows, 4, "0.85")
+    assert found == Counter(run_sql(medium_dir, queries.NEAR_DUPLICATE_GROUPS_SQL))

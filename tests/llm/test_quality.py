@@ -30,7 +30,7 @@ def borderline_rows() -> list[tuple]:
 def test_without_labels_only_the_base_rules_reject(spark, rows):
     docs = documents(spark, rows)
     labels = spark.createDataFrame([(None, 1), (4, None)], "doc_id bigint, quality int")
-    result = collected(quality.judge_quality(docs, quality.fit_quality_model(docs, labels)))
+    result = collected(quality.assess_quality(docs, quality.fit_quality_model(docs, labels)))
     assert len(result) == len(rows)
     for row in result:
         assert measures(row) == quality_measures(row["text"])
@@ -48,14 +48,14 @@ def test_text_unlike_the_trusted_is_rejected_at_any_length(spark):
     rows += [(300, prose(300, 40)), (301, prose(301, 5000))]
     docs = documents(spark, rows)
     labels = spark.range(150).selectExpr("id AS doc_id", "1 AS quality")
-    result = by_id(quality.judge_quality(docs, quality.fit_quality_model(docs, labels)))
+    result = by_id(quality.assess_quality(docs, quality.fit_quality_model(docs, labels)))
     assert {doc_id for doc_id, row in result.items() if not row["kept"]} == set(range(200, 220))
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     labels = queries.read_table(spark, medium_dir, "labels").where("doc_id % 2 = 0")
-    result = by_id(quality.judge_quality(docs, quality.fit_quality_model(docs, labels)))
+    result = by_id(quality.assess_quality(docs, quality.fit_quality_model(docs, labels)))
     unseen = [row for row in table(medium_dir, "labels") if row["doc_id"] % 2]
     judged = [(row["quality"], result[row["doc_id"]]) for row in unseen]
     right = [row["kept"] == label for label, row in judged if not row["base_failed"]]

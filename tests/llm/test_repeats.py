@@ -16,7 +16,7 @@ from kithnet.llm.difference_cover import suffix_array
 from kithnet.llm.substrings import remove_repeated_words
 from kithnet.llm.suffixes import remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.corpora import collected, documents, edited, odd_rows, prose, table, tally
+from tests.llm.corpora import collected, documents, edited, odd_rows, prose, run_sql, table, tally
 
 
 def expected_words(rows: list[tuple], window: int) -> list[tuple]:
@@ -95,7 +95,9 @@ def test_difference_cover_sorts_all_suffixes(symbols):
 
 def test_passage_query_equals_brute_force(spark, medium_dir):
     rows = [(row["doc_id"], row["text"]) for row in table(medium_dir, "documents")]
-    assert sorted(map(tuple, queries.repeated_passages(spark, medium_dir).collect())) == [
+    result = sorted(map(tuple, queries.repeated_passages(spark, medium_dir).collect()))
+    assert result == run_sql(medium_dir, queries.REPEATED_PASSAGES_SQL)
+    assert result == [
         (doc_id, size, removed, brute_force.sha256(kept))
         for doc_id, size, removed, _, kept in sorted(expected_words(rows, 13))
     ]

@@ -1,6 +1,6 @@
 """The dense parts of the network, by number of friends and by number of mutual friends.
 
-Both are found by peeling, which ends in long cascades of few changes. Such rounds read and write
+Both are found by peeling, which ends in long cascades of few changes. Such passes read and write
 only the rows that they change.
 """
 
@@ -21,8 +21,8 @@ from kithnet.plans.skew import lookup
 from kithnet.plans.staging import IterationState, materialize, scratch_path
 from kithnet.sources.merged_table import DELETED, MergedTable
 
-# A cascade that lasts this many rounds is taken to run along chains.
-_ROUNDS_PER_CONTRACTION = 6
+# A cascade that lasts this many passes is taken to run along chains.
+_PASSES_PER_CONTRACTION = 6
 
 _USERS = "user_id bigint, inside array<bigint>, sets_left bigint, core_number bigint"
 _SUPPORT = [*PAIR, "mutual_id"]
@@ -47,7 +47,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
             if leavers.isEmpty():
                 break
             notices = _sets_left(send(leavers, few=True))
-            if version % _ROUNDS_PER_CONTRACTION == 0:
+            if version % _PASSES_PER_CONTRACTION == 0:
                 notices = notices.union(_doomed(graph, table.read(), leavers))
             losses, _ = state.advance(_losses(notices))
             table.merge(version, lambda: _lowered(table.read(), losses))
@@ -59,7 +59,7 @@ def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` triangles of the set.
 
     Returns ``(user_a, user_b, support_count)``. Triangles are listed once, under each of their
-    sides. A round strikes out those on a weak side and counts only their other sides again.
+    sides. A pass strikes out those on a weak side and counts only their other sides again.
     """
     if min_support < 1:
         raise ValueError("min_support must be positive")

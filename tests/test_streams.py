@@ -98,7 +98,8 @@ def crashed_and_resumed(request, spark, odd_dir, tmp_path_factory):
         table, start, _ = STREAMS[name]
         stream, state = deliver(spark, table, root / name / "inbox"), str(root / name / "state")
         start = partial(start, stream, state, **standing_inputs(spark, odd_dir, name))
-        for crashes in range(6):
+        # Each table of a job causes one crash, and the top pairs keep six.
+        for crashes in range(7):
             try:
                 start().awaitTermination()
             except StreamingQueryException as error:

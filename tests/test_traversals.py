@@ -92,7 +92,7 @@ def test_separation_from_a_given_or_unknown_source(spark):
 
 @pytest.fixture
 def rows_written(monkeypatch):
-    """The number of rows that each round of peeling merges into its table."""
+    """The number of rows that each pass of peeling merges into its table."""
     counts, merge = [], MergedTable.merge
 
     def counting(table, version, rows):
@@ -103,7 +103,7 @@ def rows_written(monkeypatch):
     return counts
 
 
-def test_a_long_tail_is_peeled_in_few_small_rounds(spark, rows_written):
+def test_a_long_tail_is_peeled_in_few_small_passes(spark, rows_written):
     ring = [(user, (user + step) % 2000) for user in range(2000) for step in (1, 2)]
     friendships = [*ring, *pairwise(range(1999, 2200)), *pairwise([5, *range(3000, 3050), 900])]
     expected = brute_force.core_numbers(brute_force.friends_of(friendships))

@@ -20,7 +20,6 @@ from kithnet.llm import tasks, texts
 from kithnet.llm.logistic import fit_logistic, sigmoid
 from kithnet.llm.pii_labelers import LABELERS, Mention, mentions, traits, votes
 from kithnet.llm.pii_patterns import BASE_KINDS, find_spans
-from kithnet.plans.ranking import top_rows_per_group
 from kithnet.plans.staging import materialize
 
 # The chance of personal data where every labeler abstains.
@@ -32,6 +31,8 @@ _RELIABILITY_RANGE = (0.6, 0.98)
 _VOTE_FEATURES = 1 + 2 * len(LABELERS)
 _TRAIT_BUCKETS = 768
 
+_EXAMPLES_PER_PATTERN = 128
+
 _SPANS = "pii_spans array<struct<start: int, end: int, kind: string, probability: double>>"
 
 
@@ -57,10 +58,7 @@ class SpanClassifier:
 
 
 def fit_span_classifier(docs: DataFrame, max_examples: int = 8_000) -> SpanClassifier:
-    """Estimate reliabilities from every span of ``docs``, and fit on ``max_examples`` of them.
-
-    The sample takes turns among the kinds and vote patterns, so rare ones are in it.
-    """
+    """Estimate reliabilities from every span of ``docs``, and fit on ``max_examples`` of them."""
     schema = "kind string, votes array<int>, features array<int>"
     voted = tasks.map_chunks(docs.select("text"), _vote_on_spans, schema)
     voted = materialize(voted.groupBy("kind", "votes", "features").count(), "votes")
@@ -73,9 +71,7 @@ def fit_span_classifier(docs: DataFrame, max_examples: int = 8_000) -> SpanClass
         np.array([row.certain for row in patterns], bool),
     )
 
-    order = [F.xxhash64("features")]
-    ranked = top_rows_per_group(voted.where(~certain), ["kind", "votes"], order, 200)
-    sample = ranked.orderBy("place", *order).limit(max_examples).collect()
+    sample = _examples(voted.where(~certain), max_examples).collect()
     # One span about which nothing is known anchors the prior.
     features = np.zeros((len(sample) + 1, _VOTE_FEATURES + _TRAIT_BUCKETS))
     features[:, 0] = 1
@@ -146,6 +142,18 @@ def _redacted(text: str, spans: list[tuple]) -> str:
     return "".join(parts) + text[at:]
 
 
+def _examples(voted: DataFrame, bound: int) -> DataFrame:
+    """A sample that takes turns among the kinds and vote patterns, so that rare ones are in it.
+
+    One span stands for each hash bucket of a pattern, so a common pattern is no hot key.
+    """
+    hashed = voted.withColumn("draw", F.xxhash64("features"))
+    buckets = hashed.groupBy("kind", "votes", F.pmod("draw", F.lit(_EXAMPLES_PER_PATTERN)))
+    picked = buckets.agg(F.expr("min(draw) AS draw"), F.expr("min_by(features, draw) AS features"))
+    turn = F.expr("row_number() OVER (PARTITION BY kind, votes ORDER BY draw)")
+    return picked.withColumn("turn", turn).orderBy("turn", "draw").limit(bound)
+
+
 def _vote_on_spans(chunk: pa.RecordBatch) -> tasks.Columns:
     strings = texts.strings(chunk["text"])
     spans = find_spans(chunk["text"], strings)

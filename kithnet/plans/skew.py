@@ -105,7 +105,9 @@ class Hubs:
         at_most: int | None = None,
     ) -> DataFrame:
         if fits_broadcast(other, at_most):
-            return rows.join(other, on, how)
+            # Given the choice, Spark might broadcast ``rows``, whose size nobody has checked.
+            has_choice = how == "inner" and looks_small(rows)
+            return rows.join(F.broadcast(other) if has_choice else other, on, how)
         if looks_small(other):
             other = other.hint("merge")
         if not self._named:

@@ -92,16 +92,16 @@ def _repeats(corpus: DataFrame, length: int, shard_bytes: int) -> DataFrame:
 def _deal(excerpts: DataFrame, size: int, shard_bytes: int, next_anchor: int | None) -> DataFrame:
     """Add each excerpt's ``shard``, and the number of ``parts`` into which its key is split.
 
-    Keys are split only while a later pass can bring the survivors together. Each pass divides a
-    string's copies by the excerpts in a shard, so few are left for the last.
+    A key larger than the mean shard is split, as long as a later pass can bring the survivors
+    together. Each pass divides a string's copies by the excerpts in a shard, so few reach the last.
     """
+    shards = tasks.group_count(excerpts.sparkSession, size, shard_bytes)
     if next_anchor:
-        parts = F.expr(f"ceil(sum(end - start) / {shard_bytes}) AS parts")
+        parts = F.expr(f"ceil(sum(end - start) / {size / shards}D) AS parts")
         crowded = materialize(excerpts.groupBy("key").agg(parts).where("parts > 1"), "crowded")
         excerpts = lookup(excerpts, crowded, "key").fillna({"parts": 1})
     else:
         excerpts = excerpts.withColumn("parts", F.lit(1))
-    shards = tasks.group_count(excerpts.sparkSession, size, shard_bytes)
     part = "pmod(xxhash64(doc_id, start), parts)"
     return excerpts.selectExpr("*", f"(pmod(xxhash64(key), {shards}) + {part}) % {shards} AS shard")
 

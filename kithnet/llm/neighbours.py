@@ -29,6 +29,7 @@ _SAMPLE_PER_CELL = 16
 _FIRST_PROBES = 4
 
 # A task holds one block of a cell's vectors and one of its queries, however full the cell is.
+# A block is also at most twice the mean cell.
 _BLOCK_BYTES = 8 * 2**20
 _SCORES_AT_ONCE = 2**20
 
@@ -79,7 +80,7 @@ def build_index(vectors: DataFrame, max_sample: int = 16_000, cells: int | None
 def search(
     index: Index, queries: DataFrame, k: int = 20, recall: float = 0.95, probes: int | None = None
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each ``(vec_id, embedding)``.
+    """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each of the ``queries``.
 
     A query never finds its own id. Scores are exact in double precision, ties go to the smaller
     id, and a query gets fewer than ``k`` rows only if the index has no more. Unless given, the
@@ -186,7 +187,8 @@ def _probe(index: Index, visits: DataFrame, k: int) -> DataFrame:
     dimensions, build = index.dimensions, tasks.batch_builder(_HITS)
 
     def blocks(sizes: np.ndarray) -> Column:
-        return F.lit(1 + sizes * 8 * dimensions // _BLOCK_BYTES)[F.col("cell")]
+        per_block = 1 + min(_BLOCK_BYTES // (8 * dimensions), int(2 * sizes.mean()))
+        return F.lit(1 + sizes // per_block)[F.col("cell")]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), counts[own]))

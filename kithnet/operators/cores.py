@@ -41,7 +41,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     table = _scratch_table(graph, _USERS, ["user_id"])
     with relay(graph.edges, graph.hubs) as send:
         table.start_with(lambda: _recount_while_many_move(send, graph))
-        changed, state = table.read(), IterationState("losses")
+        changed = table.read()
         for version in count(1):
             leavers = changed.where("sets_left > 0").drop("inside")
             if leavers.isEmpty():
@@ -49,8 +49,7 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
             notices = _sets_left(send(leavers, few=True))
             if version % _PASSES_PER_CONTRACTION == 0:
                 notices = notices.union(_doomed(graph, table.read(), leavers))
-            losses, _ = state.advance(_losses(notices))
-            table.merge(version, lambda: _lowered(table.read(), losses))
+            table.merge(version, lambda: _lowered(table.read(), _losses(notices)))
             changed = table.changes(version)
     return table.read().selectExpr("user_id", "inside[0] AS friend_count", "core_number")
 

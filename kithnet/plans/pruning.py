@@ -20,13 +20,17 @@ MAX_KEYS = 50_000
 # Up to so many keys are each tested against pages; more become sets, tested against row groups.
 _SPELLED_OUT = 128
 
-# Below this share of the table for each key, skipping gains nothing.
-_BYTES_PER_KEY = 64 * 2**10
+# Skipping gains nothing unless the table has a few pages for each key, and more than a few in all.
+_BYTES_PER_KEY = 8 * 2**10
+_SMALLEST_TABLE = 16 * _BYTES_PER_KEY
 
 
 def key_filter(table: DataFrame, few: DataFrame, on: Sequence[str]) -> str | None:
     """SQL that at least the rows with a bigint key of ``few`` meet; None if those are too many."""
-    most = min(max(size_in_bytes(table) // _BYTES_PER_KEY, _SPELLED_OUT), MAX_KEYS)
+    size = size_in_bytes(table)
+    if size < _SMALLEST_TABLE:
+        return None
+    most = min(size // _BYTES_PER_KEY, MAX_KEYS)
     keys = few.select(*on).dropna().distinct().limit(most + 1).collect()
     if len(keys) > most:
         return None

@@ -6,6 +6,7 @@ import pytest
 
 from kithnet.jobs import stores
 from kithnet.operators.history import profiles_at
+from kithnet.plans import pruning
 from kithnet.queries import inputs
 from kithnet.queries.catalog import DEFINITIONS
 from kithnet.streaming import export_counts
@@ -48,6 +49,20 @@ def test_the_refresh_reports_alike_however_it_was_run(spark, small_dir, tmp_path
     assert opened().changed_since(version - 1).isEmpty()
 
 
+@pytest.mark.parametrize("spelled_out", [128, 0], ids=["by page", "by row group"])
+def test_reading_by_key_loses_no_change(skewed, odd_dir, tmp_path, monkeypatch, spelled_out):
+    limits = {"_BYTES_PER_KEY": 1, "_SMALLEST_TABLE": 0, "_SPELLED_OUT": spelled_out}
+    for name, value in limits.items():
+        monkeypatch.setattr(pruning, name, value)
+    store = stores.MutualCountStore(skewed, str(tmp_path))
+    store.start_with(inputs.links(skewed, odd_dir))
+    for batch in ("change_id % 12 > 0", "change_id % 12 = 0"):
+        store.apply(inputs.friend_changes(skewed, odd_dir).where(batch))
+    assert not store.changed_since(1).isEmpty()
+    expected = run_sql(odd_dir, DEFINITIONS["mutual_counts_refresh"])
+    assert rows_of(store.changed_since(0)) == rows_of(expected)
+
+
 def test_one_change_by_a_hub_reads_little_of_the_counts(spark, ring, tmp_path):
     store = stores.TopPairStore(spark, str(tmp_path), k=2)
     store.start_with(ring)

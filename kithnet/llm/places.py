@@ -29,9 +29,6 @@ from kithnet.plans.staging import materialize
 # Rows that share a ``doc_id`` are told apart by the hash of their text.
 IDENTITY = ["doc_id", "text_hash"]
 
-# The summed length of the spans in a row of :func:`matched_spans`.
-SPANNED = "aggregate(zip_with(starts, ends, (s, e) -> e - s), 0L, (total, n) -> total + n)"
-
 _CHUNK_BYTES = 4 * 2**20
 _PLACES_PER_BUCKET = 600_000
 
@@ -47,7 +44,7 @@ class Places:
 
     ``keys`` are evenly spread 64-bit hashes. Alone they are a screen, under which a few unequal
     keys also match; with a second hash in ``checks``, all 128 bits must be equal. By default
-    every place is ``indexed``, and a text's owner is its ``doc_id``.
+    every place is ``indexed``. A place's *owner* is its ``doc_id``.
     """
 
     bounds: np.ndarray
@@ -56,7 +53,6 @@ class Places:
     keys: np.ndarray
     checks: np.ndarray | None = None
     indexed: np.ndarray | None = None
-    owners: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -154,8 +150,7 @@ def _summarise(
     size = len(places.keys)
     if not size:
         return
-    text_owners = chunk["doc_id"].to_numpy() if places.owners is None else places.owners
-    owners = np.repeat(text_owners, np.diff(places.bounds))
+    owners = np.repeat(chunk["doc_id"].to_numpy(), np.diff(places.bounds))
     indexed = np.ones(size, bool) if places.indexed is None else places.indexed
     key, slots = _key_numbers(places.keys, places.checks)
     first, last = _extreme_owners(key, len(slots), owners, indexed)
@@ -183,7 +178,7 @@ def _summarise(
         "behind_slot": (np.arange(size) - slots[key]).astype(np.int32),
         "indexed": indexed,
     }
-    manifest = chunk.select(IDENTITY).append_column("owner", pa.array(text_owners))
+    manifest = chunk.select(IDENTITY)
     for name, values in steps.items():
         manifest = manifest.append_column(name, arrays.to_lists(values, places.bounds))
     yield _parcels(bucket.sum() % buckets, chunk_id, True, pa.array([_compress(manifest)]))
@@ -226,7 +221,7 @@ def _resolve(parcels: pa.RecordBatch, choose: Choose) -> tasks.Columns:
     answer_of[answers["slot"]] = np.arange(len(answers))
     answer_of = answer_of[np.arange(len(text)) - per_place("behind_slot")]
     at = np.flatnonzero(answer_of >= 0)
-    answers, owners = answers.take(answer_of[at]), manifest["owner"].to_numpy()[text[at]]
+    answers, owners = answers.take(answer_of[at]), manifest["doc_id"].to_numpy()[text[at]]
 
     matches = Matches(owners, per_place("indexed")[at], answers["first_owner"], answers["count"])
     chosen, labels = (np.broadcast_to(value, at.shape) for value in choose(matches))

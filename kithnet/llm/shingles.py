@@ -20,9 +20,10 @@ from kithnet.plans.staging import materialize
 
 
 def copy_classes(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, text_hash, size, representative)``: the smallest id with an equal set.
+    """``(doc_id, text_hash, size, representative, copies)`` for each document's set.
 
-    A document with an empty set represents itself. Rows without an id or a text are left out.
+    The representative is the smallest id among the ``copies`` with an equal set. A document with
+    an empty set represents itself. Rows without an id or a text are left out.
     """
     schema = "doc_id bigint, text_hash bigint, size bigint, sum bigint, check bigint"
     sets = tasks.map_chunks(places.identified(docs), partial(_fingerprints, width=width), schema)
@@ -31,7 +32,10 @@ def copy_classes(docs: DataFrame, width: int) -> DataFrame:
     classes = sets.where("size > 0").groupBy("sum", "check").agg(smallest, F.count("*").alias("n"))
     classes = materialize(classes.where("n > 1"), "classes")
     members = lookup(sets, classes, ["sum", "check"]).selectExpr(
-        *places.IDENTITY, "size", "ifnull(representative, doc_id) AS representative"
+        *places.IDENTITY,
+        "size",
+        "ifnull(representative, doc_id) AS representative",
+        "ifnull(n, 1) AS copies",
     )
     return materialize(members, "members")
 
@@ -39,8 +43,8 @@ def copy_classes(docs: DataFrame, width: int) -> DataFrame:
 def linkable_sets(docs: DataFrame, classes: DataFrame, width: int, least: Fraction) -> DataFrame:
     """``(doc_id, size, shared)`` for the representatives that could reach similarity ``least``.
 
-    ``shared`` holds the shingles that a different text has too, rarest first. The others count
-    in ``size`` but can't be in any intersection, which rules most documents out.
+    ``shared`` holds the shingles that occur more often than the set has copies, rarest first. The
+    others count in ``size`` but can't be in any intersection, which rules most documents out.
     """
     corpus = places.identified(docs)
     frequencies = places.matched_spans(
@@ -54,7 +58,9 @@ def linkable_sets(docs: DataFrame, classes: DataFrame, width: int, least: Fracti
         return f"{least.denominator}L * {shared} >= {least.numerator}L * size"
 
     hopeful = frequencies.join(classes.where("doc_id = representative"), places.IDENTITY)
-    hopeful = materialize(hopeful.where(enough(places.SPANNED)), "hopeful")
+    lengths = "transform(labels, (n, at) -> if(n > copies, ends[at] - starts[at], 0))"
+    hopeful = hopeful.where(enough(f"aggregate({lengths}, 0L, (total, n) -> total + n)"))
+    hopeful = materialize(hopeful, "hopeful")
     sets = tasks.map_chunks(
         corpus.join(hopeful, places.IDENTITY),
         partial(_ordered_sets, width=width),
@@ -89,11 +95,9 @@ def _fingerprints(chunk: pa.RecordBatch, width: int) -> tasks.Columns:
 
 
 def _shingle_places(chunk: pa.RecordBatch, width: int) -> places.Places:
-    """Copies of a text have one owner, so that they don't make its shingles look shared."""
     shingles, bounds = _shingles(chunk["text"], width)
     place = np.arange(len(shingles)) - bounds[arrays.owners(bounds)]
-    owners = arrays.sums(shingles.view(np.int64), bounds)
-    return places.Places(bounds, place, place + 1, shingles, owners=owners)
+    return places.Places(bounds, place, place + 1, shingles)
 
 
 def _ordered_sets(chunk: pa.RecordBatch, width: int) -> tasks.Columns:
@@ -103,6 +107,7 @@ def _ordered_sets(chunk: pa.RecordBatch, width: int) -> tasks.Columns:
     frequency = np.repeat(chunk["labels"].flatten().to_numpy(), ends - starts)
     shingles, text = shingles[at], arrays.owners(bounds)[at]
     distinct = _first_in_text(shingles, text)
+    distinct = distinct[frequency[distinct] > chunk["copies"].to_numpy()[text[distinct]]]
     order = distinct[np.lexsort((shingles[distinct], frequency[distinct], text[distinct]))]
     by_text = np.searchsorted(text[order], np.arange(len(bounds)))
     shared = arrays.to_lists(shingles[order].view(np.int64), by_text)

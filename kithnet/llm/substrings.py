@@ -47,11 +47,12 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
         lambda found: (found.indexed | (found.owner > found.first_owner), 0),
         expected_words,
     )
+    spans = hits.selectExpr("inline(arrays_zip(starts, ends))")
     repeats = places.matched_spans(
         corpus.join(hits, places.IDENTITY),
         partial(_extensions, window=window),
         lambda found: (found.owner > found.first_owner, 0),
-        hits.selectExpr(f"ifnull(sum({places.SPANNED}), 0)").first()[0],
+        spans.selectExpr("ifnull(sum(ends - starts), 0)").first()[0],
         checked=True,
     )
     marked, found = places.attach(docs, repeats)

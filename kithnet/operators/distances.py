@@ -65,9 +65,9 @@ def broker_scores(
     """
     graph = graph.saved()
     groups = connected_groups(graph, graph.friend_counts.limit(0))
-    users, found = materialize_measured(
-        groups.join(graph.friend_counts, "user_id"), "users", total="count(*)"
-    )
+    users = groups.join(graph.friend_counts, "user_id")
+    users, found = materialize_measured(users, "users", total="count(*)", most="max(group_size)")
+    sources = min(sources, found["most"] or 1)
     at_random = [F.expr(f"xxhash64(user_id, {seed})"), "user_id"]
     totals, used = users.selectExpr("user_id", "0D AS credit", "0D AS squares"), 0
     with relay(graph.edges, graph.hubs) as send:

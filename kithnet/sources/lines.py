@@ -11,8 +11,6 @@ from kithnet.plans.staging import materialize
 # Spark pads the numbers in the names of its output files to five digits.
 _FILES_THAT_SORT_BY_NAME = 100_000
 
-# Three folders hold any name that a file can have.
-ORIGIN = ["origin0", "origin1", "origin2"]
 _HEX_DIGITS_PER_FOLDER = 240
 
 
@@ -64,39 +62,41 @@ def restore_in_order(lines: DataFrame, path: str) -> None:
     Each old file becomes a subfolder, which several tasks may write. Taken by path, the new files
     hold the lines in their old order.
     """
-    ranged = with_origin(_ranged(lines, "file_name", "line_no"))
-    _restore(ranged.sortWithinPartitions(*ORIGIN, "line_no"), path)
+    origin = _origin_folders(lines)
+    ranged = _ranged(lines, "file_name", "line_no").withColumns(origin)
+    _restore(ranged.sortWithinPartitions(*origin, "line_no"), path, *origin)
 
 
-def restore_in_any_order(lines: DataFrame, path: str) -> None:
-    """Like :func:`restore_in_order` without a shuffle, so a file's lines may change places."""
-    _restore(with_origin(lines), path)
+def restore_in_any_order(lines: DataFrame, path: str, *outer_folders: str) -> None:
+    """Like :func:`restore_in_order` without a shuffle, so a file's lines may change places.
 
-
-def with_origin(lines: DataFrame) -> DataFrame:
-    """Add the ``ORIGIN`` columns, which spell ``file_name`` as the names of nested folders.
-
-    Hex digits are safe on every file system and sort as the names do.
+    The columns ``outer_folders`` divide the lines before their files do.
     """
-    lengths = [_HEX_DIGITS_PER_FOLDER] * (len(ORIGIN) - 1) + [2**30]
-    parts = (
-        f"concat('x', substring(hex(file_name), {1 + at * _HEX_DIGITS_PER_FOLDER}, {length}))"
-        for at, length in enumerate(lengths)
-    )
-    return lines.selectExpr("*", *(f"{part} AS {name}" for part, name in zip(parts, ORIGIN)))
+    origin = _origin_folders(lines)
+    _restore(lines.withColumns(origin), path, *outer_folders, *origin)
 
 
 def source_name(path: str) -> Column:
     """The whole name of the archived file that ``path`` was restored from, or else ``path``."""
-    folders = "".join(f"/{name}=x([0-9A-F]*)" for name in ORIGIN)
-    digits = (F.regexp_extract(path, folders, 1 + at) for at in range(len(ORIGIN)))
-    archived = F.unhex(F.concat(*digits)).cast("string")
-    return F.when(F.col(path).rlike(folders), archived).otherwise(F.col(path))
+    folders = F.regexp_extract_all(path, F.lit("/origin[0-9]+=x([0-9A-F]*)"))
+    archived = F.unhex(F.array_join(folders, "")).cast("string")
+    return F.when(F.size(folders) > 0, archived).otherwise(F.col(path))
+
+
+def _origin_folders(lines: DataFrame) -> dict[str, Column]:
+    """Columns that spell ``file_name`` as a folder, or as nested folders if it is long.
+
+    Hex digits are safe on every file system and sort as the names do.
+    """
+    longest = lines.agg(F.max(F.octet_length("file_name"))).first()[0] or 1
+    starts = range(1, 2 * longest + 1, _HEX_DIGITS_PER_FOLDER)
+    parts = (F.substring(F.hex("file_name"), start, _HEX_DIGITS_PER_FOLDER) for start in starts)
+    return {f"origin{at}": F.concat(F.lit("x"), part) for at, part in enumerate(parts)}
 
 
 def _ranged(lines: DataFrame, *order: str) -> DataFrame:
     return lines.repartitionByRange(min(partitions_for(lines), _FILES_THAT_SORT_BY_NAME), *order)
 
 
-def _restore(lines: DataFrame, path: str) -> None:
-    lines.select(*ORIGIN, "line_text").write.partitionBy(*ORIGIN).text(str(path))
+def _restore(lines: DataFrame, path: str, *folders: str) -> None:
+    lines.select(*folders, "line_text").write.partitionBy(*folders).text(str(path))

@@ -1,4 +1,8 @@
-"""Activity in the stream of list changes: hourly totals and bursts of adds."""
+"""Activity in the stream of list changes: hourly totals and bursts of adds.
+
+The stream's state tells which rows are new, and each batch adds those to stored counts. These are
+sorted by the ``start`` of their period in microseconds, so a batch reads only its own periods.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kithnet.functions.dates import micros, period_start
 from kithnet.operators.changes import USABLE_FRIEND_CHANGE
+from kithnet.plans.pruning import pruned
 from kithnet.sources.merged_table import MergedTable
 from kithnet.streaming.feeds import first_arrivals, start_batches
 
 HOUR = timedelta(hours=1)
 
+_HOURLY_COUNTS = {
+    "add_count": "fact = 'add'",
+    "remove_count": "fact = 'remove'",
+    "user_count": "fact = 'active'",
+    "late_count": "is_late",
+}
+_WINDOW = ["start", "user_id"]
+
 
 def start_hourly_changes(
     changes: DataFrame, state_path: str, late_after: timedelta = HOUR, **options: Any
@@ -28,29 +41,26 @@ def start_hourly_changes(
     is_late = f"unix_micros(received_at) - unix_micros(changed_at) > {micros(late_after)}"
     facts = (
         changes.where(USABLE_FRIEND_CHANGE)
-        .withColumn("hour_start", period_start("changed_at", HOUR))
+        .withColumn("start", F.unix_micros(period_start("changed_at", HOUR)))
         .selectExpr(
-            "hour_start",
+            "start",
             f"stack(2, change_kind, change_id, {is_late}, 'active', user_id, false)"
             " AS (fact, id, is_late)",
         )
     )
-    hours = (
-        first_arrivals(facts)
-        .groupBy("hour_start")
-        .agg(
-            F.expr("count_if(fact = 'add') AS add_count"),
-            F.expr("count_if(fact = 'remove') AS remove_count"),
-            F.expr("count_if(fact = 'active') AS user_count"),
-            F.expr("count_if(is_late) AS late_count"),
-        )
-    )
-    return _start_upserts(hours, state_path, _hours(changes.sparkSession, state_path), options)
+    hours = _hours(changes.sparkSession, state_path)
+
+    def apply(batch: int, arrived: DataFrame) -> None:
+        counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _HOURLY_COUNTS.items())
+        hours.merge(batch, lambda: _raised(hours, arrived.groupBy("start").agg(*counts), ["start"]))
+
+    return start_batches(first_arrivals(facts), state_path, apply, **options)
 
 
 def read_hourly_changes(spark: SparkSession, state_path: str) -> DataFrame:
     """``(hour_start, add_count, remove_count, user_count, late_count)`` so far."""
-    return _hours(spark, state_path).read()
+    hours = _hours(spark, state_path).read()
+    return hours.selectExpr("timestamp_micros(start) AS hour_start", *_HOURLY_COUNTS)
 
 
 def start_add_bursts(
@@ -68,37 +78,36 @@ def start_add_bursts(
     adds = (
         changes.where(f"{USABLE_FRIEND_CHANGE} AND change_kind = 'add'")
         .select("user_id", "friend_id", F.window("changed_at", window, slide))
-        .selectExpr("user_id", "window.start AS window_start", "friend_id")
+        .selectExpr("unix_micros(window.start) AS start", "user_id", "friend_id")
     )
-    alerts = (
-        first_arrivals(adds)
-        .groupBy("user_id", "window_start")
-        .agg(F.expr("count(*) AS added_count"))
-        .where(f"added_count >= {min_adds}")
-    )
-    return _start_upserts(alerts, state_path, _alerts(changes.sparkSession, state_path), options)
+    windows = _window_counts(changes.sparkSession, f"{state_path}/windows")
+    alerts = _window_counts(changes.sparkSession, f"{state_path}/alerts")
+
+    def apply(batch: int, arrived: DataFrame) -> None:
+        added = arrived.groupBy(*_WINDOW).agg(F.expr("count(*) AS added_count"))
+        windows.merge(batch, lambda: _raised(windows, added, _WINDOW))
+        alerts.merge(batch, lambda: windows.changes(batch).where(F.col("added_count") >= min_adds))
+
+    return start_batches(first_arrivals(adds), state_path, apply, **options)
 
 
 def read_add_bursts(spark: SparkSession, state_path: str) -> DataFrame:
     """``(user_id, window_start, added_count)`` for the alerts so far."""
-    return _alerts(spark, state_path).read()
+    alerts = _window_counts(spark, f"{state_path}/alerts").read()
+    return alerts.selectExpr("user_id", "timestamp_micros(start) AS window_start", "added_count")
 
 
-def _start_upserts(
-    updates: DataFrame, state_path: str, table: MergedTable, options: dict[str, Any]
-) -> StreamingQuery:
-    def apply(batch: int, rows: DataFrame) -> None:
-        table.merge(batch, lambda: rows)
-
-    return start_batches(updates, state_path, apply, **options)
+def _raised(table: MergedTable, increments: DataFrame, key: list[str]) -> DataFrame:
+    """For each key of ``increments``, its counts plus those that ``table`` holds."""
+    stored = pruned(table.read(), increments, ["start"]).join(increments, key, "left_semi")
+    sums = (F.sum(name).alias(name) for name in increments.columns if name not in key)
+    return increments.unionByName(stored).groupBy(*key).agg(*sums)
 
 
 def _hours(spark: SparkSession, state_path: str) -> MergedTable:
-    counts = ", ".join(f"{kind}_count bigint" for kind in ("add", "remove", "user", "late"))
-    schema = f"hour_start timestamp, {counts}"
-    return MergedTable(spark, f"{state_path}/hours", schema, ["hour_start"])
+    schema = ", ".join(f"{name} bigint" for name in ["start", *_HOURLY_COUNTS])
+    return MergedTable(spark, f"{state_path}/hours", schema, ["start"])
 
 
-def _alerts(spark: SparkSession, state_path: str) -> MergedTable:
-    schema = "user_id bigint, window_start timestamp, added_count bigint"
-    return MergedTable(spark, f"{state_path}/alerts", schema, ["user_id", "window_start"])
+def _window_counts(spark: SparkSession, path: str) -> MergedTable:
+    return MergedTable(spark, path, "start bigint, user_id bigint, added_count bigint", _WINDOW)

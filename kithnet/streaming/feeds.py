@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kithnet.plans.skew import spare_name
 from kithnet.plans.staging import scratch_path, scratch_scope
 from kithnet.sources.dataset import SCHEMAS
 
@@ -43,18 +44,20 @@ def read_text_feed(spark: SparkSession, inbox: str, **options: Any) -> DataFrame
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+    """Each distinct row once, in the batch that first brings it, for :func:`start_batches`.
 
-    On a stream, ``dropDuplicates`` sends every copy of a row to the same task. Copies are
-    therefore merged within each Arrow batch before the shuffle.
+    On a stream, ``dropDuplicates`` sends every copy of a row to the same task, whereas an
+    aggregation merges copies before its shuffle. A row is new if all its copies carry one batch
+    time, which Spark logs with the batch and so repeats after a restart.
     """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+    time, is_new = spare_name(stream, "batch_time"), spare_name(stream, "is_new")
+    return (
+        stream.withColumn(time, F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min(time) == F.max(time)).alias(is_new))
+        .where(is_new)
+        .drop(is_new)
+    )
 
 
 def start_batches(

@@ -77,12 +77,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the jobs of ``work`` read from files. Nothing else may run meanwhile."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Like :func:`rows_read_by`, for the rows written to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
 def write_lines(path: Path, lines: Iterable[str]) -> str:
@@ -101,5 +101,14 @@ def report_lines(folder: Path | str) -> list[str]:
     return [line for part in part_files(folder) for line in part]
 
 
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value

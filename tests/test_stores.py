@@ -9,10 +9,18 @@ from kithnet.operators.history import profiles_at
 from kithnet.plans import pruning
 from kithnet.queries import inputs
 from kithnet.queries.catalog import DEFINITIONS
-from kithnet.streaming import export_counts
-from kithnet.streaming.feeds import read_text_feed
+from kithnet.streaming import activity, export_counts
+from kithnet.streaming.feeds import read_feed, read_text_feed
 from tests import odd_network
-from tests.helpers import frame, rows_of, rows_read_by, run_sql, two_sided, write_lines
+from tests.helpers import (
+    frame,
+    rows_of,
+    rows_read_by,
+    rows_shuffled_by,
+    run_sql,
+    two_sided,
+    write_lines,
+)
 
 NOW = datetime(2020, 1, 1)
 
@@ -31,6 +39,21 @@ def removal(spark, user, friend):
     return frame(spark, "friend_changes", [(1, user, friend, "remove", NOW, NOW)])
 
 
+def take_adds(spark, folder, count, user, friend, minute):
+    """Deliver ``count`` adds, each field an expression of their ``id``, to the burst alerts."""
+    time = f"timestamp_seconds(60 * ({minute}))"
+    spark.range(count).selectExpr(
+        "0L AS change_id",
+        f"bigint({user}) AS user_id",
+        f"bigint({friend}) AS friend_id",
+        "'add' AS change_kind",
+        f"{time} AS changed_at",
+        f"{time} AS received_at",
+    ).write.parquet(f"{folder}/inbox", mode="append")
+    feed = read_feed(spark, f"{folder}/inbox", "friend_changes")
+    activity.start_add_bursts(feed, f"{folder}/state", min_adds=2).awaitTermination()
+
+
 def test_the_refresh_reports_alike_however_it_was_run(spark, small_dir, tmp_path):
     def opened():
         store = stores.MutualCountStore(spark, str(tmp_path))
@@ -99,6 +122,24 @@ def test_one_line_reads_little_of_the_arrived_lists(spark, ring, tmp_path):
     assert rows_of(counts) == [(50, 51, 5), (50, 52, 4), (50, 53, 3)]
 
 
+def test_one_late_add_reads_only_its_windows(spark, tmp_path):
+    take_adds(spark, tmp_path, USERS, user="id", friend=-1, minute="id div 10")
+    read = rows_read_by(spark, lambda: take_adds(spark, tmp_path, 1, user=70, friend=-2, minute=8))
+    assert read < 0.05 * USERS
+    alerts = activity.read_add_bursts(spark, f"{tmp_path}/state")
+    assert rows_of(alerts) == [(70, datetime(1970, 1, 1, 0, minute), 2) for minute in (0, 5)]
+
+
+def test_copies_of_an_add_are_merged_before_the_shuffle_and_count_once(spark, tmp_path):
+    def take_copies():
+        take_adds(spark, tmp_path, USERS, user=1, friend="id % 2", minute=7)
+
+    assert rows_shuffled_by(spark, take_copies) < 0.01 * USERS
+    take_copies()
+    alerts = activity.read_add_bursts(spark, f"{tmp_path}/state")
+    assert rows_of(alerts) == [(1, datetime(1970, 1, 1, 0, minute), 2) for minute in (0, 5)]
+
+
 def test_the_top_is_ranked_afresh_when_its_reserve_runs_out(spark, tmp_path):
     friendships = [(1, 2), (2, 3), (1, 3), (7, 8), (8, 9), (7, 9)]
     store = stores.TopPairStore(spark, str(tmp_path), k=1, reserve=1)

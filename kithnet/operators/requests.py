@@ -32,15 +32,16 @@ def requested_mutual_friends(graph: FriendGraph, requests: DataFrame) -> DataFra
 
     All three are null unless the request names two different users.
     """
-    answers = connected_pairs(graph.saved(), requested_pairs(requests))
     requests = requests.select("request_id", "user_id", "other_id")
-    answered = lookup_distinct(_with_pair(requests), answers, PAIR).selectExpr(
+    requests = materialize(requests.distinct(), "requests")
+    answers = connected_pairs(graph.saved(), requested_pairs(requests))
+    answered = lookup(_with_pair(requests), answers, PAIR).selectExpr(
         *requests.columns,
         "ifnull(are_friends, false) AS are_friends",
         "ifnull(mutual_count, 0) AS mutual_count",
         "ifnull(mutual_friends, array()) AS mutual_friends",
     )
-    unanswered = requests.where(f"NOT {ANSWERABLE}").distinct()
+    unanswered = requests.where(f"NOT {ANSWERABLE}")
     return answered.unionByName(unanswered, allowMissingColumns=True)
 
 

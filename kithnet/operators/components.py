@@ -3,7 +3,8 @@
 The graph is contracted until no link is left. In each pass the links are cut into ranges, every
 task merges what its own links connect, and a node that several tasks saw links their results.
 Ranges divide a hub's links like any others. Merged nodes are named by random priority, so even
-a long chain shrinks by a steady share in each pass.
+a long chain shrinks by a steady share in each pass. The tasks become fewer as the links do, since
+a task that holds only one link can merge nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from kithnet.plans.staging import materialize, materialize_measured
 
 LINKS_IN_MEMORY = 1_000_000
 
+_LINKS_WORTH_A_TASK = 10_000
 _NODE = ["scope", "node"]
 
 
@@ -71,12 +73,11 @@ def component_labels(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -
 
     Each scope is a graph of its own. Its connected nodes share one of them as their label.
     """
-    passes = []
+    passes, ranges = [], links.orderBy("scope", "one", "other")
     while True:
         merge = _merge_locally(seed=len(passes), chunk_size=links_in_memory)
         seen = (
-            links.orderBy("scope", "one", "other")
-            .mapInArrow(merge, "scope bigint, node bigint, label bigint")
+            ranges.mapInArrow(merge, "scope bigint, node bigint, label bigint")
             .groupBy(*_NODE)
             .agg(F.expr("min(label) AS label"), F.expr("collect_set(label) AS labels"))
             .selectExpr(*_NODE, "label", "array_remove(labels, label) AS rivals")
@@ -86,6 +87,8 @@ def component_labels(links: DataFrame, links_in_memory: int = LINKS_IN_MEMORY) -
         if not found["open_links"]:
             break
         links = seen.selectExpr("scope", "explode(rivals) AS one", "label AS other").distinct()
+        tasks = 1 + found["open_links"] // _LINKS_WORTH_A_TASK
+        ranges = links.orderBy("scope", "one", "other").coalesce(tasks)
 
     labels = passes.pop()
     while passes:

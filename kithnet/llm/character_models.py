@@ -1,0 +1,150 @@
+"""Kneser-Ney models of all the n-gram counts in a table, however many there are.
+
+Few counts are estimated in memory. Of more, Spark derives the lower orders and sorts them into a
+file, which each executor fetches once and maps, so that no process has to hold a model. Both ways
+give the same probabilities.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kithnet.llm import arrays, tasks
+from kithnet.llm.kneser_ney import ALPHABET_SIZE, KneserNey, discount_for, gram_hashes
+from kithnet.plans.staging import materialize, save_blocks
+
+_ENTRIES_PER_TASK = 1_000_000
+
+# An entry is a hash, its count and, for a context, the number of different characters after it.
+_ENTRY = ("hash", "n", "followers")
+
+Unpack = Callable[[pa.Array], np.ndarray]
+
+
+@dataclass(frozen=True)
+class MappedKneserNey:
+    """A model in a file: by order, the entries of its n-grams and contexts, and its discount."""
+
+    file: str
+    orders: list[tuple[slice, slice, float]]
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """The probability of each row's last character after its others."""
+        entries = _mapped(SparkFiles.get(self.file))
+        found, at = np.full(len(grams), 1 / ALPHABET_SIZE), np.arange(len(grams))
+        for order, (counted, contexts, discount) in enumerate(self.orders, 1):
+            known = _find(entries[contexts], grams[at, -order:-1])
+            # A context that was never seen is the end of no longer one either.
+            seen = known[:, 0] > 0
+            at, (totals, followers) = at[seen], known[seen].T
+            own = np.maximum(_find(entries[counted], grams[at, -order:])[:, 0] - discount, 0)
+            found[at] = own / totals + discount * followers / totals * found[at]
+        return found
+
+
+CharacterModel = KneserNey | MappedKneserNey
+
+
+def estimate_models(
+    counts: DataFrame, unpack: Unpack, order: int, max_in_memory: int
+) -> dict[str, CharacterModel]:
+    """The models in a saved table of distinct ``(model, gram)`` with counts ``n``, sorted by name.
+
+    ``unpack`` turns values of ``gram`` into rows of ``order`` characters. A table of more than
+    ``max_in_memory`` rows gives mapped models, whose file lasts until the application ends.
+    """
+    counts = counts.where("n > 0")
+    if counts.count() > max_in_memory:
+        return _mapped_models(_all_orders(counts, unpack, order), order)
+    table, models = counts.toArrow(), {}
+    for name in sorted(table["model"].unique().to_pylist()):
+        own = table.filter(pc.field("model") == name)
+        models[name] = KneserNey(unpack(own["gram"].combine_chunks()), own["n"].to_numpy())
+    return models
+
+
+def _all_orders(counts: DataFrame, unpack: Unpack, order: int) -> DataFrame:
+    """``(model, width, hash, context, n)`` for the n-grams of every width up to ``order``."""
+
+    def hash_endings(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for batch in batches:
+            grams = unpack(batch["gram"])
+            endings = (grams[:, -width:end] for width in range(1, order + 1) for end in (None, -1))
+            yield batch["model"], batch["n"], *(gram_hashes(e).view(np.int64) for e in endings)
+
+    keys = [f"{kind}_{width}" for width in range(1, order + 1) for kind in ("hash", "context")]
+    schema = "model string, n bigint, " + ", ".join(f"{key} bigint" for key in keys)
+    level, levels = tasks.map_partitions(counts, hash_endings, schema), []
+    for width in range(order, 0, -1):
+        level = materialize(level, "order")
+        *keys, gram, context = keys
+        levels.append(level.select("model", F.lit(width), gram, context, "n"))
+        # A shorter n-gram counts once for each different character seen before it.
+        level = level.groupBy("model", *keys).agg(F.expr("count(*) AS n"))
+    return reduce(DataFrame.union, levels).toDF("model", "width", "hash", "context", "n")
+
+
+def _mapped_models(grams: DataFrame, order: int) -> dict[str, MappedKneserNey]:
+    section = ["model", "width", "is_context"]
+    contexts = grams.groupBy("model", "width", F.expr("context AS hash")).agg(
+        F.expr("sum(n) AS n"), F.expr("count(*) AS followers")
+    )
+    entries = contexts.unionByName(grams.drop("context").withColumn("followers", F.lit(0)))
+    entries = materialize(entries.withColumn("is_context", F.expr("followers > 0")), "entries")
+    sizes = entries.groupBy(*section).agg(
+        F.expr("count(*)"), F.expr("count_if(n = 1)"), F.expr("count_if(n = 2)")
+    )
+    places, discounts, total = {}, {}, 0
+    for name, width, is_context, size, once, twice in sizes.orderBy(*section).collect():
+        places[name, width, is_context] = slice(total, total + size)
+        total += size
+        if not is_context:
+            discounts[name, width] = discount_for(once, twice)
+
+    file = _send_sorted(entries, [*section, "hash"], total)
+    models = {}
+    for name in sorted({name for name, _ in discounts}):
+        orders = [
+            (places[name, width, False], places[name, width, True], discounts[name, width])
+            for width in range(1, order + 1)
+        ]
+        models[name] = MappedKneserNey(file, orders)
+    return models
+
+
+def _send_sorted(entries: DataFrame, by: list[str], total: int) -> str:
+    """Write the entries to a file for the executors, a partition at a time, and give its name."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for batch in batches:
+            block = np.column_stack([batch[column].to_numpy() for column in _ENTRY])
+            yield [[block.astype("<i8").tobytes()]]
+
+    spark = entries.sparkSession
+    ranged = entries.repartitionByRange(1 + total // _ENTRIES_PER_TASK, *by)
+    packed = tasks.map_partitions(ranged.sortWithinPartitions(*by), pack, "block binary")
+    blocks = (row["block"] for row in packed.toLocalIterator(prefetchPartitions=True))
+    path = save_blocks(spark, "model", ".bin", blocks)
+    spark.sparkContext.addFile(path)
+    return path.rpartition("/")[2]
+
+
+@lru_cache(maxsize=8)
+def _mapped(path: str) -> np.ndarray:
+    return np.asarray(np.memmap(path, "<i8", "r")).reshape(-1, len(_ENTRY))
+
+
+def _find(entries: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The count and followers of each row of ``grams``; zeros for one without an entry."""
+    wanted, same = np.unique(gram_hashes(grams).view(np.int64), return_inverse=True)
+    nearest = entries[np.minimum(np.searchsorted(entries[:, 0], wanted), len(entries) - 1)]
+    return (nearest[:, 1:] * (nearest[:, :1] == wanted[:, None]))[same]

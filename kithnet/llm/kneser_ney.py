@@ -21,7 +21,7 @@ class _SortedTable:
     values: np.ndarray
 
     def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        wanted = _hashes(grams)
+        wanted = gram_hashes(grams)
         at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
         return np.where(self.hashes[at] == wanted, self.values[at], default)
 
@@ -32,10 +32,12 @@ class KneserNey:
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self._orders: list[tuple[_SortedTable, _SortedTable]] = []
         while grams.shape[1]:
-            hashes, first, same = np.unique(_hashes(grams), return_index=True, return_inverse=True)
+            hashes = gram_hashes(grams)
+            hashes, first, same = np.unique(hashes, return_index=True, return_inverse=True)
             grams, counts = grams[first], np.bincount(same, counts)
-            contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
-            totals, discount = np.bincount(context, counts), _discount(counts)
+            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
+            totals = np.bincount(context, counts)
+            discount = discount_for(np.sum(counts == 1), np.sum(counts == 2))
             own_share = (counts - discount) / totals[context]
             passed_on = discount * np.bincount(context) / totals
             self._orders.insert(
@@ -53,12 +55,12 @@ class KneserNey:
         return found
 
 
-def _discount(counts: np.ndarray) -> float:
-    once, twice = np.sum(counts == 1), np.sum(counts == 2)
+def discount_for(once: int, twice: int) -> float:
+    """The discount of an order in which so many n-grams have the counts 1 and 2."""
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes = hashes * arrays.GOLDEN + column

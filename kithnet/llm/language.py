@@ -13,13 +13,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks, texts
-from kithnet.llm.kneser_ney import KneserNey
-from kithnet.plans.skew import lookup
+from kithnet.llm.character_models import CharacterModel, estimate_models
 from kithnet.plans.staging import materialize
 
 UNDETERMINED = "und"
@@ -45,7 +43,7 @@ class LanguageModels:
     """The character model of each language, by language in ascending order."""
 
     order: int
-    models: dict[str, KneserNey]
+    models: dict[str, CharacterModel]
     calibration: Calibration = Calibration()
 
     def cross_entropies(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,18 +66,18 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from every row that has both ``text`` and ``lang``.
 
-    The models together hold at most ``max_grams`` n-grams of the highest order, which bounds the
-    broadcast. Those with the smallest share of their language are left to the lower orders. At
+    Every n-gram counts. Up to ``max_grams`` of the highest order, the models are held in memory
+    and broadcast; beyond that, executors map them from a file, with the same results. At
     most ``max_calibration_texts`` set the calibration, of which about the share
     ``false_rejections`` would be rejected as unlike their language.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").selectExpr(
         "text", "string(lang) AS lang", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS spare"
     )
-    counts = _gram_counts(rows, order, max_grams)
-    trial = LanguageModels(order, _estimate(counts, "n_trial", order))
+    counts = _gram_counts(rows, order)
+    trial = LanguageModels(order, _estimate(counts, "n_trial", order, max_grams))
     calibration = _calibrate(rows.where("spare"), trial, max_calibration_texts, false_rejections)
-    return LanguageModels(order, _estimate(counts, "n", order), calibration)
+    return LanguageModels(order, _estimate(counts, "n", order, max_grams), calibration)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -126,7 +124,7 @@ def _distinct_grams(strings: list[str], order: int) -> tuple[np.ndarray, np.ndar
     return points[starts[first, None] + np.arange(order)], gram_at, arrays.bounds_of(lengths)
 
 
-def _gram_counts(rows: DataFrame, order: int, max_grams: int) -> pa.Table:
+def _gram_counts(rows: DataFrame, order: int) -> DataFrame:
     """``(lang, gram, n, n_trial)``, where ``n_trial`` leaves out the spare fold."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -141,22 +139,17 @@ def _gram_counts(rows: DataFrame, order: int, max_grams: int) -> pa.Table:
 
     parts = tasks.map_partitions(rows, count, "lang string, spare boolean, gram binary, n bigint")
     sums = F.expr("sum(n) AS n"), F.expr("sum(if(spare, 0, n)) AS n_trial")
-    counts = materialize(parts.groupBy("lang", "gram").agg(*sums), "grams")
-    totals = counts.groupBy("lang").agg(F.expr("sum(n) AS total"))
-    ranked = lookup(counts, materialize(totals, "totals"), "lang").orderBy(
-        F.expr("n / total").desc(), "lang", "gram"
-    )
-    return materialize(ranked.limit(max_grams).drop("total"), "model").toArrow()
+    return materialize(parts.groupBy("lang", "gram").agg(*sums), "grams")
+
 
+def _estimate(
+    counts: DataFrame, column: str, order: int, max_grams: int
+) -> dict[str, CharacterModel]:
+    def unpack(grams: pa.Array) -> np.ndarray:
+        return arrays.from_binary(grams)[0].view(np.uint32).reshape(-1, order)
 
-def _estimate(counts: pa.Table, column: str, order: int) -> dict[str, KneserNey]:
-    counts = counts.filter(pc.field(column) > 0)
-    models = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        data, _ = arrays.from_binary(own["gram"].combine_chunks())
-        models[lang] = KneserNey(data.view(np.uint32).reshape(-1, order), own[column].to_numpy())
-    return models
+    chosen = counts.selectExpr("lang AS model", "gram", f"{column} AS n")
+    return estimate_models(chosen, unpack, order, max_grams)
 
 
 def _calibrate(

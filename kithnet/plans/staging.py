@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -63,8 +63,13 @@ def materialize_measured(
 
 def save_file(spark: SparkSession, label: str, suffix: str, content: bytes) -> str:
     """Write a small file that lasts until the application ends, and return its path."""
+    return save_blocks(spark, label, suffix, [content])
+
+
+def save_blocks(spark: SparkSession, label: str, suffix: str, blocks: Iterable[bytes]) -> str:
+    """Like :func:`save_file`, for content that needn't fit in memory at once."""
     path = f"{_application_folder(spark)}/{unused_name(label)}{suffix}"
-    Folder(spark, path).write_bytes(content)
+    Folder(spark, path).write_blocks(blocks)
     return path
 
 

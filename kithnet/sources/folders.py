@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -63,11 +63,12 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def write_bytes(self, content: bytes) -> None:
-        """Make this path a small file, unless something is there."""
+    def write_blocks(self, blocks: Iterable[bytes]) -> None:
+        """Make this path a file of the ``blocks`` in order, unless something is there."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(content)
+            for block in blocks:
+                stream.write(block)
         finally:
             stream.close()
 

@@ -66,6 +66,27 @@ def test_only_texts_without_letters_are_undetermined(spark, models):
         assert 0 < row["score"] <= 1 or (row["lang_pred"], row["score"]) == ("und", 0)
 
 
+def test_models_beyond_the_memory_bound_lose_no_gram(spark):
+    rows = [(n, prose(n, 40, own), lang) for lang, own in SYLLABLES.items() for n in range(150)]
+    docs = documents(spark, rows + [(0, "Совсем другой язык", None), (1, "", None)], "lang string")
+    held = language.fit_language_models(docs)
+    mapped = language.fit_language_models(docs, max_grams=50)
+    assert mapped.calibration == held.calibration != language.Calibration()
+    expected = collected(language.identify_languages(docs, held))
+    assert collected(language.identify_languages(docs, mapped)) == expected
+
+
+def test_a_mapped_file_holds_the_textbook_estimate(spark, monkeypatch):
+    monkeypatch.setattr("kithnet.llm.character_models._ENTRIES_PER_TASK", 40)
+    text = prose(1, 150).lower()
+    docs = documents(spark, [(1, text, "aa")], "lang string")
+    model = language.fit_language_models(docs, order=3, max_grams=5).models["aa"]
+    counts = Counter(windows(tuple(f"\n\n{text}".encode()), 3))
+    asked = windows(tuple((prose(2, 30) + " qq ba").encode()), 3)
+    expected = [textbook_probability(counts, gram) for gram in asked]
+    assert model.probabilities(np.array(asked, np.uint32)) == pytest.approx(expected)
+
+
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = documents(spark, [(1, "same words", "y"), (2, "same words", "x")], "lang string")
     result = collected(language.identify_languages(docs, language.fit_language_models(docs)))

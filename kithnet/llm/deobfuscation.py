@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks, texts
-from kithnet.llm.kneser_ney import ALPHABET_SIZE, KneserNey
+from kithnet.llm.character_models import CharacterModel, estimate_models
+from kithnet.llm.kneser_ney import ALPHABET_SIZE
 from kithnet.plans.staging import materialize
 
 # Leetspeak, and the Cyrillic letters that pass for Latin ones.
@@ -49,7 +50,7 @@ _REMEMBERED_STRETCHES = 200_000
 class Deobfuscator:
     """Decodes texts under a model of how words are spelled; without one it only lower-cases."""
 
-    spelling: KneserNey | None
+    spelling: CharacterModel | None
     _decoded: dict[str, str] = field(default_factory=dict, repr=False)
 
     def restore(self, strings: list[str]) -> list[str]:
@@ -90,7 +91,8 @@ class Deobfuscator:
 def fit_deobfuscator(docs: DataFrame, max_grams: int = 500_000) -> Deobfuscator:
     """Count the character n-grams inside the words of every ``text``.
 
-    The model holds the ``max_grams`` most frequent, which bounds its broadcast.
+    Every n-gram counts. Up to ``max_grams`` of them, the model is held in memory and broadcast;
+    beyond that, executors map it from a file, with the same results.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
@@ -98,12 +100,13 @@ def fit_deobfuscator(docs: DataFrame, max_grams: int = 500_000) -> Deobfuscator:
             points = texts.code_points("\n".join(texts.strings(chunk["text"])).lower() + "\n")
             yield np.unique(_word_grams(_alphabet().symbols[points]), return_counts=True)
 
+    def unpack(grams: pa.Array) -> np.ndarray:
+        return _spelled_out(grams.to_numpy())
+
     parts = tasks.map_partitions(docs.select("text"), count, "gram bigint, n bigint")
-    ranked = parts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram")
-    counts = materialize(ranked.limit(max_grams), "spelling").toArrow()
-    if not counts.num_rows:
-        return Deobfuscator(None)
-    return Deobfuscator(KneserNey(_spelled_out(counts["gram"].to_numpy()), counts["n"].to_numpy()))
+    counts = materialize(parts.groupBy("gram").agg(F.sum("n").alias("n")), "spelling")
+    named = counts.withColumn("model", F.lit("spelling"))
+    return Deobfuscator(estimate_models(named, unpack, _ORDER, max_grams).get("spelling"))
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -142,7 +145,7 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return readings, costs
 
 
-def viterbi(stretches: list[str], spelling: KneserNey, beam: float = 20.0) -> list[str]:
+def viterbi(stretches: list[str], spelling: CharacterModel, beam: float = 20.0) -> list[str]:
     """The cheapest reading of each stretch. All lattices advance together, a character a step.
 
     A state is the letters that the model still looks back on. Paths that fall ``beam`` behind
@@ -251,7 +254,7 @@ def _word_grams(symbols: np.ndarray) -> np.ndarray:
     return grams[counted]
 
 
-def _spelling_costs(spelling: KneserNey, grams: np.ndarray) -> np.ndarray:
+def _spelling_costs(spelling: CharacterModel, grams: np.ndarray) -> np.ndarray:
     distinct, at = np.unique(grams, return_inverse=True)
     return -np.log(spelling.probabilities(_spelled_out(distinct)))[at]
 

@@ -51,6 +51,16 @@ def test_plain_text_is_left_alone(model):
     assert model.deobfuscator.restore(plain) == plain
 
 
+def test_rare_spellings_count_beyond_the_memory_bound(spark):
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(50)] + [(50, "sly slyly plywood")])
+    held = deobfuscation.fit_deobfuscator(docs)
+    mapped = deobfuscation.fit_deobfuscator(docs, max_grams=20)
+    (row,) = collected(deobfuscation.restore_texts(documents(spark, [(1, "s1y p1yw00d")]), mapped))
+    assert row["restored"] == "sly plywood"
+    for text in ("plywood", "unseen", prose(99, 40)):
+        assert mapped.cost(text) == held.cost(text)
+
+
 @settings(deadline=None, max_examples=40)
 @given(stretches=st.lists(st.text("1do$ is", min_size=1, max_size=5), min_size=1, max_size=3))
 def test_viterbi_finds_the_cheapest_of_all_paths(model, stretches):

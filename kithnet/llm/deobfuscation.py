@@ -42,7 +42,8 @@ _LITERAL_INSIDE, _LITERAL_AT_EDGE = 9.0, 3.0
 _SYMBOLS, _ORDER = 40, 6
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
-_LONGEST_LATTICE = 96
+# These only divide the work: no reading depends on them.
+_PART_LENGTH, _PARTS_PER_BATCH = 96, 4096
 _REMEMBERED_STRETCHES = 200_000
 
 
@@ -82,8 +83,10 @@ class Deobfuscator:
         if len(self._decoded) > _REMEMBERED_STRETCHES:
             self._decoded.clear()
         new = [stretch for stretch in set(stretches) if stretch not in self._decoded]
-        for at in range(0, len(new), 4096):
-            batch = new[at : at + 4096]
+        parts_before = arrays.bounds_of([1 + len(stretch) // _PART_LENGTH for stretch in new])[:-1]
+        starts = np.flatnonzero(arrays.changes(parts_before // _PARTS_PER_BATCH)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(new)]):
+            batch = new[start:end]
             self._decoded.update(zip(batch, viterbi(batch, self.spelling)))
         return [self._decoded[stretch] for stretch in stretches]
 
@@ -149,16 +152,18 @@ def viterbi(stretches: list[str], spelling: CharacterModel, beam: float = 20.0)
     """The cheapest reading of each stretch. All lattices advance together, a character a step.
 
     A state is the letters that the model still looks back on. Paths that fall ``beam`` behind
-    their lattice's best are given up.
+    their lattice's best are given up. A long lattice advances in several parts at once if all its
+    paths meet between them, and otherwise in one piece.
     """
     points = texts.code_points("\n".join(stretches) + "\n")
     bounds = arrays.bounds_of([len(stretch) + 1 for stretch in stretches])
     readings, channel = lattice(points)
     symbols = _alphabet().symbols[readings].astype(np.int64)
+    bounds, state = _independent_parts(bounds, readings, channel)
     is_last = arrays.covered(len(points), bounds[1:] - 1, bounds[1:])
 
-    at, alive = bounds[:-1], np.arange(len(stretches))
-    state, cost, steps = np.zeros(len(at), np.int64), np.zeros(len(at)), []
+    at, alive = bounds[:-1], np.arange(len(state))
+    cost, steps = np.zeros(len(at)), []
     while len(at):
         path, choice = np.nonzero(np.isfinite(channel[at]))
         at, state, cost = at[path], state[path], cost[path] + channel[at[path], choice]
@@ -176,7 +181,7 @@ def viterbi(stretches: list[str], spelling: CharacterModel, beam: float = 20.0)
         alive = np.flatnonzero(~is_last[at[best]])
         at, state, cost = at[best][alive] + 1, state[best][alive], cost[best][alive]
 
-    # The closing line feed leaves each lattice a single path, which is followed backwards.
+    # Each part ends in a single state, whose path is followed backwards.
     decoded, followed = np.zeros_like(points), np.zeros(0, np.int64)
     for at, choice, came_from in reversed(steps):
         followed = np.concatenate([followed, np.flatnonzero(is_last[at])])
@@ -185,6 +190,26 @@ def viterbi(stretches: list[str], spelling: CharacterModel, beam: float = 20.0)
     return decoded[decoded > 0].tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
+def _independent_parts(
+    bounds: np.ndarray, readings: np.ndarray, channel: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Finer bounds for long lattices, and the state that is carried into each part.
+
+    All paths have the same state where the model looks back only on characters with one reading.
+    """
+    memory = _ORDER - 1
+    certain = arrays.bounds_of((readings[:, 0] > 0) & np.isinf(channel[:, 1:]).all(1))
+    beyond = arrays.ranges(bounds[:-1] + _PART_LENGTH, (np.diff(bounds) - _PART_LENGTH).clip(0))
+    cuts = beyond[certain[beyond] - certain[beyond - memory] == memory]
+    cuts = cuts[arrays.changes(cuts // _PART_LENGTH)]
+    carried = np.zeros(len(cuts), np.int64)
+    for distance in range(memory, 0, -1):
+        symbol = _alphabet().symbols[readings[cuts - distance, 0]]
+        carried = np.where(symbol > 0, carried * _SYMBOLS + symbol, 0)
+    places = np.searchsorted(bounds, cuts)
+    return np.insert(bounds, places, cuts), np.insert(np.zeros_like(bounds[1:]), places, carried)
+
+
 @dataclass(frozen=True)
 class _Alphabet:
     """By code point: the model's symbol, the letters that it may stand for, and its role."""
@@ -231,17 +256,14 @@ class _Observed:
 
 
 def _doubtful_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with several readings. The model forgets at a word's end, so each stands alone.
-
-    A stretch longer than any word is decoded in consecutive parts.
-    """
+    """The words with several readings. The model forgets at a word's end, so each stands alone."""
     seen = _Observed(points)
     wordy = seen.in_word | seen.spaced
     beside = _moved(wordy, 1) | _moved(wordy, -1)
     doubtful = np.flatnonzero(seen.repeat | seen.spaced | seen.look_alike & beside)
     starts, ends = arrays.runs(wordy)
     chosen = np.unique(np.searchsorted(starts, doubtful, "right") - 1)
-    return arrays.split_spans(starts[chosen], ends[chosen], _LONGEST_LATTICE)[1:]
+    return starts[chosen], ends[chosen]
 
 
 def _word_grams(symbols: np.ndarray) -> np.ndarray:

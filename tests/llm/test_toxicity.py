@@ -76,6 +76,19 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretches):
         assert totals[decoded] == pytest.approx(min(totals.values()))
 
 
+def test_an_insult_is_restored_anywhere_in_a_long_stretch(model):
+    spaced = [" ".join(f"{'ba' * n}idiot{'ce' * 30}") for n in range(20, 52)]
+    assert all("idiot" in text for text in model.deobfuscator.restore(spaced))
+
+
+def test_parts_of_a_lattice_give_the_reading_of_the_whole(model, monkeypatch):
+    disguises = ["1d10t", "stuuupid", "10$3r", "1", "0"] * 4
+    stretches = [prose(n, 3 * n + 1).replace(" ", word) for n, word in enumerate(disguises)]
+    in_parts = model.deobfuscator.restore(stretches)
+    monkeypatch.setattr(deobfuscation, "_PART_LENGTH", 10**6)
+    assert in_parts == deobfuscation.viterbi(stretches, model.deobfuscator.spelling)
+
+
 def test_one_disguised_insult_marks_a_text_of_any_length(spark, model):
     rows = [(1, f"{prose(n, 50)} {disguise} ce") for n, disguise in enumerate(DISGUISES, 1000)]
     rows += [(1, prose(2000, 50_000) + " 1d10t")] + [(0, prose(n, 50)) for n in range(3000, 3020)]

@@ -93,7 +93,7 @@ _CANDIDATE_FINDERS = (
     ),
     _Finder(
         "name",
-        rf"[A-Z\x80-\xff][a-z\x80-\xff]+ [A-Z]|(?:{'|'.join(TITLES)})\. ",
+        rf"[A-Z\x80-\xff][a-z\x80-\xff]+ [A-Z\x80-\xff]|(?:{'|'.join(TITLES)})\. ",
         rf"\b(?:(?:{'|'.join(TITLES)})\.|\p{{Lu}}\p{{Ll}}++)(?: \p{{Lu}}\p{{Ll}}++){{1,3}}\b",
     ),
     _Finder("address", "[0-9]", r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}\b"),

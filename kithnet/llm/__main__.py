@@ -20,6 +20,9 @@ COMMANDS = {
     "languages": queries.language_predictions,
     "neighbours": queries.nearest_vectors,
     "personal-data": queries.personal_data,
+    "source-divergence": queries.source_divergence,
+    "quality-scores": queries.quality_scores,
+    "collocations": queries.top_collocations,
 }
 
 

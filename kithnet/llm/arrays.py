@@ -136,3 +136,40 @@ def from_binary(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One value per group of records, with like bytes side by side so that shuffles compress."""
+    width = records.itemsize
+    packed = np.empty(len(records) * width, np.uint8)
+    at, stride = _first_byte_places(bounds, width)
+    for column in records.view(np.uint8).reshape(-1, width).T:
+        packed[at] = column
+        at += stride
+    return to_binary(packed, bounds * width)
+
+
+def unpack(payloads: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    packed, bounds = from_binary(payloads)
+    bounds = bounds // kind.itemsize
+    records = np.empty(bounds[-1], kind)
+    at, stride = _first_byte_places(bounds, kind.itemsize)
+    for column in records.view(np.uint8).reshape(-1, kind.itemsize).T:
+        column[:] = packed[at]
+        at += stride
+    return records, bounds
+
+
+def _first_byte_places(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each record's first byte lies when packed, and how far apart its bytes are."""
+    lengths = np.diff(bounds)
+    return ranges(bounds[:-1] * width, lengths), np.repeat(lengths, lengths)
+
+
+def compress(batch: pa.RecordBatch) -> bytes:
+    """The batch as a compressed Arrow stream."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()

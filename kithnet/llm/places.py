@@ -169,7 +169,7 @@ def _summarise(
     bucket = (places.keys[told] >> 32) * np.uint64(buckets) >> 32
     ordered = np.sort(bucket << 32 | np.arange(len(told), dtype=np.uint64)).view(np.int64)
     heads = np.flatnonzero(arrays.changes(ordered >> 32))
-    payloads = _pack(records.take(ordered & 0xFFFFFFFF), np.append(heads, len(told)))
+    payloads = arrays.pack(records.take(ordered & 0xFFFFFFFF), np.append(heads, len(told)))
     yield _parcels(ordered[heads] >> 32, chunk_id, False, payloads)
 
     steps = {
@@ -181,14 +181,14 @@ def _summarise(
     manifest = chunk.select(IDENTITY)
     for name, values in steps.items():
         manifest = manifest.append_column(name, arrays.to_lists(values, places.bounds))
-    yield _parcels(bucket.sum() % buckets, chunk_id, True, pa.array([_compress(manifest)]))
+    yield _parcels(bucket.sum() % buckets, chunk_id, True, pa.array([arrays.compress(manifest)]))
 
 
 def _answer(parcels: pa.RecordBatch, checked: bool) -> tasks.Columns:
     """A bucket's answers. The manifests that travel through it are passed on."""
     manifests = parcels.filter(parcels["is_manifest"])
     summaries = parcels.filter(pc.invert(parcels["is_manifest"]))
-    records, bounds = _unpack(summaries["payload"], _summary_type(checked))
+    records, bounds = arrays.unpack(summaries["payload"], _summary_type(checked))
     key, distinct = _key_numbers(records["key"], records["check"] if checked else None)
     first, last = _extreme_owners(key, len(distinct), records["owner"].copy(), records["indexed"])
 
@@ -198,7 +198,7 @@ def _answer(parcels: pa.RecordBatch, checked: bool) -> tasks.Columns:
     answers["count"] = np.bincount(key[matched], records["count"][matched])[key[matched]]
     by_chunk = np.searchsorted(matched, bounds)
     answered = np.diff(by_chunk) > 0
-    payloads = _pack(answers, by_chunk).filter(answered)
+    payloads = arrays.pack(answers, by_chunk).filter(answered)
     return _parcels(
         parcels["bucket"][0].as_py(),
         np.concatenate([manifests["chunk"], summaries["chunk"].filter(answered)]),
@@ -211,7 +211,8 @@ def _resolve(parcels: pa.RecordBatch, choose: Choose) -> tasks.Columns:
     """The spans of one chunk's documents."""
     (compressed,) = parcels["payload"].filter(parcels["is_manifest"])
     manifest = pa.ipc.open_stream(compressed.as_py()).read_next_batch()
-    answers, _ = _unpack(parcels["payload"].filter(pc.invert(parcels["is_manifest"])), _ANSWER)
+    payloads = parcels["payload"].filter(pc.invert(parcels["is_manifest"]))
+    answers, _ = arrays.unpack(payloads, _ANSWER)
 
     def per_place(name: str) -> np.ndarray:
         return manifest[name].flatten().to_numpy(zero_copy_only=False)
@@ -251,39 +252,3 @@ def _extreme_owners(
 
 def _parcels(bucket, chunk, is_manifest, payloads: pa.Array) -> tasks.Columns:
     return [*(np.full(len(payloads), value) for value in (bucket, chunk, is_manifest)), payloads]
-
-
-def _pack(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One value per group of records, with like bytes side by side so that shuffles compress."""
-    width = records.itemsize
-    packed = np.empty(len(records) * width, np.uint8)
-    at, stride = _first_byte_places(bounds, width)
-    for column in records.view(np.uint8).reshape(-1, width).T:
-        packed[at] = column
-        at += stride
-    return arrays.to_binary(packed, bounds * width)
-
-
-def _unpack(payloads: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    packed, bounds = arrays.from_binary(payloads)
-    bounds = bounds // kind.itemsize
-    records = np.empty(bounds[-1], kind)
-    at, stride = _first_byte_places(bounds, kind.itemsize)
-    for column in records.view(np.uint8).reshape(-1, kind.itemsize).T:
-        column[:] = packed[at]
-        at += stride
-    return records, bounds
-
-
-def _first_byte_places(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each record's first byte lies when packed, and how far apart its bytes are."""
-    lengths = np.diff(bounds)
-    return arrays.ranges(bounds[:-1] * width, lengths), np.repeat(lengths, lengths)
-
-
-def _compress(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()

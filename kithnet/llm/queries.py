@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 
 from kithnet.llm import (
     bpe,
+    collocations,
+    divergence,
     jaccard,
     language,
     mixing,
     neighbours,
     pii,
+    preferences,
     quality,
     substrings,
     suffixes,
     toxicity,
 )
 from kithnet.llm.pii_patterns import BASE_KINDS
+from kithnet.plans.staging import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # The SQL constants state in DuckDB's dialect what the query before them returns.
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -183,5 +188,109 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others', and the 50 terms it most overuses."""
+    docs = read_table(spark, data_dir, "documents")
+    return divergence.audit_sources(docs, min_documents=30, smoothing=5, k=50)
+
+
+SOURCE_DIVERGENCE_SQL = rf"""
+    WITH named AS (
+        SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               {_LOWERED} AS text
+        FROM documents
+    ), uses AS (
+        SELECT doc_id, lang, source,
+               unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM named
+    ), kept AS (
+        SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30
+    ), sources AS (
+        SELECT DISTINCT lang, source FROM named
+    ), counts AS (
+        SELECT lang, source, term, count(doc_id)::HUGEINT AS n
+        FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+    ), shares AS (
+        SELECT *, 5 * count(*) OVER own AS prior,
+               1 + 1000000000 * (n + 5) // (sum(n) OVER own + prior) AS p,
+               1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+                   // (sum(n) OVER (PARTITION BY lang) + prior) AS q
+        FROM counts WINDOW own AS (PARTITION BY lang, source)
+    ), distances AS (
+        SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+        FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+    ), pairs AS (
+        SELECT lang, a.source, b.source AS item
+        FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+    ), parts AS (
+        SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+        FROM pairs LEFT JOIN distances USING (lang, source, item)
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+    )
+    SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT
+                  AS rank
+    FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a ranker that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _in_fold(0, of=5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    ranker = preferences.fit_ranker(docs, preferences.preferences_from_labels(labels))
+    ranked = materialize(preferences.add_strengths(docs, ranker).drop("text"), "strengths")
+    cut = preferences.cut_at_quantile(ranked, preferences.share_to_drop(ranked, labels))
+    scored = preferences.classify(ranked, cut, threshold=0.3)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words whose parts most belong together."""
+    docs = read_table(spark, data_dir, "documents")
+    return collocations.mine_collocations(
+        docs, max_words=3, min_count=10, nested_percent=50, k=2000
+    )
+
+
+TOP_COLLOCATIONS_SQL = rf"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    ), split AS (
+        SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS width
+        FROM pieces
+    ), grams AS (
+        SELECT lang, width,
+               unnest([words[n : n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS words
+        FROM split
+    ), counts AS MATERIALIZED (
+        SELECT lang, width, words, count(*) AS f FROM grams GROUP BY ALL
+    ), candidates AS (
+        FROM counts WHERE width > 1 AND f >= 10
+    ), nested AS (
+        SELECT lang, f, unnest([words[1:2], words[2:3]]) AS words FROM candidates WHERE width = 3
+    ), cuts AS (
+        SELECT c.*, unnest(range(1, width)) AS k
+        FROM candidates c
+        ANTI JOIN nested n ON n.lang = c.lang AND n.words = c.words AND 100 * n.f >= 50 * c.f
+    ), scored AS (
+        SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, x.f AS l, y.f AS r,
+               (1000000::HUGEINT * c.f * c.f // (x.f::HUGEINT * y.f))::BIGINT AS score
+        FROM cuts c
+        JOIN counts x ON x.lang = c.lang AND x.words = c.words[1:k]
+        JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+    ), totals AS (
+        SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE width = 1 GROUP BY lang
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -21,6 +21,7 @@ from kithnet.plans.staging import materialize, save_file
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 2**20
+PORTION_BYTES = 16 * 2**20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -44,7 +45,7 @@ def map_chunks(
 
 
 def map_groups(
-    rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, key: str | list[str], work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Turn each group, whose size the caller must bound, into rows of ``schema``."""
     supply_package(rows.sparkSession)
@@ -56,6 +57,22 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(apply, schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups` for groups of any size, which ``work`` gets in bounded portions."""
+    supply_package(rows.sparkSession)
+    build, limit = batch_builder(schema), PORTION_BYTES
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(build, work(_portions(batches, limit)))
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def group_count(spark: SparkSession, total: int, per_group: int) -> int:
     """Enough groups to hold ``total``, and more where that gives every task a real share."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,6 +117,17 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def chunks_by(
+    batches: Iterable[pa.RecordBatch], key: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """:func:`chunks` of ``text`` whose rows all have the same ``key``, which is never null."""
+    for batch in batches:
+        numbers = batch[key].dictionary_encode().indices.to_numpy()
+        order = np.argsort(numbers, kind="stable")
+        for rows in np.split(order, np.flatnonzero(arrays.changes(numbers[order]))[1:]):
+            yield from chunks([batch.take(rows)], "text", limit)
+
+
 def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that gives columns the names and types of ``schema``."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -144,3 +172,15 @@ def supply_package(spark: SparkSession) -> None:
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     context.addPyFile(save_file(spark, "kithnet", ".zip", archive.getvalue()))
     _supplied_applications.add(context.applicationId)
+
+
+def _portions(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)

@@ -67,11 +67,22 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
 
 
+def ascii_lowered(data: np.ndarray) -> np.ndarray:
+    return data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
+
+
+def numbered_runs(data: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Where each run of ``member`` bytes starts, its number, and the distinct runs so numbered."""
+    starts, ends = arrays.runs(member)
+    encoded = arrays.to_binary(data[member], arrays.bounds_of(ends - starts)).dictionary_encode()
+    return starts, encoded.indices.to_numpy(), encoded.dictionary
+
+
 def words(column: pa.Array, lower_ascii: bool = False) -> Tokens:
     """The matches of ``WORD_PATTERN``."""
     data, bounds = separated_bytes(column)
     if lower_ascii:
-        data = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
+        data = ascii_lowered(data)
     starts, ends = arrays.runs(~is_space(data))
     return Tokens(data, starts, ends, np.searchsorted(starts, bounds))
 

@@ -124,3 +124,69 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
         if valid(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def lowered(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+def terms(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered(text))
+
+
+def source_audit(rows: list[tuple], min_documents: int, smoothing: int, k: int) -> list[tuple]:
+    """The audit of ``(text, lang, source)`` rows."""
+    holders, counts = defaultdict(Counter), defaultdict(lambda: defaultdict(Counter))
+    for text, lang, source in rows:
+        holders[lang or ""].update(set(terms(text)))
+        counts[lang or ""][source or ""].update(terms(text))
+
+    def shares(own: Counter, kept: list[str]) -> dict[str, int]:
+        total = sum(own[term] + smoothing for term in kept)
+        return {term: 1 + 10**9 * (own[term] + smoothing) // total for term in kept}
+
+    result = []
+    for lang, sources in counts.items():
+        kept = [term for term, n in holders[lang].items() if n >= min_documents]
+        whole = shares(sum(sources.values(), Counter()), kept)
+        profiles = {source: shares(own, kept) for source, own in sources.items()}
+        for source, p in profiles.items():
+            pairs = {other: sum(abs(p[t] - q[t]) for t in kept) for other, q in profiles.items()}
+            del pairs[source]
+            excess = {t: p[t] - whole[t] for t in kept if sources[source][t] and p[t] > whole[t]}
+            for part, values, limit in (("pair", pairs, None), ("term", excess, k)):
+                best = sorted(values.items(), key=lambda item: (-item[1], item[0].encode()))[:limit]
+                result += [(lang, source, part, *item, rank) for rank, item in enumerate(best, 1)]
+    return sorted(result)
+
+
+def phrase_counts(rows: list[tuple], max_words: int) -> dict[str, Counter]:
+    """Every phrase of ``(text, lang)`` rows, by language."""
+    counts = defaultdict(Counter)
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            for width in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(windows(words(piece), width))
+    return counts
+
+
+def collocations(rows: list[tuple], max_words: int, min_count: int, k: int) -> list[tuple]:
+    result = []
+    for lang, f in phrase_counts(rows, max_words).items():
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase for phrase in f if len(phrase) > 1 and f[phrase] >= min_count}
+        nested = {
+            part
+            for phrase in candidates
+            for width in range(2, len(phrase))
+            for part in windows(phrase, width)
+            if 100 * f[phrase] >= 50 * f[part]
+        }
+        scored = []
+        for phrase in candidates - nested:
+            a, cuts = f[phrase], [(f[phrase[:at]], f[phrase[at:]]) for at in range(1, len(phrase))]
+            left, right = min(cuts, key=lambda cut: 10**6 * a * a // (cut[0] * cut[1]))
+            scored.append((" ".join(phrase), a, left, right, n, 10**6 * a * a // (left * right)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[:k], 1)]
+    return sorted(result)

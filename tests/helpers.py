@@ -85,6 +85,11 @@ def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
+def bytes_collected_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Like :func:`rows_read_by`, for the bytes that tasks return as their results."""
+    return sum(stage.resultSize() for stage in _stages_of(spark, work))
+
+
 def write_lines(path: Path, lines: Iterable[str]) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())
@@ -102,12 +107,22 @@ def report_lines(folder: Path | str) -> list[str]:
 
 
 def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
-    context = spark.sparkContext._jsc.sc()
+    """The stages of ``work``, from a record of their own, since a long session's evicts some."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.ui.retainedStages", "1000000")
+    record = jvm.org.apache.spark.status.AppStatusStore.createLiveStore(
+        settings, jvm.scala.Option.empty()
+    )
     first_stage = context.dagScheduler().nextStageId()
-    work()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+    context.addSparkListener(record.listener().get())
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first_stage, context.dagScheduler().nextStageId())
+        return [record.lastStageAttempt(stage) for stage in stages]
+    finally:
+        context.removeSparkListener(record.listener().get())
+        record.close()
 
 
 def _naive(value):

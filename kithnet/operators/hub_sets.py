@@ -6,22 +6,37 @@ Those with the same hubs are interchangeable and form a *cohort*, named by its s
 A cohort is filed under *keys*, which are subsets of its hubs, starting with the single ones. The
 cohorts of a key are either compared with each other, or the key is *split*: each is filed again
 under the key plus one of its ``later`` hubs. Whichever costs less is chosen, so a cohort with h
-hubs costs on the order of 2 ** h rows at most, however many others there are.
+hubs costs on the order of 2 ** h rows at most, however many others there are. A few cohorts are
+compared in a join. More are compared by :mod:`~kithnet.operators.hub_bitmaps`, where a cohort
+takes one row for each range of thousands of others.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.operators import hub_bitmaps
 from kithnet.plans.ranking import top_rows_per_group
-from kithnet.plans.sizes import partitions_for
 from kithnet.plans.skew import lookup
 from kithnet.plans.staging import materialize, materialize_measured
 
-_ALWAYS_COMPARED = 8
+_JOINED_COHORTS = 32
+_HUB_ENTRIES_PER_RANGE = 2**17
+
+# Bitmaps compare a cohort with about so many others in the time that one more row would take.
+_COMPARISONS_PER_ROW = 4096
+
+
+class _Filed(NamedTuple):
+    """Cohorts by ``key``: of ``split`` keys, of ``joined`` ones beside each ``other``, the rest."""
+
+    split: DataFrame
+    joined: DataFrame
+    ranged: DataFrame | None
 
 
 def reach_through_hubs(users: DataFrame) -> DataFrame:
@@ -31,31 +46,33 @@ def reach_through_hubs(users: DataFrame) -> DataFrame:
     compared key, the signs of all longer keys cancel for those who share a later hub too.
     """
     members = users.where("size(hubs) > 0").select("user_id", "hubs")
-    filed = _file(_cohorts(members, "count(*) AS users"))
-    split = filed.where("is_split")
-    totals = materialize(split.groupBy("key").agg(F.expr("sum(users) AS met")), "totals")
-    compared = _compare(filed).where("NOT arrays_overlap(later, other.later)")
-    reach = (
+    cohorts = materialize(_cohorts(members, "count(*)"), "cohorts")
+    split, joined, ranged = _file(cohorts)
+    totals = materialize(split.groupBy("key").agg(F.expr("sum(amount) AS met")), "totals")
+    apart = joined.where("NOT arrays_overlap(later, other.later)")
+    terms = (
         lookup(split, totals, "key", "inner")
-        .select("hubs", "key", "met")
-        .union(compared.select("hubs", "key", "other.users"))
-        .groupBy("hubs")
-        .agg(F.expr("sum(if(size(key) % 2 = 1, met, -met)) AS reached"))
+        .selectExpr("leader", "size(key) AS key_size", "met")
+        .union(apart.selectExpr("leader", "size(key)", "other.amount"))
     )
-    return lookup(members, materialize(reach, "reach"), "hubs").select("user_id", "reached")
+    if ranged is not None:
+        terms = terms.union(hub_bitmaps.amounts_apart(ranged.withColumn("hubs", F.col("later"))))
+    reach = terms.groupBy("leader").agg(F.expr("sum(if(key_size % 2 = 1, met, -met)) AS reached"))
+    reach = materialize(reach.join(cohorts, "leader").select("hubs", "reached"), "reach")
+    return lookup(members, reach, "hubs").select("user_id", "reached")
 
 
 def best_through_hubs(users: DataFrame, k: int, min_mutual: int) -> DataFrame:
     """``(user_id, other_id, mutual_count)``, where only hubs count as mutual friends.
 
     Each cohort ranks the users once. A member passes over at most themselves and their own
-    friends in that ranking, so a head of the cohort's ``need`` holds all of their top ``k``.
-    All cohorts of a split key share at least that key, so only its first ``need`` can rank by it.
+    friends in that ranking, so a head of the cohort's ``amount`` holds all of their top ``k``.
+    All cohorts of a split key share at least that key, so only its first ones can rank by it.
     """
     need = f"{k} + 1 + size(friends)"
     members = users.where(f"size(hubs) >= {min_mutual}")
     cohorts, found = materialize_measured(
-        _cohorts(members, f"max({need}) AS need"), "cohorts", depth="max(need)"
+        _cohorts(members, f"max({need})"), "cohorts", depth="max(amount)"
     )
     if not (depth := found["depth"]):
         return users.limit(0).selectExpr("user_id", "user_id AS other_id", "0 AS mutual_count")
@@ -65,37 +82,48 @@ def best_through_hubs(users: DataFrame, k: int, min_mutual: int) -> DataFrame:
         gathered = F.expr(f"sort_array(collect_list(struct({', '.join(order)}))) AS head")
         return materialize(first.agg(gathered), "heads")
 
-    filed = _file(cohorts)
-    split = filed.where(f"is_split AND size(key) >= {min_mutual}")
+    split, joined, ranged = _file(cohorts)
+    split = split.where(f"size(key) >= {min_mutual}")
+    own = ["leader", "amount", "hubs"]
     rivals = (
         lookup(split, heads(split, "key", "leader", "hubs"), "key", "inner")
-        .selectExpr("hubs", "need", "inline(slice(head, 1, need)) AS (rival, theirs)")
-        .union(_compare(filed).select("hubs", "need", "other.leader", "other.hubs"))
-        .withColumn("lack", F.expr("-size(array_intersect(hubs, theirs))"))
-        .where(f"-lack >= {min_mutual}")
-        .distinct()
+        .selectExpr(*own, "inline(slice(head, 1, int(amount))) AS (rival, theirs)")
+        .union(joined.select(*own, "other.leader", "other.hubs"))
+        .selectExpr("leader", "amount", "rival", "size(array_intersect(hubs, theirs)) AS shared")
     )
-    rivals = top_rows_per_group(rivals, ["hubs"], ["lack", "rival"], depth).where("place <= need")
-    first_members = heads(members, "hubs", "user_id").toDF("theirs", "head")
-    others = lookup(materialize(rivals, "rivals"), first_members, "theirs", "inner").selectExpr(
-        "hubs", "lack", "explode(slice(head.user_id, 1, need)) AS other_id"
+    if ranged is not None:
+        rivals = rivals.union(hub_bitmaps.closest_cohorts(ranged))
+    rivals = rivals.where(f"shared >= {min_mutual}").withColumn("lack", -F.col("shared")).distinct()
+    rivals = top_rows_per_group(rivals, ["leader"], ["lack", "rival"], depth)
+    rivals = materialize(rivals.where("place <= amount"), "rivals")
+
+    first_members = heads(members, "hubs", "user_id").selectExpr("head[0].user_id AS rival", "head")
+    others = lookup(rivals, first_members, "rival", "inner").selectExpr(
+        "leader", "lack", "explode(slice(head.user_id, 1, int(amount))) AS other_id"
     )
+    rankings = heads(others, "leader", "lack", "other_id").join(cohorts, "leader")
     return (
-        lookup(members, heads(others, "hubs", "lack", "other_id"), "hubs", "inner")
+        lookup(members, materialize(rankings.select("hubs", "head"), "rankings"), "hubs", "inner")
         .selectExpr("user_id", "friends", f"inline(slice(head, 1, {need}))")
         .where("other_id <> user_id AND NOT array_contains(friends, other_id)")
         .selectExpr("user_id", "other_id", "-lack AS mutual_count")
     )
 
 
-def _cohorts(members: DataFrame, measure: str) -> DataFrame:
-    return members.groupBy("hubs").agg(F.expr("min(user_id) AS leader"), F.expr(measure))
+def _cohorts(members: DataFrame, amount: str) -> DataFrame:
+    measures = F.expr("min(user_id) AS leader"), F.expr(f"bigint({amount}) AS amount")
+    return members.groupBy("hubs").agg(*measures)
 
 
-def _file(cohorts: DataFrame) -> DataFrame:
-    """Each cohort under each of its keys, with its ``later`` hubs and the key's ``is_split``."""
-    cheaper = f"count(*) > greatest({_ALWAYS_COMPARED}, avg(pow(2, size(later)))) AS is_split"
-    splitting, levels = cohorts.selectExpr("*", "slice(hubs, 1, 0) AS key", "hubs AS later"), []
+def _file(cohorts: DataFrame) -> _Filed:
+    many = f"count(*) > {_JOINED_COHORTS}"
+    ways = (
+        F.expr(f"{many} AND count(*) > {_COMPARISONS_PER_ROW} * avg(pow(2, size(later))) is_split"),
+        F.expr(f"if({many}, ceil(sum(size(hubs)) / {_HUB_ENTRIES_PER_RANGE}), 0) AS ranges"),
+    )
+    in_ranges = "ranges > 0 AND NOT is_split"
+    splitting = cohorts.selectExpr("*", "slice(hubs, 1, 0) AS key", "hubs AS later")
+    levels, ranged_keys = [], 0
     while True:
         longer = splitting.selectExpr("*", "posexplode(later) AS (at, hub_id)").selectExpr(
             *cohorts.columns,
@@ -104,19 +132,21 @@ def _file(cohorts: DataFrame) -> DataFrame:
         )
         longer = materialize(longer, "filed")
         keys, found = materialize_measured(
-            longer.groupBy("key").agg(F.expr(cheaper)), "keys", split="count_if(is_split)"
+            longer.groupBy("key").agg(*ways),
+            "keys",
+            split="count_if(is_split)",
+            ranged=f"count_if({in_ranges})",
         )
         levels.append(lookup(longer, keys, "key", "inner"))
+        ranged_keys += found["ranged"]
         if not found["split"]:
-            return reduce(DataFrame.union, levels)
+            break
         splitting = levels[-1].where("is_split")
 
-
-def _compare(filed: DataFrame) -> DataFrame:
-    """Each cohort of a key that isn't split, beside every such ``other``, itself included.
-
-    These rows are few for the work that they can cause, so they are spread over the tasks by hand.
-    """
-    whole = materialize(filed.where("NOT is_split"), "compared")
-    spread = whole.repartition(partitions_for(whole), "leader")
-    return lookup(spread, whole.selectExpr("key", "struct(*) AS other"), "key", "inner")
+    filed = reduce(DataFrame.union, levels)
+    few = materialize(filed.where("ranges = 0"), "compared")
+    return _Filed(
+        filed.where("is_split"),
+        few.join(few.selectExpr("key", "struct(*) AS other"), "key"),
+        materialize(filed.where(in_ranges), "ranged") if ranged_keys else None,
+    )

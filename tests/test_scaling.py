@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithnet.errors import NoSharedFolderError
-from kithnet.operators import hub_sets, mutual, pairs, similarity, triangles, two_hop
+from kithnet.operators import hub_bitmaps, hub_sets, mutual, pairs, similarity, triangles, two_hop
 from kithnet.operators.graph import FriendGraph, both_directions, edges
 from kithnet.plans import staging
 from kithnet.plans.relay import relay
@@ -19,7 +19,7 @@ from kithnet.plans.skew import HUB_SIZE_SETTING, Hubs, lookup
 from kithnet.queries import inputs
 from kithnet.queries.catalog import QUERIES
 from tests import brute_force
-from tests.helpers import arrow_table, graph_of, rows_of, session_with
+from tests.helpers import graph_of, rows_of, session_with
 
 FANS = 100_000
 
@@ -97,15 +97,27 @@ def test_suggestions_among_many_overlapping_hubs(spark, seed, k, min_mutual):
     assert rows_of(two_hop.friend_suggestions(graph, k, min_mutual)) == expected
 
 
-def fans_of_many_hubs(fans):
+def fans_of_many_hubs(fans, each=6, hubs=40):
     random = Random(0)
-    return [(-hub, fan) for fan in range(fans) for hub in random.sample(range(1, 41), 6)]
+    return [(-hub, fan) for fan in range(fans) for hub in random.sample(range(1, hubs + 1), each)]
 
 
-def test_users_with_different_hubs_equal_brute_force(spark):
-    friendships = fans_of_many_hubs(900) + [(fan, fan + 7) for fan in range(0, 800, 3)]
+@pytest.mark.parametrize(
+    ("fans", "each", "hubs", "settings"),
+    [
+        (900, 6, 40, {"_COMPARISONS_PER_ROW": 1, "_JOINED_COHORTS": 8}),
+        (600, 3, 12, {"_COMPARISONS_PER_ROW": 20, "_HUB_ENTRIES_PER_RANGE": 40}),
+        (400, 20, 100, {}),
+    ],
+    ids=["split keys", "many ranges", "many hubs each"],
+)
+def test_users_with_varied_hubs_equal_brute_force(spark, monkeypatch, fans, each, hubs, settings):
+    for name, value in settings.items():
+        monkeypatch.setattr(hub_sets, name, value)
+    friendships = fans_of_many_hubs(fans, each, hubs)
+    friendships += [(fan, fan + 7) for fan in range(0, fans - 100, 3)]
     friends = brute_force.friends_of(friendships)
-    graph = graph_of(session_with(spark, {HUB_SIZE_SETTING: "20"}), friendships).saved()
+    graph = graph_of(session_with(spark, {HUB_SIZE_SETTING: "30"}), friendships).saved()
     assert rows_of(two_hop.friend_suggestions(graph)) == brute_force.suggestions(friends, 10, 2)
     assert rows_of(two_hop.friends_of_friends_count(graph)) == [
         (user, len(own), len(set().union(*map(friends.get, own)) - own - {user}))
@@ -113,12 +125,14 @@ def test_users_with_different_hubs_equal_brute_force(spark):
     ]
 
 
-def test_users_with_different_hubs_cost_linear_work(spark):
+@pytest.mark.parametrize(("each", "hubs"), [(6, 40), (20, 100)])
+def test_users_with_different_hubs_cost_linear_work(spark, each, hubs):
     def rows_joined(fans):
-        links = spark.createDataFrame(arrow_table("friend_links", fans_of_many_hubs(fans)))
-        users = links.groupBy("friend_id").agg(F.expr("sort_array(collect_list(user_id))"))
-        filed = hub_sets._file(hub_sets._cohorts(users.toDF("user_id", "hubs"), "count(*) users"))
-        return filed.count() + hub_sets._compare(filed).count()
+        shuffled = f"sort_array(transform(sequence(1L, {hubs}), h -> (xxhash64(id, h), h AS h)))"
+        own = f"sort_array(slice({shuffled}.h, 1, {each})) AS hubs"
+        users = spark.range(fans).selectExpr("id AS user_id", own)
+        filed = hub_sets._file(hub_sets._cohorts(users, "count(*)"))
+        return filed.split.count() + filed.joined.count() + hub_bitmaps.tiles(filed.ranged).count()
 
     counts = [rows_joined(fans) for fans in (4_000, 8_000, 16_000)]
     assert all(more <= 2.5 * fewer for fewer, more in pairwise(counts))

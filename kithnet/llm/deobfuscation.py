@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks, texts
-from kithnet.llm.character_models import CharacterModel, estimate_models
-from kithnet.llm.kneser_ney import ALPHABET_SIZE
-from kithnet.plans.staging import materialize
+from kithnet.llm.kneser_ney import ALPHABET_SIZE, KneserNey, estimate_models
+from kithnet.llm.viterbi import ORDER, SILENT, SYMBOLS, cheapest_choices
 
 # Leetspeak, and the Cyrillic letters that pass for Latin ones.
 LOOK_ALIKES = {
@@ -38,12 +37,6 @@ _SPACED = 0.7
 # Taking a digit or symbol at face value, between two letters or at the edge of a word.
 _LITERAL_INSIDE, _LITERAL_AT_EDGE = 9.0, 3.0
 
-# The model reads 0 between words, 1 to 26 for a-z, and other letters folded into the rest.
-_SYMBOLS, _ORDER = 40, 6
-_CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-
-# These only divide the work: no reading depends on them.
-_PART_LENGTH, _PARTS_PER_BATCH = 96, 4096
 _REMEMBERED_STRETCHES = 200_000
 
 
@@ -51,7 +44,7 @@ _REMEMBERED_STRETCHES = 200_000
 class Deobfuscator:
     """Decodes texts under a model of how words are spelled; without one it only lower-cases."""
 
-    spelling: CharacterModel | None
+    spelling: KneserNey | None
     _decoded: dict[str, str] = field(default_factory=dict, repr=False)
 
     def restore(self, strings: list[str]) -> list[str]:
@@ -82,21 +75,13 @@ class Deobfuscator:
     def _readings(self, stretches: list[str]) -> list[str]:
         if len(self._decoded) > _REMEMBERED_STRETCHES:
             self._decoded.clear()
-        new = [stretch for stretch in set(stretches) if stretch not in self._decoded]
-        parts_before = arrays.bounds_of([1 + len(stretch) // _PART_LENGTH for stretch in new])[:-1]
-        starts = np.flatnonzero(arrays.changes(parts_before // _PARTS_PER_BATCH)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(new)]):
-            batch = new[start:end]
-            self._decoded.update(zip(batch, viterbi(batch, self.spelling)))
+        if new := [stretch for stretch in set(stretches) if stretch not in self._decoded]:
+            self._decoded.update(zip(new, viterbi(new, self.spelling)))
         return [self._decoded[stretch] for stretch in stretches]
 
 
-def fit_deobfuscator(docs: DataFrame, max_grams: int = 500_000) -> Deobfuscator:
-    """Count the character n-grams inside the words of every ``text``.
-
-    Every n-gram counts. Up to ``max_grams`` of them, the model is held in memory and broadcast;
-    beyond that, executors map it from a file, with the same results.
-    """
+def fit_deobfuscator(docs: DataFrame) -> Deobfuscator:
+    """Learn spelling from all the character n-grams inside the words of every ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
         for chunk in tasks.chunks(batches, "text", 4 * tasks.CHUNK_BYTES):
@@ -107,9 +92,8 @@ def fit_deobfuscator(docs: DataFrame, max_grams: int = 500_000) -> Deobfuscator:
         return _spelled_out(grams.to_numpy())
 
     parts = tasks.map_partitions(docs.select("text"), count, "gram bigint, n bigint")
-    counts = materialize(parts.groupBy("gram").agg(F.sum("n").alias("n")), "spelling")
-    named = counts.withColumn("model", F.lit("spelling"))
-    return Deobfuscator(estimate_models(named, unpack, _ORDER, max_grams).get("spelling"))
+    counts = parts.groupBy("gram").agg(F.sum("n").alias("n"), F.lit("spelling").alias("model"))
+    return Deobfuscator(estimate_models(counts, unpack).get("spelling"))
 
 
 def restore_texts(docs: DataFrame, deobfuscator: Deobfuscator) -> DataFrame:
@@ -148,68 +132,17 @@ def lattice(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return readings, costs
 
 
-def viterbi(stretches: list[str], spelling: CharacterModel, beam: float = 20.0) -> list[str]:
-    """The cheapest reading of each stretch. All lattices advance together, a character a step.
-
-    A state is the letters that the model still looks back on. Paths that fall ``beam`` behind
-    their lattice's best are given up. A long lattice advances in several parts at once if all its
-    paths meet between them, and otherwise in one piece.
-    """
+def viterbi(stretches: list[str], spelling: KneserNey) -> list[str]:
+    """The cheapest reading of each stretch, in time linear in its length."""
     points = texts.code_points("\n".join(stretches) + "\n")
     bounds = arrays.bounds_of([len(stretch) + 1 for stretch in stretches])
     readings, channel = lattice(points)
-    symbols = _alphabet().symbols[readings].astype(np.int64)
-    bounds, state = _independent_parts(bounds, readings, channel)
-    is_last = arrays.covered(len(points), bounds[1:] - 1, bounds[1:])
-
-    at, alive = bounds[:-1], np.arange(len(state))
-    cost, steps = np.zeros(len(at)), []
-    while len(at):
-        path, choice = np.nonzero(np.isfinite(channel[at]))
-        at, state, cost = at[path], state[path], cost[path] + channel[at[path], choice]
-        symbol = symbols[at, choice]
-        heard = (readings[at, choice] > 0) & ((symbol > 0) | (state > 0))
-        grams = state[heard] * _SYMBOLS + symbol[heard]
-        cost[heard] += _spelling_costs(spelling, grams)
-        state[heard] = np.where(symbol[heard] > 0, grams % _CONTEXTS, 0)
-
-        best = np.lexsort((cost, at))
-        heads = arrays.changes(at[best])
-        best = best[cost[best] <= cost[best[heads]][np.cumsum(heads) - 1] + beam]
-        best = best[arrays.group_numbers(at[best] * _CONTEXTS + state[best])[1]]
-        steps.append((at[best], choice[best], alive[path[best]]))
-        alive = np.flatnonzero(~is_last[at[best]])
-        at, state, cost = at[best][alive] + 1, state[best][alive], cost[best][alive]
-
-    # Each part ends in a single state, whose path is followed backwards.
-    decoded, followed = np.zeros_like(points), np.zeros(0, np.int64)
-    for at, choice, came_from in reversed(steps):
-        followed = np.concatenate([followed, np.flatnonzero(is_last[at])])
-        decoded[at[followed]] = readings[at[followed], choice[followed]]
-        followed = came_from[followed]
+    symbols = np.where(readings > 0, _alphabet().symbols[readings].view(np.int8), SILENT)
+    choices = cheapest_choices(symbols, channel, bounds, partial(_spelling_costs, spelling))
+    decoded = readings[np.arange(len(points)), choices]
     return decoded[decoded > 0].tobytes().decode("utf-32-le").split("\n")[:-1]
 
 
-def _independent_parts(
-    bounds: np.ndarray, readings: np.ndarray, channel: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Finer bounds for long lattices, and the state that is carried into each part.
-
-    All paths have the same state where the model looks back only on characters with one reading.
-    """
-    memory = _ORDER - 1
-    certain = arrays.bounds_of((readings[:, 0] > 0) & np.isinf(channel[:, 1:]).all(1))
-    beyond = arrays.ranges(bounds[:-1] + _PART_LENGTH, (np.diff(bounds) - _PART_LENGTH).clip(0))
-    cuts = beyond[certain[beyond] - certain[beyond - memory] == memory]
-    cuts = cuts[arrays.changes(cuts // _PART_LENGTH)]
-    carried = np.zeros(len(cuts), np.int64)
-    for distance in range(memory, 0, -1):
-        symbol = _alphabet().symbols[readings[cuts - distance, 0]]
-        carried = np.where(symbol > 0, carried * _SYMBOLS + symbol, 0)
-    places = np.searchsorted(bounds, cuts)
-    return np.insert(bounds, places, cuts), np.insert(np.zeros_like(bounds[1:]), places, carried)
-
-
 @dataclass(frozen=True)
 class _Alphabet:
     """By code point: the model's symbol, the letters that it may stand for, and its role."""
@@ -226,7 +159,7 @@ _LETTER, _LOOK_ALIKE, _SPACER = 1, 2, 4
 def _alphabet() -> _Alphabet:
     points = np.arange(ALPHABET_SIZE, dtype=np.uint32)
     is_letter = np.strings.isalpha(points.view("U1"))
-    symbols = (is_letter * (27 + points % (_SYMBOLS - 27))).astype(np.uint8)
+    symbols = (is_letter * (27 + points % (SYMBOLS - 27))).astype(np.uint8)
     symbols[ord("a") : ord("z") + 1] = np.arange(1, 27)
     meant = np.zeros((ALPHABET_SIZE, 2), np.uint8)
     for written, letters in LOOK_ALIKES.items():
@@ -270,19 +203,19 @@ def _word_grams(symbols: np.ndarray) -> np.ndarray:
     """Each letter and word end with the letters before it in its word, as one number."""
     grams, earlier = symbols.astype(np.uint32), _moved(symbols, 1)
     counted = (symbols > 0) | (earlier > 0)
-    for distance in range(1, _ORDER):
-        grams += earlier * np.uint32(_SYMBOLS**distance)
+    for distance in range(1, ORDER):
+        grams += earlier * np.uint32(SYMBOLS**distance)
         earlier = _moved(symbols, distance + 1) * (earlier > 0)
     return grams[counted]
 
 
-def _spelling_costs(spelling: CharacterModel, grams: np.ndarray) -> np.ndarray:
+def _spelling_costs(spelling: KneserNey, grams: np.ndarray) -> np.ndarray:
     distinct, at = np.unique(grams, return_inverse=True)
     return -np.log(spelling.probabilities(_spelled_out(distinct)))[at]
 
 
 def _spelled_out(grams: np.ndarray) -> np.ndarray:
-    return (grams[:, None] // _SYMBOLS ** np.arange(_ORDER)[::-1] % _SYMBOLS).astype(np.uint8)
+    return (grams[:, None] // SYMBOLS ** np.arange(ORDER)[::-1] % SYMBOLS).astype(np.uint8)
 
 
 def _moved(values: np.ndarray, by: int) -> np.ndarray:

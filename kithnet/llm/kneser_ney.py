@@ -1,67 +1,109 @@
-"""An interpolated Kneser-Ney character model, held in sorted arrays of n-gram hashes.
+"""Interpolated Kneser-Ney character models, held in sorted arrays of n-gram hashes.
 
 An n-gram is a row of code points. The estimate is that of Chen and Goodman, "An Empirical Study
-of Smoothing Techniques for Language Modeling" (1998), with one discount per order.
+of Smoothing Techniques for Language Modeling" (1998), with one discount per order. Spark derives
+the lower orders from all the counts, and executors store them as :mod:`~kithnet.llm.shards`.
+Only the discounts are ever collected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kithnet.llm import arrays
+from kithnet.llm import arrays, tasks
+from kithnet.llm.shards import ShardedTable, write_sharded
+from kithnet.plans.staging import materialize
 
 ALPHABET_SIZE = 0x110000
 
+Unpack = Callable[[pa.Array], np.ndarray]
 
-@dataclass(frozen=True)
-class _SortedTable:
-    hashes: np.ndarray
-    values: np.ndarray
 
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        wanted = gram_hashes(grams)
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == wanted, self.values[at], default)
+@dataclass(frozen=True)
+class KneserNey:
+    """One of the models in ``entries``, whose keys its ``seed`` sets apart from the others'.
 
+    An n-gram's entry holds its count. A context's holds the total count and the number of the
+    different characters after it.
+    """
 
-class KneserNey:
-    """A model estimated from the ``counts`` of distinct ``grams`` of the highest order."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._orders: list[tuple[_SortedTable, _SortedTable]] = []
-        while grams.shape[1]:
-            hashes = gram_hashes(grams)
-            hashes, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-            grams, counts = grams[first], np.bincount(same, counts)
-            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context, counts)
-            discount = discount_for(np.sum(counts == 1), np.sum(counts == 2))
-            own_share = (counts - discount) / totals[context]
-            passed_on = discount * np.bincount(context) / totals
-            self._orders.insert(
-                0, (_SortedTable(hashes, own_share), _SortedTable(contexts, passed_on))
-            )
-            # A shorter n-gram counts once for each different character seen before it.
-            grams, counts = grams[:, 1:], np.ones(len(grams))
+    entries: ShardedTable
+    seed: int
+    discounts: tuple[float, ...]
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last character after its others."""
-        found = np.full(len(grams), 1 / ALPHABET_SIZE)
-        for order, (own_share, passed_on) in enumerate(self._orders, 1):
-            ending = grams[:, -order:]
-            found = own_share.get(ending, 0.0) + passed_on.get(ending[:, :-1], 1.0) * found
+        found, at = np.full(len(grams), 1 / ALPHABET_SIZE), np.arange(len(grams))
+        for width, discount in enumerate(self.discounts, 1):
+            keys, contexts = _keys(grams[at, -width:], np.full(1, self.seed))
+            # A context that was never seen is the end of no longer one either.
+            seen, known = self.entries.find(contexts)
+            at, (totals, followers) = at[seen], known.T
+            own = np.maximum(self.entries.get(keys[seen])[:, 0] - discount, 0)
+            found[at] = (own + discount * followers * found[at]) / totals
         return found
 
 
+def estimate_models(counts: DataFrame, unpack: Unpack) -> dict[str, KneserNey]:
+    """The models in a table of distinct ``(model, gram)`` with counts ``n``, sorted by name.
+
+    ``unpack`` turns values of ``gram`` into rows of characters, all of the highest order.
+    """
+    seeded = counts.where("n > 0").withColumn("seed", F.xxhash64("model"))
+    endings = tasks.map_partitions(
+        seeded,
+        partial(_endings, unpack=unpack),
+        "model string, width int, context bigint, key bigint, longer bigint, n bigint",
+    )
+    grams = (
+        endings.repartition("key")
+        .distinct()
+        .groupBy("model", "width", "context", "key")
+        .agg(F.sum("n").alias("n"))
+    )
+    grams = materialize(grams, "orders")
+    orders = grams.groupBy("model", F.xxhash64("model"), "width").agg(
+        F.expr("count(*) AS size"), F.expr("count_if(n = 1) once"), F.expr("count_if(n = 2) twice")
+    )
+    orders = sorted(orders.collect())
+
+    contexts = grams.groupBy("context").agg(F.sum("n"), F.count("*"))
+    entries = grams.selectExpr("key", "n", "0L AS followers").union(contexts)
+    table = write_sharded(entries, at_most=2 * sum(row["size"] for row in orders))
+    return {
+        name: KneserNey(table, seed, tuple(discount_for(row.once, row.twice) for row in own))
+        for (name, seed), own in groupby(orders, lambda row: row[:2])
+    }
+
+
 def discount_for(once: int, twice: int) -> float:
     """The discount of an order in which so many n-grams have the counts 1 and 2."""
     return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
 
 
-def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(grams), np.uint64)
-    for column in grams.T:
-        hashes = hashes * arrays.GOLDEN + column
-    return hashes
+def _endings(batches: Iterator[pa.RecordBatch], unpack: Unpack) -> Iterator[tasks.Columns]:
+    """Each n-gram with its count, and its ends, which count once per different ``longer`` one."""
+    for batch in batches:
+        grams, seeds = unpack(batch["gram"]), batch["seed"].to_numpy()
+        at, counts, longer = np.arange(len(grams)), batch["n"], np.zeros(len(grams), np.int64)
+        for width in range(grams.shape[1], 0, -1):
+            keys, contexts = (part.view(np.int64) for part in _keys(grams[at, -width:], seeds[at]))
+            yield batch["model"].take(at), np.full(len(at), width), contexts, keys, longer, counts
+            distinct = arrays.group_numbers(keys)[1]
+            at, counts, longer = at[distinct], np.ones_like(distinct), keys[distinct]
+
+
+def _keys(grams: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of n-grams, and those of their contexts, which end in no character."""
+    hashes = seeds.view(np.uint64) * arrays.GOLDEN + np.zeros(len(grams), np.uint64)
+    for column in grams.T[:-1]:
+        hashes = (hashes + column) * arrays.GOLDEN
+    return arrays.mix(hashes + grams[:, -1]), arrays.mix(hashes + ALPHABET_SIZE)

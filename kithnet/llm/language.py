@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks, texts
-from kithnet.llm.character_models import CharacterModel, estimate_models
+from kithnet.llm.kneser_ney import KneserNey, estimate_models
 from kithnet.plans.staging import materialize
 
 UNDETERMINED = "und"
 
 _CALIBRATION_FOLDS = 10
-_MIN_CALIBRATION_TEXTS = 20
+
+# Calibration starts from one imagined text with these bits per character and this excess over
+# them. It is all that a corpus without spare texts has, and fades as they become more.
+_PRIOR_ENTROPY, _PRIOR_EXCESS = 6.0, 6.0
 
 # Below about this many characters, chance rather than style drives a text's cross-entropy.
 _SHORT_TEXT = 100
@@ -35,7 +38,7 @@ class Calibration:
 
     sharpness: float = 1.0
     usual_entropy: dict[str, float] = field(default_factory=dict)
-    max_excess: float = np.inf
+    max_excess: float = _PRIOR_EXCESS
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class LanguageModels:
     """The character model of each language, by language in ascending order."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, KneserNey]
     calibration: Calibration = Calibration()
 
     def cross_entropies(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -60,24 +63,22 @@ class LanguageModels:
 def fit_language_models(
     labelled: DataFrame,
     order: int = 4,
-    max_grams: int = 2_000_000,
     max_calibration_texts: int = 20_000,
     false_rejections: float = 0.005,
 ) -> LanguageModels:
     """Learn from every row that has both ``text`` and ``lang``.
 
-    Every n-gram counts. Up to ``max_grams`` of the highest order, the models are held in memory
-    and broadcast; beyond that, executors map them from a file, with the same results. At
-    most ``max_calibration_texts`` set the calibration, of which about the share
-    ``false_rejections`` would be rejected as unlike their language.
+    Every n-gram counts, and the models last until the application ends. At most
+    ``max_calibration_texts`` set the calibration, of which about the share ``false_rejections``
+    would be rejected as unlike their language; the fewer they are, the more lenient it is.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").selectExpr(
         "text", "string(lang) AS lang", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS spare"
     )
     counts = _gram_counts(rows, order)
-    trial = LanguageModels(order, _estimate(counts, "n_trial", order, max_grams))
+    trial = LanguageModels(order, _estimate(counts, "n_trial", order))
     calibration = _calibrate(rows.where("spare"), trial, max_calibration_texts, false_rejections)
-    return LanguageModels(order, _estimate(counts, "n", order, max_grams), calibration)
+    return LanguageModels(order, _estimate(counts, "n", order), calibration)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -89,15 +90,14 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     and is rejected; so is every text if nothing was learned. Repeated rows agree, and an empty
     table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def identify(column: pa.Array) -> tasks.Columns:
-        strings, calibration = texts.strings(column), shared.value.calibration
-        if not shared.value.models:
+        strings, calibration = texts.strings(column), models.calibration
+        if not models.models:
             return [[value] * len(strings) for value in (UNDETERMINED, 0.0, None, True)]
         blank = np.array([not any(map(str.isalpha, text)) for text in strings])
-        bits, lengths = shared.value.cross_entropies(strings)
-        best, lowest = np.array(list(shared.value.models))[bits.argmin(1)], bits.min(1)
+        bits, lengths = models.cross_entropies(strings)
+        best, lowest = np.array(list(models.models))[bits.argmin(1)], bits.min(1)
         score = np.where(blank, 0, _posteriors(bits, lengths, calibration.sharpness).max(1))
         unlike = _excess(lowest, best, lengths, calibration.usual_entropy) > calibration.max_excess
         return (
@@ -142,49 +142,54 @@ def _gram_counts(rows: DataFrame, order: int) -> DataFrame:
     return materialize(parts.groupBy("lang", "gram").agg(*sums), "grams")
 
 
-def _estimate(
-    counts: DataFrame, column: str, order: int, max_grams: int
-) -> dict[str, CharacterModel]:
+def _estimate(counts: DataFrame, column: str, order: int) -> dict[str, KneserNey]:
     def unpack(grams: pa.Array) -> np.ndarray:
         return arrays.from_binary(grams)[0].view(np.uint32).reshape(-1, order)
 
     chosen = counts.selectExpr("lang AS model", "gram", f"{column} AS n")
-    return estimate_models(chosen, unpack, order, max_grams)
+    return estimate_models(chosen, unpack)
 
 
 def _calibrate(
     spare: DataFrame, trial: LanguageModels, bound: int, false_rejections: float
 ) -> Calibration:
     names = list(trial.models)
-    shared = spare.sparkSession.sparkContext.broadcast(trial)
 
     def measure(column: pa.Array) -> tasks.Columns:
-        bits, lengths = shared.value.cross_entropies(texts.strings(column))
+        bits, lengths = trial.cross_entropies(texts.strings(column))
         return list(bits), lengths
 
+    # The sample is drawn first, so that only its own texts are scored.
     known = spare.where(F.col("lang").isin(names)).where("text != ''")
-    measured = tasks.annotate(known, measure, "bits array<double>, length bigint")
-    distinct = measured.select("lang", "bits", "length").distinct()
-    sample = materialize(distinct.orderBy(F.xxhash64("bits"), "lang").limit(bound), "sample")
-    sample = sample.toArrow()
-    if sample.num_rows < _MIN_CALIBRATION_TEXTS:
-        return Calibration()
-    langs, lengths = np.array(sample["lang"].to_pylist()), sample["length"].to_numpy()
-    bits, is_true = np.array(sample["bits"].to_pylist()), langs[:, None] == np.array(names)
+    known = known.withColumn("draw", F.xxhash64("lang", "text"))
+    (last,) = known.select("draw").distinct().orderBy("draw").limit(bound).groupBy().max().first()
+    drawn = known.where(F.col("draw") <= F.lit(last))
+    measured = tasks.annotate(drawn, measure, "bits array<double>, length bigint")
+    sample = measured.select("draw", "lang", "bits", "length").distinct().toArrow().sort_by("draw")
+    langs, lengths = np.array(sample["lang"].to_pylist(), str), sample["length"].to_numpy()
+    bits = np.array(sample["bits"].to_pylist()).reshape(len(langs), len(names))
+    is_true = langs[:, None] == np.array(names, str)
 
     def log_loss(sharpness: float) -> float:
         # The first term is a prior, which keeps a flawless sample from asking for certainty.
         likelihoods = _posteriors(bits, lengths, sharpness)[is_true]
-        return np.log(sharpness) - np.log(likelihoods + 1e-6).sum()
+        return abs(np.log(sharpness)) - np.log(likelihoods + 1e-6).sum()
 
     own = bits[is_true]
-    usual = {lang: float(np.median(own[langs == lang])) for lang in set(langs.tolist())}
-    limit = np.quantile(_excess(own, langs, lengths, usual), 1 - false_rejections, method="higher")
-    return Calibration(float(min(np.geomspace(0.1, 100, 31), key=log_loss)), usual, float(limit))
+    usual = {lang: _shrunk_quantile(own[langs == lang], 0.5, _PRIOR_ENTROPY) for lang in names}
+    excess = _excess(own, langs, lengths, usual)
+    limit = _shrunk_quantile(excess, 1 - false_rejections, _PRIOR_EXCESS)
+    return Calibration(float(min(np.geomspace(0.1, 100, 31), key=log_loss)), usual, limit)
+
+
+def _shrunk_quantile(values: np.ndarray, share: float, prior: float) -> float:
+    """A quantile of ``values``, averaged with a ``prior`` that weighs as much as one of them."""
+    at = int(np.ceil(share * (len(values) - 1)))
+    return float((len(values) * np.sort(values)[at : at + 1].sum() + prior) / (len(values) + 1))
 
 
 def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
-    behind = bits - bits.min(1, keepdims=True)
+    behind = bits - bits.min(1, keepdims=True, initial=np.inf)
     odds = np.exp(-sharpness * behind / _spread(lengths)[:, None])
     return odds / odds.sum(1, keepdims=True)
 
@@ -192,7 +197,7 @@ def _posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.n
 def _excess(
     bits: np.ndarray, langs: np.ndarray, lengths: np.ndarray, usual: dict[str, float]
 ) -> np.ndarray:
-    return (bits - [usual.get(lang, np.inf) for lang in langs.tolist()]) / _spread(lengths)
+    return (bits - [usual.get(lang, _PRIOR_ENTROPY) for lang in langs.tolist()]) / _spread(lengths)
 
 
 def _spread(lengths: np.ndarray) -> np.ndarray:

@@ -6,17 +6,17 @@ often it occurs in toxic than in clean training documents.
 
 The score is the larger of two probabilities. A logistic regression, fitted with each training
 document left out of the counts, weighs the strongest words and the density of evidence. And a
-word that hardly any clean document has is enough by itself, however long the text.
+word that hardly any clean document has is enough by itself, however long the text. Every term
+with evidence is kept, in :mod:`~kithnet.llm.shards` that executors write and read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from kithnet.llm import arrays, tasks, texts
 from kithnet.llm.deobfuscation import Deobfuscator, fit_deobfuscator
 from kithnet.llm.logistic import fit_logistic, sigmoid
-from kithnet.plans.staging import materialize, materialize_measured
+from kithnet.llm.shards import ShardedTable, write_sharded
+from kithnet.plans.staging import materialize_measured
 
 _STEM_BYTES = (4, 5, 6, 7)
 _MIN_TOXIC_COUNT = 2
+_COUNTS = "key bigint, toxic bigint, clean bigint"
 
 # Features: a constant and the length, and then the density and the strongest words' evidence.
 _NEUTRAL_FEATURES, _STRONGEST = 2, 3
@@ -40,38 +42,38 @@ _UNSEEN_CLEAN_DOCUMENTS = 8.0
 
 
 class Occurrences(NamedTuple):
-    """Terms with the word and text where they start, and each text's number of distinct words."""
+    """Terms with the word and text where they start, and each text's number of distinct words.
+
+    Known terms come with their ``counts`` in toxic and in clean documents.
+    """
 
     term: np.ndarray
     is_stem: np.ndarray
     word: np.ndarray
     text: np.ndarray
     lengths: np.ndarray
+    counts: np.ndarray | None = None
 
 
-@dataclass
+@dataclass(frozen=True)
 class TermCounts:
-    """How often each term occurs in ``toxic`` and in ``clean`` documents, of how many in all."""
+    """How often each term occurs in toxic and in clean documents, of how many in all."""
 
-    terms: np.ndarray
-    toxic: np.ndarray
-    clean: np.ndarray
+    table: ShardedTable
     all_toxic: int
     all_clean: int
 
     def occurrences(self, column: pa.Array) -> Occurrences:
-        """The known terms in restored texts, by their numbers."""
+        """The known terms in restored texts."""
         found = _terms(column)
-        number = self._index.get_indexer(found.term)
-        known = number >= 0
-        columns = (column[known] for column in (number, found.is_stem, found.word, found.text))
-        return Occurrences(*columns, found.lengths)
+        known, counts = self.table.find(found.term)
+        return Occurrences(*(column[known] for column in found[:4]), found.lengths, counts.T)
 
     def features(self, found: Occurrences, labels: np.ndarray | None = None) -> np.ndarray:
         """A row per text. With ``labels`` they are training texts, and each leaves itself out."""
-        toxic, clean = self.toxic[found.term], self.clean[found.term]
+        toxic, clean = found.counts
         if labels is not None:
-            same, _ = arrays.group_numbers(found.term << 32 | found.text)
+            same, _ = arrays.group_numbers(found.term + found.text.view(np.uint64))
             own, is_toxic = np.bincount(same)[same], labels[found.text]
             toxic, clean = toxic - own * is_toxic, clean - own * (1 - is_toxic)
         evidence = self.evidence(toxic, clean)
@@ -97,22 +99,13 @@ class TermCounts:
 
     def sufficiency(self, found: Occurrences) -> np.ndarray:
         """For each text, the highest chance that one word or bigram alone makes it toxic."""
-        toxic, clean = self.toxic[found.term], self.clean[found.term]
+        toxic, clean = found.counts
         by_chance = (clean + 1) * self.all_toxic / max(self.all_clean, 1)
         chances = (toxic - by_chance) / (toxic + clean + _UNSEEN_CLEAN_DOCUMENTS)
         highest = np.zeros(len(found.lengths))
         np.maximum.at(highest, found.text, chances * ~found.is_stem)
         return highest
 
-    def telling(self) -> TermCounts:
-        """Only the terms with evidence, which are all that scoring needs."""
-        kept = self.evidence(self.toxic, self.clean) > 0
-        return replace(self, terms=self.terms[kept], toxic=self.toxic[kept], clean=self.clean[kept])
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.terms)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -127,12 +120,11 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000, max_terms: int = 500_000
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000
 ) -> ToxicityModel:
     """Learn spelling from every text of ``docs``, and toxicity from ``labels`` ``(doc_id, toxic)``.
 
-    The classifier sees at most ``max_labelled`` documents and knows at most ``max_terms`` terms.
-    Without any label it scores every text 0.5.
+    The classifier sees at most ``max_labelled`` documents. Without any it scores every text 0.5.
     """
     deobfuscator = fit_deobfuscator(docs)
     labelled = tasks.labelled_texts(docs, labels, "toxic", max_labelled)
@@ -142,24 +134,23 @@ def fit_toxicity_model(
         all_toxic="count_if(label = 1)",
         all_clean="count_if(label = 0)",
     )
-    counts = _count_terms(examples, totals, max_terms)
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    counts, telling = _count_terms(examples, totals)
 
     def describe(chunk: pa.RecordBatch) -> tasks.Columns:
-        found, marks = shared.value.occurrences(chunk["text"]), chunk["label"].to_numpy()
-        return [list(np.column_stack([shared.value.features(found, marks), marks]))]
+        found, marks = counts.occurrences(chunk["text"]), chunk["label"].to_numpy()
+        return [list(np.column_stack([counts.features(found, marks), marks]))]
 
     sample = tasks.map_chunks(examples, describe, "row array<double>").toArrow()
     rows = sample["row"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES + 1)
     rows = rows[np.lexsort(rows.T)]
-    return ToxicityModel(deobfuscator, counts.telling(), _fit_weights(rows[:, :-1], rows[:, -1]))
+    return ToxicityModel(deobfuscator, telling, _fit_weights(rows[:, :-1], rows[:, -1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add the ``score`` of each whole ``text``, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    A null or empty text scores as one without any evidence. Rows are scored one by one, so
-    repeated rows agree, and an empty table gives an empty one.
+    A text of any length takes linear time, and a null or empty one scores as one without any
+    evidence. Rows are scored one by one, so repeated rows agree, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -202,27 +193,35 @@ def _distinct_examples(labelled: DataFrame, deobfuscator: Deobfuscator) -> DataF
     return restored.groupBy("label", "sketch").agg(F.max("text").alias("text")).drop("sketch")
 
 
-def _count_terms(examples: DataFrame, totals: dict[str, int], max_terms: int) -> TermCounts:
-    """Gather the terms of the toxic examples, and then count only those in the clean ones."""
+def _count_terms(examples: DataFrame, totals: dict[str, int]) -> tuple[TermCounts, TermCounts]:
+    """The counts of the toxic examples' terms, and of those with evidence, which scoring needs."""
+
+    def stored(rows: DataFrame) -> tuple[DataFrame, ShardedTable]:
+        saved, found = materialize_measured(rows, "terms", n="count(*)")
+        return saved, write_sharded(saved, found["n"])
+
+    def tallied(label: int, among: ShardedTable | None = None) -> DataFrame:
+        def count(chunk: pa.RecordBatch) -> tasks.Columns:
+            terms, n = np.unique(_terms(chunk["text"]).term, return_counts=True)
+            kept = among.find(terms)[0] if among else slice(None)
+            return terms[kept].view(np.int64), n[kept] * label, n[kept] * (1 - label)
 
-    def in_toxic(chunk: pa.RecordBatch) -> tasks.Columns:
-        return np.unique(_terms(chunk["text"]).term.view(np.int64), return_counts=True)
+        return tasks.map_chunks(examples.where(f"label = {label}"), count, _COUNTS)
 
-    def summed(label: int, count) -> DataFrame:
-        parts = tasks.map_chunks(examples.where(f"label = {label}"), count, "term long, n long")
-        return parts.groupBy("term").agg(F.sum("n").alias("n"))
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("key").agg(F.expr("sum(toxic) toxic"), F.expr("sum(clean) clean"))
 
-    frequent = summed(1, in_toxic).where(f"n >= {_MIN_TOXIC_COUNT}")
-    found = materialize(frequent.orderBy(F.desc("n"), "term").limit(max_terms), "terms").toArrow()
-    terms, toxic = found["term"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    known = examples.sparkSession.sparkContext.broadcast(TermCounts(terms, toxic, toxic, **totals))
+    frequent, table = stored(summed(tallied(1)).where(f"toxic >= {_MIN_TOXIC_COUNT}"))
+    both, table = stored(summed(frequent.union(tallied(0, among=table))))
+    counts = TermCounts(table, **totals)
 
-    def in_clean(chunk: pa.RecordBatch) -> tasks.Columns:
-        return np.unique(known.value.occurrences(chunk["text"]).term, return_counts=True)
+    def with_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+        for batch in batches:
+            evidence = counts.evidence(batch["toxic"].to_numpy(), batch["clean"].to_numpy())
+            yield batch.filter(evidence > 0).columns
 
-    found = summed(0, in_clean).toArrow()
-    clean = np.bincount(found["term"].to_numpy(), found["n"].to_numpy(), len(terms))
-    return TermCounts(terms, toxic, clean, **totals)
+    _, telling = stored(tasks.map_partitions(both, with_evidence, _COUNTS))
+    return counts, replace(counts, table=telling)
 
 
 def _terms(column: pa.Array) -> Occurrences:

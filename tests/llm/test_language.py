@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from kithnet.llm import language, queries
-from kithnet.llm.kneser_ney import ALPHABET_SIZE, KneserNey
+from kithnet.llm.kneser_ney import ALPHABET_SIZE
 from tests.llm.brute_force import windows
 from tests.llm.corpora import by_id, collected, documents, odd_rows, prose, table
 
@@ -28,10 +29,17 @@ def textbook_probability(counts: Counter, gram: tuple) -> float:
     return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
-def test_sorted_arrays_hold_the_textbook_estimate():
-    counts = Counter(windows(tuple(prose(1, 150).encode()), 3))
-    model = KneserNey(np.array(list(counts), np.uint32), np.array(list(counts.values())))
-    asked = windows(tuple((prose(2, 30) + " qq").encode()), 3)
+def trigrams(text: str) -> list[tuple]:
+    return windows(tuple(map(ord, f"\n\n{text.lower()}")), 3)
+
+
+@pytest.mark.parametrize("per_shard", [10**6, 40])
+def test_sorted_arrays_hold_the_textbook_estimate(spark, monkeypatch, per_shard):
+    monkeypatch.setattr("kithnet.llm.shards.NUMBERS_PER_SHARD", per_shard)
+    docs = documents(spark, [(1, prose(1, 150), "aa")], "lang string")
+    model = language.fit_language_models(docs, order=3).models["aa"]
+    counts = Counter(trigrams(prose(1, 150)))
+    asked = windows(tuple((prose(2, 30) + " qq ba").encode()), 3)
     expected = [textbook_probability(counts, gram) for gram in asked]
     assert model.probabilities(np.array(asked, np.uint32)) == pytest.approx(expected)
 
@@ -66,25 +74,36 @@ def test_only_texts_without_letters_are_undetermined(spark, models):
         assert 0 < row["score"] <= 1 or (row["lang_pred"], row["score"]) == ("und", 0)
 
 
-def test_models_beyond_the_memory_bound_lose_no_gram(spark):
+def test_models_in_many_shards_lose_no_gram(spark, monkeypatch):
     rows = [(n, prose(n, 40, own), lang) for lang, own in SYLLABLES.items() for n in range(150)]
     docs = documents(spark, rows + [(0, "Совсем другой язык", None), (1, "", None)], "lang string")
-    held = language.fit_language_models(docs)
-    mapped = language.fit_language_models(docs, max_grams=50)
-    assert mapped.calibration == held.calibration != language.Calibration()
-    expected = collected(language.identify_languages(docs, held))
-    assert collected(language.identify_languages(docs, mapped)) == expected
-
-
-def test_a_mapped_file_holds_the_textbook_estimate(spark, monkeypatch):
-    monkeypatch.setattr("kithnet.llm.character_models._ENTRIES_PER_TASK", 40)
-    text = prose(1, 150).lower()
-    docs = documents(spark, [(1, text, "aa")], "lang string")
-    model = language.fit_language_models(docs, order=3, max_grams=5).models["aa"]
-    counts = Counter(windows(tuple(f"\n\n{text}".encode()), 3))
-    asked = windows(tuple((prose(2, 30) + " qq ba").encode()), 3)
-    expected = [textbook_probability(counts, gram) for gram in asked]
-    assert model.probabilities(np.array(asked, np.uint32)) == pytest.approx(expected)
+    whole = language.fit_language_models(docs)
+    monkeypatch.setattr("kithnet.llm.shards.NUMBERS_PER_SHARD", 200)
+    sharded = language.fit_language_models(docs)
+    assert sharded.calibration == whole.calibration != language.Calibration()
+    expected = collected(language.identify_languages(docs, whole))
+    assert collected(language.identify_languages(docs, sharded)) == expected
+
+
+def test_predictions_equal_their_plain_statement_and_a_tiny_corpus_still_rejects(spark):
+    learned = {lang: prose(7, 60, own) for lang, own in SYLLABLES.items()}
+    docs = documents(spark, [(1, text, lang) for lang, text in learned.items()], "lang string")
+    models = language.fit_language_models(docs, order=3)
+    asked = ["Bace abec", "ba", "ofug id", "天 ba ec", learned["cc"], "Совсем другой язык " * 5]
+    result = collected(language.identify_languages(documents(spark, enumerate(asked)), models))
+    for row in result:
+        grams, bits = trigrams(row["text"]), {}
+        for lang, text in learned.items():
+            chances = [textbook_probability(Counter(trigrams(text)), gram) for gram in grams]
+            bits[lang] = -sum(map(math.log2, chances)) / len(grams)
+        best, spread = min(bits, key=bits.get), math.sqrt(1 + 100 / len(grams))
+        behind = (models.calibration.sharpness * (own - bits[best]) for own in bits.values())
+        score = 1 / sum(math.exp(-lag / spread) for lag in behind)
+        assert (row["score"], row["cross_entropy"]) == pytest.approx((score, bits[best]))
+        assert row["lang_pred"] == best
+    usual, foreign = models.calibration.usual_entropy, result[-1]
+    assert foreign["cross_entropy"] > max(usual.values()) + 2 * models.calibration.max_excess
+    assert foreign["rejected"] and not result[-2]["rejected"]
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+import re
+import time
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kithnet.llm import deobfuscation, queries, texts, toxicity
+from kithnet.llm import deobfuscation, queries, texts, toxicity, viterbi
 from tests.llm.corpora import by_id, collected, documents, odd_rows, prose, table
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
@@ -31,14 +36,52 @@ DISGUISES = {
 }
 
 
+def training_text(n: int) -> str:
+    middle = INSULTS[n // 5 % 4] if n % 5 == 0 else "good book"
+    return f"{prose(n, 30)} a {middle} {prose(-n, 10 * (n % 7))}"
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    def text(n: int) -> str:
-        middle = INSULTS[n // 5 % 4] if n % 5 == 0 else "good book"
-        return f"{prose(n, 30)} a {middle} {prose(-n, 10 * (n % 7))}"
-
     labels = spark.range(400).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
-    return toxicity.fit_toxicity_model(documents(spark, [(n, text(n)) for n in range(400)]), labels)
+    docs = documents(spark, [(n, training_text(n)) for n in range(400)])
+    return toxicity.fit_toxicity_model(docs, labels)
+
+
+def plain_terms(text: str) -> list[tuple[tuple | str, int]]:
+    """Each distinct word and bigram and each word's stems, with the place of the first word."""
+    words, first = re.findall("[a-z0-9]+", text), {}
+    for width in (1, 2):
+        for at in range(len(words) - width + 1):
+            first.setdefault(tuple(words[at : at + width]), at)
+    stems = [(word[:n], first[word,]) for word in set(words) for n in range(4, min(len(word), 8))]
+    return [*first.items(), *stems]
+
+
+def plain_score(text: str, toxic: Counter, clean: Counter, weights: np.ndarray) -> float:
+    by_word, alone = Counter(), 0
+    for term, at in plain_terms(text):
+        ratio = (toxic[term] / 80 + 2 / 400) / (clean[term] / 320 + 2 / 400)
+        if toxic[term] >= 2 and (evidence := math.log(ratio) - 3 / math.sqrt(toxic[term])) > 0:
+            by_word[at] = max(by_word[at], evidence)
+            beyond_chance = toxic[term] - (clean[term] + 1) * 80 / 320
+            if isinstance(term, tuple):
+                alone = max(alone, beyond_chance / (toxic[term] + clean[term] + 8))
+    size = 1 + len(set(re.findall("[a-z0-9]+", text))) / 100
+    density = sum(max(evidence - 1, 0) for evidence in by_word.values()) / size
+    strongest = sorted([*by_word.values(), 0, 0, 0], reverse=True)[:3]
+    margin = weights @ [1, math.log(size), math.log1p(density), *strongest]
+    return max(1 / (1 + math.exp(-margin)), alone)
+
+
+def test_scores_equal_their_plain_statement(model):
+    toxic, clean = Counter(), Counter()
+    for n, text in enumerate(model.deobfuscator.restore(list(map(training_text, range(400))))):
+        (clean if n % 5 else toxic).update(term for term, _ in plain_terms(text))
+    extras = ["", "idiot", "idiotic", "a loser stupid loser worthless idiot", "worthy losers"]
+    asked = [f"{prose(500 + n, 4**n)} {extra}" for n in range(8) for extra in extras] + [""]
+    expected = [plain_score(text, toxic, clean, model.weights) for text in asked]
+    assert model.scores(pa.array(asked)) == pytest.approx(expected)
 
 
 def test_disguises_are_undone(model):
@@ -51,21 +94,25 @@ def test_plain_text_is_left_alone(model):
     assert model.deobfuscator.restore(plain) == plain
 
 
-def test_rare_spellings_count_beyond_the_memory_bound(spark):
+def test_rare_spellings_count_in_any_number_of_shards(spark, monkeypatch):
     docs = documents(spark, [(n, prose(n, 40)) for n in range(50)] + [(50, "sly slyly plywood")])
-    held = deobfuscation.fit_deobfuscator(docs)
-    mapped = deobfuscation.fit_deobfuscator(docs, max_grams=20)
-    (row,) = collected(deobfuscation.restore_texts(documents(spark, [(1, "s1y p1yw00d")]), mapped))
+    whole = deobfuscation.fit_deobfuscator(docs)
+    monkeypatch.setattr("kithnet.llm.shards.NUMBERS_PER_SHARD", 400)
+    sharded = deobfuscation.fit_deobfuscator(docs)
+    (row,) = collected(deobfuscation.restore_texts(documents(spark, [(1, "s1y p1yw00d")]), sharded))
     assert row["restored"] == "sly plywood"
     for text in ("plywood", "unseen", prose(99, 40)):
-        assert mapped.cost(text) == held.cost(text)
+        assert sharded.cost(text) == whole.cost(text)
 
 
+@pytest.mark.parametrize("part_length", [viterbi._PART_LENGTH, 1], ids=["short", "long"])
 @settings(deadline=None, max_examples=40)
 @given(stretches=st.lists(st.text("1do$ is", min_size=1, max_size=5), min_size=1, max_size=3))
-def test_viterbi_finds_the_cheapest_of_all_paths(model, stretches):
-    spelling = model.deobfuscator.spelling
-    for stretch, decoded in zip(stretches, deobfuscation.viterbi(stretches, spelling, np.inf)):
+def test_viterbi_finds_the_cheapest_of_all_paths(model, part_length, stretches):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(viterbi, "_PART_LENGTH", part_length)
+        found = deobfuscation.viterbi(stretches, model.deobfuscator.spelling)
+    for stretch, decoded in zip(stretches, found):
         readings, costs = deobfuscation.lattice(texts.code_points(stretch + "\n"))
         cheapest = {}
         for path in product(*(np.flatnonzero(np.isfinite(options)) for options in costs)):
@@ -76,16 +123,26 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretches):
         assert totals[decoded] == pytest.approx(min(totals.values()))
 
 
+@pytest.mark.parametrize(("unit", "end"), [("a", "a1d10t"), ("a b ", "a i d i o t")])
+def test_a_megabyte_run_is_decoded_to_its_end_in_seconds(model, unit, end):
+    start = time.process_time()
+    (restored,) = model.deobfuscator.restore([unit * (2**20 // len(unit)) + end])
+    assert time.process_time() - start < 10
+    assert restored.endswith("idiot")
+
+
 def test_an_insult_is_restored_anywhere_in_a_long_stretch(model):
     spaced = [" ".join(f"{'ba' * n}idiot{'ce' * 30}") for n in range(20, 52)]
     assert all("idiot" in text for text in model.deobfuscator.restore(spaced))
 
 
-def test_parts_of_a_lattice_give_the_reading_of_the_whole(model, monkeypatch):
+def test_parts_and_blocks_of_a_lattice_give_the_reading_of_the_whole(model, monkeypatch):
     disguises = ["1d10t", "stuuupid", "10$3r", "1", "0"] * 4
     stretches = [prose(n, 3 * n + 1).replace(" ", word) for n, word in enumerate(disguises)]
+    stretches += ["id" + "i" * 150 + "ot", "1d" + "1" * 90 + "0t", " ".join("bacest1pid" * 9)]
+    monkeypatch.setattr(viterbi, "_BLOCK_LENGTH", 7)
     in_parts = model.deobfuscator.restore(stretches)
-    monkeypatch.setattr(deobfuscation, "_PART_LENGTH", 10**6)
+    monkeypatch.setattr(viterbi, "_PART_LENGTH", 10**6)
     assert in_parts == deobfuscation.viterbi(stretches, model.deobfuscator.spelling)
 
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 
+from kithnet.llm import arrays
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def logit(chances: np.ndarray | float) -> np.ndarray:
+    return np.log(chances / (1 - chances))
+
+
 def fit_logistic(
     features: np.ndarray, targets: np.ndarray, penalty: float, tolerance: float = 1e-8
 ) -> np.ndarray:
@@ -31,3 +37,29 @@ def fit_logistic(
         weights = weights - step
         if before - loss(weights) <= tolerance * before:
             return weights
+
+
+def fit_sparse_logistic(
+    features: np.ndarray,
+    bounds: np.ndarray,
+    offsets: np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    tolerance: float = 0.01,
+) -> np.ndarray:
+    """Like :func:`fit_logistic`, for rows that list their ``features`` and add to ``offsets``.
+
+    Gradient steps are scaled by a bound on each feature's curvature, and gather momentum for as
+    long as they lead downhill. They end when no slope exceeds ``tolerance``.
+    """
+    row = arrays.owners(bounds)
+    curvature = np.bincount(features, np.diff(bounds)[row] / 4) + penalty
+    weights, velocity, steps = np.zeros(len(curvature)), 0, 0
+    while True:
+        ahead = weights + steps / (steps + 3) * velocity
+        chances = sigmoid(offsets + arrays.sums(ahead[features], bounds, np.float64))
+        slope = np.bincount(features, (chances - targets)[row]) + penalty * ahead
+        if np.abs(slope).max(initial=0) <= tolerance:
+            return ahead
+        velocity = ahead - slope / curvature - weights
+        weights, steps = weights + velocity, steps + 1 if (slope * velocity).sum() < 0 else 0

@@ -1,107 +1,144 @@
 """Finding and redacting personal data by weak supervision, without hand-made labels.
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. From how they
-agree, expectation-maximisation estimates each labeler's reliability (Dawid and Skene, 1979), and
-the resulting soft labels train the span classifier that decides (Ratner et al., "Data
-Programming", 2016). Only counts of vote patterns and a bounded sample reach the fitting step.
+agree, :mod:`~kithnet.llm.label_model` estimates their reliabilities, and the resulting soft labels
+train the span classifier that decides (Ratner et al., "Data Programming", 2016).
+
+The classifier adds the weights of a span's traits to the label model's evidence, so it follows
+that model on votes that the corpus never showed. It sees each example whole and with each vote
+withheld in turn, and so learns the traits that stand in for a labeler that abstains. Only counts
+of vote patterns and a bounded sample reach the fitting step.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kithnet.llm import tasks, texts
-from kithnet.llm.logistic import fit_logistic, sigmoid
-from kithnet.llm.pii_labelers import LABELERS, Mention, mentions, traits, votes
-from kithnet.llm.pii_patterns import BASE_KINDS, find_spans
+from kithnet.llm import arrays, tasks, texts
+from kithnet.llm.gazetteers import Gazetteers
+from kithnet.llm.label_model import LabelModel, fit_label_model
+from kithnet.llm.logistic import fit_sparse_logistic, logit, sigmoid
+from kithnet.llm.pii_labelers import LABELERS, Page, mentions, traits, votes
+from kithnet.llm.pii_patterns import BASE_KINDS, KINDS, find_spans
 from kithnet.plans.staging import materialize
 
-# The chance of personal data where every labeler abstains.
-_PRIOR = 0.2
-# Labelers are taken to beat a coin, and none to be so sure that it silences all the others.
-_RELIABILITY_RANGE = (0.6, 0.98)
+# The chance of personal data where nothing is known. The corpus's own shares don't replace it: a
+# corpus without names is no reason to let one through.
+PRIOR = 0.2
+
+_PATTERN = ["kind", "votes"]
+_CANDIDATES = (
+    "pii_candidates array<struct<"
+    "start: int, end: int, kind: string, votes: array<tinyint>, traits: array<bigint>>>"
+)
+_SPANS = "pii_spans array<struct<start: int, end: int, kind: string, probability: double>>"
 
-# Features: a constant, each labeler's vote for and against, and the traits hashed into buckets.
-_VOTE_FEATURES = 1 + 2 * len(LABELERS)
-_TRAIT_BUCKETS = 768
 
-_EXAMPLES_PER_PATTERN = 128
+class Candidate(NamedTuple):
+    """A span with each labeler's vote and the hashes of its traits."""
 
-_SPANS = "pii_spans array<struct<start: int, end: int, kind: string, probability: double>>"
+    start: int
+    end: int
+    kind: str
+    votes: list[int]
+    traits: list[int]
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Logistic weights of the features, and the reliabilities that its labels came from."""
+    """Logistic ``weights`` by trait, learned from so many ``examples`` and their soft labels."""
 
-    weights: np.ndarray
-    reliabilities: dict[str, float]
+    weights: dict[int, float]
+    examples: int
+    label_model: LabelModel
+    gazetteers: Gazetteers
 
-    def probability(self, mention: Mention) -> float:
-        if mention.kind in BASE_KINDS:
+    def probability(self, candidate: Candidate) -> float:
+        if candidate.kind in BASE_KINDS:
             return 1.0
-        return float(sigmoid(self.weights[_features(mention, votes(mention))].sum()))
-
-    def find(self, column: pa.Array, strings: list[str], threshold: float) -> list[list[tuple]]:
-        """Each text's ``(start, end, kind, probability)`` from ``threshold`` up."""
-        found = []
-        for text, spans in zip(strings, find_spans(column, strings)):
-            judged = zip(spans, map(self.probability, mentions(text, spans)))
-            found.append([(*span, chance) for span, chance in judged if chance >= threshold])
-        return found
-
-
-def fit_span_classifier(docs: DataFrame, max_examples: int = 8_000) -> SpanClassifier:
-    """Estimate reliabilities from every span of ``docs``, and fit on ``max_examples`` of them."""
-    schema = "kind string, votes array<int>, features array<int>"
-    voted = tasks.map_chunks(docs.select("text"), _vote_on_spans, schema)
-    voted = materialize(voted.groupBy("kind", "votes", "features").count(), "votes")
-    certain = F.col("kind").isin(BASE_KINDS).alias("certain")
-    patterns = voted.groupBy("votes", certain).agg(F.sum("count").alias("n"))
-    patterns = sorted(patterns.collect())
-    reliabilities = estimate_reliabilities(
-        _vote_matrix(patterns),
-        np.array([row.n for row in patterns]),
-        np.array([row.certain for row in patterns], bool),
-    )
-
-    sample = _examples(voted.where(~certain), max_examples).collect()
-    # One span about which nothing is known anchors the prior.
-    features = np.zeros((len(sample) + 1, _VOTE_FEATURES + _TRAIT_BUCKETS))
-    features[:, 0] = 1
-    for row, example in zip(features, sample):
-        np.add.at(row, example.features[1:], 1)
-    targets = np.append(_posteriors(_vote_matrix(sample), reliabilities), _PRIOR)
-
-    # Votes are held back far less than traits, of which many are seen only once.
-    scales = np.repeat([10.0, 1.0], [_VOTE_FEATURES, _TRAIT_BUCKETS])
-    weights = scales * fit_logistic(features * scales, targets, penalty=2.0)
-    names = [labeler.__name__ for labeler in LABELERS]
-    return SpanClassifier(weights, dict(zip(names, reliabilities.tolist())))
-
-
-def estimate_reliabilities(
-    patterns: np.ndarray, counts: np.ndarray, certain: np.ndarray, tolerance: float = 1e-6
-) -> np.ndarray:
-    """Each labeler's chance of being right when it votes, by expectation-maximisation.
-
-    ``patterns`` has a row of votes for each of ``counts`` spans; ``certain`` ones are known to
-    be personal data. Four right votes in five are assumed beforehand.
+        voted = logit(PRIOR) + self.label_model.evidence(np.array(candidate.votes))
+        return float(sigmoid(voted + sum(self.weights.get(trait, 0) for trait in candidate.traits)))
+
+    def accept(self, candidates: Iterable[Candidate], threshold: float) -> list[tuple]:
+        """One text's ``(start, end, kind, probability)``, without added spans inside others."""
+        spans, reached = [], 0
+        for candidate in candidates:
+            if candidate.kind in BASE_KINDS or candidate.end > reached:
+                if (chance := self.probability(candidate)) >= threshold:
+                    spans.append((*candidate[:3], chance))
+                    reached = max(reached, candidate.end)
+        return spans
+
+    def find(self, column: pa.Array, threshold: float = 0.5) -> list[list[tuple]]:
+        """The accepted spans of each text."""
+        return [self.accept(own, threshold) for own in candidates_in(column, self.gazetteers)]
+
+
+def candidates_in(column: pa.Array, gazetteers: Gazetteers) -> list[list[Candidate]]:
+    """Each text's candidates, by start and then kind."""
+    strings, found = texts.strings(column), []
+    for text, spans in zip(strings, find_spans(column, strings)):
+        own = [
+            Candidate(m.start, m.end, m.kind, votes(m), [_hashed(m.kind, t) for t in traits(m)])
+            for m in mentions(Page(text, gazetteers), spans)
+        ]
+        found.append(sorted(own, key=lambda one: (one.start, KINDS.index(one.kind))))
+    return found
+
+
+def vote_on_spans(docs: DataFrame, gazetteers: Gazetteers = Gazetteers()) -> DataFrame:
+    """Add ``pii_candidates``. Saved, they serve both fitting and judging without the texts."""
+    return tasks.annotate(docs, lambda column: [candidates_in(column, gazetteers)], _CANDIDATES)
+
+
+def fit_span_classifier(
+    docs: DataFrame, gazetteers: Gazetteers = Gazetteers(), max_examples: int = 8_000
+) -> SpanClassifier:
+    """:func:`fit_on_votes` for the candidates in every ``text`` of ``docs``."""
+    return fit_on_votes(vote_on_spans(docs.select("text"), gazetteers), gazetteers, max_examples)
+
+
+def fit_on_votes(
+    voted: DataFrame, gazetteers: Gazetteers = Gazetteers(), max_examples: int = 8_000
+) -> SpanClassifier:
+    """Estimate reliabilities from all candidates, and fit on up to ``max_examples`` of them.
+
+    Candidates that look the same count once, so a much-copied text doesn't outvote the others.
     """
-    reliabilities = np.full(patterns.shape[1], 0.8)
-    while True:
-        personal = np.where(certain, 1, _posteriors(patterns, reliabilities))[:, None]
-        right = counts @ ((patterns > 0) * personal + (patterns < 0) * (1 - personal))
-        updated = np.clip((right + 4) / (counts @ np.abs(patterns) + 5), *_RELIABILITY_RANGE)
-        if np.abs(updated - reliabilities).max() < tolerance:
-            return updated
-        reliabilities = updated
+    spans = voted.selectExpr("inline(pii_candidates)").select("kind", "votes", "traits")
+    spans = materialize(spans.distinct(), "candidates")
+    patterns = materialize(spans.groupBy("kind", "votes").agg(F.expr("count(*) n")), "patterns")
+    rows = sorted(patterns.collect())
+    kinds = np.array([KINDS.index(row.kind) for row in rows], np.int64)
+    counts = np.array([row.n for row in rows], np.int64)
+    model = fit_label_model(_vote_matrix(rows), counts, kinds, kinds < len(BASE_KINDS))
+
+    # Scaled by its pattern's size, a draw is about the span's turn in it, so rare patterns get in.
+    # The patterns are bounded by the ways in which the labelers can vote.
+    turn = F.expr("n * double(shiftrightunsigned(xxhash64(traits), 1))")
+    sized = spans.where(~F.col("kind").isin(BASE_KINDS)).join(F.broadcast(patterns), _PATTERN)
+    examples = sized.orderBy(turn, *_PATTERN).limit(max_examples).collect()
+    return SpanClassifier(_fit_weights(examples, model), len(examples), model, gazetteers)
+
+
+def judge_votes(voted: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
+    """Like :func:`find_pii`, for the result of :func:`vote_on_spans`."""
+    shared = voted.sparkSession.sparkContext.broadcast(classifier)
+
+    def judge(column: pa.Array) -> tasks.Columns:
+        by_text = ([Candidate(**fields) for fields in own] for own in column.to_pylist())
+        return [[shared.value.accept(own, threshold) for own in by_text]]
+
+    return tasks.annotate(voted, judge, _SPANS, ["pii_candidates"]).drop("pii_candidates")
 
 
 def find_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
@@ -109,13 +146,11 @@ def find_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.5
 
     Positions are code points, the end exclusive. Valid emails, IP addresses, card and
     international phone numbers are always listed, with probability 1; the classifier adds spans
-    of other kinds from ``threshold`` up. Null and empty texts have no spans. Repeated rows agree,
-    and an empty table gives an empty one.
+    of other kinds from ``threshold`` up. A text of any length takes linear time, and null and
+    empty ones have no spans. Repeated rows agree, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
-    return tasks.annotate(
-        docs, lambda column: [shared.value.find(column, texts.strings(column), threshold)], _SPANS
-    )
+    return tasks.annotate(docs, lambda column: [shared.value.find(column, threshold)], _SPANS)
 
 
 def redact_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
@@ -126,8 +161,7 @@ def redact_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def redact(column: pa.Array) -> tasks.Columns:
-        strings = texts.strings(column)
-        redacted = map(_redacted, strings, shared.value.find(column, strings, threshold))
+        redacted = map(_redacted, texts.strings(column), shared.value.find(column, threshold))
         return [pa.array(list(redacted), mask=column.is_null().to_numpy(zero_copy_only=False))]
 
     return tasks.annotate(docs, redact, "text string")
@@ -142,36 +176,24 @@ def _redacted(text: str, spans: list[tuple]) -> str:
     return "".join(parts) + text[at:]
 
 
-def _examples(voted: DataFrame, bound: int) -> DataFrame:
-    """A sample that takes turns among the kinds and vote patterns, so that rare ones are in it.
-
-    One span stands for each hash bucket of a pattern, so a common pattern is no hot key.
-    """
-    hashed = voted.withColumn("draw", F.xxhash64("features"))
-    buckets = hashed.groupBy("kind", "votes", F.pmod("draw", F.lit(_EXAMPLES_PER_PATTERN)))
-    picked = buckets.agg(F.expr("min(draw) AS draw"), F.expr("min_by(features, draw) AS features"))
-    turn = F.expr("row_number() OVER (PARTITION BY kind, votes ORDER BY draw)")
-    return picked.withColumn("turn", turn).orderBy("turn", "draw").limit(bound)
+def _fit_weights(examples: list[Row], model: LabelModel) -> dict[int, float]:
+    """The weights of traits that best restore the soft labels when a vote is withheld."""
+    cast = _vote_matrix(examples)
+    owner, withheld = np.nonzero(cast)
+    shown = np.concatenate([cast, cast[owner] * (np.arange(len(LABELERS)) != withheld[:, None])])
+    owner = np.concatenate([np.arange(len(examples)), owner])
+    odds = logit(PRIOR) + model.evidence(shown)
 
+    listed = [examples[at].traits for at in owner]
+    known, numbers = np.unique(np.fromiter(chain(*listed), np.int64), return_inverse=True)
+    bounds = arrays.bounds_of(list(map(len, listed)))
+    weights = fit_sparse_logistic(numbers, bounds, odds, sigmoid(odds[owner]), penalty=2.0)
+    return dict(zip(known.tolist(), weights.tolist()))
 
-def _vote_on_spans(chunk: pa.RecordBatch) -> tasks.Columns:
-    strings = texts.strings(chunk["text"])
-    spans = find_spans(chunk["text"], strings)
-    found = [mention for pair in zip(strings, spans) for mention in mentions(*pair)]
-    cast = [votes(mention) for mention in found]
-    return [mention.kind for mention in found], cast, list(map(_features, found, cast))
 
+def _hashed(kind: str, trait: str) -> int:
+    return zlib.crc32(f"{kind} {trait}".encode())
 
-def _features(mention: Mention, cast: list[int]) -> list[int]:
-    voted = [1 + 2 * labeler + (vote < 0) for labeler, vote in enumerate(cast) if vote]
-    hashed = (zlib.crc32(f"{mention.kind} {trait}".encode()) for trait in traits(mention))
-    return [0, *voted, *(_VOTE_FEATURES + value % _TRAIT_BUCKETS for value in hashed)]
 
-
-def _vote_matrix(rows: list) -> np.ndarray:
+def _vote_matrix(rows: list[Row]) -> np.ndarray:
     return np.array([row.votes for row in rows], np.int64).reshape(-1, len(LABELERS))
-
-
-def _posteriors(patterns: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
-    weights = np.log(reliabilities / (1 - reliabilities))
-    return sigmoid(np.log(_PRIOR / (1 - _PRIOR)) + patterns @ weights)

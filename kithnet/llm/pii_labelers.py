@@ -1,142 +1,222 @@
 """Labelers that vote on whether a span is personal data: 1 for, -1 against, 0 to abstain.
 
-None of them has to be right. How far each can be trusted is estimated from the corpus.
+None of them has to be right. How far each can be trusted is estimated from the corpus, which
+works best if a labeler can vote either way on the evidence that it looks at.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
-from kithnet.llm.pii_patterns import BASE_KINDS, TITLES, Span, digits_of
+import regex
 
-# Gazetteers, in lower case: common names in four languages, and words that mark other things.
-GIVEN_NAMES = set(
-    "ahmed alice amanda ana andrea andrew anna anne antonio barbara bob carlos carmen charles "
-    "claire daniel david elena elizabeth emily emma hans james jane jean jennifer jessica john "
-    "jose josé joseph juan julia karen klaus laura linda lisa luis maria maría marie mary michael "
-    "mohammed olivia patricia paul peter pierre richard robert sarah sophie susan thomas "
-    "william".split()
-)
-SURNAMES = set(
-    "anderson bernard brown chen davis doe dubois fernandez fischer garcia garcía gonzalez jackson "
-    "johnson jones khan kim lee lopez martin martinez meyer miller moore müller nguyen patel "
-    "rodriguez schmidt schneider singh smith taylor wang weber williams wilson".split()
-)
-STREET_WORDS = set("ave avenue blvd boulevard court drive lane rd road st street way".split())
-PUBLIC_WORDS = set(
-    "all and apache city commons company copyright creative for foundation general inc "
-    "international licence license national new of public reserved rights software states the "
-    "united university version".split()
-)
-MAIL_WORDS = set("com de edu es fr gmail gov hotmail mail net org outlook uk yahoo".split())
+from kithnet.llm.gazetteers import Gazetteers
+from kithnet.llm.pii_patterns import BASE_KINDS, PARTICLES, TITLES, TOWN, Span, digits_of
+
+# How well-known access keys and payment cards begin.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
 
-# Words that announce each kind of personal data, and words that announce something harmless.
-_MAIL_CUES = "contact email mail reach write"
-_PHONE_CUES = "call cell contact fax mobile phone tel telephone"
-_NUMBER_CUES = "account card iban mastercard passport security ssn visa"
-CUES = {
-    "email": _MAIL_CUES,
-    "ip": "address client host ip server",
-    "card": _NUMBER_CUES,
-    "phone": _PHONE_CUES,
-    "spelled_email": _MAIL_CUES,
-    "local_phone": _PHONE_CUES,
-    "id_number": _NUMBER_CUES,
-    "secret": "apikey auth bearer key passwd password pwd secret token",
-    "name": "contact customer dear name patient regards signed sincerely",
-    "address": "address deliver lives resides ship",
-}
-HARMLESS_CUES = set(
-    "build chapter checksum commit copyright doi http https invoice isbn license licensed order "
-    "page release sha version".split()
-)
-
 _CONTEXT = 40
-_WORD = re.compile(r"[^\W\d_]+")
+_LONGEST_ENDING = 12
+_WORDY_KINDS = ("name", "address")
+_ORDINARY_LISTS = ("common", "public", "street", "harmless_cue")
+_WORD = regex.compile(r"[\p{L}\p{M}]+")
+_ENDS_IN_TOWN = regex.compile(rf"(?:{TOWN})$")
 _PERSONAL_SHAPE = re.compile(
     r"\d{3}-\d\d-\d{4}|\d{4}([ -]?\d{4}){3}|(\+\d+ )?(\(\d+\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-    r"|[0-9a-f]{32,64}|AKIA[A-Z0-9]{16}"
+    r"|0\d([ .]\d\d){4}|[0-9a-f]{32,64}|AKIA[A-Z0-9]{16}"
 )
 _HARMLESS_SHAPE = re.compile(
     r"\d{4,6}|\d+(\.\d+){1,2}|\d{1,4}[./-]\d\d?[./-]\d{1,4}|\d{1,4}[/-]\d{1,4}|97[89][\d-]+"
 )
 
 
+@dataclass(frozen=True)
+class Page:
+    """A whole text, and the gazetteers by which it is read."""
+
+    text: str
+    gazetteers: Gazetteers
+
+    @cached_property
+    def lower_case_words(self) -> set[str]:
+        return {word.strip(".,;:!?()\"'") for word in set(self.text.split()) if word.islower()}
+
+    def spells_like(self, word: str) -> bool:
+        """Whether most of the word's letter triples occur in the text's lower-case words."""
+        seen = [word[at : at + 3] in self._triples for at in range(len(word) - 2)]
+        return 2 * sum(seen) > len(seen)
+
+    @cached_property
+    def _triples(self) -> set[str]:
+        return {word[at : at + 3] for word in self.lower_case_words for at in range(len(word) - 2)}
+
+
 @dataclass(frozen=True)
 class Mention:
     """A span as labelers see it. ``before`` and ``after`` are its surroundings on its line."""
 
+    page: Page
+    start: int
+    end: int
     kind: str
-    value: str
-    before: str
-    after: str
     near_base_span: bool
 
-    @property
+    def lists(self, name: str, *words: str) -> bool:
+        return self.page.gazetteers.lists(name, *words)
+
+    @cached_property
+    def value(self) -> str:
+        return self.page.text[self.start : self.end]
+
+    @cached_property
+    def before(self) -> str:
+        return self.page.text[max(self.start - _CONTEXT, 0) : self.start].rpartition("\n")[2]
+
+    @cached_property
+    def after(self) -> str:
+        return self.page.text[self.end : self.end + _CONTEXT].partition("\n")[0]
+
+    @cached_property
+    def opens_sentence(self) -> bool:
+        return self.before.rstrip()[-1:] in ("", ".", "!", "?")
+
+    @cached_property
     def words(self) -> list[str]:
         return _WORD.findall(self.value.lower())
 
-    @property
+    @cached_property
+    def name_words(self) -> list[str]:
+        """A name's words without titles, initials and particles; none for other kinds."""
+        words = self.words if self.kind == "name" else []
+        return [w for w in words if len(w) > 1 and w not in PARTICLES and w.title() not in TITLES]
+
+    @cached_property
     def words_before(self) -> list[str]:
         return _WORD.findall(self.before.lower())[-3:]
 
+    @cached_property
+    def words_after(self) -> list[str]:
+        return _WORD.findall(self.after.lower())[:2]
+
 
-def mentions(text: str, spans: list[Span]) -> Iterator[Mention]:
+def mentions(page: Page, spans: list[Span]) -> Iterator[Mention]:
+    """The spans, with names and addresses cut down to what can belong to them."""
     for at, (start, end, kind) in enumerate(spans):
         near = any(
             other.kind in BASE_KINDS and max(other.start - end, start - other.end) <= _CONTEXT
             for other in spans[max(at - 1, 0) : at] + spans[at + 1 : at + 2]
         )
-        before = text[max(start - _CONTEXT, 0) : start].rpartition("\n")[2]
-        after = text[end : end + _CONTEXT].partition("\n")[0]
-        yield Mention(kind, text[start:end], before, after, near)
+        if kind in _WORDY_KINDS:
+            start, end = _trimmed(page, start, end)
+        if start < end:
+            yield Mention(page, start, end, kind, near)
+
+
+def _trimmed(page: Page, start: int, end: int) -> tuple[int, int]:
+    """Drop ordinary words at both ends, such as "Dear". One word is left only if it is a name."""
+    lists = page.gazetteers.lists
+
+    def belongs(token: str) -> bool:
+        word = token.lower().rstrip(".,")
+        if not word[-1].isalpha() or word[0].isdigit() or lists("street", word):
+            return True
+        return not (token.islower() or lists("common", word) or lists("name_cue", word))
+
+    kept = [token for token in re.finditer(r"[^ ]+", page.text[start:end]) if belongs(token[0])]
+    if len(kept) > 1 or kept and lists("given_name", kept[0][0].lower()):
+        return start + kept[0].start(), start + kept[-1].end()
+    return start, start
 
 
 def _vote(in_favour: object, against: object) -> int:
     return bool(in_favour) - bool(against)
 
 
+def _verdict(in_favour: object) -> int:
+    return 1 if in_favour else -1
+
+
 def regex_format(mention: Mention) -> int:
-    """The layout of an identifier, or that of a date, version or plain number."""
+    """The layout of an identifier or a postal line, or that of a date, version or plain number."""
+    if mention.kind in _WORDY_KINDS:
+        return _vote(_ENDS_IN_TOWN.search(mention.value), False)
     if mention.kind in (*BASE_KINDS, "spelled_email") or _PERSONAL_SHAPE.fullmatch(mention.value):
         return 1
     return _vote(False, _HARMLESS_SHAPE.fullmatch(mention.value))
 
 
+def regex_validity(mention: Mention) -> int:
+    """Whether a bank account has the right check digits, and a host address is well formed."""
+    if mention.kind == "iban":
+        digits = [str(int(character, 36)) for character in mention.value.replace(" ", "")]
+        return _verdict(int("".join(digits[4:] + digits[:4])) % 97 == 1)
+    if mention.kind == "ipv6":
+        try:
+            ipaddress.IPv6Address(mention.value)
+        except ValueError:
+            return -1
+        return _verdict(len(re.findall(r"\w+", mention.value)) > 2)
+    return 0
+
+
 def regex_randomness(mention: Mention) -> int:
-    """Letters and digits mixed as in a key, or a placeholder, a plain word or a stammer."""
-    value, words = mention.value, mention.words
+    """Letters and digits mixed as in a key, or a placeholder or a plain word."""
+    value = mention.value
     if mention.kind == "secret":
-        return _vote(len(re.findall(r"\d+", value)) > 1 and words, value.isalpha())
-    if mention.kind in ("name", "address"):
-        return _vote(False, len(set(words)) < len(words))
-    digits = digits_of(value)
+        is_plain = value.isalpha() and not value.startswith(KEY_PREFIXES)
+        return _vote(len(re.findall(r"\d+", value)) > 1 and mention.words, is_plain)
+    digits = digits_of(value) if mention.kind not in ("address", "iban", "ipv6") else ""
     return _vote(len(set(digits)) > 4, len(set(digits)) < 3) if len(digits) >= 9 else 0
 
 
-def gazetteer_given_names(mention: Mention) -> int:
-    """A known given name, or the words of a public name."""
-    words = set(mention.words) if mention.kind == "name" else set()
-    return _vote(words & GIVEN_NAMES, words & PUBLIC_WORDS)
-
-
-def gazetteer_endings(mention: Mention) -> int:
-    """Whether a name ends in a known surname, and an address in a word for a street."""
-    if mention.kind == "name":
-        return _vote(mention.words[-1] in SURNAMES, mention.words[-1] in STREET_WORDS)
-    if mention.kind == "address":
-        return 1 if mention.words[-1] in STREET_WORDS else -1
-    return 0
+def gazetteer_people(mention: Mention) -> int:
+    """A known given name or surname, unless a word belongs to an organisation or a place."""
+    words = mention.name_words
+    if mention.lists("public", *words) or mention.lists("street", *words):
+        return -1
+    return _vote(mention.lists("given_name", *words) or mention.lists("surname", *words), False)
+
+
+def gazetteer_vocabulary(mention: Mention) -> int:
+    """A name has several words that are no ordinary ones, in general or in this very text.
+
+    Any word has a capital at the start of a sentence. There it must be spelled unlike the text's
+    ordinary words, and the sentence must go on after the name.
+    """
+    page, words = mention.page, mention.name_words
+    if any(
+        word in page.lower_case_words or any(mention.lists(name, word) for name in _ORDINARY_LISTS)
+        for word in words
+        if not (mention.lists("given_name", word) or mention.lists("surname", word))
+    ):
+        return -1
+    if len(words) == 2 and mention.opens_sentence:
+        return _vote(not (page.spells_like(words[0]) or mention.after.startswith(".")), False)
+    return _vote(len(words) > 1, False)
+
+
+def gazetteer_streets(mention: Mention) -> int:
+    """Whether an address has a word for a street, alone or as the end of a compound."""
+    if mention.kind != "address":
+        return 0
+    endings = [word[-length:] for word in mention.words for length in range(3, _LONGEST_ENDING)]
+    return _verdict(
+        mention.lists("street", *mention.words)
+        or mention.lists("street_ending", *endings)
+        or mention.value.lower().startswith("c/")
+    )
 
 
 def gazetteer_issuers(mention: Mention) -> int:
     """The prefixes of card and key issuers, and common mail domains."""
     if mention.kind in ("email", "spelled_email"):
-        return 1 if MAIL_WORDS.intersection(mention.words[1:]) else -1
+        return _verdict(mention.lists("mail_domain", *mention.words[1:]))
     if mention.kind in ("card", "id_number"):
         digits = digits_of(mention.value)
         return _vote(len(digits) in (15, 16) and digits.startswith(CARD_PREFIXES), len(digits) < 8)
@@ -144,29 +224,42 @@ def gazetteer_issuers(mention: Mention) -> int:
 
 
 def context_cues(mention: Mention) -> int:
-    """What the words just before announce."""
-    before = set(mention.words_before)
-    titled = mention.kind == "name" and mention.words[0].title() in TITLES
-    return _vote(titled or before.intersection(CUES[mention.kind].split()), before & HARMLESS_CUES)
+    """What the words just before announce; for a name, only those of its own sentence."""
+    if mention.kind == "name" and mention.opens_sentence:
+        return 0
+    cues = (f"{mention.kind}_cue", "harmless_cue")
+    return _vote(*(mention.lists(name, *mention.words_before) for name in cues))
+
+
+def context_grammar(mention: Mention) -> int:
+    """People have titles and speak, whereas things and places have articles."""
+    if mention.kind != "name":
+        return 0
+    if mention.words[0].title() in TITLES:
+        return 1
+    if mention.lists("article", *mention.before.lower().split()[-1:]):
+        return -1
+    return _vote(mention.lists("speech", *mention.words_after), False)
 
 
 def context_position(mention: Mention) -> int:
-    """Identifiers come in clusters, and capitals at the start of a sentence mean little."""
-    if mention.kind == "name":
-        opens_sentence = mention.before.rstrip()[-1:] in ("", ".", "!", "?")
-        known = mention.words[0] in GIVEN_NAMES or mention.words[0].title() in TITLES
-        return _vote(False, opens_sentence and not known)
+    """Identifiers come in clusters, and a number beside a currency or percent sign is none."""
+    if mention.kind in _WORDY_KINDS:
+        return 0
     priced = mention.before.endswith(("$", "€", "£")) or re.match(" ?%(?!%)", mention.after)
     return _vote(mention.near_base_span, priced)
 
 
 LABELERS = (
     regex_format,
+    regex_validity,
     regex_randomness,
-    gazetteer_given_names,
-    gazetteer_endings,
+    gazetteer_people,
+    gazetteer_vocabulary,
+    gazetteer_streets,
     gazetteer_issuers,
     context_cues,
+    context_grammar,
     context_position,
 )
 
@@ -176,14 +269,19 @@ def votes(mention: Mention) -> list[int]:
 
 
 def traits(mention: Mention) -> list[str]:
-    """What the final classifier knows of a span besides the votes, to judge where all abstain."""
+    """What the final classifier knows of a span besides the votes, to judge where they are few."""
+    neighbours = [
+        *(f"follows {word}" for word in mention.words_before[-1:]),
+        *(f"precedes {word}" for word in mention.words_after[:1]),
+    ]
+    if mention.kind in _WORDY_KINDS:
+        return [*neighbours, *(f"has {word}" for word in sorted(set(mention.words)))]
     shape = re.sub(r"(.)\1+", r"\1", "".join(map(_character_class, mention.value)))
     return [
+        *neighbours,
         f"shape {shape if len(shape) <= 12 else ''.join(sorted(set(shape)))}",
         f"length {len(mention.value).bit_length()} digits {min(len(digits_of(mention.value)), 20)}",
         f"begins {mention.value[:4]}",
-        f"follows {' '.join(mention.words_before[-1:])}",
-        f"between {mention.before.rstrip()[-1:].isalpha()} {mention.after[:1]}",
     ]
 
 

@@ -14,7 +14,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra".split()
+# Forms of address, and the small words inside the names of people and streets.
+TITLES = (
+    "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Doña"
+).split()
+PARTICLES = "da de del della den der des di du la las le los van von".split()
+
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?:[dl]['’])?"
+_NAME_PARTICLES = "(?:(?:d[aeiu]|del|della|v[ao]n) (?:(?:de[nr]|las?|los) )?)?(?:d['’])?"
+_SHORT_TITLE = rf"(?:{'|'.join(title for title in TITLES if len(title) < 5)})\."
+_PROPER = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}[\p{Ll}\p{M}]++(?:-\p{L}[\p{Ll}\p{M}]++){0,3}(?!\w)"
+_NAME_PART = rf"(?:{_SHORT_TITLE}|\p{{Lu}}\.(?= \p{{Lu}})|{_PROPER})"
+_PLACE = rf"{_PARTICLES}{_PROPER}(?: {_PARTICLES}{_PROPER}){{0,3}}"
+_HOUSE = r"[0-9]{1,5}(?:[A-Za-z]| ?bis| ?ter)?\b"
+
+# A town after its postal code, or before a state and ZIP code or a British postcode.
+TOWN = (
+    rf"(?:, |(?<=[0-9]) )[0-9]{{4,5}} {_PLACE}"
+    rf"|, {_PLACE},? (?:[A-Z]{{2}} [0-9]{{5}}|[A-Z]{{1,2}}[0-9][0-9A-Z]? [0-9][A-Z]{{2}})\b"
+)
+
+# For hints: whatever any version of Unicode may count as a capital.
+_ANY_CAPITAL = r"[^\x00-@\[-\x7f\p{Ll}]"
 
 
 class Span(NamedTuple):
@@ -57,6 +78,12 @@ def _is_card(value: str) -> bool:
     return 12 <= len(digits) <= 19 and passes_luhn(digits)
 
 
+def _could_be_name(value: str) -> bool:
+    """Longer runs of capitalised words are headings, and repeated ones are stammers."""
+    words = [word for word in value.split(" ") if word not in PARTICLES]
+    return len(words) <= 6 and len(set(words)) > 1
+
+
 # The look-behinds only skip starts inside a run at whose beginning the pattern has failed.
 _BASE_FINDERS = (
     _Finder(
@@ -75,10 +102,23 @@ _CANDIDATE_FINDERS = (
         r"(?i)[\[({]at[\])}]",
         r"(?i)(?<![\w.+-])[\w.+-]++ ?[\[({]at[\])}] ?[\w-]++(?:(?: ?[\[({]dot[\])}] ?|\.)[\w-]++)+",
     ),
+    _Finder(
+        "ipv6",
+        ":[0-9A-Fa-f]*:",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!:?\w)",
+    ),
+    _Finder(
+        "iban",
+        "[A-Z]{2}[0-9]{2}",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}[0-9])?\b",
+    ),
     _Finder(
         "local_phone",
-        "[0-9]",
-        r"(?<![\w.-])(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        "[0-9][ ./-][0-9]",
+        r"(?<![\w.-])(?:(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+        r"|(?<![0-9] )0[0-9]{1,4}(?:[ ./-][0-9]{2,8}+){1,4}+"
+        r"|(?<![0-9] )[6-9][0-9]{2}(?: [0-9]{2,3}+){2,3}+)\b",
+        lambda value: 9 <= len(digits_of(value)) <= 14,
     ),
     _Finder(
         "id_number",
@@ -91,25 +131,37 @@ _CANDIDATE_FINDERS = (
         r"""(?<=\w ?[=:] ?["']?)[\w+/@!.-]{5,}[\w+/@-]"""
         r"|(?<![\w-])(?=[\w-]*?(?:[0-9]|[A-Z]{16}))[A-Za-z0-9_-]{16,}+(?!\w)",
     ),
+    _Finder(
+        "address",
+        r"\b[0-9]{1,5}(?:[A-Za-z]|bis|ter)?,? ",
+        rf"(?<![\w.-]){_HOUSE},? (?:\p{{Ll}}++ |\p{{Ll}}{{2}}\. |[0-9]{{1,3}}[a-z]{{2}} )?"
+        rf"{_PLACE}(?:\.?(?:{TOWN}))?",
+    ),
+    _Finder(
+        "address",
+        r"[ .º°o][0-9]{1,5}(?:[A-Za-z]|bis|ter)?(?:[.,/:-]?(?:[^0-9.,/:-]|$)|[.,/:-]{2})",
+        rf"(?<![\w-])(?:\p{{Ll}}++ |(?i:avda\.|av\.|c/) ?)?{_PLACE}(?:(?<=[Ss]tr)\.)?,? "
+        rf"(?:n\.?[º°o]\.? ?)?{_HOUSE}(?![.,/:-][0-9])(?:{TOWN})?",
+    ),
     _Finder(
         "name",
-        rf"[A-Z\x80-\xff][a-z\x80-\xff]+ [A-Z\x80-\xff]|(?:{'|'.join(TITLES)})\. ",
-        rf"\b(?:(?:{'|'.join(TITLES)})\.|\p{{Lu}}\p{{Ll}}++)(?: \p{{Lu}}\p{{Ll}}++){{1,3}}\b",
+        rf"(?:{_ANY_CAPITAL}(?:[^ .]*|\.)|{_SHORT_TITLE}) {_NAME_PARTICLES}{_ANY_CAPITAL}",
+        rf"(?<![\w-]){_NAME_PART}(?: {_NAME_PARTICLES}{_NAME_PART})++",
+        _could_be_name,
     ),
-    _Finder("address", "[0-9]", r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}\b"),
 )
 
 BASE_KINDS = [finder.kind for finder in _BASE_FINDERS]
-KINDS = BASE_KINDS + [finder.kind for finder in _CANDIDATE_FINDERS]
+KINDS = list(dict.fromkeys(finder.kind for finder in _BASE_FINDERS + _CANDIDATE_FINDERS))
 
 
 def find_spans(column: pa.Array, strings: list[str]) -> list[list[Span]]:
     """For each text, its base spans and the candidates that lie in none, by start and kind."""
     found: list[list[Span]] = [[] for _ in strings]
-    hinted, raw = {}, column.cast(pa.large_binary()).fill_null(b"")
+    hinted, filled = {}, column.fill_null("")
     for finder in _BASE_FINDERS + _CANDIDATE_FINDERS:
         if finder.hint not in hinted:
-            hinted[finder.hint] = np.flatnonzero(pc.match_substring_regex(raw, finder.hint))
+            hinted[finder.hint] = np.flatnonzero(pc.match_substring_regex(filled, finder.hint))
         for row in hinted[finder.hint]:
             found[row] += finder.spans(strings[row])
     return [_without_covered(spans) if spans else spans for spans in found]

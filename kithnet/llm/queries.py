@@ -180,7 +180,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return pii.find_pii(docs, pii.fit_span_classifier(docs)).select(
+    voted = materialize(pii.vote_on_spans(docs).drop("text"), "votes")
+    return pii.judge_votes(voted, pii.fit_on_votes(voted)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),

@@ -8,7 +8,8 @@ and an empty table gives an empty one. A null text is encoded like an empty one,
 from __future__ import annotations
 
 import base64
-from dataclasses import dataclass
+import sys
+from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from kithnet.llm import arrays, tasks, texts
+from kithnet.llm import arrays, tasks, texts, unicode_classes
 from kithnet.llm.transducer import ID_TYPE, StreamDecoder, Transducer
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -32,18 +33,21 @@ _ENCODED = "token_ids binary, n_tokens bigint"
 class Tokenizer:
     """Token ranks, which are also the ids, and the pattern whose matches are encoded apart.
 
-    Each Python worker builds its own transducer and keeps it from task to task.
+    The pattern sees ``stand_ins`` in place of some characters, which pins its letters and numbers
+    to one version of Unicode. Each Python worker builds its own transducer and keeps it from task
+    to task.
     """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
+    stand_ins: dict[int, str] = field(default_factory=unicode_classes.stand_ins, repr=False)
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
 
     def __reduce__(self):
-        return Tokenizer, (self.ranks, self.pattern)
+        return Tokenizer, (self.ranks, self.pattern, self.stand_ins)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Tokenizer:
@@ -56,7 +60,7 @@ class Tokenizer:
 
     def encode_all(self, strings: list[str]) -> pa.Array:
         """The packed ids of each text. Equal pieces pass through the transducer once."""
-        split = [self._splitter.findall(text, concurrent=False) for text in strings]
+        split = list(map(self._pieces, strings))
         pieces, bounds = arrays.from_lists(pa.array(split, pa.large_list(pa.large_binary())))
         pieces = pieces.dictionary_encode()
 
@@ -83,6 +87,16 @@ class Tokenizer:
         tokens = pa.concat_arrays([self._tokens, pa.nulls(1, self._tokens.type)])
         return StreamDecoder(*arrays.from_binary(tokens.fill_null("\ufffd".encode())))
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not self._has_stand_in.take(texts.code_points(text)).any():
+            return self._splitter.findall(text, concurrent=False)
+        matches = self._splitter.finditer(text.translate(self.stand_ins))
+        return [text[match.start() : match.end()] for match in matches]
+
+    @cached_property
+    def _has_stand_in(self) -> np.ndarray:
+        return np.isin(np.arange(sys.maxunicode + 1), list(self.stand_ins))
+
     @cached_property
     def _splitter(self) -> regex.Pattern:
         return regex.compile(self.pattern)
@@ -118,8 +132,11 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def there_and_back(text: pa.Array) -> tasks.Columns:
-        token_ids, counts = _encode(shared.value, text)
-        return token_ids, counts, shared.value.decode_all(token_ids)
+        # The copies that a mix makes lie side by side, so they make the trip once.
+        distinct = text.fill_null("").dictionary_encode()
+        token_ids, counts = _encode(shared.value, distinct.dictionary)
+        decoded = pa.array(shared.value.decode_all(token_ids), pa.large_string())
+        return [column.take(distinct.indices) for column in (token_ids, counts, decoded)]
 
     return tasks.annotate(docs, there_and_back, f"{_ENCODED}, decoded string")
 

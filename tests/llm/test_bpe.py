@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import codecs
-import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +37,20 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, expected_ids, text):
     assert tokenizer.decode(tokenizer.encode(text)) == text
 
 
-def test_every_kind_of_character_is_split_as_by_the_library(tokenizer, expected_ids):
-    points = [*range(0x3100), *range(0x3100, 0x20000, 17)]
-    assigned = (c for c in map(chr, points) if unicodedata.category(c) not in ("Cn", "Cs"))
-    text = "".join(f" {c}'s {c} " for c in assigned)
-    assert tokenizer.encode(text) == expected_ids(text)
+def test_every_code_point_is_encoded_as_by_the_library(tokenizer, expected_ids):
+    characters = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 2**16):
+        text = "".join(f" {c}'s {c} " for c in characters[start : start + 2**16])
+        assert tokenizer.encode(text) == expected_ids(text)
+
+
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_in_the_class_that_the_library_gives_it(pattern):
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    text = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    found = "".join(bpe.Tokenizer(ranks, pattern)._pieces(text))
+    assert found == library.decode(library.encode_ordinary(text))
 
 
 def test_lookahead_and_memory_stay_bounded_on_long_pieces(tokenizer, expected_ids):

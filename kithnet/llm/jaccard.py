@@ -7,7 +7,8 @@ set the boundary between them. Every candidate is then verified on its whole set
 
 Large groups of copies are never paired up. Equal sets enter the join once. The members of a
 crowded list are first verified against one pivot, and sets that are thereby known to be connected
-skip each other.
+skip each other. Lists that stay crowded with unconnected sets go to :mod:`~kithnet.llm.crowds`,
+which enumerates larger subsets for them.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithnet.llm import places
-from kithnet.llm.shingles import copy_classes, linkable_sets
+from kithnet.llm import crowds, places
+from kithnet.llm.shingles import copy_classes, linkable_sets, links_by
 from kithnet.operators.components import component_labels
 from kithnet.plans.skew import Hubs, lookup, spare_name
-from kithnet.plans.staging import materialize
+from kithnet.plans.staging import materialize, materialize_measured
 
 CROWDED_LIST = 16
 
@@ -151,7 +152,7 @@ class _SetJoin:
         )
         lists = materialize(lists.where("length > 1"), "lists")
         listed = self._hubs.join(postings, lists, "token")
-        useful = listed.where(self._suffices("reach + 1", "size + smallest")).drop("smallest")
+        useful = listed.where(links_by(self._least, "reach + 1", "size + smallest"))
         self.postings = materialize(useful, "postings")
 
     def links_to_pivots(self) -> DataFrame:
@@ -160,15 +161,19 @@ class _SetJoin:
 
     def links_between(self, postings: DataFrame, boundary: int | None) -> DataFrame:
         """All links between sets whose ``group`` in ``postings`` differs."""
+        all_rivals = "double(entries - in_largest) * (entries + in_largest - 1)"
+        entry = "struct(reach, token, outsider, crowded)"
         prefixes = (
             self._contested(postings, ["token"])
+            .withColumn("crowded", F.expr(f"{all_rivals} > {CROWDED_LIST} * entries"))
             .groupBy(*places.IDENTITY, "size", "group")
             .agg(
-                F.expr("sort_array(collect_list(struct(reach, token, outsider)), false) AS prefix"),
-                F.expr("sum(rivals) AS scan_cost"),
+                F.expr(f"sort_array(collect_list({entry}), false) AS prefix"),
+                F.expr("sum(if(crowded, 0, rivals)) AS scan_cost"),
+                F.expr("min(if(crowded, smallest, NULL)) AS smallest"),
             )
         )
-        prefixes = materialize(prefixes, "prefixes")
+        prefixes, found = materialize_measured(prefixes, "prefixes", in_crowds="count(smallest)")
         if boundary is None:
             boundary = choose_boundary(self._costs(prefixes))
         signatures = self._signatures(prefixes, boundary)
@@ -179,9 +184,14 @@ class _SetJoin:
             self._hubs.join(signatures, probes, _SIGNATURE, hot=["token"], spread="doc_id")
             .where("group <> probe.group AND (NOT outsider OR probe.doc_id < doc_id)")
             .where("active OR probe.active")
-            .where(self._suffices("least(reach, probe.reach)", "size + probe.size"))
+            .where(links_by(self._least, "least(reach, probe.reach)", "size + probe.size"))
+            .selectExpr("doc_id AS one", "probe.doc_id AS other")
         )
-        return self._verified(candidates.selectExpr("doc_id AS one", "probe.doc_id AS other"))
+        if found["in_crowds"]:
+            crowd = prefixes.select(*places.IDENTITY, "group", "smallest").dropna()
+            sets = self._sets.join(crowd, places.IDENTITY)
+            candidates = candidates.union(crowds.candidate_pairs(sets, self._least))
+        return self._verified(candidates)
 
     def _contested(self, entries: DataFrame, key: list[str]) -> DataFrame:
         """The entries of the lists with several groups, and how many ``rivals`` each meets."""
@@ -211,6 +221,7 @@ class _SetJoin:
         short = prefixes.withColumn("length", F.size("prefix"))
         short = short.where(f"length <= {_LARGEST_BOUNDARY}")
         sample = short.selectExpr("*", "posexplode(slice(prefix.token, 2, length)) AS (at, second)")
+        sample = sample.where("NOT prefix[at].crowded")
         sample = sample.selectExpr("doc_id", "group", "length", "prefix[at].token token", "second")
         met = self._contested(sample, _SIGNATURE).selectExpr("length", "rivals * length / 2", "0")
         own = short.selectExpr("length", "length * (length - 1) / 2 AS subset_cost", "scan_cost")
@@ -226,6 +237,7 @@ class _SetJoin:
         needs_two = f"size * {self._least.numerator} > {self._least.denominator}"
         sized = prefixes.withColumn("small", F.expr(f"size(prefix) <= {boundary} AND {needs_two}"))
         entries = sized.selectExpr("*", "posexplode(prefix) AS (at, first)")
+        entries = entries.where("NOT first.crowded")
         own = ["doc_id", "size", "group", "first.outsider", "first.token"]
         listed = entries.selectExpr(*own, "first.token second", "first.reach", "NOT small active")
         subsets = (
@@ -247,11 +259,6 @@ class _SetJoin:
             )
         return (
             loaded.withColumn("common", F.size(F.array_intersect("a", "b")))
-            .where(self._suffices("common", "size_a + size_b"))
+            .where(links_by(self._least, "common", "size_a + size_b"))
             .selectExpr("doc_a", "doc_b", "common / (size_a + size_b - common) AS jaccard")
         )
-
-    def _suffices(self, common: str, sizes: str) -> str:
-        """SQL for whether two sets with these summed ``sizes`` link by ``common`` shingles."""
-        above, below = self._least.as_integer_ratio()
-        return f"{above + below}L * ({common}) >= {above}L * ({sizes})"

@@ -19,6 +19,12 @@ from kithnet.plans.skew import lookup
 from kithnet.plans.staging import materialize
 
 
+def links_by(least: Fraction, common: str, sizes: str) -> str:
+    """SQL for whether two sets with these summed ``sizes`` link by ``common`` shingles."""
+    above, below = least.as_integer_ratio()
+    return f"{above + below}L * ({common}) >= {above}L * ({sizes})"
+
+
 def copy_classes(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, text_hash, size, representative, copies)`` for each document's set.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from kithnet.llm import jaccard, queries
+from kithnet.llm import crowds, jaccard, queries
 from tests.llm import brute_force
 from tests.llm.corpora import collected, documents, edited, odd_rows, prose, run_sql, table, tally
 
@@ -64,14 +66,53 @@ def test_every_boundary_gives_every_link(spark, boundary):
     assert min(row.jaccard for row in found) == 0.5
 
 
-def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    verified, verify = [], jaccard._SetJoin._verified
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """How many pairs each step verifies."""
+    counts, verify = [], jaccard._SetJoin._verified
 
     def counting(join, candidates):
-        verified.append(candidates.distinct().count())
+        counts.append(candidates.distinct().count())
         return verify(join, candidates)
 
     monkeypatch.setattr(jaccard._SetJoin, "_verified", counting)
+    return counts
+
+
+def product_pages(fields: np.ndarray) -> list[tuple]:
+    """One template of 200 words, filled in with each row of ``fields``."""
+    parts = [prose(at, 200 // fields.shape[1] - 1).split(" ", 5) for at in range(fields.shape[1])]
+    template = " ".join(" ".join([*part[:5], "value{}", part[5]]) for part in parts)
+    return [(n, template.format(*values)) for n, values in enumerate(fields)]
+
+
+def test_templated_pages_lose_no_link_and_cost_nearly_linear_work(spark, verified, monkeypatch):
+    met, meet = [], crowds.meetings
+    monkeypatch.setattr(crowds, "meetings", lambda *given: met.append(meet(*given)) or met[-1])
+    work = []
+    for size in (1000, 4000):
+        fields = np.random.default_rng(0).integers(8, size=(size, 10), dtype=np.int8)
+        docs = documents(spark, product_pages(fields))
+        result = collected(jaccard.similarity_groups(docs, 4, 0.85))
+        # Each differing field costs 4 of 197 shingles, so three are the most that a link allows.
+        links = np.argwhere(sum(column[:, None] != column for column in fields.T) <= 3)
+        expected = brute_force.components(set(range(size)), set(map(tuple, links.tolist())))
+        assert {row["doc_id"]: row["component_id"] for row in result} == expected
+        assert verified[-1] <= size + 10 * (len(links) - size) / 2
+        work.append((sum(verified[-2:]), met[-1].count()))
+    assert all(more <= 2.5**2 * fewer for step in pairwise(work) for fewer, more in zip(*step))
+
+
+@pytest.mark.parametrize("pairs_per_entry", [0, 8], ids=["split deeply", "split by cost"])
+def test_crowds_of_uneven_pages_give_every_link(skewed, monkeypatch, pairs_per_entry):
+    monkeypatch.setattr(crowds, "_PAIRS_PER_ENTRY", pairs_per_entry)
+    pages = product_pages(np.unique(np.random.default_rng(1).integers(3, size=(200, 10)), axis=0))
+    rows = [(n, edited(text, n, edits=n % 50 == 0) + " more" * (n % 4)) for n, text in pages]
+    pairs, _ = jaccard.similar_pairs(documents(skewed, rows), 4, 0.85)
+    assert sorted(row[:2] for row in pairs.collect()) == sorted(brute_force.links(rows, 4, "0.85"))
+
+
+def test_a_crowd_of_near_copies_is_verified_in_linear_work(spark, verified):
     rows = [(n, edited(prose(1, 200), n, edits=1)) for n in range(1500)]
     result = collected(jaccard.similarity_groups(documents(spark, rows)))
     assert {row["component_id"] for row in result} == {0}

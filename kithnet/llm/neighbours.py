@@ -11,6 +11,7 @@ vectors are padded with zeros, and other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.llm import arrays, tasks
-from kithnet.llm.routing import Router, fit_router
+from kithnet.llm.routing import Router, TwoLevelRouter, cell_keys, fit_router
+from kithnet.llm.shards import write_sharded
 from kithnet.plans.ranking import top_rows_per_group
 from kithnet.plans.staging import materialize, materialize_measured
 
@@ -40,41 +42,48 @@ _HITS = "query_id bigint, vec_id bigint, score double"
 class Index:
     """All usable vectors as ``(vec_id, embedding, cell)``, and how many each cell holds."""
 
-    router: Router
+    router: TwoLevelRouter
     rows: DataFrame
     cell_sizes: np.ndarray
 
     @property
     def dimensions(self) -> int:
-        return len(self.router.weights) - 1
+        return self.router.dimensions
 
 
 def build_index(vectors: DataFrame, max_sample: int = 16_000, cells: int | None = None) -> Index:
-    """Index every row of ``(vec_id, embedding)``, learning the cells from ``max_sample`` of them.
+    """Index every row of ``(vec_id, embedding)`` in about so many ``cells``.
 
-    By default there are about as many cells as a cell has vectors, if the sample allows it.
+    By default there are as many cells as a cell has vectors. The regions are learned from
+    ``max_sample`` vectors, and each region's cells from as many of its own, by an executor. It
+    takes 16 different sample vectors to learn a region or a cell, so ``max_sample`` must be at
+    least 16 times the square root of ``cells``, and a table of few different vectors gets fewer.
     """
     usable, found = materialize_measured(
         _usable(vectors), "vectors", n="count(*)", dimensions="ifnull(max(size(embedding)), 1)"
     )
-    dimensions = found["dimensions"]
-    # Copies would fill each other's neighbour lists, so the sample has none.
+    dimensions, cells = found["dimensions"], cells or max(round(found["n"] ** 0.5), 1)
+    if cells > (max_sample // _SAMPLE_PER_CELL) ** 2:
+        raise ValueError(f"a max_sample of {max_sample} is too small to learn {cells} cells")
+    # Copies would fill each other's neighbour lists, so the samples have none.
     sample = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding"), "embedding")
     sample = _matrix(sample.limit(max_sample).toArrow()["embedding"].combine_chunks(), dimensions)
-    most = len(sample) // _SAMPLE_PER_CELL
-    if most > 1:
-        graph = _neighbour_graph(usable, sample)
-        router = fit_router(sample, graph, min(cells or round(found["n"] ** 0.5), most))
-    else:
-        router = Router(1.0, np.zeros((dimensions + 1, 1)), np.zeros(1))
+    regions = _learn_cells(sample, cells, partial(_neighbour_graph, usable))
+    shared_regions = vectors.sparkSession.sparkContext.broadcast(regions)
 
+    def place(column: pa.Array) -> tasks.Columns:
+        return [shared_regions.value.home_cells(_matrix(column, dimensions))]
+
+    placed = materialize(tasks.annotate(usable, place, "region int", ["embedding"]), "regions")
+    router = _divide_regions(placed, regions, cells / max(found["n"], 1), max_sample)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 
-    def assign(column: pa.Array) -> tasks.Columns:
-        return [shared.value.home_cells(_matrix(column, dimensions))]
+    def assign(column: pa.Array, region: pa.Array) -> tasks.Columns:
+        return [shared.value.home_cells(_matrix(column, dimensions), region.to_numpy())]
 
-    rows = materialize(tasks.annotate(usable, assign, "cell int", ["embedding"]), "index")
-    return Index(router, rows, _count_by_cell(rows, router.cells))
+    assigned = tasks.annotate(placed, assign, "cell int", ["embedding", "region"])
+    rows = materialize(assigned.drop("region"), "index")
+    return Index(router, rows, _count_by(rows, "cell", router.cells))
 
 
 def search(
@@ -153,6 +162,44 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _learn_cells(
+    sample: np.ndarray, wanted: int, graph_of: Callable[[np.ndarray], np.ndarray]
+) -> Router:
+    if (cells := min(wanted, len(sample) // _SAMPLE_PER_CELL)) > 1:
+        return fit_router(sample, graph_of(sample), cells)
+    return Router(1.0, np.zeros((sample.shape[1] + 1, 1)), np.zeros(1))
+
+
+def _divide_regions(
+    placed: DataFrame, regions: Router, cells_per_vector: float, max_sample: int
+) -> TwoLevelRouter:
+    """Have tasks learn and store the cells of every region that has vectors for two or more."""
+    dimensions = len(regions.weights) - 1
+    wanted = np.rint(_count_by(placed, "region", regions.cells) * cells_per_vector).astype(int)
+    large = placed.where(F.lit(wanted)[F.col("region")] > 1).select("region", "embedding")
+    large = materialize(large.distinct(), "large")
+    shares = max_sample / np.maximum(_count_by(large, "region", regions.cells), 1)
+    drawn = large.withColumn("draw", F.shiftrightunsigned(F.xxhash64("embedding"), 11) / 2**53)
+    drawn = drawn.where(F.col("draw") < F.lit(shares)[F.col("region")])
+
+    def learn(group: pa.RecordBatch) -> tasks.Columns:
+        region = group["region"][0].as_py()
+        sample = _matrix(group.sort_by("draw")["embedding"][:max_sample], dimensions)
+        rows = _learn_cells(sample, wanted[region], _graph_in_task).to_rows()
+        return np.full(len(rows), region), cell_keys(region, len(rows)).view(np.int64), list(rows)
+
+    learned = tasks.map_groups(drawn, "region", learn, "region int, key bigint, row array<double>")
+    learned = materialize(learned, "routers")
+    cells = _count_by(learned, "region", regions.cells)
+    stored = write_sharded(learned.drop("region"), int(cells.sum()), regions.to_rows().shape[1])
+    return TwoLevelRouter(regions, arrays.bounds_of(np.maximum(cells, 1)), stored)
+
+
+def _graph_in_task(sample: np.ndarray) -> np.ndarray:
+    everyone = np.arange(len(sample))
+    return _nearest(everyone, sample, everyone, sample, _GRAPH_DEGREE)[1].reshape(len(sample), -1)
+
+
 def _neighbour_graph(vectors: DataFrame, sample: np.ndarray) -> np.ndarray:
     """The nearest other sample vectors of each one, as rows of their numbers."""
     spark = vectors.sparkSession
@@ -170,16 +217,17 @@ def _neighbour_graph(vectors: DataFrame, sample: np.ndarray) -> np.ndarray:
 
 
 def _route(
-    router: Router, column: pa.Array, sizes: np.ndarray, k: int, probes: int
+    router: TwoLevelRouter, column: pa.Array, sizes: np.ndarray, k: int, probes: int
 ) -> tasks.Columns:
     """Each query's first cells, which hold over ``k`` vectors if any can, and its later ones."""
-    ranked = router.ranked_cells(_matrix(column, len(router.weights) - 1))
-    turn, seen_before = np.arange(router.cells), np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-    first = (turn < min(probes, _FIRST_PROBES)) | (seen_before <= k)
-    return [
-        arrays.to_lists(ranked[chosen], arrays.bounds_of(chosen.sum(1)))
-        for chosen in (first, ~first & (turn < probes))
-    ]
+    turn, step, blocks = np.arange(router.cells), 1 + _SCORES_AT_ONCE // router.cells, []
+    for at in range(0, len(column), step):
+        ranked = router.ranked_cells(_matrix(column[at : at + step], router.dimensions))
+        seen_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+        first = (turn < min(probes, _FIRST_PROBES)) | (seen_before <= k)
+        both = first, ~first & (turn < probes)
+        blocks.append([arrays.to_lists(ranked[own], arrays.bounds_of(own.sum(1))) for own in both])
+    return [pa.concat_arrays(lists) for lists in zip(*blocks)]
 
 
 def _probe(index: Index, visits: DataFrame, k: int) -> DataFrame:
@@ -206,7 +254,7 @@ def _probe(index: Index, visits: DataFrame, k: int) -> DataFrame:
 
     counts = {
         "row_block": blocks(index.cell_sizes),
-        "query_block": blocks(_count_by_cell(visits, index.router.cells)),
+        "query_block": blocks(_count_by(visits, "cell", index.router.cells)),
     }
     tiles = tiled(visits, "query_block", "row_block")
     return tiles.cogroup(tiled(index.rows, "row_block", "query_block")).applyInArrow(rank, _HITS)
@@ -260,9 +308,9 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_rows_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _count_by_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counts = dict(rows.groupBy("cell").count().collect())
-    return np.array([counts.get(cell, 0) for cell in range(cells)], np.int64)
+def _count_by(rows: DataFrame, column: str, values: int) -> np.ndarray:
+    counts = dict(rows.groupBy(column).count().collect())
+    return np.array([counts.get(value, 0) for value in range(values)], np.int64)
 
 
 def _matrix(column: pa.ListArray, dimensions: int) -> np.ndarray:

@@ -2,19 +2,25 @@
 
 This follows Dong, Indyk, Razenshteyn and Wagner, "Learning Space Partitions for Nearest Neighbor
 Search" (2020): the graph is cut into balanced parts, and a classifier learns to extend the cut
-from the sample to any vector.
+from the sample to any vector. A sample of bounded size supports only so many parts, so each of
+these *regions* is cut again, by a classifier of its own, into as many cells as its size calls for.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from kithnet.llm import arrays
+from kithnet.llm.shards import ShardedTable
 
 IMBALANCE = 0.1
 
+# A region's classifier never saw the vectors outside it, so this much of its belief is spread out.
+_DOUBT = 0.1
+
 _REFINEMENTS = 24
 _TRAINING_STEPS, _BATCH, _LEARNING_RATE = 400, 512, 0.05
 
@@ -34,10 +40,67 @@ class Router:
     def home_cells(self, vectors: np.ndarray) -> np.ndarray:
         return (_lifted(vectors, self.radius) @ self.weights + self.biases).argmax(1)
 
+    def log_probabilities(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, how likely each cell is to hold its neighbours."""
+        logits = _directions(queries) @ self.weights[:-1] + self.biases
+        return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+    def to_rows(self) -> np.ndarray:
+        """A row of numbers for each cell."""
+        return np.column_stack([np.full(self.cells, self.radius), self.biases, self.weights.T])
+
+    @classmethod
+    def from_rows(cls, rows: np.ndarray) -> Router:
+        return cls(rows[0, 0], rows[:, 2:].T, rows[:, 1])
+
+
+@dataclass(frozen=True)
+class TwoLevelRouter:
+    """A router to ``regions``, and the rows of each region's own router under :func:`cell_keys`.
+
+    Region ``r`` has the cells ``bounds[r]:bounds[r + 1]``.
+    """
+
+    regions: Router
+    bounds: np.ndarray
+    rows: ShardedTable
+
+    @property
+    def cells(self) -> int:
+        return int(self.bounds[-1])
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.regions.weights) - 1
+
+    def home_cells(self, vectors: np.ndarray, region: np.ndarray) -> np.ndarray:
+        cells = self.bounds[region]
+        for number in self._inner.keys() & set(region.tolist()):
+            cells[region == number] += self._inner[number].home_cells(vectors[region == number])
+        return cells
+
     def ranked_cells(self, queries: np.ndarray) -> np.ndarray:
         """All cells for each query, the likeliest to hold its neighbours first."""
-        logits = _directions(queries) @ self.weights[:-1] + self.biases
-        return np.argsort(-logits, axis=1, kind="stable")
+        scores = np.repeat(self.regions.log_probabilities(queries), np.diff(self.bounds), axis=1)
+        for number, inner in self._inner.items():
+            within = (1 - _DOUBT) * np.exp(inner.log_probabilities(queries)) + _DOUBT / inner.cells
+            scores[:, self.bounds[number] : self.bounds[number + 1]] += np.log(within)
+        return np.argsort(-scores, axis=1, kind="stable")
+
+    def __reduce__(self):
+        return TwoLevelRouter, (self.regions, self.bounds, self.rows)
+
+    @cached_property
+    def _inner(self) -> dict[int, Router]:
+        return {
+            number: Router.from_rows(self.rows.get(cell_keys(number, cells)))
+            for number, cells in enumerate(np.diff(self.bounds).tolist())
+            if cells > 1
+        }
+
+
+def cell_keys(region: int, cells: int) -> np.ndarray:
+    return arrays.mix(np.arange(cells, dtype=np.uint64) + (region << 32))
 
 
 def balanced_partition(points: np.ndarray, neighbours: np.ndarray, parts: int) -> np.ndarray:

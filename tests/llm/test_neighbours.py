@@ -60,6 +60,22 @@ def test_clustered_vectors_of_many_lengths_need_few_probes(spark):
     assert recall(ranked(neighbours.search(index, asking, k=10)), vectors, 10) >= 0.9
 
 
+def test_a_second_level_gives_more_cells_than_one_sample_can(spark):
+    rng = np.random.default_rng(2)
+    points = np.repeat(clustered(1200), 25, axis=0) + 0.03 * rng.normal(size=(30_000, 16))
+    vectors = dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    rows = frame(spark, list(vectors.items()))
+    index = neighbours.build_index(rows, max_sample=640, cells=1200)
+    assert index.router.regions.cells == 40 and np.count_nonzero(index.cell_sizes) > 1000
+    assert index.cell_sizes.sum() == 30_000
+    asking = rows.where("vec_id % 199 = 0")
+    probes = neighbours.probes_for_recall(index, asking, 10, 0.95)
+    assert probes <= index.router.cells / 20
+    assert recall(ranked(neighbours.search(index, asking, 10, probes=probes)), vectors, 10) >= 0.9
+    with pytest.raises(ValueError, match="too small"):
+        neighbours.build_index(rows, max_sample=500, cells=1200)
+
+
 def test_a_cell_full_of_copies_is_split_into_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_BLOCK_BYTES", 8 * 16 * 40)
     points = clustered(600)

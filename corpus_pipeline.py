@@ -1,9 +1,7 @@
 """From raw documents to training tokens: detoxify, deduplicate, redact, mix and encode.
 
 Every stage takes all that the one before it kept, and all but the last return the columns that
-they were given. Null and empty texts are never toxic, duplicates or personal; they have size 0 in
-the mix and no tokens. Rows that are equal in ``doc_id`` and ``text`` leave deduplication as one.
-Other columns pass through whatever their names, and an empty table stays empty.
+they were given. Other columns pass through whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -13,11 +11,16 @@ from pyspark.sql import functions as F
 
 from kithnet.llm import bpe, jaccard, mixing, pii, toxicity
 from kithnet.llm.queries import multilingual_tokenizer, read_table
+from kithnet.plans.skew import spare_name
 from kithnet.plans.staging import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.7 or more, learning from the folder's labelled documents."""
+    """Drop the documents that score 0.7 or more, learning from the folder's labelled documents.
+
+    A very long text is read whole, and one insult anywhere in it is enough. Null and empty texts
+    stay, and repeated rows stay or go together.
+    """
     labelled = read_table(spark, sf_dir, "documents")
     model = toxicity.fit_toxicity_model(labelled, read_table(spark, sf_dir, "labels"))
     scored = toxicity.score_toxicity(_shielded(docs), model, threshold=0.7)
@@ -25,12 +28,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80% or more of its five-word shingles.
+
+    A very long text is compared by all its shingles. Null and wordless texts duplicate nothing,
+    but rows that are equal in ``doc_id`` and ``text`` leave as one.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date."""
+    """Replace personal data by marks such as ``[EMAIL]``, and bring ``n_chars`` up to date.
+
+    A span goes from a probability of 0.5 up. A very long text is searched to its end, null and
+    empty texts stay as they are, and repeated rows are rewritten alike.
+    """
     redacted = _restored(pii.redact_pii(_shielded(docs), pii.fit_span_classifier(docs)))
     if "n_chars" not in docs.columns:
         return redacted
@@ -38,17 +49,27 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document 0 to 3 times, so that the sources weigh 1, 2, 3, 1, ... in words."""
+    """Repeat each document 0 to 3 times, so that the sources weigh 1, 2, 3, 1, ... in words.
+
+    A very long text is taken whole or not at all, and null and empty texts have size 0. Null is
+    a source of its own, and repeated rows get equally many copies.
+    """
     shielded = _shielded(docs, "doc_id", "source")
     planned = mixing.plan_mix(shielded, mixing.cycled_weights(docs), share=1.0, max_epochs=3)
     return _restored(mixing.repeat_documents(planned))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``, and tell if they decode to it."""
-    encoded = bpe.round_trip(docs, multilingual_tokenizer())
+    """Replace each text by ``token_ids``, ``n_tokens`` and whether they decode to it, ``lossless``.
+
+    An input column with one of these three names stays, with underscores added to its name. A
+    very long text is encoded whole, null and empty texts have no tokens, and repeated rows agree.
+    """
+    added = ["token_ids", "n_tokens", "lossless"]
+    shielded = _shielded(docs.withColumnsRenamed({name: spare_name(docs, name) for name in added}))
+    encoded = bpe.round_trip(shielded, multilingual_tokenizer())
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumn("lossless", lossless).drop("text", "decoded")
+    return encoded.withColumn("lossless", lossless).select("row.*", *added).drop("text")
 
 
 STAGES = [

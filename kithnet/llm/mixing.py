@@ -51,7 +51,7 @@ def plan_mix(
     ``weights`` is ``(source, weight)``; a source without a positive weight is left out of the
     mix. Null is a source of its own. Null and empty texts have size 0. Rows equal in source,
     ``doc_id`` (null or not) and text all count and get the same number of copies, as one large
-    document would. An empty table gives an empty one.
+    document would. A very long text is counted whole and never cut. An empty table stays empty.
     """
     if share < 0 or max_epochs <= 0:
         raise ValueError("share can't be negative and max_epochs must be positive")

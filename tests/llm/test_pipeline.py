@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from kithnet.llm import pii, toxicity
+from kithnet.llm.logistic import logit, sigmoid
 from kithnet.llm.queries import multilingual_tokenizer
 from kithnet.plans.staging import materialize
 from tests.llm.corpora import collected, documents, edited, odd_rows, prose, tally
 
 # Columns of the input that are named like the operators' results.
-RESULT_NAMES = ["score", "predicted", "size", "copies", "epoch", "target"]
+RESULT_NAMES = ["score", "predicted", "size", "copies", "epoch", "target", "decoded"]
+TOKEN_NAMES = ["token_ids", "n_tokens", "lossless"]
+
+LONG = 40_000
 
 
 def write_folder(spark, folder, rows: list[tuple]) -> str:
     sourced = [(*row, [None, "a", "b"][at % 3], None) for at, row in enumerate(rows)]
     docs = documents(spark, sourced, "source string, n_chars bigint")
-    docs = docs.selectExpr("*", *(f"'own' AS {name}" for name in RESULT_NAMES))
+    docs = docs.selectExpr("*", *(f"'own' AS {name}" for name in RESULT_NAMES + TOKEN_NAMES))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = docs.where("doc_id BETWEEN 100 AND 299")
     labels.selectExpr("doc_id", "int(text LIKE '%idiot%') AS toxic").write.parquet(
@@ -33,6 +39,15 @@ def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
         (401, prose(401, 200)),
         (402, edited(prose(401, 200), seed=1, edits=2)),
         (403, f"{prose(403, 30)} jo@example.com"),
+        (404, f"{prose(404, LONG)} 1d10t"),
+        (405, f"{prose(405, LONG)} jo@example.com"),
+        # Only the second half tells this text from the one before it.
+        (406, f"{prose(405, LONG // 2)} {prose(406, LONG // 2)}"),
+        # These share exactly 80 and 79 of 100 shingles with the text before them.
+        (407, prose(407, 104)),
+        (408, prose(407, 84)),
+        (409, prose(409, 104)),
+        (410, prose(409, 83)),
     ]
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), rows)
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
@@ -47,18 +62,18 @@ def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
 
 def test_only_toxic_documents_go(stages):
     gone = tally(stages["input"], "doc_id") - tally(stages["toxicity"], "doc_id")
-    assert gone == {(doc_id,): 1 for doc_id in [*range(100, 300, 5), 400]}
+    assert gone == {(doc_id,): 1 for doc_id in [*range(100, 300, 5), 400, 404]}
 
 
 def test_one_document_of_each_group_stays(stages):
     gone = tally(stages["toxicity"], "doc_id") - tally(stages["near_duplicates"], "doc_id")
-    assert gone == {(5,): 1, (7,): 2, (402,): 1, (2**63 - 1,): 1}
+    assert gone == {(5,): 1, (7,): 2, (402,): 1, (408,): 1, (2**63 - 1,): 1}
 
 
 def test_only_personal_data_is_rewritten(stages):
     after = stages["personal_data"]
     changed = tally(after, "doc_id", "text") - tally(stages["near_duplicates"], "doc_id", "text")
-    assert changed == {(403, f"{prose(403, 30)} [EMAIL]"): 1}
+    assert changed == {(n, f"{prose(n, size)} [EMAIL]"): 1 for n, size in ((403, 30), (405, LONG))}
     assert all(row["n_chars"] == len(row["text"]) for row in after if row["text"] is not None)
 
 
@@ -76,5 +91,35 @@ def test_the_tokens_decode_to_the_mix(stages):
     assert all(row["lossless"] for row in decoded)
 
 
+def test_columns_named_like_the_tokens_stay_under_longer_names(stages):
+    assert all(row[f"{name}_"] == "own" for row in stages["tokens"] for name in TOKEN_NAMES)
+
+
+def test_a_score_at_the_threshold_is_toxic(spark, tmp_path, monkeypatch):
+    docs, folder = documents(spark, [(1, "text")]), write_folder(spark, tmp_path, [])
+    model = toxicity.fit_toxicity_model(docs, docs.selectExpr("doc_id", "NULL AS toxic"))
+    monkeypatch.setattr(toxicity, "fit_toxicity_model", lambda docs, labels: model)
+    nearby = logit(0.7) + np.arange(-8, 8) * 2.0**-53
+    for margin, kept in ((0, 0), (-1e-9, 1)):
+        model.weights[0] = nearby[sigmoid(nearby) == 0.7][0] + margin
+        assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == kept
+
+
+@pytest.mark.parametrize(("margin", "expected"), [(0, "at [ID_NUMBER]"), (-1e-9, "at 12345678")])
+def test_a_span_at_the_threshold_is_redacted(spark, monkeypatch, margin, expected):
+    docs = documents(spark, [(1, "at 12345678")])
+    classifier = pii.fit_span_classifier(docs)
+    classifier.weights[min(classifier.weights)] = margin - logit(pii.PRIOR)
+    monkeypatch.setattr(pii, "fit_span_classifier", lambda docs: classifier)
+    assert corpus_pipeline.redact_personal_data(spark, docs, "").first().text == expected
+
+
+def test_a_target_of_exactly_three_epochs_is_met(spark):
+    # Of 60 words, weights 1, 2 and 3 ask for 10, 20 and 30: none of "a", and thrice all of "c".
+    rows = [(1, prose(1, 30), "a"), (2, prose(2, 20), "b"), (3, prose(3, 10), "c")]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows, "source string"), "")
+    assert tally(collected(mixed), "doc_id") == {(2,): 1, (3,): 3}
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).count() == 0

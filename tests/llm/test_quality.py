@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from itertools import pairwise
+from statistics import mean
+
 import pytest
 
 from kithnet.llm import quality, queries
@@ -52,6 +58,27 @@ def test_text_unlike_the_trusted_is_rejected_at_any_length(spark):
     assert {doc_id for doc_id, row in result.items() if not row["kept"]} == set(range(200, 220))
 
 
+def test_ratios_and_verdicts_equal_their_plain_statement(spark):
+    def grams(text: str) -> list:
+        tokens = re.findall(r"\w+|#+", text)
+        return tokens + [(a, b) if a != b else "stammer" for a, b in pairwise(tokens)]
+
+    # So few different n-grams don't collide in so many buckets.
+    texts = [prose(n, 15 + n, ["a", "b"] if n % 3 else ["a", "#"]) for n in range(40)]
+    docs = documents(spark, enumerate(texts))
+    raw, trusted = (Counter(g for text in own for g in grams(text)) for own in (texts, texts[1::3]))
+    scale = trusted.total() / raw.total()
+    expected = [
+        mean(math.log((trusted[gram] + 5) / (scale * raw[gram] + 5)) for gram in grams(text))
+        for text in texts
+    ]
+    ratios = quality.fit_ratios(docs, docs.where("doc_id % 3 = 1"), buckets=2**22)
+    result = by_id(quality.assess_quality(docs, quality.QualityModel(ratios, mean(expected))))
+    for n, ratio in enumerate(expected):
+        assert result[n]["log_ratio"] == pytest.approx(ratio)
+        assert result[n]["kept"] == (ratio >= mean(expected) and not quality_measures(texts[n])[-1])
+
+
 def test_held_out_labels_are_predicted(spark, medium_dir):
     docs = queries.read_table(spark, medium_dir, "documents")
     labels = queries.read_table(spark, medium_dir, "labels").where("doc_id % 2 = 0")

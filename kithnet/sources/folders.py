@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -63,12 +63,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def write_blocks(self, blocks: Iterable[bytes]) -> None:
-        """Make this path a file of the ``blocks`` in order, unless something is there."""
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a file with this ``content``, unless something is there."""
         stream = self._fs.create(self._path, False)
         try:
-            for block in blocks:
-                stream.write(block)
+            stream.write(content)
         finally:
             stream.close()
 

@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from kithnet.errors import KithnetError
-from kithnet.jobs import accounts, loads, reports
+from kithnet.jobs import accounts, loads, publications, reports
 from kithnet.queries.catalog import QUERIES
 from kithnet.session import build_session
 from kithnet.sources.exports import TextOptions
@@ -43,6 +43,8 @@ ARGUMENTS = {
     "links_table": {"help": "Parquet table of list entries"},
     "profiles_table": {"help": "Parquet table of profiles"},
     "audit_path": {"help": "folder for the rejected lines and the counts of what was removed"},
+    "alias_path": {"help": "folder for the table from ids to aliases, outside the release"},
+    "secret": {"help": "what shuffles the aliases; @FILE reads it from a file"},
     "stage_path": {"help": "folder of the intermediate result"},
     "output_path": {"help": "folder to write"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -52,6 +54,7 @@ ARGUMENTS = {
     "--drop-unknown": {"action": "store_true", "help": "skip users with no friend of known age"},
     "--as-of-year": {"type": int, "help": "year to count ages in (default: the current one)"},
     "--stop-after": {"type": int, "help": "stop when this many reports have been written"},
+    "--shards": {"type": int, "default": 16, "help": "number of shards (default: 16)"},
     "-k": {"type": int, "default": 10, "help": "number of places (default: 10)"},
 }
 
@@ -132,6 +135,18 @@ COMMANDS = {
         ("links_table", "profiles_table", "output_path"),
         (),
     ),
+    "release": Command(
+        publications.release_network,
+        "publish the network under aliases, with rare profiles hidden",
+        ("links_table", "profiles_table", "output_path", "alias_path", "secret"),
+        ("--as-of-year",),
+    ),
+    "shard": Command(
+        publications.shard_network,
+        "store the friend lists in evenly loaded shards that keep friends together",
+        ("links_table", "output_path"),
+        ("--shards",),
+    ),
     "query": Command(
         save_query, "save any query's result as Parquet", ("name", "data_dir", "output_path"), ()
     ),
@@ -155,7 +170,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kithnet", description="Reports on friend lists.")
+    parser = argparse.ArgumentParser(
+        prog="kithnet", description="Reports on friend lists.", fromfile_prefix_chars="@"
+    )
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, command in COMMANDS.items():
         job = jobs.add_parser(name, help=command.summary, description=command.summary)

@@ -27,3 +27,7 @@ class NotConvergedError(KithnetError):
 
 class ErasureError(KithnetError):
     """Rewritten files still name an erased account, so they were not published."""
+
+
+class UnsafeReleaseError(KithnetError):
+    """A release would give away who its users are, so it was not published."""

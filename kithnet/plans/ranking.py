@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithnet.plans.staging import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -24,3 +26,16 @@ def top_rows_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: i
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {k}")
+
+
+def with_totals_before(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``before``, the sum of the integer ``amount`` over all earlier rows of a total ``order``.
+
+    Each task sums up a range of the order, and only the ranges' totals meet in one place.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    totals = ranged.groupBy("range").agg(F.expr(f"sum({amount}) AS total"))
+    offsets = totals.selectExpr("range", "sum(total) OVER (ORDER BY range) - total AS before")
+    within = f"sum({amount}) OVER (PARTITION BY range ORDER BY {', '.join(order)}) - ({amount})"
+    return ranged.join(offsets, "range").selectExpr(*rows.columns, f"before + {within} AS before")

@@ -15,6 +15,7 @@ from kithnet.queries import (
     merges,
     models,
     network,
+    publications,
     reports,
     requests,
     streams,
@@ -30,6 +31,7 @@ TOPICS = (
     network,
     merges,
     accounts,
+    publications,
     streams,
     traversals,
     models,

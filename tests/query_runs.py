@@ -45,8 +45,11 @@ class Network:
     def select(self, what):
         return rows_of(run_sql(self._data_dir, with_terms(f"SELECT {what}", FRIENDS)))
 
+    def table(self, name):
+        return self._results[name].result()
+
     def result(self, name):
-        return rows_of(self._results[name].result())
+        return rows_of(self.table(name))
 
 
 def selected_names(request) -> list[str]:

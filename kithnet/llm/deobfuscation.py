@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,8 @@ _SPACED = 0.7
 # Taking a digit or symbol at face value, between two letters or at the edge of a word.
 _LITERAL_INSIDE, _LITERAL_AT_EDGE = 9.0, 3.0
 
-_REMEMBERED_STRETCHES = 200_000
+# These only save work: no reading depends on them. The second is a prime.
+_REMEMBERED_STRETCHES, _REMEMBERED_GRAMS = 200_000, 1_000_003
 
 
 @dataclass
@@ -210,8 +211,22 @@ def _word_grams(symbols: np.ndarray) -> np.ndarray:
 
 
 def _spelling_costs(spelling: KneserNey, grams: np.ndarray) -> np.ndarray:
-    distinct, at = np.unique(grams, return_inverse=True)
-    return -np.log(spelling.probabilities(_spelled_out(distinct)))[at]
+    known, known_costs = _remembered_costs(spelling)
+    costs = known_costs[grams % _REMEMBERED_GRAMS]
+    missing = known[grams % _REMEMBERED_GRAMS] != grams
+    if missing.any():
+        new, same = np.unique(grams[missing], return_inverse=True)
+        new_costs = -np.log(spelling.probabilities(_spelled_out(new)))
+        slots, kept = np.unique(new % _REMEMBERED_GRAMS, return_index=True)
+        known[slots], known_costs[slots] = new[kept], new_costs[kept]
+        costs[missing] = new_costs[same]
+    return costs
+
+
+@lru_cache(maxsize=1)
+def _remembered_costs(spelling: KneserNey) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that was last priced in each slot, and its cost."""
+    return np.full(_REMEMBERED_GRAMS, -1), np.zeros(_REMEMBERED_GRAMS)
 
 
 def _spelled_out(grams: np.ndarray) -> np.ndarray:

@@ -41,14 +41,15 @@ class KneserNey:
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """The probability of each row's last character after its others."""
-        found, at = np.full(len(grams), 1 / ALPHABET_SIZE), np.arange(len(grams))
-        for width, discount in enumerate(self.discounts, 1):
-            keys, contexts = _keys(grams[at, -width:], np.full(1, self.seed))
-            # A context that was never seen is the end of no longer one either.
-            seen, known = self.entries.find(contexts)
-            at, (totals, followers) = at[seen], known.T
-            own = np.maximum(self.entries.get(keys[seen])[:, 0] - discount, 0)
-            found[at] = (own + discount * followers * found[at]) / totals
+        seed, order = np.full(1, self.seed), len(self.discounts)
+        keys = np.array([_keys(grams[:, -width:], seed) for width in range(1, order + 1)])
+        # All orders are looked up at once, and the short n-grams that many rows share only once.
+        same, first = arrays.group_numbers(keys.ravel())
+        counts, followers = self.entries.get(keys.ravel()[first]).T
+        found = np.full(len(grams), 1 / ALPHABET_SIZE)
+        for (gram, context), discount in zip(same.reshape(keys.shape), self.discounts):
+            mass = np.maximum(counts[gram] - discount, 0) + discount * followers[context] * found
+            np.divide(mass, counts[context], out=found, where=counts[context] > 0)
         return found
 
 

@@ -30,6 +30,9 @@ from kithnet.sources.folders import Folder, unused_name
 
 NUMBERS_PER_SHARD = 1_000_000
 
+# More shards are written sooner but searched more slowly, so only size can call for more.
+_SHARDS_FOR_SPEED = 16
+
 _PACKED = "shard bigint, content binary"
 
 
@@ -71,7 +74,8 @@ def write_sharded(rows: DataFrame, at_most: int, width: int | None = None) -> Sh
     """
     spark, values = rows.sparkSession, [name for name in rows.columns if name != "key"]
     width = width or len(values)
-    bits = (tasks.group_count(spark, at_most * width, NUMBERS_PER_SHARD) - 1).bit_length()
+    writers = min(tasks.group_count(spark, at_most * width, NUMBERS_PER_SHARD), _SHARDS_FOR_SPEED)
+    bits = max(at_most * width // NUMBERS_PER_SHARD, writers - 1).bit_length()
     folder = Folder(spark, scratch_path(spark, "shards"))
     shard = F.shiftright(F.shiftrightunsigned("key", 1), 63 - bits)
     pack = partial(_pack, bits=bits, values=values)

@@ -42,7 +42,9 @@ def test_colliding_fingerprints_and_small_portions_change_no_count(spark, monkey
     )
 
 
-@pytest.mark.parametrize("rows", [mixed_rows(), []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [mixed_rows(), [(1, "a b", "en"), (2, "?", "de")], []], ids=["odd", "all rare", "empty"]
+)
 def test_collocations_equal_brute_force(skewed, rows):
     docs = documents(skewed, rows, "lang string").selectExpr("*", "1 AS block", "2 AS phrase")
     found = collocations.mine_collocations(docs, max_words=4, min_count=3, k=40)

@@ -19,7 +19,8 @@ def mixed_rows() -> list[tuple]:
     rows = [(n, f"{prose(n, 80)} {edges}{'ab'[n % 2]}") for n in range(20, 90)] + odd_rows()
     sources = [None, "", "web", "\U00010000", "￿"]
     rows = [(*row, [None, "en", ""][at % 3], sources[at % 5]) for at, row in enumerate(rows)]
-    return rows + [(95, "12 34", "en", "digits"), (96, "few", "xx", "a"), (97, None, "xx", "b")]
+    rows += [(95, "12 34", "en", "digits"), (96, "few", "xx", "a"), (97, None, "xx", "b")]
+    return rows + [(98, "1", "no terms", "a")]
 
 
 def test_each_level_keeps_the_prefixes_of_enough_distinct_documents(spark):

@@ -1,6 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Text operators take a DataFrame with ``text`` and, where documents are compared, an integer
-``doc_id``. They return every input row with all its columns and their own added; an input column
-named like an added one is replaced. Nothing else in the library depends on this package.
+``doc_id``. Those that judge documents return every input row with all its columns and their own
+added; an input column named like an added one is replaced. The source audit and the collocations
+are reports on the whole corpus. Nothing else in the library depends on this package.
 """

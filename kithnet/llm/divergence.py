@@ -26,7 +26,7 @@ from kithnet.plans.staging import materialize
 SCALE = 1_000_000_000
 
 # A task compares two tiles of about so many sources on a slice of about so many terms.
-_SOURCES_PER_TILE, _TERMS_PER_SLICE = 64, 4096
+_SOURCES_PER_TILE, _TERMS_PER_SLICE = 64, 256
 _GROUP = ["lang", "source"]
 
 

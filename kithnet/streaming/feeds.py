@@ -25,6 +25,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# In a subquery, uuid() and rand() would keep their seed from batch to batch.
+_RANDOM_MARK = "xxhash64(java_method('java.util.UUID', 'randomUUID'))"
+
 _starting = Lock()
 
 
@@ -47,14 +50,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, for :func:`start_batches`.
 
     On a stream, ``dropDuplicates`` sends every copy of a row to the same task, whereas an
-    aggregation merges copies before its shuffle. A row is new if all its copies carry one batch
-    time, which Spark logs with the batch and so repeats after a restart.
+    aggregation merges copies before its shuffle. Each batch marks its rows with a random 64-bit
+    number, and a row is new if all its copies carry one mark; no clock is consulted. A batch that
+    is run again starts from the state before it, so its new mark finds the same rows.
     """
-    time, is_new = spare_name(stream, "batch_time"), spare_name(stream, "is_new")
+    # As a subquery, the mark is drawn once for all the batch's tasks and their retries.
+    drawn = stream.sparkSession.range(1, numPartitions=1).selectExpr(_RANDOM_MARK).scalar()
+    mark, is_new = spare_name(stream, "batch_mark"), spare_name(stream, "is_new")
     return (
-        stream.withColumn(time, F.current_timestamp())
+        stream.withColumn(mark, drawn)
         .groupBy(*stream.columns)
-        .agg((F.min(time) == F.max(time)).alias(is_new))
+        .agg((F.min(mark) == F.max(mark)).alias(is_new))
         .where(is_new)
         .drop(is_new)
     )

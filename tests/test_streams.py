@@ -1,5 +1,6 @@
 """Streams and stored tables don't depend on batch boundaries, arrival order or crashes."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 from pathlib import Path
@@ -15,7 +16,13 @@ from kithnet.queries.catalog import DEFINITIONS
 from kithnet.queries.sql_terms import ENTRIES, MERGED_ENTRIES, with_terms
 from kithnet.sources.folders import Folder
 from kithnet.streaming import activity, answers, confirmations, export_counts, upkeep
-from kithnet.streaming.feeds import STATE_ON_DISK, read_feed, read_text_feed
+from kithnet.streaming.feeds import (
+    STATE_ON_DISK,
+    first_arrivals,
+    read_feed,
+    read_text_feed,
+    start_batches,
+)
 from tests import odd_network
 from tests.helpers import arrow_table, frame, rows_of, run_sql, write_lines
 from tests.query_runs import selected_names
@@ -152,6 +159,34 @@ def test_state_is_kept_on_disk_without_changing_the_session(name, crashed_and_re
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
 
 
+def test_a_repeat_is_not_new_in_a_batch_of_the_same_millisecond(spark, tmp_path):
+    batches = []
+
+    def apply(number, rows):
+        batches.append((number, rows_of(rows)))
+        if len(batches) == 2:
+            raise RuntimeError("simulated crash")
+
+    def run():
+        lines = read_text_feed(spark, str(tmp_path / "inbox")).select("line_text")
+        start_batches(first_arrivals(lines), str(tmp_path), apply, 2).awaitTermination()
+
+    write_lines(tmp_path / "inbox" / "0.txt", "aab")
+    run()
+    write_lines(tmp_path / "inbox" / "1.txt", "bcc")
+    write_lines(tmp_path / "inbox" / "2.txt", "cd")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        run()
+
+    # Log the first batch's time for the second one too, as a stopped clock would.
+    log, time = tmp_path / "checkpoint" / "offsets", re.compile(r'"batchTimestampMs":\d+')
+    (first_time,) = time.findall((log / "0").read_text())
+    (log / "1").write_text(time.sub(first_time, (log / "1").read_text()))
+    (log / ".1.crc").unlink(missing_ok=True)
+    run()
+    assert batches == [(1, [("a",), ("b",)]), *2 * [(2, [("c",), ("d",)])]]
+
+
 def test_profile_changes_merge_in_any_order_and_twice(spark, odd_dir, tmp_path):
     newest_first = sorted(TABLES["profile_changes"], key=lambda row: row[-1], reverse=True)
     for rows in (newest_first[:40], newest_first[40:], newest_first):

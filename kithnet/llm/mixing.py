@@ -53,14 +53,48 @@ def plan_mix(
     ``doc_id`` (null or not) and text all count and get the same number of copies, as one large
     document would. A very long text is counted whole and never cut. An empty table stays empty.
     """
+    size, draw = _size_and_draw(seed)
+    sizes = docs.select("source", size.alias("size"), draw.alias("draw"))
+    _, sources = _plan_sources(sizes, weights, share, max_epochs)
+    return _with_copies(docs, sources, size, draw)
+
+
+def mix_manifest(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3, seed: int = 0
+) -> DataFrame:
+    """The rows of :func:`plan_mix` with only ``doc_id`` and ``source`` of the input's columns.
+
+    That is enough for a loader that fetches texts by id, and it reads every text only once.
+    """
+    size, draw = _size_and_draw(seed)
+    sizes = docs.select("doc_id", "source", size.alias("size"), draw.alias("draw"))
+    sizes, sources = _plan_sources(sizes, weights, share, max_epochs)
+    return _with_copies(sizes, sources, F.col("size"), F.col("draw")).drop("draw")
+
+
+def repeat_documents(planned: DataFrame) -> DataFrame:
+    """Each row of :func:`plan_mix` as often as its ``copies`` say, with an ``epoch`` from 1."""
+    return planned.where("copies > 0").withColumn("epoch", F.expr("explode(sequence(1, copies))"))
+
+
+def _size_and_draw(seed: int) -> tuple[Column, Column]:
+    """A document's number of words, and its place in the seeded order."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+    return size, F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
+
+
+def _plan_sources(
+    sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float
+) -> tuple[DataFrame, DataFrame]:
+    """Save the documents' ``sizes``, and find each source's target, whole epochs and cut."""
     if share < 0 or max_epochs <= 0:
         raise ValueError("share can't be negative and max_epochs must be positive")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS)
-    sizes = docs.select(F.expr(f"{_SOURCE_KEY} AS key"), size.alias("size"), draw.alias("draw"))
     sizes = materialize(sizes, "sizes")
-    sources = _with_cuts(_water_fill(sizes, weights, share, max_epochs), sizes)
+    keyed = sizes.selectExpr(f"{_SOURCE_KEY} AS key", "size", "draw")
+    return sizes, _with_cuts(_water_fill(keyed, weights, share, max_epochs), keyed)
+
 
+def _with_copies(docs: DataFrame, sources: DataFrame, size: Column, draw: Column) -> DataFrame:
     key, plan = spare_name(docs, "key"), spare_name(docs, "plan")
     plans = sources.select(F.col("key").alias(key), F.struct(*sources.columns[1:]).alias(plan))
     planned = lookup(docs.withColumn(key, F.expr(_SOURCE_KEY)), materialize(plans, "mix"), key)
@@ -74,11 +108,6 @@ def plan_mix(
     return planned.withColumns(added).withColumn("taken", F.expr("size * copies")).drop(key, plan)
 
 
-def repeat_documents(planned: DataFrame) -> DataFrame:
-    """Each row of :func:`plan_mix` as often as its ``copies`` say, with an ``epoch`` from 1."""
-    return planned.where("copies > 0").withColumn("epoch", F.expr("explode(sequence(1, copies))"))
-
-
 def _water_fill(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """``(key, source_size, target, epochs, rest)``; ``rest`` is what whole epochs leave over."""
     weights = (

@@ -74,7 +74,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with source weights 1, 2, 3, 1, ... takes from each document."""
     docs = read_table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(docs, mixing.cycled_weights(docs), share=1.0, max_epochs=3)
+    planned = mixing.mix_manifest(docs, mixing.cycled_weights(docs), share=1.0, max_epochs=3)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 

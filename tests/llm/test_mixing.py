@@ -53,6 +53,17 @@ def test_mix_meets_the_water_filled_targets(skewed, rows):
     assert_mixed(result, cycled({row["source"] for row in result}))
 
 
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_manifest_is_the_plan_without_a_second_look_at_the_texts(spark, rows):
+    sourced = [(*row, [None, "a", "b"][len(row[1] or "") % 3]) for row in rows]
+    docs = documents(spark, sourced, "source string")
+    options = {"weights": mixing.cycled_weights(docs), "share": 0.7, "seed": 5}
+    manifest = mixing.mix_manifest(docs, **options)
+    assert "regexp" not in manifest._jdf.queryExecution().optimizedPlan().toString()
+    planned = tally(collected(mixing.plan_mix(docs, **options)), *manifest.columns)
+    assert tally(manifest.toArrow().to_pylist(), *manifest.columns) == planned
+
+
 def test_an_unreachable_total_stops_every_weighted_source_at_its_cap(spark):
     docs = documents(spark, [(n, "a b", "xyz"[n % 3]) for n in range(9)], "source string")
     weights = spark.createDataFrame([("x", 5.0), ("y", 1.0), ("gone", 9.0)], ["source", "weight"])

@@ -84,14 +84,14 @@ class SpanClassifier:
 
 
 def candidates_in(column: pa.Array, gazetteers: Gazetteers) -> list[list[Candidate]]:
-    """Each text's candidates, by start and then kind."""
+    """Each text's candidates, by start and then kind, and the longer of two such first."""
     strings, found = texts.strings(column), []
     for text, spans in zip(strings, find_spans(column, strings)):
         own = [
             Candidate(m.start, m.end, m.kind, votes(m), [_hashed(m.kind, t) for t in traits(m)])
             for m in mentions(Page(text, gazetteers), spans)
         ]
-        found.append(sorted(own, key=lambda one: (one.start, KINDS.index(one.kind))))
+        found.append(sorted(own, key=lambda one: (one.start, KINDS.index(one.kind), -one.end)))
     return found
 
 

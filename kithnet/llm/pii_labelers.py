@@ -14,8 +14,10 @@ from functools import cached_property
 
 import regex
 
+from kithnet.llm import pii_grammar as grammar
 from kithnet.llm.gazetteers import Gazetteers
-from kithnet.llm.pii_patterns import BASE_KINDS, PARTICLES, TITLES, TOWN, Span, digits_of
+from kithnet.llm.pii_grammar import PARTICLES, TITLES
+from kithnet.llm.pii_patterns import BASE_KINDS, Span, digits_of
 
 # How well-known access keys and payment cards begin.
 KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
@@ -23,10 +25,23 @@ CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "6
 
 _CONTEXT = 40
 _LONGEST_ENDING = 12
+_LONGEST_ACRONYM = 4
+_SHORT_WORD = 7
+_CONSONANTS = "BCDFGHJKLMNPQRSTVWXZ"
 _WORDY_KINDS = ("name", "address")
 _ORDINARY_LISTS = ("common", "public", "street", "harmless_cue")
 _WORD = regex.compile(r"[\p{L}\p{M}]+")
-_ENDS_IN_TOWN = regex.compile(rf"(?:{TOWN})$")
+_PROPER_WORD = regex.compile(rf"(?<![\w-]){grammar.PROPER}")
+_INITIALS = regex.compile(grammar.INITIALS)
+_POST_BOX = regex.compile(grammar.POST_BOX)
+_LANDMARK_LEAD = regex.compile(grammar.LANDMARK_LEAD)
+_POSTAL_LAYOUT = regex.compile(rf"(?:{grammar.TOWN})$|^[0-9].* \p{{Lu}}\p{{Ll}}++ (?:Dr|Pl)\b")
+_YEAR = re.compile(r"[,\s]+(?:1\d|20)\d\d ")
+# German gives a capital to the noun before a name too: "unsere Nachbarin", "ein Brief von".
+_LEADING_NOUN = regex.compile(
+    r"(?<=\b(?i:d(?:as|e[mnrs]|ie)|(?:[dms]?ein|ihr|unser)(?:e[mnrs]?)?) (?:\p{Ll}{2,20}e[nrs]? )?)"
+    r"\p{Lu}\p{Ll}{2,30}(?:in|er|ent|ist|eur|arzt|anwalt|chef| von) "
+)
 _PERSONAL_SHAPE = re.compile(
     r"\d{3}-\d\d-\d{4}|\d{4}([ -]?\d{4}){3}|(\+\d+ )?(\(\d+\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|0\d([ .]\d\d){4}|[0-9a-f]{32,64}|AKIA[A-Z0-9]{16}"
@@ -65,11 +80,16 @@ class Mention:
     start: int
     end: int
     kind: str
-    near_base_span: bool
+    near_base_span: bool = False
+    repeats_name: bool = False
 
     def lists(self, name: str, *words: str) -> bool:
         return self.page.gazetteers.lists(name, *words)
 
+    def lists_ending(self, name: str, *words: str) -> bool:
+        endings = (word[-length:] for word in words for length in range(3, _LONGEST_ENDING))
+        return self.lists(name, *endings)
+
     @cached_property
     def value(self) -> str:
         return self.page.text[self.start : self.end]
@@ -93,7 +113,9 @@ class Mention:
     @cached_property
     def name_words(self) -> list[str]:
         """A name's words without titles, initials and particles; none for other kinds."""
-        words = self.words if self.kind == "name" else []
+        if self.kind != "name":
+            return []
+        words = _WORD.findall(self.value.lower().replace(" st. ", " "))
         return [w for w in words if len(w) > 1 and w not in PARTICLES and w.title() not in TITLES]
 
     @cached_property
@@ -105,32 +127,61 @@ class Mention:
         return _WORD.findall(self.after.lower())[:2]
 
 
-def mentions(page: Page, spans: list[Span]) -> Iterator[Mention]:
-    """The spans, with names and addresses cut down to what can belong to them."""
+def mentions(page: Page, spans: list[Span]) -> list[Mention]:
+    """The spans, cut down to what can belong to them, and the lone words that repeat a name."""
+    found = []
     for at, (start, end, kind) in enumerate(spans):
         near = any(
             other.kind in BASE_KINDS and max(other.start - end, start - other.end) <= _CONTEXT
             for other in spans[max(at - 1, 0) : at] + spans[at + 1 : at + 2]
         )
         if kind in _WORDY_KINDS:
-            start, end = _trimmed(page, start, end)
+            start, end = _trimmed(page, start, end, kind)
         if start < end:
-            yield Mention(page, start, end, kind, near)
+            found.append(Mention(page, start, end, kind, near))
+    return [*found, *_repeated_names(page, found)]
+
+
+def _repeated_names(page: Page, found: list[Mention]) -> Iterator[Mention]:
+    """A text that names someone in full may use the given name or the surname alone elsewhere."""
+    named = {word for one in found if one.name_words and _is_likely(one) for word in one.name_words}
+    if not named:
+        return
+    taken = bytearray(len(page.text))
+    for one in found:
+        if one.kind in ("name", *BASE_KINDS):
+            taken[one.start : one.end] = [True] * (one.end - one.start)
+    for match in _PROPER_WORD.finditer(page.text):
+        lone = Mention(page, *match.span(), "name", repeats_name=True)
+        if not taken[lone.start] and lone.name_words and named.issuperset(lone.name_words):
+            yield lone
+
+
+def _is_likely(mention: Mention) -> bool:
+    return sum(votes(mention)) > 0
 
 
-def _trimmed(page: Page, start: int, end: int) -> tuple[int, int]:
-    """Drop ordinary words at both ends, such as "Dear". One word is left only if it is a name."""
+def _trimmed(page: Page, start: int, end: int, kind: str) -> tuple[int, int]:
+    """Drop ordinary words, such as "Dear", before an address and at both ends of a name.
+
+    One word is left only if it is a known given name.
+    """
     lists = page.gazetteers.lists
+    opening = _INITIALS if kind == "name" else _LANDMARK_LEAD
 
-    def belongs(token: str) -> bool:
-        word = token.lower().rstrip(".,")
+    def belongs(token: re.Match) -> bool:
+        word = token[0].lower().rstrip(".,")
         if not word[-1].isalpha() or word[0].isdigit() or lists("street", word):
             return True
-        return not (token.islower() or lists("common", word) or lists("name_cue", word))
+        if opening.match(token.string, token.start()):
+            return True
+        return not (token[0].islower() or lists("common", word) or lists("name_cue", word))
 
-    kept = [token for token in re.finditer(r"[^ ]+", page.text[start:end]) if belongs(token[0])]
+    kept = list(filter(belongs, re.finditer(r"[^ ]+", page.text[start:end])))
+    if kind == "name" and len(kept) > 2 and _LEADING_NOUN.match(page.text, start + kept[0].start()):
+        del kept[0]
     if len(kept) > 1 or kept and lists("given_name", kept[0][0].lower()):
-        return start + kept[0].start(), start + kept[-1].end()
+        return start + kept[0].start(), start + kept[-1].end() if kind == "name" else end
     return start, start
 
 
@@ -143,9 +194,13 @@ def _verdict(in_favour: object) -> int:
 
 
 def regex_format(mention: Mention) -> int:
-    """The layout of an identifier or a postal line, or that of a date, version or plain number."""
-    if mention.kind in _WORDY_KINDS:
-        return _vote(_ENDS_IN_TOWN.search(mention.value), False)
+    """Initials, a postal line or an identifier's layout; or that of a date, version or number."""
+    if mention.kind == "name":
+        # A lone vowel may be a word, and with its full stop a whole sentence.
+        could_be_word = mention.opens_sentence and mention.value[0] not in _CONSONANTS
+        return _vote(_INITIALS.match(mention.value) and not could_be_word, not mention.name_words)
+    if mention.kind == "address":
+        return _vote(_POSTAL_LAYOUT.search(mention.value) or _POST_BOX.match(mention.value), False)
     if mention.kind in (*BASE_KINDS, "spelled_email") or _PERSONAL_SHAPE.fullmatch(mention.value):
         return 1
     return _vote(False, _HARMLESS_SHAPE.fullmatch(mention.value))
@@ -187,30 +242,41 @@ def gazetteer_vocabulary(mention: Mention) -> int:
     """A name has several words that are no ordinary ones, in general or in this very text.
 
     Any word has a capital at the start of a sentence. There it must be spelled unlike the text's
-    ordinary words, and the sentence must go on after the name.
+    ordinary words, and the sentence must go on after the name. A short word in capitals may as
+    well be an acronym, and doesn't count.
     """
-    page, words = mention.page, mention.name_words
-    if any(
-        word in page.lower_case_words or any(mention.lists(name, word) for name in _ORDINARY_LISTS)
-        for word in words
-        if not (mention.lists("given_name", word) or mention.lists("surname", word))
-    ):
+    page, value, words = mention.page, mention.value, mention.name_words
+
+    def is_ordinary(word: str) -> bool:
+        if mention.lists("given_name", word) or mention.lists("surname", word):
+            return False
+        if word in page.lower_case_words or any(mention.lists(n, word) for n in _ORDINARY_LISTS):
+            return True
+        return len(word) > _SHORT_WORD and mention.lists_ending("common_ending", word)
+
+    if any(map(is_ordinary, words)):
         return -1
+    words = [word for word in words if len(word) > _LONGEST_ACRONYM or word.upper() not in value]
     if len(words) == 2 and mention.opens_sentence:
         return _vote(not (page.spells_like(words[0]) or mention.after.startswith(".")), False)
     return _vote(len(words) > 1, False)
 
 
 def gazetteer_streets(mention: Mention) -> int:
-    """Whether an address has a word for a street, alone or as the end of a compound."""
-    if mention.kind != "address":
+    """Whether an address has a word for a street or a landmark, alone or ending a compound."""
+    if mention.kind != "address" or _POST_BOX.match(mention.value):
         return 0
-    endings = [word[-length:] for word in mention.words for length in range(3, _LONGEST_ENDING)]
-    return _verdict(
+    if (
         mention.lists("street", *mention.words)
-        or mention.lists("street_ending", *endings)
+        or mention.lists_ending("street_ending", *mention.words)
         or mention.value.lower().startswith("c/")
-    )
+    ):
+        return 1
+    if _LANDMARK_LEAD.match(mention.value):
+        return _vote(mention.lists_ending("landmark_ending", *mention.words), False)
+    # Before a postal code and a town, a street may be called anything.
+    layout = _POSTAL_LAYOUT.search(mention.value)
+    return _vote(False, not layout or _YEAR.match(layout[0]))
 
 
 def gazetteer_issuers(mention: Mention) -> int:
@@ -224,11 +290,17 @@ def gazetteer_issuers(mention: Mention) -> int:
 
 
 def context_cues(mention: Mention) -> int:
-    """What the words just before announce; for a name, only those of its own sentence."""
+    """What the words just before announce; for a name, only those of its own sentence.
+
+    An invoice or an order announces a number, and says nothing against the name it is sent to.
+    """
     if mention.kind == "name" and mention.opens_sentence:
         return 0
-    cues = (f"{mention.kind}_cue", "harmless_cue")
-    return _vote(*(mention.lists(name, *mention.words_before) for name in cues))
+    nearest = mention.words_before[-1:] if mention.kind in _WORDY_KINDS else mention.words_before
+    return _vote(
+        mention.lists(f"{mention.kind}_cue", *mention.words_before),
+        mention.lists("harmless_cue", *nearest),
+    )
 
 
 def context_grammar(mention: Mention) -> int:
@@ -250,6 +322,11 @@ def context_position(mention: Mention) -> int:
     return _vote(mention.near_base_span, priced)
 
 
+def context_repetition(mention: Mention) -> int:
+    """A lone word that is part of a likely name elsewhere in the text."""
+    return _vote(mention.repeats_name, False)
+
+
 LABELERS = (
     regex_format,
     regex_validity,
@@ -261,6 +338,7 @@ LABELERS = (
     context_cues,
     context_grammar,
     context_position,
+    context_repetition,
 )
 
 

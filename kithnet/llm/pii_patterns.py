@@ -14,28 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Forms of address, and the small words inside the names of people and streets.
-TITLES = (
-    "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora Doña"
-).split()
-PARTICLES = "da de del della den der des di du la las le los van von".split()
-
-_PARTICLES = f"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}(?:[dl]['’])?"
-_NAME_PARTICLES = "(?:(?:d[aeiu]|del|della|v[ao]n) (?:(?:de[nr]|las?|los) )?)?(?:d['’])?"
-_SHORT_TITLE = rf"(?:{'|'.join(title for title in TITLES if len(title) < 5)})\."
-_PROPER = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}[\p{Ll}\p{M}]++(?:-\p{L}[\p{Ll}\p{M}]++){0,3}(?!\w)"
-_NAME_PART = rf"(?:{_SHORT_TITLE}|\p{{Lu}}\.(?= \p{{Lu}})|{_PROPER})"
-_PLACE = rf"{_PARTICLES}{_PROPER}(?: {_PARTICLES}{_PROPER}){{0,3}}"
-_HOUSE = r"[0-9]{1,5}(?:[A-Za-z]| ?bis| ?ter)?\b"
-
-# A town after its postal code, or before a state and ZIP code or a British postcode.
-TOWN = (
-    rf"(?:, |(?<=[0-9]) )[0-9]{{4,5}} {_PLACE}"
-    rf"|, {_PLACE},? (?:[A-Z]{{2}} [0-9]{{5}}|[A-Z]{{1,2}}[0-9][0-9A-Z]? [0-9][A-Z]{{2}})\b"
-)
-
-# For hints: whatever any version of Unicode may count as a capital.
-_ANY_CAPITAL = r"[^\x00-@\[-\x7f\p{Ll}]"
+from kithnet.llm import pii_grammar as grammar
 
 
 class Span(NamedTuple):
@@ -80,7 +59,7 @@ def _is_card(value: str) -> bool:
 
 def _could_be_name(value: str) -> bool:
     """Longer runs of capitalised words are headings, and repeated ones are stammers."""
-    words = [word for word in value.split(" ") if word not in PARTICLES]
+    words = [word for word in value.split(" ") if word not in grammar.PARTICLES]
     return len(words) <= 6 and len(set(words)) > 1
 
 
@@ -131,24 +110,10 @@ _CANDIDATE_FINDERS = (
         r"""(?<=\w ?[=:] ?["']?)[\w+/@!.-]{5,}[\w+/@-]"""
         r"|(?<![\w-])(?=[\w-]*?(?:[0-9]|[A-Z]{16}))[A-Za-z0-9_-]{16,}+(?!\w)",
     ),
-    _Finder(
-        "address",
-        r"\b[0-9]{1,5}(?:[A-Za-z]|bis|ter)?,? ",
-        rf"(?<![\w.-]){_HOUSE},? (?:\p{{Ll}}++ |\p{{Ll}}{{2}}\. |[0-9]{{1,3}}[a-z]{{2}} )?"
-        rf"{_PLACE}(?:\.?(?:{TOWN}))?",
-    ),
-    _Finder(
-        "address",
-        r"[ .º°o][0-9]{1,5}(?:[A-Za-z]|bis|ter)?(?:[.,/:-]?(?:[^0-9.,/:-]|$)|[.,/:-]{2})",
-        rf"(?<![\w-])(?:\p{{Ll}}++ |(?i:avda\.|av\.|c/) ?)?{_PLACE}(?:(?<=[Ss]tr)\.)?,? "
-        rf"(?:n\.?[º°o]\.? ?)?{_HOUSE}(?![.,/:-][0-9])(?:{TOWN})?",
-    ),
-    _Finder(
-        "name",
-        rf"(?:{_ANY_CAPITAL}(?:[^ .]*|\.)|{_SHORT_TITLE}) {_NAME_PARTICLES}{_ANY_CAPITAL}",
-        rf"(?<![\w-]){_NAME_PART}(?: {_NAME_PARTICLES}{_NAME_PART})++",
-        _could_be_name,
-    ),
+    _Finder("address", grammar.NUMBER_FIRST_HINT, grammar.NUMBER_FIRST),
+    _Finder("address", grammar.STREET_FIRST_HINT, grammar.STREET_FIRST),
+    _Finder("address", grammar.POST_BOX_HINT, grammar.POST_BOX),
+    _Finder("name", grammar.NAME_HINT, grammar.NAME, _could_be_name),
 )
 
 BASE_KINDS = [finder.kind for finder in _BASE_FINDERS]

@@ -25,8 +25,9 @@ _WORDS = {
         jürgen karl katharina klaus lena lukas markus monika petra sabine stefan ursula uwe wolfgang
         alain amélie antoine camille catherine chloé claire émile étienne françois isabelle jacques
         jean julie louis luc manon marie michel nathalie nicolas philippe pierre sophie sylvie
-        alejandro ana antonio carlos carmen diego elena francisco isabel javier jorge jose josé
-        juan lucía luis manuel maria maría marta miguel pablo pedro pilar rosa sofía
+        alejandro ana antonio asunción carlos carmen concepción diego elena encarnación francisco
+        isabel javier jorge jose josé juan lucía luis manuel maria maría marta miguel pablo pedro
+        pilar rosa sofía trinidad
         ahmed aisha ali fatima giulia hiroshi ivan marco mohammed olga omar priya raj wei yuki
     """,
     "surname": """
@@ -41,15 +42,24 @@ _WORDS = {
         lopez lópez martinez martínez moreno muñoz pérez rodriguez rodríguez romero ruiz sánchez
         chen ivanov khan kim kowalski kumar lee nguyen patel rossi sato silva singh tanaka wang
     """,
-    # Kinds of street, and the endings of German street names.
+    # Kinds of street, and the endings of German streets and of the landmarks that name them.
     "street": """
-        alley ave avenue blvd boulevard close court crescent drive highway lane ln parkway rd road
-        square st street terrace way
-        allee chaussee damm gasse markt platz ring steig str strasse straße ufer weg
-        allée av bd chemin cours impasse place quai route rue
-        avda avenida calle camino carrer carrera carretera paseo plaza ronda travesía vía
+        alley ave avenue blvd boulevard broadway circle close court crescent ct drive gardens grove
+        highway hwy lane ln mews parade parkway pkwy rd road square st street terrace trail way
+        allee chaussee damm gasse markt pfad platz promenade ring steig str strasse straße ufer weg
+        allée av bd chemin cours esplanade faubourg impasse place quai route rue sentier
+        avda avenida bulevar calle callejón camino carrer carrera carretera ctra glorieta pasaje
+        paseo plaza pza rambla ronda travesía urbanización vía
+    """,
+    "street_ending": """
+        allee chaussee damm gasse graben markt pfad platz promenade steig str strasse straße ufer
+        weg
+    """,
+    "landmark_ending": """
+        acker anger bach berg birken brücke brunnen buchen burg busch deich eiche eichen feld garten
+        gärten grund hafen hain hang heide hof höhe kamp kirche linde linden mauer mühle park
+        schloss see tal teich tor turm ulmen wald wall wiese wiesen winkel
     """,
-    "street_ending": "allee chaussee damm gasse graben markt platz str strasse straße ufer weg",
     # Words in the names of organisations, places, works and dates.
     "public": """
         academy agency airport america angeles apache association bank center centre church city
@@ -79,9 +89,10 @@ _WORDS = {
         unfortunately until visit was we well were what when where whether which while who why with
         without words work would year yes yesterday yet you your
         aber alle als am auch auf aus bei bitte da danach dann das dass dem den denn der des die
-        diese doch dort du ein eine er es für gestern große hat heute hier ich ihr im ist jetzt
-        laut leider mein meine mit morgen nach neue nicht noch nun ob oder ohne sehr seit sie später
-        über um und unser unter vom vor wann warum weil wenn wer wie wir wo zu zum zur
+        diese doch dort du ein eine er es für gestern große hat heute hier ich ihr ihre im ist
+        jetzt laut leider mein meine mit morgen nach neue nicht noch nun ob oder ohne sehr sein
+        seine seit sie später über um und unser unsere unter vom vor wann warum weil wenn wer wie
+        wir wo zu zum zur
         à alors après au aujourd avant avec ce cependant ces cette chez comme dans demain depuis
         donc elle en ensuite est et hier il ils je le les lorsque mais merci mon nous ou par pas
         pour pourquoi puis quand que qui sans selon si sur tout un une voici votre vous
@@ -89,6 +100,13 @@ _WORDS = {
         este gracias hasta hoy la las los luego mañana mi mientras para pero por porque según sin
         sobre su también todos una y yo
     """,
+    # The endings of long abstract nouns and adjectives, which names seldom have.
+    "common_ending": """
+        ical ics ities ity ment ments ness ology sion sions tion tions
+        heit heiten ionen ische ischen ismus ität keit keiten liche lichen schaft ung ungen
+        ique iques isme ité ités
+        ción ciones dad dades ismo miento
+    """,
     # Words that stand before the name of a thing or a place, and not before a person's.
     "article": """
         in its near our the this

@@ -91,7 +91,12 @@ def planted(kind: str, lang: str) -> list[tuple[str, int, int]]:
         "name": (_NAMES, _NAME_SENTENCES),
         "address": (_ADDRESSES, _ADDRESS_SENTENCES),
     }[kind]
+    return filled(sentences[lang], values[lang])
+
+
+def filled(sentences: list[str], values: list[str]) -> list[tuple[str, int, int]]:
+    """Every sentence with every value, and the value's start and end."""
     return [
         (sentence.format(value), sentence.index("{}"), sentence.index("{}") + len(value))
-        for sentence, value in product(sentences[lang], values[lang])
+        for sentence, value in product(sentences, values)
     ]

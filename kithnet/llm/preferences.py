@@ -91,7 +91,7 @@ def fit_ranker(
         lambda chunk: (chunk["doc_id"], list(style.describe(chunk["text"]))),
         "doc_id bigint, described array<float>",
     )
-    ids, described = _means_by_id(described.distinct().toArrow())
+    ids, described = _means_by_id(described.distinct())
 
     pairs = np.column_stack([column.to_numpy() for column in sample.toArrow().columns])
     winner, loser = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(1)]).T
@@ -164,13 +164,12 @@ def _clear_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def _means_by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = table["described"].combine_chunks().flatten().to_numpy()
-    rows = rows.reshape(-1, style.MEASURES + style.WORD_BUCKETS)
-    ids, same, texts = np.unique(table["doc_id"], return_inverse=True, return_counts=True)
-    sums = np.zeros((len(ids), rows.shape[1]))
-    np.add.at(sums, same, rows.astype(np.float64))
-    return ids, sums / texts[:, None]
+def _means_by_id(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ids and their mean rows. However many texts an id has, one row is collected."""
+    width = style.MEASURES + style.WORD_BUCKETS
+    means = described.groupBy("doc_id").agg(*(F.avg(F.get("described", n)) for n in range(width)))
+    ids, *columns = (column.to_numpy() for column in means.toArrow().sort_by("doc_id").columns)
+    return ids, np.column_stack(columns)
 
 
 def _histogram(ranked: DataFrame, *counts: str) -> np.ndarray:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from kithnet.llm import preferences, queries, style
+from tests.helpers import bytes_collected_by
 from tests.llm.corpora import by_id, collected, documents, odd_rows, prose, table
 
 GRADES = 5
@@ -52,6 +53,17 @@ def test_weights_minimise_the_logistic_loss_on_differences(ranker, pairs):
     assert pull == pytest.approx(4.0 * ranker.weights, abs=1e-3)
 
 
+def test_an_id_with_very_many_texts_is_averaged_before_it_is_collected(spark):
+    rows = [(1, prose(n, 20)) for n in range(5000)] + [(2, "BUY NOW!!")]
+    docs, asked = documents(spark, rows), spark.sql("SELECT 1L AS winner, 2L AS loser")
+    fitted = []
+    size = bytes_collected_by(spark, lambda: fitted.append(preferences.fit_ranker(docs, asked)))
+    described = style.describe(pa.array([text for _, text in rows]))
+    assert size < described.nbytes / 10
+    both = np.array([described[:-1].mean(0, np.float64), described[-1]])[:, : style.MEASURES]
+    assert fitted[0].bends[[0, -1]] == pytest.approx(np.sort(both, axis=0))
+
+
 def test_style_measures_of_a_worked_text():
     (row,) = style.describe(pa.array(["Ab ab ab ab. 12 #!\n"]))
     classes = [math.sqrt(count / 19) for count in (1, 7, 1, 2, 5, 1, 1, 1)]

@@ -42,7 +42,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A span goes from a probability of 0.5 up. A very long text is searched to its end, null and
     empty texts stay as they are, and repeated rows are rewritten alike.
     """
-    redacted = _restored(pii.redact_pii(_shielded(docs), pii.fit_span_classifier(docs)))
+    voted = materialize(pii.vote_on_spans(_shielded(docs)), "votes")
+    redacted = _restored(pii.redact_voted(voted, pii.fit_on_votes(voted)))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -82,6 +82,11 @@ class SpanClassifier:
         """The accepted spans of each text."""
         return [self.accept(own, threshold) for own in candidates_in(column, self.gazetteers)]
 
+    def judge(self, column: pa.ListArray, threshold: float = 0.5) -> list[list[tuple]]:
+        """The accepted spans among each text's saved candidates."""
+        by_text = ([Candidate(**fields) for fields in own] for own in column.to_pylist())
+        return [self.accept(own, threshold) for own in by_text]
+
 
 def candidates_in(column: pa.Array, gazetteers: Gazetteers) -> list[list[Candidate]]:
     """Each text's candidates, by start and then kind, and the longer of two such first."""
@@ -135,8 +140,7 @@ def judge_votes(voted: DataFrame, classifier: SpanClassifier, threshold: float =
     shared = voted.sparkSession.sparkContext.broadcast(classifier)
 
     def judge(column: pa.Array) -> tasks.Columns:
-        by_text = ([Candidate(**fields) for fields in own] for own in column.to_pylist())
-        return [[shared.value.accept(own, threshold) for own in by_text]]
+        return [shared.value.judge(column, threshold)]
 
     return tasks.annotate(voted, judge, _SPANS, ["pii_candidates"]).drop("pii_candidates")
 
@@ -161,12 +165,27 @@ def redact_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def redact(column: pa.Array) -> tasks.Columns:
-        redacted = map(_redacted, texts.strings(column), shared.value.find(column, threshold))
-        return [pa.array(list(redacted), mask=column.is_null().to_numpy(zero_copy_only=False))]
+        return [_redacted_texts(column, shared.value.find(column, threshold))]
 
     return tasks.annotate(docs, redact, "text string")
 
 
+def redact_voted(voted: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
+    """Like :func:`redact_pii`, for the result of :func:`vote_on_spans`, without another search."""
+    shared = voted.sparkSession.sparkContext.broadcast(classifier)
+
+    def redact(column: pa.Array, candidates: pa.ListArray) -> tasks.Columns:
+        return [_redacted_texts(column, shared.value.judge(candidates, threshold))]
+
+    redacted = tasks.annotate(voted, redact, "text string", ["text", "pii_candidates"])
+    return redacted.drop("pii_candidates")
+
+
+def _redacted_texts(column: pa.Array, spans: list[list[tuple]]) -> pa.Array:
+    redacted = list(map(_redacted, texts.strings(column), spans))
+    return pa.array(redacted, mask=column.is_null().to_numpy(zero_copy_only=False))
+
+
 def _redacted(text: str, spans: list[tuple]) -> str:
     parts, at = [], 0
     for start, end, kind, _ in spans:

@@ -110,7 +110,7 @@ def test_a_span_at_the_threshold_is_redacted(spark, monkeypatch, margin, expecte
     docs = documents(spark, [(1, "at 12345678")])
     classifier = pii.fit_span_classifier(docs)
     classifier.weights[min(classifier.weights)] = margin - logit(pii.PRIOR)
-    monkeypatch.setattr(pii, "fit_span_classifier", lambda docs: classifier)
+    monkeypatch.setattr(pii, "fit_on_votes", lambda voted: classifier)
     assert corpus_pipeline.redact_personal_data(spark, docs, "").first().text == expected
 
 

@@ -13,11 +13,16 @@ def _any_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(words)})"
 
 
-# Forms of address, the small words inside the names of streets and people, and parts of a house.
-TITLES = """
-    Mr Mrs Ms Mx Miss Sir Dr Prof Herr Herrn Frau Mme Mlle Monsieur Madame Maître Docteur
-    Sr Sra Srta Dra Dña Señor Señora Doña
+# Forms of address and degrees, the small words inside the names of streets and people, and parts
+# of a house.
+_SHORT_TITLES = """
+    Capt Dr Lt Mr Mrs Ms Mx Prof Rev Sgt Dipl Ing Mlle Mme Pr Dña Dra Lic Sr Sra Srta
 """.split()
+_FULL_TITLES = """
+    Dame Miss Sir Frau Herr Herrn Docteur Madame Maître Monsieur Doña Señor Señora
+""".split()
+TITLES = [*_SHORT_TITLES, *_FULL_TITLES]
+DEGREES = "dent jur med nat phil pol rer".split()
 _STREET_PARTICLES = "da de del della dem den der des di du la las le los van von y".split()
 PARTICLES = [*_STREET_PARTICLES, *"al bin dos el ibn ter".split()]
 _UNITS = """
@@ -31,48 +36,77 @@ PROPER = (
 )
 INITIALS = r"(?:\p{Lu}\.-?){0,2}\p{Lu}\.(?= \p{Lu})"
 
-_SHORT_TITLE = rf"{_any_of(title for title in TITLES if len(title) < 5)}\."
+# "Mr.", "Dipl.-Ing." and "Dr. rer. nat.".
+_SHORT_TITLE = rf"{_any_of(_SHORT_TITLES)}\.(?:-Ing\.)?(?: {_any_of(DEGREES)}\.){{0,2}}"
 _NAME_PART = rf"(?:{_SHORT_TITLE}|{INITIALS}|M\.?ª|{PROPER})"
-_SURNAME_IN_CAPITALS = r"\p{Lu}{4,}+(?:-\p{Lu}{2,}+)?(?!\w)"
+_SURNAME_IN_CAPITALS = r"(?:\p{Lu}['’])?\p{Lu}{4,}+(?:-\p{Lu}{2,}+)?(?!\w)"
+_NICKNAME = r"[\"“„«]\p{Lu}\p{Ll}{1,12}[\"”“»] "
 _NAME_JOINT = (
-    r" (?:(?:d[aeiu]|del|della|dos|v[ao]n|ter|bin|ibn|St\.) (?:(?:de[nr]?|las?|los) )?)?"
-    r"(?:d['’]|[ae]l-)?"
+    r" (?:(?:d[aeiu]|del|della|dos|v[ao]n|ter|bin|ibn|St\.|née|geb\.) (?:(?:de[nr]?|las?|los) )?"
+    rf"|{_NICKNAME})?(?:d['’]|[ae]l-)?"
 )
 NAME = (
     rf"(?<![\w-])(?=\p{{Lu}}){_NAME_PART}(?:{_NAME_JOINT}(?:{_NAME_PART}|{_SURNAME_IN_CAPITALS}))++"
-    rf"(?: y {PROPER}(?! \p{{Lu}}))?"
+    rf"(?: [iy] {PROPER}(?! \p{{Lu}})| I(?:II?|V)\b)?"
 )
 
 # Whatever any version of Unicode may count as a capital.
 _ANY_CAPITAL = r"[^\x00-@\[-\x7f\p{Ll}]"
 NAME_HINT = rf"(?:{_ANY_CAPITAL}(?:[^ .]*|\.)|{_SHORT_TITLE}){_NAME_JOINT}{_ANY_CAPITAL}"
 
-_JOINT = rf"(?:{_any_of(_STREET_PARTICLES)} ){{0,2}}(?:[dl]['’])?"
-_PLACE = rf"{_JOINT}{PROPER}(?: {_JOINT}{PROPER}){{0,3}}"
+# As in forms and registers: "GARCÍA LÓPEZ, Ana" and "DUPONT Marie".
+SURNAME_FIRST = (
+    rf"(?<![\w'’-]){_SURNAME_IN_CAPITALS}(?: {_SURNAME_IN_CAPITALS})?,? {PROPER}"
+    rf"(?: {PROPER}| \p{{Lu}}\.)?"
+)
+SURNAME_FIRST_HINT = rf"{_ANY_CAPITAL}{{2}},? {_ANY_CAPITAL}"
+
+# "Alder", "ALDER", "Henri IV", "St.-Anna-Straße" and "John-F.-Kennedy-Platz".
+_JOINT = rf"(?:{_any_of(_STREET_PARTICLES)} ){{0,2}}(?:[dlDL]['’])?"
+_PLACE_WORD = (
+    rf"(?=\p{{Lu}})(?:{PROPER}(?:-(?:\p{{Lu}}\.-){{1,2}}{PROPER})?"
+    r"|\p{Lu}{2,}+(?:-\p{Lu}{2,}+){0,3}(?!\w))"
+)
+_PLACE = (
+    rf"{_JOINT}(?:(?:Dr|Gral|Mt|Prof|St[ae]?)\.[ -])?{_PLACE_WORD}"
+    rf"(?:(?:(?<= Jr)\.)? {_JOINT}{_PLACE_WORD}){{0,4}}"
+)
 _HOUSE = r"[0-9]{1,5}(?:[A-Za-z]| ?bis| ?ter)?\b(?:[-–/][0-9]{1,4}[A-Za-z]?\b)?"
 _NEXT_LINE = r"(?:, |,?\r?\n)"
 
-# "Apt 4B" and "#12"; "3º B", "2. OG", "4e étage" and "5th floor".
+# "Apt 4B" and "#12"; "3º B", "2. OG", "4e étage", "5th floor" and "ático"; "Col. Centro".
 _NAMED_UNIT = rf"(?:(?i:{_any_of(_UNITS)})\.? #?|#)(?:[0-9]{{1,4}}[A-Za-z]?|[A-Z][0-9]{{0,3}})\b"
 _STOREY = (
     r"[0-9]{1,2}(?:\.?[ºª°](?: ?(?:[A-Z]|[0-9]\.?ª|izq(?:da|uierda)?|dcha|derecha)\b)?"
     r"|(?:\. (?:OG|Stock|Etage)|(?:e|er|ème) étage|[a-z]{2} [Ff]loor)\b)"
+    r"|(?<=, )(?:Erdgeschoss|rez-de-chaussée|ático|bajo|entresuelo)\b"
 )
+_DISTRICT = rf"(?:Col\.|Colonia|Barrio|OT) {_PLACE}"
 
-# A town after its postal code, or before an American, British or Canadian one.
+# A town after its postal code, or before an American, British, Canadian or Australian one. A lone
+# acronym after a number is a currency or a unit.
 TOWN = (
-    rf"(?:{_NEXT_LINE}| )[0-9]{{4,5}} {_PLACE}(?: CEDEX\b)?(?:(?<=(?i:cedex)) [0-9]{{1,2}}\b)?"
-    rf"|{_NEXT_LINE}{_PLACE}(?:{_NEXT_LINE}| )(?:[A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?"
-    r"|[A-Z]{1,2}[0-9][0-9A-Z]? [0-9][A-Z]{2}|[A-Z]{2} [A-Z][0-9][A-Z] [0-9][A-Z][0-9])\b"
+    rf"(?:{_NEXT_LINE}| )(?:[A-Z]{{1,2}}-)?[0-9]{{4,5}} (?!\p{{Lu}}{{2,3}}\b(?![ -]\p{{Lu}}))"
+    rf"{_PLACE}(?: am (?:Main|Neckar|Rhein|See)\b|(?<=(?i:cedex)) [0-9]{{1,2}}\b)?"
+    rf"|(?:{_NEXT_LINE}{_PLACE}){{1,2}}(?:{_NEXT_LINE}| )(?:[A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?"
+    r"|[A-Z]{1,2}[0-9][0-9A-Z]? [0-9][A-Z]{2}|[A-Z]{2} [A-Z][0-9][A-Z] [0-9][A-Z][0-9]"
+    r"|(?:ACT|NSW|NT|QLD|SA|TAS|VIC|WA) [0-9]{4})\b"
+)
+# "Austin, Texas 78999" belongs to an address, but any list may look so and it proves none.
+_TOWN_AND_STATE = rf"(?:{_NEXT_LINE}{_PLACE}){{2}},? [0-9]{{5}}(?:-[0-9]{{4}})?\b"
+_UNITS_AND_TOWN = (
+    rf"(?:\.?,? (?:{_NAMED_UNIT}|{_STOREY}|{_DISTRICT})){{0,2}}"
+    rf"(?:(?:\.(?! ))?(?:{TOWN}|{_TOWN_AND_STATE}))?"
 )
-_UNITS_AND_TOWN = rf"(?:\.?,? (?:{_NAMED_UNIT}|{_STOREY})){{0,2}}(?:(?:\.(?! ))?(?:{TOWN}))?"
 
-# "rue du 8 Mai 1945"; "N. Alder St", "av. Foch" and "St John's Road"; "place du marché".
+# "rue du 8 Mai 1945"; "N. Alder St", "av. Foch", "St John's Road" and "County Road 12"; "place du
+# marché".
 _STREET_AFTER_NUMBER = _any_of(
     [
         r"\p{L}++ du [0-9]{1,2}(?:er)? \p{L}++(?: 1[0-9]{3}\b)?",
-        r"(?:\p{Ll}++ |(?:\p{Ll}{2}|St|Mt|[NSEW])\. |(?:[NS][EW]|[NSEW]) )?"
-        rf"(?:[0-9]{{1,3}}[a-z]{{2}} )?{_PLACE}(?:['’]s {_PLACE})?(?: [NS][EW]\b)?",
+        r"(?:\p{Ll}++ |rond-point |(?:\p{Ll}{2}|boul|[NSEW])\. |[NSEW] |[NS][EW] )?"
+        rf"(?:[0-9]{{1,3}}(?i:[a-z]{{2}}) )?{_PLACE}(?:['’]s {_PLACE})?"
+        r"(?:(?<=(?i:county road|highway|hwy|route)) [0-9]{1,4}\b)?",
         r"(?:allée|avenue|boulevard|chemin|impasse|place|quai|rue) "
         r"(?:de l['’]|d['’]|de la |d(?:u|es?) )[\p{Ll}-]++",
     ]
@@ -84,9 +118,11 @@ NUMBER_FIRST_HINT = r"\b[0-9]{1,5}(?:[A-Za-z]|bis|ter)?,? "
 
 # "Calle 5 de Mayo" and "Straße des 17. Juni", or any name; then "nº 8 b", "7 # 45-10" or "s/n".
 STREET_FIRST = (
-    r"(?<![\w-])(?:\p{Ll}++ |(?i:avda\.|av\.|ctra\.|pza\.|c/) ?)?"
-    rf"(?:(?:{PROPER} {_JOINT})?[0-9]{{1,2}}(?:\.| de) {PROPER}|{_PLACE})(?:(?<=[Ss]tr)\.)?,? "
-    rf"(?:(?:[Nn]\.?[º°o]\.? ?|núm\. |número )?{_HOUSE}(?: [a-h](?=[,.;]|$)| ?# ?{_HOUSE})?"
+    r"(?<![\w-])(?:\p{Ll}++ |(?i:(?:av|avda|blvd|cra|ctra|pza)\.|c/|p\.?º) ?)?"
+    rf"(?:(?:{PROPER} {_JOINT})?[0-9]{{1,2}}(?:\.| de) {PROPER}|{_PLACE})"
+    r"(?:,? |(?<=(?i:str))\.,? ?)"
+    rf"(?:(?:[Nn]\.?[º°o]\.? ?|núm\. |número )?{_HOUSE}"
+    rf"(?: [a-h](?=[,.;)]|$)| [A-H](?![\w'’/])| ?(?:#|N[º°o]\.?) ?{_HOUSE})?"
     rf"(?![.,/:-][0-9])|s/n\b){_UNITS_AND_TOWN}"
 )
 STREET_FIRST_HINT = (

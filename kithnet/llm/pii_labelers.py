@@ -16,7 +16,7 @@ import regex
 
 from kithnet.llm import pii_grammar as grammar
 from kithnet.llm.gazetteers import Gazetteers
-from kithnet.llm.pii_grammar import PARTICLES, TITLES
+from kithnet.llm.pii_grammar import DEGREES, PARTICLES, TITLES
 from kithnet.llm.pii_patterns import BASE_KINDS, Span, digits_of
 
 # How well-known access keys and payment cards begin.
@@ -29,7 +29,10 @@ _LONGEST_ACRONYM = 4
 _SHORT_WORD = 7
 _CONSONANTS = "BCDFGHJKLMNPQRSTVWXZ"
 _WORDY_KINDS = ("name", "address")
-_ORDINARY_LISTS = ("common", "public", "street", "harmless_cue")
+_IMPERSONAL_LISTS = ("public", "trade", "street")
+_ORDINARY_LISTS = (*_IMPERSONAL_LISTS, "common", "greeting", "harmless_cue")
+_LEADING_LISTS = ("common", "name_cue", "address_cue")
+_AROUND_NAMES = {*PARTICLES, *DEGREES, *map(str.lower, TITLES), "née", "geb"}
 _WORD = regex.compile(r"[\p{L}\p{M}]+")
 _PROPER_WORD = regex.compile(rf"(?<![\w-]){grammar.PROPER}")
 _INITIALS = regex.compile(grammar.INITIALS)
@@ -37,6 +40,9 @@ _POST_BOX = regex.compile(grammar.POST_BOX)
 _LANDMARK_LEAD = regex.compile(grammar.LANDMARK_LEAD)
 _POSTAL_LAYOUT = regex.compile(rf"(?:{grammar.TOWN})$|^[0-9].* \p{{Lu}}\p{{Ll}}++ (?:Dr|Pl)\b")
 _YEAR = re.compile(r"[,\s]+(?:1\d|20)\d\d ")
+# The words between an address's numbers and commas, and the house number that is no year before.
+_ADDRESS_PART = regex.compile(r"(\b(?!(?:19|20)\d\d )\d++\p{L}?,? )?(\p{L}[^,\n\d]*+)")
+_OPENING_CAPITALS = regex.compile(r"[\p{Lu}'’-]{4,}+ [^,]*+$")
 # German gives a capital to the noun before a name too: "unsere Nachbarin", "ein Brief von".
 _LEADING_NOUN = regex.compile(
     r"(?<=\b(?i:d(?:as|e[mnrs]|ie)|(?:[dms]?ein|ihr|unser)(?:e[mnrs]?)?) (?:\p{Ll}{2,20}e[nrs]? )?)"
@@ -116,7 +122,28 @@ class Mention:
         if self.kind != "name":
             return []
         words = _WORD.findall(self.value.lower().replace(" st. ", " "))
-        return [w for w in words if len(w) > 1 and w not in PARTICLES and w.title() not in TITLES]
+        return [word for word in words if len(word) > 1 and word not in _AROUND_NAMES]
+
+    @cached_property
+    def unlisted_words(self) -> list[str]:
+        """The name's words that are neither a known given name nor a known surname."""
+        words = self.name_words
+        return [w for w in words if not (self.lists("given_name", w) or self.lists("surname", w))]
+
+    @property
+    def has_listed_name(self) -> bool:
+        return len(self.unlisted_words) < len(self.name_words)
+
+    @property
+    def could_open_with_word(self) -> bool:
+        """A short form that starts with a vowel may be a word, and with its stop a sentence."""
+        return self.opens_sentence and self.value[0] not in _CONSONANTS
+
+    @property
+    def has_title(self) -> bool:
+        if self.kind != "name" or self.could_open_with_word:
+            return False
+        return self.words[0].title() in TITLES
 
     @cached_property
     def words_before(self) -> list[str]:
@@ -164,7 +191,7 @@ def _is_likely(mention: Mention) -> bool:
 def _trimmed(page: Page, start: int, end: int, kind: str) -> tuple[int, int]:
     """Drop ordinary words, such as "Dear", before an address and at both ends of a name.
 
-    One word is left only if it is a known given name.
+    One word is left only if it is a known given name, or a street and number as in "Bergstr.17".
     """
     lists = page.gazetteers.lists
     opening = _INITIALS if kind == "name" else _LANDMARK_LEAD
@@ -175,12 +202,17 @@ def _trimmed(page: Page, start: int, end: int, kind: str) -> tuple[int, int]:
             return True
         if opening.match(token.string, token.start()):
             return True
-        return not (token[0].islower() or lists("common", word) or lists("name_cue", word))
+        if kind == "address" and lists("street_head", word):
+            return True
+        return not (token[0].islower() or any(lists(name, word) for name in _LEADING_LISTS))
+
+    def stands_alone(word: str) -> bool:
+        return lists("given_name", word) if kind == "name" else "str." in word
 
     kept = list(filter(belongs, re.finditer(r"[^ ]+", page.text[start:end])))
     if kind == "name" and len(kept) > 2 and _LEADING_NOUN.match(page.text, start + kept[0].start()):
         del kept[0]
-    if len(kept) > 1 or kept and lists("given_name", kept[0][0].lower()):
+    if len(kept) > 1 or kept and stands_alone(kept[0][0].lower()):
         return start + kept[0].start(), start + kept[-1].end() if kind == "name" else end
     return start, start
 
@@ -196,9 +228,8 @@ def _verdict(in_favour: object) -> int:
 def regex_format(mention: Mention) -> int:
     """Initials, a postal line or an identifier's layout; or that of a date, version or number."""
     if mention.kind == "name":
-        # A lone vowel may be a word, and with its full stop a whole sentence.
-        could_be_word = mention.opens_sentence and mention.value[0] not in _CONSONANTS
-        return _vote(_INITIALS.match(mention.value) and not could_be_word, not mention.name_words)
+        has_initials = _INITIALS.match(mention.value) and not mention.could_open_with_word
+        return _vote(has_initials, not mention.name_words)
     if mention.kind == "address":
         return _vote(_POSTAL_LAYOUT.search(mention.value) or _POST_BOX.match(mention.value), False)
     if mention.kind in (*BASE_KINDS, "spelled_email") or _PERSONAL_SHAPE.fullmatch(mention.value):
@@ -231,11 +262,18 @@ def regex_randomness(mention: Mention) -> int:
 
 
 def gazetteer_people(mention: Mention) -> int:
-    """A known given name or surname, unless a word belongs to an organisation or a place."""
-    words = mention.name_words
-    if mention.lists("public", *words) or mention.lists("street", *words):
+    """A known given name or surname, unless a word belongs to an organisation or a place.
+
+    Someone with a title may be called anything.
+    """
+    if mention.has_title:
+        return _vote(mention.has_listed_name, False)
+    others = mention.unlisted_words
+    if any(mention.lists(name, *others) for name in _IMPERSONAL_LISTS):
+        return -1
+    if mention.lists("place_head", *mention.name_words[:1]):
         return -1
-    return _vote(mention.lists("given_name", *words) or mention.lists("surname", *words), False)
+    return 1 if mention.has_listed_name else _vote(False, mention.lists("place", *others))
 
 
 def gazetteer_vocabulary(mention: Mention) -> int:
@@ -243,19 +281,21 @@ def gazetteer_vocabulary(mention: Mention) -> int:
 
     Any word has a capital at the start of a sentence. There it must be spelled unlike the text's
     ordinary words, and the sentence must go on after the name. A short word in capitals may as
-    well be an acronym, and doesn't count.
+    well be an acronym, and doesn't count. Nor do capitals before a word, as in "ERROR Timeout".
     """
     page, value, words = mention.page, mention.value, mention.name_words
 
     def is_ordinary(word: str) -> bool:
-        if mention.lists("given_name", word) or mention.lists("surname", word):
-            return False
         if word in page.lower_case_words or any(mention.lists(n, word) for n in _ORDINARY_LISTS):
             return True
-        return len(word) > _SHORT_WORD and mention.lists_ending("common_ending", word)
+        if mention.has_listed_name or len(word) <= _SHORT_WORD:
+            return False
+        return mention.lists_ending("common_ending", word)
 
-    if any(map(is_ordinary, words)):
-        return -1
+    if any(map(is_ordinary, mention.unlisted_words)):
+        return _vote(False, not mention.has_title or mention.lists("common", *words[:1]))
+    if _OPENING_CAPITALS.match(value):
+        return 0
     words = [word for word in words if len(word) > _LONGEST_ACRONYM or word.upper() not in value]
     if len(words) == 2 and mention.opens_sentence:
         return _vote(not (page.spells_like(words[0]) or mention.after.startswith(".")), False)
@@ -264,21 +304,39 @@ def gazetteer_vocabulary(mention: Mention) -> int:
 
 def gazetteer_streets(mention: Mention) -> int:
     """Whether an address has a word for a street or a landmark, alone or ending a compound."""
-    if mention.kind != "address" or _POST_BOX.match(mention.value):
+    value, words = mention.value, mention.words
+    if mention.kind != "address" or _POST_BOX.match(value):
         return 0
+    # Two capitals that come first are an acronym, as in "3 CT SCANS".
+    if words and len(words[0]) == 2 and words[0].upper() in value:
+        words = words[1:]
     if (
-        mention.lists("street", *mention.words)
-        or mention.lists_ending("street_ending", *mention.words)
-        or mention.value.lower().startswith("c/")
+        mention.lists("street", *words)
+        or mention.lists_ending("street_ending", *words)
+        or value.lower().startswith("c/")
+        or _has_street_word_in_its_place(mention)
     ):
         return 1
-    if _LANDMARK_LEAD.match(mention.value):
-        return _vote(mention.lists_ending("landmark_ending", *mention.words), False)
+    has_lead = _LANDMARK_LEAD.match(value)
+    has_landmark = not value[0].isdigit() and mention.lists_ending("landmark_ending", *words)
+    if has_lead or has_landmark:
+        return _vote(has_lead and has_landmark, False)
     # Before a postal code and a town, a street may be called anything.
-    layout = _POSTAL_LAYOUT.search(mention.value)
+    layout = _POSTAL_LAYOUT.search(value)
     return _vote(False, not layout or _YEAR.match(layout[0]))
 
 
+def _has_street_word_in_its_place(mention: Mention) -> bool:
+    """As in "Cuesta del Sol 2" and "19 Tanners Row", but not in "Row 4" or "Silent Hill 2"."""
+    for house, part in _ADDRESS_PART.findall(mention.value.lower()):
+        first, *rest = _WORD.findall(part)
+        if rest and mention.lists("street_head", first):
+            return True
+        if house and mention.lists("street_tail", *rest[-1:]):
+            return True
+    return False
+
+
 def gazetteer_issuers(mention: Mention) -> int:
     """The prefixes of card and key issuers, and common mail domains."""
     if mention.kind in ("email", "spelled_email"):
@@ -293,25 +351,30 @@ def context_cues(mention: Mention) -> int:
     """What the words just before announce; for a name, only those of its own sentence.
 
     An invoice or an order announces a number, and says nothing against the name it is sent to.
+    The label of a field counts by its ending, as in "Lieferadresse:".
     """
     if mention.kind == "name" and mention.opens_sentence:
         return 0
     nearest = mention.words_before[-1:] if mention.kind in _WORDY_KINDS else mention.words_before
+    cues = f"{mention.kind}_cue"
+    label = nearest if mention.kind in _WORDY_KINDS and mention.before.endswith(": ") else []
     return _vote(
-        mention.lists(f"{mention.kind}_cue", *mention.words_before),
+        mention.lists(cues, *mention.words_before) or mention.lists_ending(cues, *label),
         mention.lists("harmless_cue", *nearest),
     )
 
 
 def context_grammar(mention: Mention) -> int:
-    """People have titles and speak, whereas things and places have articles."""
+    """People have titles and speak. Things and places have articles, or are bought or visited."""
     if mention.kind != "name":
         return 0
-    if mention.words[0].title() in TITLES:
+    if mention.has_title:
         return 1
     if mention.lists("article", *mention.before.lower().split()[-1:]):
         return -1
-    return _vote(mention.lists("speech", *mention.words_after), False)
+    before = [] if mention.opens_sentence else mention.words_before
+    is_object = mention.lists("thing_cue", *before[-2:]) and not mention.lists("companion", *before)
+    return _vote(mention.lists("speech", *mention.words_after), is_object)
 
 
 def context_position(mention: Mention) -> int:

@@ -59,7 +59,7 @@ def _is_card(value: str) -> bool:
 
 def _could_be_name(value: str) -> bool:
     """Longer runs of capitalised words are headings, and repeated ones are stammers."""
-    words = [word for word in value.split(" ") if word not in grammar.PARTICLES]
+    words = [word.lower().rstrip(",") for word in value.split(" ") if word not in grammar.PARTICLES]
     return len(words) <= 6 and len(set(words)) > 1
 
 
@@ -114,6 +114,7 @@ _CANDIDATE_FINDERS = (
     _Finder("address", grammar.STREET_FIRST_HINT, grammar.STREET_FIRST),
     _Finder("address", grammar.POST_BOX_HINT, grammar.POST_BOX),
     _Finder("name", grammar.NAME_HINT, grammar.NAME, _could_be_name),
+    _Finder("name", grammar.SURNAME_FIRST_HINT, grammar.SURNAME_FIRST, _could_be_name),
 )
 
 BASE_KINDS = [finder.kind for finder in _BASE_FINDERS]

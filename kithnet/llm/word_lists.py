@@ -51,14 +51,25 @@ _WORDS = {
         avda avenida bulevar calle callejón camino carrer carrera carretera ctra glorieta pasaje
         paseo plaza pza rambla ronda travesía urbanización vía
     """,
+    # Words with other meanings too, which mean a street only just before or after its name.
+    "street_head": """
+        boul cité clos domaine hameau lotissement montée parvis passage résidence rond ruelle
+        traverse villa voie
+        alameda bajada calzada costanilla cra cuesta jirón plazuela polígono pº privada senda subida
+    """,
+    "street_tail": """
+        approach bend brae chase cir common cove croft crossing dale green heights hill hollow
+        landing loop meadow park pass path pike pl place point quay ridge rise row run sq turnpike
+        vale view walk wharf wynd yard
+    """,
     "street_ending": """
         allee chaussee damm gasse graben markt pfad platz promenade steig str strasse straße ufer
         weg
     """,
     "landmark_ending": """
         acker anger bach berg birken brücke brunnen buchen burg busch deich eiche eichen feld garten
-        gärten grund hafen hain hang heide hof höhe kamp kirche linde linden mauer mühle park
-        schloss see tal teich tor turm ulmen wald wall wiese wiesen winkel
+        gärten grund hafen hain hang heide hof höhe kai kamp kirche linde linden mauer mühle park
+        ring schloss see tal teich tor turm ulmen wald wall wiese wiesen winkel zeile
     """,
     # Words in the names of organisations, places, works and dates.
     "public": """
@@ -78,6 +89,32 @@ _WORDS = {
         ayuntamiento banco ciudad españa estados europea fundación ministerio museo nacional
         naciones república unidas unidos unión universidad
     """,
+    # Lines of business and of study.
+    "trade": """
+        air airlines airways aviation capital computer consulting data design digital electric
+        energy films finance financial foods games global health holdings industries insurance
+        journal labs magazine media motors music network networks news partners policy press radio
+        records research science sciences services solutions sports studio studios systems
+        technologies telecom times travel video
+        energie gmbh technik verlag versicherung werke zeitung
+        assurances crédit éditions énergie groupe presse
+        aerolíneas ediciones editorial energía grupo seguros
+    """,
+    # Words that open the name of a place, and words in the names of countries and large cities.
+    "place_head": """
+        cape central east eastern fort lower middle mount north northern port saint south southern
+        upper west western bad sankt mont nouvelle sainte costa isla nueva nuevo puerto san santa
+        santo são
+    """,
+    "place": """
+        africa arabia asia australia brazil britain canada china england germany india ireland italy
+        japan korea lanka mexico russia scotland spain zealand
+        aviv chicago delhi dhabi dubai kong london lumpur manchester moscow tokyo toronto
+        bayern berlin bremen dortmund dresden frankfurt hamburg köln leipzig münchen österreich
+        schweiz stuttgart wien zürich
+        afrique belgique bordeaux bruxelles france genève marseille montréal paris québec suisse
+        aires argentina barcelona bogotá chile colombia janeiro madrid méxico perú sevilla
+    """,
     # Frequent words, which have a capital only because a sentence or a heading begins.
     "common": """
         about after all also although an and another any are as ask at because before best big both
@@ -94,26 +131,37 @@ _WORDS = {
         seine seit sie später über um und unser unsere unter vom vor wann warum weil wenn wer wie
         wir wo zu zum zur
         à alors après au aujourd avant avec ce cependant ces cette chez comme dans demain depuis
-        donc elle en ensuite est et hier il ils je le les lorsque mais merci mon nous ou par pas
+        donc elle en ensuite est et hier il ils je le les lorsque mais merci mon ni nous ou par pas
         pour pourquoi puis quand que qui sans selon si sur tout un une voici votre vous
         ahora al aunque ayer como con cuando desde después donde el él ella entonces entre esta
         este gracias hasta hoy la las los luego mañana mi mientras para pero por porque según sin
         sobre su también todos una y yo
     """,
+    "greeting": """
+        happy merry welcome frohe fröhliche guten herzlichen viele bonne joyeuses joyeux
+        buenas buenos felices feliz
+    """,
     # The endings of long abstract nouns and adjectives, which names seldom have.
     "common_ending": """
-        ical ics ities ity ment ments ness ology sion sions tion tions
+        ical ics ing ities ity ment ments ness ology sion sions tion tions
         heit heiten ionen ische ischen ismus ität keit keiten liche lichen schaft ung ungen
         ique iques isme ité ités
         ción ciones dad dades ismo miento
     """,
     # Words that stand before the name of a thing or a place, and not before a person's.
     "article": """
-        in its near our the this
+        across in its near our the this throughout
         am das dem den der des die ein eine einem einen einer im ins vom zum zur
         au aux ce cette dans du en la le les un une
         al del el este esta las los una
     """,
+    # Words about travelling, learning and buying, and those that bring a person into such a phrase.
+    "thing_cue": """
+        bought download drove flew flies flight fly install installed shares studied studies toured
+        traveled travelled fliegt flog flug fuhr kaufen kaufte reist reiste studiert
+        acheté actions étudie partons vol voyage acciones compró estudia viaja viajó vuelo
+    """,
+    "companion": "and by for with für mit und von avec et par con para por y",
     # Words that follow a person's name.
     "speech": """
         added agreed answered arrived asked called explained lives replied said says signed told
@@ -149,8 +197,8 @@ _WORDS = {
         paciente querida querido
     """,
     "address_cue": """
-        address deliver live lives moved resides ship adresse anschrift liefern wohne wohnhaft wohnt
-        demeure domicile habite livrer dirección domicilio enviar reside vive vivo
+        address deliver live lives moved resides ship adresse anschrift liefern sitz wohne wohnhaft
+        wohnt demeure domicile habite livrer siège dirección domicilio enviar reside vive vivo
     """,
     "harmless_cue": """
         build chapter checksum commit copyright doi http https invoice isbn license licensed order

@@ -2,8 +2,9 @@
 
 Under the model of Bradley and Terry (1952), a document is preferred to another with the
 probability ``sigmoid(strength - other strength)``. Strength is linear in features of the text, so
-its weights minimise the logistic loss on the feature differences of the preferred pairs. Pairs
-tell only an order, so the cut between good and bad is then put at a quantile of all strengths.
+its weights minimise the logistic loss on the feature differences of the preferred pairs: first
+those of its :mod:`~kithnet.llm.style`, then those of its :mod:`~kithnet.llm.wording`. Pairs tell
+only an order, so the cut between good and bad is then put at a quantile of all strengths.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.llm import style, tasks
+from kithnet.llm import arrays, style, tasks
 from kithnet.llm.logistic import fit_logistic
+from kithnet.llm.wording import Contests, Wordings, fit_word_weights
 from kithnet.plans.staging import materialize
 
 # Each measure of style acts through a curve that may bend at these quantiles of the sample, so
@@ -29,13 +31,15 @@ _BIN_WIDTH, _LAST_BIN = 2**-8, 2**15
 
 @dataclass(frozen=True)
 class Ranker:
-    """The values at which each measure's curve bends, and the weights of the features."""
+    """The values at which each measure's curve bends, and the weights of style and of words."""
 
     bends: np.ndarray
     weights: np.ndarray
+    word_weights: np.ndarray
 
     def strengths(self, column: pa.Array) -> np.ndarray:
-        return (features(style.describe(column), self.bends) * self.weights).sum(1)
+        by_style = (features(style.describe(column), self.bends) * self.weights).sum(1)
+        return by_style + Wordings.of(column).strengths(self.word_weights)
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,9 @@ def fit_ranker(
     """Learn strengths from at most ``max_pairs`` ``(winner, loser)`` ids of ``docs``.
 
     Pairs are picked by hash and may repeat or contradict each other. Those with a null or unknown
-    id are ignored, and an id with several texts is described by their mean. Without any pair all
-    strengths are 0. The bound lets the ids be broadcast, so no text is shuffled.
+    id are ignored, and an id with several texts has their mean style and all their words. Without
+    any pair all strengths are 0. The bound lets the ids be broadcast, so no text is shuffled, and
+    however long an id's texts are, it is collected with at most two bytes for each word bucket.
     """
     named = preferences.selectExpr("bigint(winner) AS winner", "bigint(loser) AS loser").dropna()
     sample = named.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs)
@@ -88,17 +93,21 @@ def fit_ranker(
     compared = F.broadcast(sample.selectExpr("explode(array(winner, loser)) AS doc_id"))
     described = tasks.map_chunks(
         docs.selectExpr("bigint(doc_id) AS doc_id", "text").join(compared, "doc_id", "left_semi"),
-        lambda chunk: (chunk["doc_id"], list(style.describe(chunk["text"]))),
-        "doc_id bigint, described array<float>",
+        _describe,
+        "doc_id bigint, described array<float>, buckets array<smallint>",
     )
-    ids, described = _means_by_id(described.distinct())
+    saved = materialize(described, "described")
+    ids, described = _means_by_id(saved.drop("buckets").distinct())
 
     pairs = np.column_stack([column.to_numpy() for column in sample.toArrow().columns])
     winner, loser = np.searchsorted(ids, pairs[np.isin(pairs, ids).all(1)]).T
     measures = described[:, : style.MEASURES] if len(ids) else np.zeros((1, style.MEASURES))
     bends = np.quantile(measures, _BENDS, axis=0)
     rows = features(described, bends)
-    return Ranker(bends, fit_logistic(rows[winner] - rows[loser], np.ones(len(winner)), penalty))
+    differences = rows[winner] - rows[loser]
+    weights = fit_logistic(differences, np.ones(len(winner)), penalty)
+    contests = Contests(_wordings_by_id(saved), winner, loser, differences @ weights)
+    return Ranker(bends, weights, fit_word_weights(contests))
 
 
 def add_strengths(docs: DataFrame, ranker: Ranker) -> DataFrame:
@@ -164,6 +173,21 @@ def _clear_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def _describe(chunk: pa.RecordBatch) -> tasks.Columns:
+    words = Wordings.of(chunk["text"])
+    buckets = arrays.to_lists(words.buckets.view(np.int16), words.bounds)
+    return chunk["doc_id"], list(style.describe(chunk["text"])), buckets
+
+
+def _wordings_by_id(described: DataFrame) -> Wordings:
+    """A row for each id, in ascending order."""
+    uses = described.selectExpr("doc_id", "explode_outer(buckets) AS bucket")
+    united = uses.groupBy("doc_id").agg(F.expr("sort_array(collect_set(bucket)) AS buckets"))
+    lists = united.toArrow().sort_by("doc_id")["buckets"].combine_chunks()
+    buckets, bounds = arrays.from_lists(lists)
+    return Wordings(buckets.to_numpy().view(np.uint16), bounds)
+
+
 def _means_by_id(described: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids and their mean rows. However many texts an id has, one row is collected."""
     width = style.MEASURES + style.WORD_BUCKETS

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from kithnet.llm import preferences, queries, style
+from kithnet.llm import preferences, queries, style, wording
 from tests.helpers import bytes_collected_by
 from tests.llm.corpora import by_id, collected, documents, odd_rows, prose, table
 
@@ -22,6 +23,22 @@ def spoiled(seed: int) -> str:
     return " ".join(f"{w.upper()}!!" if at % GRADES < grade else w for at, w in enumerate(words))
 
 
+def worded(count: int) -> tuple[list[str], np.ndarray]:
+    """Texts of one style and their strengths: of 2,197 words, 100 add a unit and 100 cost one."""
+    rng = np.random.default_rng(1)
+    words = rng.permutation(list(map("".join, product("abcdefghijklm", repeat=3))))
+    drawn = np.array([rng.choice(len(words), 50, replace=False) for _ in range(count)])
+    return list(map(" ".join, words[drawn])), 2 * (drawn < 100).sum(1) - (drawn < 200).sum(1)
+
+
+def contested(strengths: np.ndarray, count: int) -> np.ndarray:
+    """``(winner, loser)`` rows drawn from the model."""
+    rng = np.random.default_rng(2)
+    drawn = rng.integers(len(strengths), size=(count, 2))
+    upset = rng.logistic(size=count) > strengths[drawn[:, 0]] - strengths[drawn[:, 1]]
+    return np.where(upset[:, None], drawn[:, ::-1], drawn)
+
+
 @pytest.fixture(scope="module")
 def pairs() -> list[tuple[int, int]]:
     """Preferences drawn from the model itself, in which each grade costs one unit of strength."""
@@ -53,6 +70,36 @@ def test_weights_minimise_the_logistic_loss_on_differences(ranker, pairs):
     assert pull == pytest.approx(4.0 * ranker.weights, abs=1e-3)
 
 
+def test_preferences_that_only_words_explain_carry_over_to_unseen_texts(spark):
+    strings, truth = worded(4000)
+    docs = documents(spark, list(enumerate(strings[:3000])))
+    asked = spark.createDataFrame(contested(truth[:3000], 20_000).tolist(), ["winner", "loser"])
+    strengths = preferences.fit_ranker(docs, asked).strengths(pa.array(strings[3000:]))
+    assert np.corrcoef(strengths, truth[3000:])[0, 1] >= 0.75
+
+
+def test_words_that_foretell_nothing_get_no_weight():
+    rows = wording.Wordings.of(pa.array(worded(2000)[0]))
+    winner, loser = contested(np.random.default_rng(3).normal(size=2000), 20_000).T
+    weights = wording.fit_word_weights(wording.Contests(rows, winner, loser, np.zeros(20_000)))
+    assert rows.strengths(weights).std() < 0.01
+
+
+def test_word_weights_minimise_the_logistic_loss_on_differences():
+    strings = ["Ab, ab; cd", None, "", "12 ?", "cd ef é", "AB ef", "é"]
+    vocabulary = ["ab", "cd", "ef", "é"]
+    plain = np.array([[word in (text or "").lower() for word in vocabulary] for text in strings])
+    plain = plain / np.sqrt(np.maximum(plain.sum(1, keepdims=True), 1))
+    winner, loser = contested(np.arange(7.0), 200).T
+    margins = np.linspace(-1, 1, 200)
+    contests = wording.Contests(wording.Wordings.of(pa.array(strings)), winner, loser, margins)
+    fitted = contests.fit(0.5, np.zeros(wording.BUCKETS))
+    weights = wording.Wordings.of(pa.array(vocabulary)).strengths(fitted)
+    differences = plain[winner] - plain[loser]
+    pull = differences.T @ (1 / (1 + np.exp(margins + differences @ weights)))
+    assert np.count_nonzero(fitted) == 4 and pull == pytest.approx(0.5 * weights, abs=1e-3)
+
+
 def test_an_id_with_very_many_texts_is_averaged_before_it_is_collected(spark):
     rows = [(1, prose(n, 20)) for n in range(5000)] + [(2, "BUY NOW!!")]
     docs, asked = documents(spark, rows), spark.sql("SELECT 1L AS winner, 2L AS loser")

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.functions.vectors import slot_sums
 from kithnet.operators.components import connected_groups
 from kithnet.operators.graph import FriendGraph
 from kithnet.plans.ranking import top_rows_per_group
@@ -46,6 +45,13 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
     return users.select("user_id").join(reduce(DataFrame.union, levels), "user_id", "left")
 
 
+def edges_with_depth(graph: FriendGraph, users: DataFrame) -> DataFrame:
+    """``(user_id, friend_id, depth)``, saved: the edges with the friend's depth in ``users``."""
+    depths = users.selectExpr("user_id AS friend_id", "depth")
+    edges = graph.hubs.join(graph.edges, depths, "friend_id")
+    return materialize(edges.select("user_id", "friend_id", "depth"), "edges")
+
+
 def broker_scores(
     graph: FriendGraph, sources: int = 32, relative_error: float = 0.15, seed: int = 0
 ) -> DataFrame:
@@ -55,27 +61,36 @@ def broker_scores(
     that pass through the user, and ``broker_share`` divides that by the number of such pairs.
 
     Each pass follows the chains from a further random choice of ``sources`` in every connected
-    group at once, one array slot each. Passes go on until the standard errors of the hundred
-    highest scores average at most ``relative_error``. A group whose users have all been sources
-    is exact.
+    group at once. Passes go on until the standard errors of the hundred highest scores average at
+    most ``relative_error``. A group whose users have all been sources is exact.
 
-    A chain credits only the users in its far half, as the other half is credited from its other
+    A chain credits only the users in its far part, as the near part is credited from its other
     end. That keeps the estimate unbiased and stops it from favouring the sources' own
-    surroundings (Geisberger, Sanders and Schultes, 2008).
+    surroundings (Geisberger, Sanders and Schultes, 2008). A chain is parted at its group's
+    *centre*, the user with the most friends, or in the middle if it bypasses them. Otherwise the
+    few users between a source and a hub would be credited with all the hub's friends, and
+    averaging that out would take more sources the larger the network is.
+
+    Beyond the centre, all sources' chains are the same. They are counted once, and a source's own
+    search ends wherever the way through the centre is shorter.
     """
     graph = graph.saved()
-    groups = connected_groups(graph, graph.friend_counts.limit(0))
-    users = groups.join(graph.friend_counts, "user_id")
-    users, found = materialize_measured(users, "users", total="count(*)", most="max(group_size)")
+    users, found = materialize_measured(
+        _around_centres(graph), "users", total="count(*)", most="max(group_size)", deep="max(depth)"
+    )
     sources = min(sources, found["most"] or 1)
     at_random = [F.expr(f"xxhash64(user_id, {seed})"), "user_id"]
     totals, used = users.selectExpr("user_id", "0D AS credit", "0D AS squares"), 0
-    with relay(graph.edges, graph.hubs) as send:
+    with relay(edges_with_depth(graph, users), graph.hubs) as send:
         while True:
             chosen = top_rows_per_group(users, ["group_id"], at_random, used + sources)
-            own_slot = f"transform(sequence(1, {sources}), slot -> double({used} + slot = place))"
-            start = chosen.where(f"place > {used}").selectExpr("user_id", f"{own_slot} AS chains")
-            credits = _credit_backwards(send, _count_chains(send, start, sources), sources)
+            bypasses, longest = _bypasses(send, chosen.where(f"place > {used}"), users)
+            drawn = f"least(group_size - {used}, {sources})"
+            ends = _chain_ends(bypasses, users.withColumn("drawn", F.expr(drawn)))
+            credits = [
+                _credit_backwards(send, ends, max(longest, found["deep"] or 1)),
+                _credit_centres(bypasses),
+            ]
             used += sources
             scores = _scaled(reduce(DataFrame.union, credits, totals), users, used)
             scores = materialize(scores, "scores")
@@ -105,20 +120,34 @@ def _scaled(credits: DataFrame, users: DataFrame, sources: int) -> DataFrame:
     )
 
 
-def _count_chains(send: Send, start: DataFrame, sources: int) -> list[DataFrame]:
-    """Per distance, the number of shortest ``chains`` from each source to users that far away."""
-    # Adding minus infinity blots out the chains of a source that has reached the user already.
-    blot = "transform(chains, n -> if(n > 0, double('-inf'), 0))"
-    total = slot_sums("chains", sources).alias("sums")
-    levels = [materialize(start, "chains")]
+def _around_centres(graph: FriendGraph) -> DataFrame:
+    """The users, each ``depth`` hops from their ``centre_id`` by ``centre_chains`` chains."""
+    groups = connected_groups(graph, graph.friend_counts.limit(0))
+    users = materialize(groups.join(graph.friend_counts, "user_id"), "members")
+    centres = users.groupBy("group_id").agg(
+        F.expr("max(struct(friend_count, user_id)).user_id AS user_id")
+    )
+    with relay(graph.edges, graph.hubs) as send:
+        levels = _count_chains(send, centres.selectExpr("user_id", "user_id AS centre_id"))
+    reached = reduce(DataFrame.union, levels).selectExpr(
+        "user_id", "centre_id", "hops AS depth", "chains AS centre_chains"
+    )
+    return users.join(reached.hint("merge"), "user_id")
+
+
+def _count_chains(send: Send, start: DataFrame, allowed: str = "true") -> list[DataFrame]:
+    """Per distance in ``hops``, the number of shortest ``chains`` to the users that far away.
+
+    The other columns of ``start`` tell the searches apart. Every step must meet ``allowed``.
+    """
+    levels = [materialize(start.selectExpr("*", "0 AS hops", "1D AS chains"), "chains")]
     while True:
-        reached = (level.selectExpr("user_id", blot) for level in levels[-2:])
+        offers = send(levels[-1]).withColumn("hops", F.expr("hops + 1")).where(allowed)
         level = (
-            reduce(DataFrame.union, reached, send(levels[-1]).select("user_id", "chains"))
-            .groupBy("user_id")
-            .agg(total)
-            .where("array_max(sums) > 0")
-            .selectExpr("user_id", "transform(sums, n -> greatest(n, 0)) AS chains")
+            reduce(DataFrame.union, levels[-2:], offers.select(*levels[0].columns))
+            .groupBy(*start.columns)
+            .agg(F.expr("min(hops) AS hops"), F.expr("sum(chains) AS chains"))
+            .where(f"hops = {len(levels)}")
         )
         level = materialize(level, "chains")
         if level.isEmpty():
@@ -126,41 +155,99 @@ def _count_chains(send: Send, start: DataFrame, sources: int) -> list[DataFrame]
         levels.append(level)
 
 
-def _credit_backwards(send: Send, levels: list[DataFrame], sources: int) -> list[DataFrame]:
-    """Per distance, ``(user_id, credit, squares)`` for lying on chains to users farther out.
+def _bypasses(send: Send, sources: DataFrame, users: DataFrame) -> tuple[DataFrame, int]:
+    """The users whom shortest ``chains`` from a source reach without the centre; the most hops.
 
-    ``credit`` sums what each source gives the user, and ``squares`` the squares of that.
-    ``beyond`` holds the weight that one chain arriving at a user gains from its continuations,
-    in three runs of slots: for those of one step, of two steps, and of more.
+    A chain's ``worth`` is its share of all shortest chains between the two, by either way.
     """
-    total = slot_sums("onward", 3 * sources).alias("sums")
-    one, two, more = (f"beyond[slot + {run * sources}]" for run in range(3))
-    onward = ", ".join(
-        f"transform(chains, (n, slot) -> if(n > 0, {gain}, 0))"
-        for gain in ("1 / n", one, f"{two} + {more}")
+    start = sources.where("depth > 0").selectExpr(
+        "user_id", "user_id AS source_id", "depth AS source_depth", "centre_chains AS source_chains"
     )
-    farther = levels[0].limit(0).toDF("user_id", "onward")
-    credits = []
-    for hops in range(len(levels) - 1, 0, -1):
-        gain = " + ".join(
-            f"{_far_half_weight(hops, steps)}D * {run}"
-            for steps, run in enumerate((one, two, more), start=1)
+    levels = _count_chains(send, start, "depth > 0 AND hops <= source_depth + depth")
+    through_centre = "if(hops = source_depth + depth, source_chains * centre_chains, 0)"
+    reached = reduce(DataFrame.union, levels).join(users.hint("merge"), "user_id")
+    kept = ["user_id", "source_id", "hops", "chains", "centre_id", "group_size"]
+    reached = reached.selectExpr(*kept, f"1 / (chains + {through_centre}) AS worth")
+    return materialize(reached, "bypasses"), len(levels) - 1
+
+
+def _chain_ends(bypasses: DataFrame, users: DataFrame) -> DataFrame:
+    """The ``bypasses``, and under a null ``source_id`` the chains that go on from the centres.
+
+    These are worth what the ``drawn`` sources' bypasses leave over, at most ``ceiling`` for each.
+    """
+    bypassed = bypasses.groupBy("user_id").agg(F.expr("sum(chains * worth) AS bypassed"))
+    from_centres = (
+        users.where("depth > 0 AND drawn > 0")
+        .join(bypassed, "user_id", "left")
+        .selectExpr(
+            "user_id",
+            "bigint(NULL) AS source_id",
+            "depth AS hops",
+            "centre_chains AS chains",
+            "greatest(drawn - ifnull(bypassed, 0), 0) / centre_chains AS worth",
+            "1 / centre_chains AS ceiling",
         )
-        gains = f"transform(chains, (n, slot) -> n * ({gain}))"
+    )
+    return materialize(
+        from_centres.union(bypasses.selectExpr(*from_centres.columns[:-1], "0D")), "ends"
+    )
+
+
+def _credit_backwards(send: Send, ends: DataFrame, longest: int) -> DataFrame:
+    """``(user_id, credit, squares)`` for lying on chains to ``ends`` farther out.
+
+    ``credit`` sums what each source gives the user, and ``squares`` the squares of that. What
+    comes through the centre is known only as a sum, so ``squares`` takes it to be as uneven as
+    it can be, which never understates the error. One chain arriving at a user gains weight from
+    its continuations of ``one`` step, of ``two`` and of ``more``.
+    """
+    key, gained = ["user_id", "source_id"], ["one", "two", "more", "most"]
+    sums = [F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in gained]
+    onward = ["worth AS one", "one AS two", "two + more AS more", "ceiling + most AS most"]
+    level = ends.where(f"hops = {longest}").selectExpr("*", *(f"0D AS {name}" for name in gained))
+    credits = [level.limit(0).selectExpr("user_id", "0D AS own", "0D AS through", "0D AS most")]
+    for hops in range(longest - 1, 0, -1):
+        offers = send(level.selectExpr(*key, *onward))
+        offers = offers.where(f"source_id IS NOT NULL OR depth = {hops}").select(*key, *gained)
         level = (
-            levels[hops]
-            .join(send(farther).groupBy("user_id").agg(total).hint("merge"), "user_id", "left")
-            .selectExpr("*", f"ifnull(sums, array_repeat(0D, {3 * sources})) AS beyond")
-            .selectExpr(
+            ends.where(f"hops = {hops}")
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*(F.max(name).alias(name) for name in ("chains", "worth", "ceiling")), *sums)
+            .where("chains IS NOT NULL")
+        )
+        level = materialize(level, "credits")
+        far_half = " + ".join(
+            f"{_far_half_weight(hops, steps)}D * {name}" for steps, name in enumerate(gained[:3], 1)
+        )
+        credits.append(
+            level.where("one + two + more + most > 0").selectExpr(
                 "user_id",
-                f"concat({onward}) AS onward",
-                f"aggregate({gains}, 0D, (a, b) -> a + b) AS credit",
-                f"aggregate({gains}, 0D, (a, b) -> a + b * b) AS squares",
+                f"if(source_id IS NULL, 0, chains * ({far_half}))",
+                "if(source_id IS NULL, chains * (one + two + more), 0)",
+                "chains * most",
             )
         )
-        farther = materialize(level, "credits")
-        credits.append(farther.select("user_id", "credit", "squares"))
-    return credits
+    return (
+        reduce(DataFrame.union, credits)
+        .groupBy("user_id")
+        .agg(
+            F.expr("sum(own + through) AS credit"),
+            F.expr("sum(own * own) + max(most) * sum(2 * own + through) AS squares"),
+        )
+    )
+
+
+def _credit_centres(bypasses: DataFrame) -> DataFrame:
+    """``(user_id, credit, squares)``: a centre gets half of a chain from each of its ends."""
+    passing = "greatest(max(group_size) - 1 - sum(chains * worth), 0) / 2 AS credit"
+    return (
+        bypasses.groupBy("centre_id", "source_id")
+        .agg(F.expr(passing))
+        .groupBy(F.expr("centre_id AS user_id"))
+        .agg(F.expr("sum(credit) AS credit"), F.expr("sum(credit * credit) AS squares"))
+    )
 
 
 def _far_half_weight(from_source: int, to_end: int) -> float:

@@ -38,6 +38,8 @@ def relay(edges: DataFrame, hubs: Hubs) -> Iterator[Send]:
         return used.join(hubs.copy(values, ["sender_id"]).hint("merge"), key).drop(SALT)
 
     try:
+        # Spark would shuffle a cache again unless it is filled before the plan is made.
+        routes.count()
         yield send
     finally:
         routes.unpersist()

@@ -85,6 +85,11 @@ def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
 
 
+def bytes_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Like :func:`rows_read_by`, for the compressed bytes written to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
 def bytes_collected_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """Like :func:`rows_read_by`, for the bytes that tasks return as their results."""
     return sum(stage.resultSize() for stage in _stages_of(spark, work))

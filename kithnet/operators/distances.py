@@ -14,11 +14,14 @@ from kithnet.plans.relay import Send, relay
 from kithnet.plans.staging import materialize, materialize_measured
 
 
-def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> DataFrame:
+def degrees_of_separation(
+    graph: FriendGraph, source: int | None = None, max_hops: int | None = None
+) -> DataFrame:
     """``(user_id, hops, via_id)`` for each user with a friend; null where no chain exists.
 
     ``via_id`` is the smallest friend who is one hop nearer to ``source``, which by default is
     the user with the most friends. Each step of the search writes only the users it reaches.
+    Given ``max_hops``, longer chains don't count.
     """
     graph = graph.saved()
     users = graph.friend_counts
@@ -29,7 +32,7 @@ def degrees_of_separation(graph: FriendGraph, source: int | None = None) -> Data
     level = start.selectExpr("user_id", "0 AS hops", "bigint(NULL) AS via_id")
     levels = [materialize(level, "level")]
     with relay(graph.edges, graph.hubs) as send:
-        while True:
+        while max_hops is None or len(levels) <= max_hops:
             offers = send(levels[-1]).selectExpr("user_id", "hops + 1 AS hops", "sender_id")
             # Friends of a level lie in the one before, in itself or in the next.
             level = (

@@ -9,10 +9,12 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithnet.operators.distances import degrees_of_separation, edges_with_depth
 from kithnet.operators.graph import FriendGraph
+from kithnet.operators.sketches import Sketches
 from kithnet.operators.triangles import close_sides, forward_lists, open_sides
 from kithnet.plans.relay import relay
-from kithnet.plans.staging import IterationState, materialize_measured
+from kithnet.plans.staging import IterationState, materialize, materialize_measured
 
 # 2 ** 10 sketch registers give a standard error of 3.3%.
 SKETCH_BITS = 10
@@ -74,29 +76,44 @@ def _growing_balls(
     """For 1 to ``max_hops``, each user's ``reach_estimate`` and the totals over all users.
 
     A user's sketch of everyone within h hops is the union of the sketches for h - 1 of
-    themselves and their friends (HyperANF: Boldi, Rosa and Vigna, 2011). Sketches have a fixed
-    size and are merged before the shuffle, so a hub costs no more than its rows.
+    themselves and their friends (HyperANF: Boldi, Rosa and Vigna, 2011). Sketches have a bounded
+    size and are merged before the shuffle, so a hub costs no more than its rows. A friend is sent
+    only the registers that they don't get from the best-connected user's surroundings anyway.
     """
     if max_hops < 1:
         raise ValueError("the number of hops must be positive")
     graph = graph.saved()
-    closed = graph.edges.union(graph.self_edges)
-    balls = closed.groupBy("user_id").agg(
-        F.expr("count(*) - 1 AS friend_count"),
-        F.expr(f"hll_sketch_agg(friend_id, {sketch_bits}) AS ball"),
+    users = degrees_of_separation(graph, max_hops=max_hops).selectExpr(
+        "user_id", f"ifnull(hops, {max_hops + 1}) AS depth"
     )
+    users = materialize(users, "depths")
+    sketches = Sketches.around(users, max_hops, sketch_bits)
+    edges = edges_with_depth(graph, users)
     state = IterationState("balls")
-    reach = "greatest(hll_sketch_estimate(ball) - 1, friend_count) AS reach_estimate"
-    with relay(closed, graph.hubs) as send:
+    with relay(edges, graph.hubs) as send:
+        met = send(users.toDF("user_id", "own_depth")).selectExpr(
+            "sender_id AS user_id",
+            "own_depth AS depth",
+            "1L AS friend_count",
+            "depth AS deepest",
+            f"{sketches.of_one('user_id')} AS ball",
+        )
+        parts = met.union(users.selectExpr("*", "0L", "depth", sketches.of_one("user_id")))
         for hops in range(1, max_hops + 1):
-            kept = ["ball"] if hops < max_hops else []
+            balls = sketches.united(parts, hops)
+            balls = balls.selectExpr("*", "greatest(size - 1, friend_count) AS reach_estimate")
             balls, found = state.advance(
-                balls.selectExpr("user_id", "friend_count", reach, *kept),
+                balls if hops < max_hops else balls.drop("ball"),
                 users="count(*)",
                 reached="ifnull(sum(reach_estimate), 0)",
             )
             yield balls, found
-            if kept:
-                balls = send(balls).groupBy("user_id").agg(
-                    F.expr("count(*) - 1 AS friend_count"), F.expr("hll_union_agg(ball) AS ball")
+            if hops < max_hops:
+                needed = balls.where("needed_from <= deepest")
+                parts = (
+                    send(needed.select("user_id", "ball", "needed_from"))
+                    .where("needed_from <= depth")
+                    .selectExpr("user_id", "depth", "0L AS friend_count", "0 AS deepest", "ball")
                 )
+                own = "if(needed_from <= depth, ball, X'')"
+                parts = parts.union(balls.selectExpr(*parts.columns[:-1], own))

@@ -62,3 +62,21 @@ def test_a_hub_does_not_make_broker_scores_need_many_sources(graph, monkeypatch)
     true = {user: count * (USERS - 1 - count) for user, count in beyond.items()}
     true[HUB] = (USERS - 1) * (USERS - 4) / 2
     assert {user: score for user, _, score, _ in rows} == pytest.approx(true, rel=0.15)
+
+
+def reach(friends, hops):
+    balls = {user: 1 << at for at, user in enumerate(friends)}
+    for _ in range(hops):
+        grown = dict(balls)
+        for user, own in friends.items():
+            for friend in own:
+                grown[user] |= balls[friend]
+        balls = grown
+    return {user: ball.bit_count() - 1 for user, ball in balls.items()}
+
+
+def test_far_hops_of_the_separation_curve_send_few_registers(graph, friends):
+    rows, cost = per_edge(bytes_shuffled_by, graph, estimates.separation_curve)
+    true = [sum(reach(friends, hops).values()) / 2 for hops in range(1, 7)]
+    assert [pairs for _, pairs, _ in rows] == pytest.approx(true, rel=0.15)
+    assert cost < 700

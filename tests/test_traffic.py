@@ -80,3 +80,9 @@ def test_far_hops_of_the_separation_curve_send_few_registers(graph, friends):
     true = [sum(reach(friends, hops).values()) / 2 for hops in range(1, 7)]
     assert [pairs for _, pairs, _ in rows] == pytest.approx(true, rel=0.15)
     assert cost < 700
+
+
+def test_three_hop_reach_sends_sparse_sketches(graph, friends):
+    rows, cost = per_edge(bytes_shuffled_by, graph, estimates.reach_estimates)
+    assert {user: n for user, _, n in rows} == pytest.approx(reach(friends, 3), rel=0.15)
+    assert cost < 250

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kithnet.functions.vectors import slot_sums
+from kithnet.functions.hashes import rehashed, xxhash64
 from kithnet.operators.graph import FriendGraph
-from kithnet.plans.relay import relay
+from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records
 from kithnet.plans.staging import materialize
 
+_VECTORS = "user_id bigint, friend_count bigint, vector array<float>"
+
 
 def user_embeddings(
     graph: FriendGraph, dimensions: int = 32, steps: int = 3, seed: int = 0
@@ -21,23 +27,63 @@ def user_embeddings(
     the slowly varying directions of the network (as in Chen et al., "Fast and Accurate Network
     Embeddings via Very Sparse Random Projection", 2019). Well-connected friends weigh less.
     Few steps are best, since many would draw a connected group to a single point.
+
+    The random vectors follow from the ids, so the first step sends only those. Later ones send
+    vectors in half precision, whose rounding is far below the noise of the random start.
     """
-    graph = graph.saved()
-    users = graph.friend_counts
-    noise = f"slot -> xxhash64(user_id, {seed}, slot) / pow(2, 63)"
-    vectors = users.selectExpr("*", f"transform(sequence(1, {dimensions}), {noise}) AS vector")
-    sums = [F.expr("count(*) - 1 AS friend_count"), slot_sums("vector", dimensions).alias("vector")]
-    with relay(graph.edges.union(graph.self_edges), graph.hubs) as send:
-        for _ in range(steps):
-            sent = send(_with_length(vectors, "1 / sqrt(friend_count + 1)"))
-            vectors = sent.groupBy("user_id").agg(*sums)
-        vectors = materialize(_with_length(vectors, "1"), "embeddings")
-    return vectors.withColumnRenamed("vector", "embedding")
-
-
-def _with_length(vectors: DataFrame, length: str) -> DataFrame:
-    scaled = (
-        "aggregate(vector, 0D, (squares, x) -> squares + x * x,"
-        f" squares -> transform(vector, x -> x / sqrt(squares) * {length}))"
+    graph, packs = graph.saved(), None
+    shape = {"dimensions": dimensions, "seed": seed}
+    with in_blocks(graph.edges, graph.hubs) as blocks:
+        for step in range(steps):
+            packs = blocks.step(packs, partial(_send, step=step, **shape))
+        vectors = blocks.rows(packs, partial(_columns, step=steps, **shape), _VECTORS)
+        vectors = materialize(vectors, "embeddings")
+    unit = (
+        "aggregate(vector, 0D, (squares, x) -> squares + double(x) * x,"
+        " squares -> transform(vector, x -> x / sqrt(squares)))"
     )
-    return vectors.selectExpr("user_id", "friend_count", f"{scaled} AS vector")
+    return vectors.selectExpr("user_id", "friend_count", f"{unit} AS embedding")
+
+
+def _send(block: Block, mail: Mail | None, step: int, dimensions: int, seed: int) -> Iterator[Pack]:
+    vectors = _weighted(_vectors(block, mail, step, dimensions, seed), block.list_sizes)
+    if step == 0:
+        sent = records(id=block.users, friend_count=block.list_sizes)
+    else:
+        sent = vectors.astype(np.float16)
+    yield block.keep(sent)
+    yield from block.to_friends(sent)
+    yield from block.sums_to_hubs(vectors)
+
+
+def _columns(block: Block, mail: Mail | None, step: int, dimensions: int, seed: int) -> dict:
+    numbers = _vectors(block, mail, step, dimensions, seed).astype(np.float32).ravel()
+    vectors = pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, dimensions), numbers)
+    return {"user_id": block.users, "friend_count": block.list_sizes, "vector": vectors}
+
+
+def _vectors(block: Block, mail: Mail | None, step: int, dimensions: int, seed: int) -> np.ndarray:
+    """The users' vectors after ``step`` steps, of any length."""
+
+    def arrived(kind: str) -> np.ndarray:
+        if step > 1:
+            return mail.read(kind, (np.float16, (dimensions,)))
+        senders = mail.read(kind, [("id", "i8"), ("friend_count", "i8")])
+        return _weighted(_noise(senders["id"], dimensions, seed), senders["friend_count"])
+
+    if mail is None:
+        return _noise(block.users, dimensions, seed)
+    return arrived(KEPT) + block.sums(mail, arrived(FROM_FRIENDS))
+
+
+def _noise(ids: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
+    hashes, noise = xxhash64(ids, seed), np.empty((len(ids), dimensions), np.float32, order="F")
+    for slot in range(dimensions):
+        noise[:, slot] = rehashed(hashes, slot + 1) / 2.0**63
+    return noise
+
+
+def _weighted(vectors: np.ndarray, friend_counts: np.ndarray) -> np.ndarray:
+    """Scale ``vectors``, in place, to the lengths with which they count for friends."""
+    vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) * (friend_counts + 1))[:, None]
+    return vectors

@@ -5,9 +5,11 @@ from random import Random
 import numpy as np
 import pytest
 
+from kithnet.functions.hashes import xxhash64
 from kithnet.learning.embeddings import user_embeddings
 from kithnet.operators import communities, cores, distances, estimates, influence, mutual, two_hop
 from kithnet.operators.sharding import assign_shards
+from kithnet.plans import blocks
 from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import materialize
 from tests import brute_force
@@ -86,3 +88,29 @@ def test_three_hop_reach_sends_sparse_sketches(graph, friends):
     rows, cost = per_edge(bytes_shuffled_by, graph, estimates.reach_estimates)
     assert {user: n for user, _, n in rows} == pytest.approx(reach(friends, 3), rel=0.15)
     assert cost < 250
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 8000)
+
+
+def test_tasks_hash_ids_as_sql_does(spark):
+    ids = np.array([-(2**63), -1, 0, 7, 2**63 - 1])
+    hashed = spark.createDataFrame([(int(user),) for user in ids], "id bigint").selectExpr(
+        "id", "xxhash64(id)", f"xxhash64(id, 0, -5, {2**40})"
+    )
+    assert rows_of(hashed) == list(zip(ids, xxhash64(ids), xxhash64(ids, 0, -5, 2**40)))
+
+
+def test_embeddings_travel_in_packs_and_equal_a_plain_iteration(graph, friends, small_blocks):
+    rows, cost = per_edge(rows_shuffled_by, graph, user_embeddings)
+    users = np.array(sorted(friends))
+    vectors = np.stack([xxhash64(users, 0, slot) / 2.0**63 for slot in range(1, 33)], axis=1)
+    closed = [np.searchsorted(users, [user, *friends[user]]) for user in users]
+    for _ in range(3):
+        vectors /= (np.linalg.norm(vectors, axis=1) * np.sqrt(list(map(len, closed))))[:, None]
+        vectors = np.array([vectors[places].sum(axis=0) for places in closed])
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    assert np.abs(np.array([row[2] for row in rows]) - vectors).max() < 1e-3
+    assert cost < 1.2

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from math import inf, sqrt
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
+from math import ceil, inf, log2, sqrt
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithnet.operators.graph import entries
-from kithnet.plans.relay import Send, relay
+from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records
 from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import IterationState, materialize
 
 _STEPS_PER_CHECK = 4
-_CARRIED = ("list_size", "previous", "score")
+
+# A score, the residual of the equation at it, and each listed user's share of its next move.
+_STATE = [("score", "f8"), ("residual", "f8"), ("share", "f4")]
 
 
 def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -24,55 +29,70 @@ def influence_scores(links: DataFrame, damping: float = 0.85, tolerance: float =
 
     Momentum halves the number of steps when most entries are two-sided. It is switched off as
     soon as it does worse than plain iteration is certain to do, as on long one-way cycles.
+
+    Only the moves of the scores are sent, rounded to a few bits. A score moves by exactly what
+    was sent, so the rounding stays in the residual, where later steps and the final test see it.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     listed = materialize(entries(links).where("user_id <> friend_id").distinct(), "entries")
-    users = (
-        listed.selectExpr("stack(2, user_id, 1, friend_id, 0) AS (user_id, lists)")
-        .groupBy("user_id")
-        .agg(F.expr("sum(lists) AS list_size"))
-    )
-    users = materialize(users, "users")
-    scores = users.selectExpr("*", "1D AS previous", "1D AS score")
     momentum = 2 / (1 + sqrt(1 - damping**2)) - 1
     state, total_error = IterationState("influence"), inf
-    to_self = users.selectExpr("user_id", "user_id AS friend_id")
-    with relay(listed.union(to_self), Hubs(listed, "user_id")) as send:
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                scores = _step(send, scores, damping, momentum)
-            scores, found = state.advance(
-                scores,
-                mean="ifnull(avg(previous), 1)",
-                low="ifnull(min(residual), 0)",
-                high="ifnull(max(residual), 0)",
-                error="sum(abs(residual))",
+    with in_blocks(listed, Hubs(listed, "friend_id")) as blocks:
+        packs = blocks.step(None, partial(_start, damping=damping))
+        for step in count(1):
+            work = partial(_step, damping=damping, momentum=momentum, is_first=step == 1)
+            packs = blocks.step(packs, work)
+            if step % _STEPS_PER_CHECK:
+                continue
+            packs, found = state.advance(
+                packs,
+                mean="ifnull(sum(figures[0]) / sum(figures[1]), 1)",
+                low="ifnull(min(figures[2]), 0)",
+                high="ifnull(max(figures[3]), 0)",
+                error="sum(figures[4])",
             )
             # A residual of r everywhere would leave each score short by the share r / (1 - d).
             if found["high"] - found["low"] <= tolerance * (1 - damping - found["high"]):
-                return scores.selectExpr("user_id", f"previous / {found['mean']}D AS score")
+                break
             if found["error"] > total_error * damping**_STEPS_PER_CHECK:
                 momentum = 0.0
             total_error = found["error"]
+        scores = materialize(blocks.rows(packs, _scores, "user_id bigint, score double"), "scores")
+    return scores.selectExpr("user_id", f"score / {found['mean']}D AS score")
 
 
-def _step(send: Send, scores: DataFrame, damping: float, momentum: float) -> DataFrame:
-    """The next scores, and the ``residual`` of the equation at those that went in.
+def _start(block: Block, _: None, damping: float) -> Iterator[Pack]:
+    """Move every score from 0 to 1."""
+    score = np.zeros(len(block.users))
+    return _send(block, score, score + 1 - damping, 1 / np.maximum(block.list_sizes, 1))
 
-    Users' own values travel with the messages, so ``scores`` is read once and steps can chain.
-    """
-    own = [f"max(if(sender_id = user_id, {name}, NULL)) AS {name}" for name in _CARRIED]
-    passed_on = "sum(if(sender_id = user_id, 0, try_divide(score, list_size)))"
-    return (
-        send(scores)
-        .groupBy("user_id")
-        .agg(F.expr(f"{1 - damping}D + {damping}D * {passed_on} AS solved"), *map(F.expr, own))
-        .selectExpr(
-            "user_id",
-            "list_size",
-            "solved - score AS residual",
-            f"solved + {momentum}D * (solved - previous) AS score",
-            "score AS previous",
-        )
-    )
+
+def _step(
+    block: Block, mail: Mail, damping: float, momentum: float, is_first: bool
+) -> Iterator[Pack]:
+    """Carry out the moves that were sent, and send the next ones."""
+    own, sizes = mail.read(KEPT, _STATE), np.maximum(block.list_sizes, 1)
+    moved = own["share"].astype(np.float64) * sizes
+    passed_on = block.sums(mail, mail.read(FROM_FRIENDS, np.float32))
+    residual = own["residual"] - moved + damping * passed_on
+    move = residual + momentum * (residual if is_first else residual + moved)
+    # Rounding may undo only a small part of the share 1 - d by which a step shrinks the error.
+    bits = ceil(log2(32 / (1 - damping)))
+    fraction, exponent = np.frexp(move / sizes)
+    share = np.ldexp(np.rint(fraction * 2**bits), exponent - bits)
+    return _send(block, own["score"] + moved, residual, share)
+
+
+def _send(
+    block: Block, score: np.ndarray, residual: np.ndarray, share: np.ndarray
+) -> Iterator[Pack]:
+    share = share.astype(np.float32)
+    figures = score.sum(), len(score), residual.min(), residual.max(), np.abs(residual).sum()
+    yield block.keep(records(score=score, residual=residual, share=share), *figures)
+    yield from block.to_friends(share)
+    yield from block.sums_to_hubs(share)
+
+
+def _scores(block: Block, mail: Mail) -> dict:
+    return {"user_id": block.users, "score": mail.read(KEPT, _STATE)["score"].copy()}

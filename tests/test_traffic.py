@@ -114,3 +114,10 @@ def test_embeddings_travel_in_packs_and_equal_a_plain_iteration(graph, friends,
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
     assert np.abs(np.array([row[2] for row in rows]) - vectors).max() < 1e-3
     assert cost < 1.2
+
+
+def test_influence_shuffles_entries_only_before_its_steps(graph, friends, small_blocks):
+    rows, cost = per_edge(rows_shuffled_by, graph, lambda g: influence.influence_scores(g.edges))
+    entries = [(user, friend) for user, own in friends.items() for friend in own]
+    assert dict(rows) == pytest.approx(brute_force.influence(entries), rel=0.01)
+    assert cost < 3

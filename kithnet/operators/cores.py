@@ -6,8 +6,11 @@ only the rows that they change.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from kithnet.functions.ids import ordered_pair
 from kithnet.operators.components import component_labels
 from kithnet.operators.graph import PAIR, FriendGraph
 from kithnet.operators.triangles import mutual_rows
+from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records, tallied
 from kithnet.plans.pruning import pruned
 from kithnet.plans.relay import Send, relay
 from kithnet.plans.skew import lookup
@@ -24,6 +28,13 @@ from kithnet.sources.merged_table import DELETED, MergedTable
 # A cascade that lasts this many passes is taken to run along chains.
 _PASSES_PER_CONTRACTION = 6
 
+# A cascade that isn't held up by chains halves within this many steps.
+_STEPS_PER_CHECK = 9
+_STEPS_PER_RECOUNT = 3
+
+_BOUND = [("core", "i4"), ("support", "i8")]
+_MOVE = [("was", "i4"), ("now", "i4")]
+
 _USERS = "user_id bigint, inside array<bigint>, sets_left bigint, core_number bigint"
 _SUPPORT = [*PAIR, "mutual_id"]
 
@@ -36,11 +47,17 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
     Miorandi, 2013). A user starts in the sets up to their friend count, ``inside[k - 1]`` counts
     their friends who are still in set k, and the array ends at the last set that they are in.
     While many users move, friends are counted afresh; later only those who move send anything.
+
+    Cheap steps on packed arrays come first, and settle most networks. Only a cascade that
+    outlasts them is followed in a table, where chains can be contracted.
     """
     graph = graph.saved()
+    bounds, are_exact = _core_bounds(graph)
+    if are_exact:
+        return bounds
     table = _scratch_table(graph, _USERS, ["user_id"])
     with relay(graph.edges, graph.hubs) as send:
-        table.start_with(lambda: _recount_while_many_move(send, graph))
+        table.start_with(lambda: _recount_while_many_move(send, bounds))
         changed = table.read()
         for version in count(1):
             leavers = changed.where("sets_left > 0").drop("inside")
@@ -95,8 +112,85 @@ def _struck_out(triangles: DataFrame) -> DataFrame:
     )
 
 
-def _recount_while_many_move(send: Send, graph: FriendGraph) -> DataFrame:
-    state, users = IterationState("cores"), graph.friend_counts.toDF("user_id", "core_number")
+def _core_bounds(graph: FriendGraph) -> tuple[DataFrame, bool]:
+    """Upper bounds in the form of :func:`core_numbers`, and whether they are known to be exact."""
+    state, halvings = IterationState("bounds"), 0
+    with in_blocks(graph.edges, graph.hubs) as blocks:
+        packs = blocks.step(None, _start_at_friend_counts)
+        for step in count(1):
+            packs = blocks.step(packs, partial(_peel, step=step))
+            if step % _STEPS_PER_CHECK != 1:
+                continue
+            packs, found = state.advance(packs, moved="bigint(ifnull(sum(figures[0]), 0))")
+            halvings = halvings or found["moved"].bit_length()
+            if not found["moved"] or step > halvings * _STEPS_PER_CHECK:
+                break
+        schema = "user_id bigint, friend_count bigint, core_number bigint"
+        return materialize(blocks.rows(packs, _bounds, schema), "bounds"), not found["moved"]
+
+
+def _start_at_friend_counts(block: Block, _: None) -> Iterator[Pack]:
+    core = np.minimum(block.list_sizes, np.iinfo(np.int32).max).astype(np.int32)
+    return _announce(block, core, core, block.list_sizes, everyone=True)
+
+
+def _recounts(step: int) -> bool:
+    return step <= _STEPS_PER_CHECK or step % _STEPS_PER_RECOUNT == 1
+
+
+def _peel(block: Block, mail: Mail, step: int) -> Iterator[Pack]:
+    """Lower the ``core`` of the users whose ``support``, their friends in that set, is too small.
+
+    Between recounts only the moves are heard, and a mover's support is just an upper bound.
+    """
+    own, moves = mail.read(KEPT, _BOUND), mail.read(FROM_FRIENDS, _MOVE)
+    to_hubs = mail.read("moves", [("hub", "i8"), *_MOVE, ("friends", "i8")])
+    heard = np.flatnonzero(moves["now"][block.slots])
+    at = np.concatenate([block.receivers[heard], np.searchsorted(block.users, to_hubs["hub"])])
+    was, now = (np.append(moves[name][block.slots[heard]], to_hubs[name]) for name, _ in _MOVE)
+    friends = np.concatenate([np.ones_like(heard), to_hubs["friends"]])
+
+    def counted(chosen: np.ndarray) -> np.ndarray:
+        return np.bincount(at, friends * chosen, len(own)).astype(np.int64)
+
+    core = own["core"].copy()
+    if _recounts(step):
+        falls = counted(now >= core[at]) < core
+        order = np.flatnonzero(falls[at])
+        order = order[np.argsort((at[order] << 32) - now[order])]
+        totals = np.cumsum(friends[order])
+        at_least = totals - (totals - friends[order])[np.searchsorted(at[order], at[order])]
+        core[falls] = 0
+        np.maximum.at(core, at[order], np.minimum(now[order], at_least).astype(np.int32))
+        support = counted(now >= core[at])
+    else:
+        support = own["support"] - counted((now < core[at]) & (core[at] <= was))
+        falls = support < core
+        core, support = core - falls, np.where(falls, block.list_sizes, support)
+    return _announce(block, own["core"], core, support, everyone=_recounts(step + 1))
+
+
+def _announce(
+    block: Block, was: np.ndarray, core: np.ndarray, support: np.ndarray, everyone: bool
+) -> Iterator[Pack]:
+    """Tell friends of the moves, or of ``everyone``. Silence is zeros, which compress away."""
+    moved = core < was
+    moves = records(was=was * (moved & (not everyone)), now=core * (moved | everyone))
+    yield block.keep(records(core=core, support=support), moved.sum())
+    yield from block.to_friends(moves)
+    told = {name: moves[name][block.hub_senders] for name, _ in _MOVE}
+    to_hubs = records(hub=block.hubs, **told, friends=np.ones_like(block.hubs))
+    to_hubs = tallied(to_hubs[to_hubs["now"] > 0])
+    yield from block.to_owners("moves", to_hubs, to_hubs["hub"])
+
+
+def _bounds(block: Block, mail: Mail) -> dict:
+    core = mail.read(KEPT, _BOUND)["core"].astype(np.int64)
+    return {"user_id": block.users, "friend_count": block.list_sizes, "core_number": core}
+
+
+def _recount_while_many_move(send: Send, users: DataFrame) -> DataFrame:
+    state = IterationState("cores")
     while True:
         users, found = state.advance(
             _moved(_recount(send, users)),

@@ -121,3 +121,10 @@ def test_influence_shuffles_entries_only_before_its_steps(graph, friends, small_
     entries = [(user, friend) for user, own in friends.items() for friend in own]
     assert dict(rows) == pytest.approx(brute_force.influence(entries), rel=0.01)
     assert cost < 3
+
+
+def test_core_numbers_shuffle_edges_only_before_their_steps(graph, friends, small_blocks):
+    rows, cost = per_edge(rows_shuffled_by, graph, cores.core_numbers)
+    numbers = brute_force.core_numbers(friends)
+    assert rows == sorted((user, len(friends[user]), k) for user, k in numbers.items())
+    assert cost < 1.2

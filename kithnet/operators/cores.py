@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from kithnet.functions.ids import ordered_pair
 from kithnet.operators.components import component_labels
 from kithnet.operators.graph import PAIR, FriendGraph
-from kithnet.operators.triangles import mutual_rows
+from kithnet.operators.triangles import mutual_counts, mutual_rows
 from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records, tallied
 from kithnet.plans.pruning import pruned
 from kithnet.plans.relay import Send, relay
+from kithnet.plans.sizes import broadcast_room
 from kithnet.plans.skew import lookup
-from kithnet.plans.staging import IterationState, materialize, scratch_path
+from kithnet.plans.staging import IterationState, materialize, materialize_measured, scratch_path
 from kithnet.sources.merged_table import DELETED, MergedTable
 
 # A cascade that lasts this many passes is taken to run along chains.
@@ -32,6 +33,12 @@ _PASSES_PER_CONTRACTION = 6
 _STEPS_PER_CHECK = 9
 _STEPS_PER_RECOUNT = 3
 
+# With this share of the friendships weak, counting afresh costs less than striking triangles out.
+_WEAK_SHARE_TO_RECOUNT = 0.05
+
+# This many triangles are cheap to look up by their keys, even where nothing is broadcast.
+_FEW_TRIANGLES = 128
+
 _BOUND = [("core", "i4"), ("support", "i8")]
 _MOVE = [("was", "i4"), ("now", "i4")]
 
@@ -74,7 +81,8 @@ def core_numbers(graph: FriendGraph) -> DataFrame:
 def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     """The largest set of friendships that each lie in ``min_support`` triangles of the set.
 
-    Returns ``(user_a, user_b, support_count)``. Triangles are listed once, under each of their
+    Returns ``(user_a, user_b, support_count)``. While many friendships are weak, they are dropped
+    and the rest counted afresh. The remaining triangles are then listed once, under each of their
     sides. A pass strikes out those on a weak side and counts only their other sides again.
     """
     if min_support < 1:
@@ -86,6 +94,9 @@ def strong_tie_backbone(graph: FriendGraph, min_support: int = 3) -> DataFrame:
     def standing_on(sides: DataFrame) -> DataFrame:
         return graph.hubs.join(pruned(table.read(), sides, PAIR), sides, PAIR, "left_semi")
 
+    graph, is_backbone = _thinned_while_many_are_weak(graph, min_support)
+    if is_backbone:
+        return graph.friendships.withColumnRenamed("mutual_count", "support_count")
     table = _scratch_table(graph, ", ".join(f"{name} bigint" for name in _SUPPORT), _SUPPORT)
     table.start_with(lambda: mutual_rows(graph).where("mutual_id IS NOT NULL"))
     doubtful, state = table.read(), IterationState("weak-sides")
@@ -102,6 +113,25 @@ def _scratch_table(graph: FriendGraph, schema: str, key: list[str]) -> MergedTab
     return MergedTable(spark, scratch_path(spark, "peeled"), schema, key, fold_every=4)
 
 
+def _thinned_while_many_are_weak(graph: FriendGraph, min_support: int) -> tuple[FriendGraph, bool]:
+    """A part of ``graph`` with ``mutual_count`` that holds its backbone, and whether just that.
+
+    It has so few triangles on weak sides that striking them out needn't shuffle all the others.
+    """
+    strong = f"mutual_count >= {min_support}"
+    while True:
+        counts, found = materialize_measured(
+            mutual_counts(graph),
+            "support",
+            weak=f"ifnull(avg(int(NOT {strong})), 0)",
+            triangles=f"ifnull(sum(if({strong}, 0, mutual_count)), 0)",
+        )
+        few = max(broadcast_room(counts) // 3, _FEW_TRIANGLES)
+        if found["weak"] < _WEAK_SHARE_TO_RECOUNT and found["triangles"] <= few:
+            return graph.with_friendships(counts), not found["weak"]
+        graph = graph.with_friendships(counts.where(strong))
+
+
 def _struck_out(triangles: DataFrame) -> DataFrame:
     """The deletions of these triangles under each of their three sides."""
     turns = "user_a, user_b, mutual_id, user_a, mutual_id, user_b, user_b, mutual_id, user_a"

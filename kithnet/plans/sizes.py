@@ -23,8 +23,7 @@ def fits_broadcast(rows: DataFrame, at_most: int | None = None) -> bool:
         return False
     if not _MAKES_ROWS.search(rows._jdf.queryExecution().optimizedPlan().treeString()):
         return True
-    room = _broadcast_limit(rows) // (8 + rows._jdf.schema().defaultSize())
-    return (rows.count() if at_most is None else at_most) <= room
+    return (rows.count() if at_most is None else at_most) <= broadcast_room(rows)
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -33,6 +32,11 @@ def looks_small(rows: DataFrame) -> bool:
     return limit >= 0 and size_in_bytes(rows) <= limit
 
 
+def broadcast_room(rows: DataFrame) -> int:
+    """How many rows with the columns of ``rows`` the session would broadcast."""
+    return _broadcast_limit(rows) // (8 + rows._jdf.schema().defaultSize())
+
+
 def partitions_for(rows: DataFrame) -> int:
     """A partition count for a shuffle that adaptive execution isn't free to coalesce."""
     spark = rows.sparkSession

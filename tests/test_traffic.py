@@ -128,3 +128,15 @@ def test_core_numbers_shuffle_edges_only_before_their_steps(graph, friends, smal
     numbers = brute_force.core_numbers(friends)
     assert rows == sorted((user, len(friends[user]), k) for user, k in numbers.items())
     assert cost < 1.2
+
+
+def test_a_mostly_weak_network_is_thinned_before_triangles_are_stored(graph, friends, monkeypatch):
+    stored, start_with = [], cores.MergedTable.start_with
+
+    def counting(table, rows):
+        start_with(table, rows)
+        stored.append(table.read().count())
+
+    monkeypatch.setattr(cores.MergedTable, "start_with", counting)
+    assert rows_of(cores.strong_tie_backbone(graph, 4)) == brute_force.backbone(friends, 4)
+    assert sum(stored) < sum(count for *_, count in brute_force.mutual_counts(friends)) / 10

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithnet.errors import NotConvergedError
+from kithnet.functions.hashes import xxhash64
 from kithnet.operators.components import name_groups
 from kithnet.operators.graph import PAIR, FriendGraph, both_directions
 from kithnet.operators.triangles import mutual_counts
-from kithnet.plans.relay import Send, relay
-from kithnet.plans.staging import IterationState
+from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records, tallied
+from kithnet.plans.staging import IterationState, materialize
 
 _STEPS_PER_CHECK = 3
 
 # If everyone moved at once, two friends could swap their labels for ever.
 _RESTING_ONE_IN = 4
 
+_VOTER = [("label", "i8"), ("friend_count", "i8")]
+_VOTE = [("user", "i8"), ("label", "i8"), ("weight", "i8")]
+
 
 def friend_communities(
     graph: FriendGraph, settled_share: float = 0.97, patience: int = 30, seed: int = 0
@@ -31,19 +38,19 @@ def friend_communities(
     rising for ``patience`` steps, the job fails and does not return unsettled labels.
     """
     graph = graph.with_friendships(mutual_counts(graph)).saved()
-    ties = both_directions(graph.friendships).selectExpr(
-        "user_id", "friend_id", "1 + mutual_count AS closeness"
-    )
-    labels = graph.friend_counts.selectExpr("*", "user_id AS label")
     state, best, best_step = IterationState("communities"), 0.0, 0
-    with relay(ties.union(graph.self_edges.selectExpr("*", "0")), graph.hubs) as send:
+    with in_blocks(both_directions(graph.friendships), graph.hubs, "1 + mutual_count") as blocks:
+        packs = blocks.step(None, lambda block, _: _announce(block, block.users))
         for step in count(1):
-            labels = _adopt(send, labels, f"{seed}, {step}")
+            packs = blocks.step(packs, _count_votes)
+            packs = blocks.step(packs, partial(_adopt, draw=(seed, step)))
             if step % _STEPS_PER_CHECK:
                 continue
-            labels, found = state.advance(labels, settled="ifnull(avg(int(is_settled)), 1)")
+            settled = "ifnull(sum(figures[0]) / sum(figures[1]), 1)"
+            packs, found = state.advance(packs, settled=settled)
             if found["settled"] >= settled_share:
-                return name_groups(labels, "community")
+                labels = blocks.rows(packs, _labels, "user_id bigint, label bigint")
+                return name_groups(materialize(labels, "labels"), "community")
             if found["settled"] > best:
                 best, best_step = found["settled"], step
             elif step - best_step >= patience:
@@ -72,28 +79,54 @@ def community_summary(graph: FriendGraph, communities: DataFrame) -> DataFrame:
     )
 
 
-def _adopt(send: Send, labels: DataFrame, draw: str) -> DataFrame:
-    """One step. A user's own label arrives with no weight, and only wins ties."""
-    rests = f"pmod(xxhash64(user_id, {draw}), {_RESTING_ONE_IN}) = 0"
-    return (
-        send(labels)
-        .groupBy("user_id", "label")
-        .agg(
-            # Whole numbers add up alike in any order, so a retried task decides as before.
-            F.expr("sum(ceil(1e6 * closeness / sqrt(friend_count))) AS weight"),
-            F.expr("count_if(closeness > 0) AS friends"),
-            F.expr("bool_or(closeness = 0) AS is_own"),
-        )
-        .groupBy("user_id")
-        .agg(
-            F.expr("sum(friends) AS friend_count"),
-            F.expr("max(struct(weight, is_own, xxhash64(label), label)).label AS best"),
-            F.expr("max(if(is_own, label, NULL)) AS own"),
-        )
-        .selectExpr(
-            "user_id",
-            "friend_count",
-            f"if({rests}, own, best) AS label",
-            "own = best AS is_settled",
-        )
-    )
+def _announce(block: Block, labels: np.ndarray, settled: int = 0) -> Iterator[Pack]:
+    """Tell friends the users' ``labels``. The votes for a hub are dealt out by label."""
+    voters = records(label=labels, friend_count=block.list_sizes)
+    yield block.keep(labels, settled, len(labels))
+    yield from block.to_friends(voters)
+    votes = _votes(block.hubs, voters[block.hub_senders], block.hub_weights)
+    own = np.delete(_own_votes(block, labels), block.receivers)
+    votes = tallied(np.concatenate([votes, own]))
+    yield from block.to_owners("votes", votes, votes["label"])
+
+
+def _count_votes(block: Block, mail: Mail) -> Iterator[Pack]:
+    """Send each user the best of the labels whose votes for them have met in this block."""
+    labels, voters = mail.read(KEPT, np.int64), mail.read(FROM_FRIENDS, _VOTER)
+    votes = _votes(block.users[block.receivers], voters[block.slots], block.weights)
+    votes = np.concatenate([votes, _own_votes(block, labels), mail.read("votes", _VOTE)])
+    winners = _winners(tallied(votes))
+    yield block.keep(labels)
+    yield from block.to_owners("winners", winners, winners["user"])
+
+
+def _adopt(block: Block, mail: Mail, draw: tuple[int, int]) -> Iterator[Pack]:
+    own, best = mail.read(KEPT, np.int64), _winners(mail.read("winners", _VOTE))["label"]
+    rests = xxhash64(block.users, *draw) % _RESTING_ONE_IN == 0
+    return _announce(block, np.where(rests, own, best), np.count_nonzero(own == best))
+
+
+def _votes(users: np.ndarray, voters: np.ndarray, closeness: np.ndarray) -> np.ndarray:
+    # Whole numbers add up alike in any order, so a retried task decides as before.
+    weight = np.ceil(1e6 * closeness / np.sqrt(voters["friend_count"])).astype(np.int64)
+    return records(user=users, label=voters["label"], weight=4 * weight)
+
+
+def _own_votes(block: Block, labels: np.ndarray) -> np.ndarray:
+    """A user's own label only wins ties, even if a hub's is counted in two places."""
+    return records(user=block.users, label=labels, weight=np.ones_like(labels))
+
+
+def _winners(votes: np.ndarray) -> np.ndarray:
+    """Each user's heaviest vote, in the order of their ids. Ties are drawn by lot."""
+    users, places = np.unique(votes["user"], return_inverse=True)
+    for measure in (lambda: votes["weight"], lambda: xxhash64(votes["label"])):
+        values, highest = measure(), np.full(len(users), np.iinfo(np.int64).min)
+        np.maximum.at(highest, places, values)
+        leads = values == highest[places]
+        votes, places = votes[leads], places[leads]
+    return votes[np.unique(places, return_index=True)[1]]
+
+
+def _labels(block: Block, mail: Mail) -> dict:
+    return {"user_id": block.users, "label": mail.read(KEPT, np.int64)}

@@ -140,3 +140,10 @@ def test_a_mostly_weak_network_is_thinned_before_triangles_are_stored(graph, fri
     monkeypatch.setattr(cores.MergedTable, "start_with", counting)
     assert rows_of(cores.strong_tie_backbone(graph, 4)) == brute_force.backbone(friends, 4)
     assert sum(stored) < sum(count for *_, count in brute_force.mutual_counts(friends)) / 10
+
+
+def test_shards_are_assigned_without_a_shuffle_of_edges_for_each_step(graph, friends):
+    rows, cost = per_edge(rows_shuffled_by, graph, lambda graph: assign_shards(graph, 4))
+    shard = dict(rows)
+    assert np.mean([shard[a] == shard[b] for a in friends for b in friends[a]]) > 0.6
+    assert cost < 6

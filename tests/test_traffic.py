@@ -147,3 +147,12 @@ def test_shards_are_assigned_without_a_shuffle_of_edges_for_each_step(graph, fri
     shard = dict(rows)
     assert np.mean([shard[a] == shard[b] for a in friends for b in friends[a]]) > 0.6
     assert cost < 6
+
+
+def test_communities_are_summarised_without_a_shuffle_of_edges_for_each_step(graph, friends):
+    def summary(graph):
+        return communities.community_summary(graph, communities.friend_communities(graph))
+
+    rows, cost = per_edge(rows_shuffled_by, graph, summary)
+    assert sum(row[1] for row in rows) == len(friends) and sum(row[4] for row in rows) > 0.5
+    assert cost < 6

@@ -156,3 +156,10 @@ def test_communities_are_summarised_without_a_shuffle_of_edges_for_each_step(gra
     rows, cost = per_edge(rows_shuffled_by, graph, summary)
     assert sum(row[1] for row in rows) == len(friends) and sum(row[4] for row in rows) > 0.5
     assert cost < 6
+
+
+def test_communities_do_not_depend_on_the_blocks(graph, monkeypatch):
+    rows, cost = per_edge(rows_shuffled_by, graph, communities.friend_communities)
+    assert cost < 4
+    monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 8000)
+    assert rows_of(communities.friend_communities(graph)) == rows

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kithnet.operators.graph import PAIR, FriendGraph, both_directions
 from kithnet.operators.hub_sets import best_through_hubs, reach_through_hubs
 from kithnet.plans.ranking import Order, top_rows_per_group
+from kithnet.plans.sizes import partitions_for
 from kithnet.plans.staging import materialize, materialize_measured
 
 
@@ -79,6 +80,8 @@ def friends_of_friends_count(graph: FriendGraph) -> DataFrame:
             "user_id",
             "if(shared_hubs IS NULL, ids, filter(ids, (id, at) -> shared_hubs[at] = 0)) AS ids",
         )
+        # Gathering before the shuffle would make a task hold every copy of all its lists.
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.expr("size(array_distinct(flatten(collect_list(ids)))) AS reached"))
     )
@@ -177,15 +180,20 @@ def _strangers_of_hubs(graph: FriendGraph) -> DataFrame:
     chains = hubs.join(onward, of_hubs, "friend_id").selectExpr(
         "user_id", "other_id", "false AS is_friend"
     )
-    strangers = (
-        chains.union(of_hubs.selectExpr("user_id", "friend_id", "true"))
-        .groupBy("user_id", "other_id")
-        .agg(F.expr("count(*) AS mutual_count"), F.expr("bool_or(is_friend) AS is_friend"))
-        .where("NOT is_friend AND user_id <> other_id")
-    )
-    mirrored = "stack(2, user_id, other_id, if(size = 0, other_id, NULL), user_id)"
-    return (
-        hubs.with_sizes(strangers, size="other_id")
-        .selectExpr(f"{mirrored} AS (user_id, other_id)", "mutual_count")
-        .where("user_id IS NOT NULL")
-    )
+    met = chains.union(of_hubs.selectExpr("user_id", "friend_id", "true"))
+    met = hubs.with_sizes(met, size="other_id")
+
+    def strangers(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id", "other_id")
+            .agg(F.expr("count(*) AS mutual_count"), F.expr("bool_or(is_friend) AS is_friend"))
+            .where("NOT is_friend AND user_id <> other_id")
+            .drop("is_friend")
+        )
+
+    # These rows compress so well that Spark would leave millions of groups to one task. Two hubs
+    # can meet any number of times, so their rows must be counted before the shuffle instead.
+    of_ordinary = met.where("size = 0").repartition(partitions_for(met), "other_id")
+    mirrored = "stack(2, user_id, other_id, other_id, user_id) AS (user_id, other_id)"
+    both_ends = strangers(of_ordinary).selectExpr(mirrored, "mutual_count")
+    return both_ends.union(strangers(met.where("size > 0")))

@@ -163,3 +163,14 @@ def test_communities_do_not_depend_on_the_blocks(graph, monkeypatch):
     assert cost < 4
     monkeypatch.setattr(blocks, "EDGES_PER_BLOCK", 8000)
     assert rows_of(communities.friend_communities(graph)) == rows
+
+
+def test_the_strangers_of_a_hub_are_counted_in_many_tasks(graph, friends):
+    strangers = two_hop._strangers_of_hubs(graph).selectExpr("spark_partition_id()", "*")
+    rows = rows_of(strangers)
+    met = set().union(*map(friends.get, friends[HUB])) - friends[HUB] - {HUB}
+    counts = {other: len(friends[other] & friends[HUB]) for other in met}
+    assert sorted(row[1:] for row in rows) == sorted(
+        row for other, n in counts.items() for row in ((HUB, other, n), (other, HUB, n))
+    )
+    assert np.bincount([row[0] for row in rows]).max() < len(rows) / 4

@@ -174,3 +174,28 @@ def test_the_strangers_of_a_hub_are_counted_in_many_tasks(graph, friends):
         row for other, n in counts.items() for row in ((HUB, other, n), (other, HUB, n))
     )
     assert np.bincount([row[0] for row in rows]).max() < len(rows) / 4
+
+
+def test_names_of_mutual_friends_compress_in_their_shuffle(spark):
+    pairs = spark.range(2000).selectExpr("id AS user_a", "explode(sequence(1, 12)) AS step")
+    lists = pairs.selectExpr(
+        "user_a",
+        "user_a + step AS user_b",
+        "array_remove(sequence(user_a + 1, user_a + 12), user_a + step) AS mutual_friends",
+    )
+    lists, hubs = materialize(lists, "lists"), Hubs(pairs, "user_a")
+    # The names are digests, made up for the test.
+    people = spark.range(2012).selectExpr("id AS user_id", "md5(string(id)) AS name", "'TX' state")
+    named = mutual.attach_profiles(lists, people, hubs)
+    assert rows_of(named.select("user_a", "user_b", "mutual_profiles.user_id")) == rows_of(lists)
+    assert bytes_shuffled_by(spark, lambda: materialize(named, "named")) < 8 * 2000 * 12 * 11
+
+
+def test_scattered_names_of_mutual_friends_travel_by_user(graph):
+    session = graph.edges.sparkSession
+    lists = session.range(400).selectExpr("id % 4 user_a", "id user_b", "array(1L) mutual_friends")
+    people = session.range(2).selectExpr("id AS user_id", "'x' AS name", "'TX' AS state")
+    named = mutual.attach_profiles(lists, people, graph.hubs)
+    assert rows_of(named.select("user_a", "user_b", "mutual_profiles.user_id")) == rows_of(lists)
+    places = set(rows_of(named.selectExpr("user_a", "spark_partition_id()")))
+    assert len(places) == 4 and len({task for _, task in places}) > 1

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate
 from math import sqrt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kithnet.operators.distances import degrees_of_separation, edges_with_depth
 from kithnet.operators.graph import FriendGraph
-from kithnet.operators.sketches import Sketches
+from kithnet.operators.sketches import ball_sizes
 from kithnet.operators.triangles import close_sides, forward_lists, open_sides
-from kithnet.plans.relay import relay
-from kithnet.plans.staging import IterationState, materialize, materialize_measured
+from kithnet.plans.blocks import in_blocks
+from kithnet.plans.staging import materialize, materialize_measured
 
 # 2 ** 10 sketch registers give a standard error of 3.3%.
 SKETCH_BITS = 10
@@ -22,17 +19,18 @@ SKETCH_BITS = 10
 
 def reach_estimates(graph: FriendGraph, hops: int = 3, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """``(user_id, friend_count, reach_estimate)``: about how many others are within ``hops``."""
-    *_, (balls, _) = _growing_balls(graph, hops, sketch_bits)
-    return balls.select("user_id", "friend_count", "reach_estimate")
+    columns = ["user_id", "friend_count", f"{_reach(hops)} AS reach_estimate"]
+    return _from_balls(graph, hops, sketch_bits, columns)
 
 
 def separation_curve(
     graph: FriendGraph, max_hops: int = 6, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """``(hops, pair_estimate, possible_pairs)``: about how many pairs are within each distance."""
-    totals = [found for _, found in _growing_balls(graph, max_hops, sketch_bits)]
-    possible = totals[0]["users"] * (totals[0]["users"] - 1) // 2
-    estimates = accumulate((min(found["reached"] // 2, possible) for found in totals), max)
+    sums = [f"ifnull(sum({_reach(hops)}), 0) AS reached_{hops}" for hops in range(1, max_hops + 1)]
+    users, *totals = _from_balls(graph, max_hops, sketch_bits, ["count(*) AS users", *sums]).first()
+    possible = users * (users - 1) // 2
+    estimates = accumulate((min(reached // 2, possible) for reached in totals), max)
     curve = ", ".join(f"{hops}, {pairs}L" for hops, pairs in enumerate(estimates, start=1))
     return graph.friendships.sparkSession.sql(
         f"SELECT stack({max_hops}, {curve}) AS (hops, pair_estimate), {possible}L AS possible_pairs"
@@ -70,50 +68,20 @@ def triangle_estimate(
     )
 
 
-def _growing_balls(
-    graph: FriendGraph, max_hops: int, sketch_bits: int
-) -> Iterator[tuple[DataFrame, dict[str, int]]]:
-    """For 1 to ``max_hops``, each user's ``reach_estimate`` and the totals over all users.
+def _reach(hops: int) -> str:
+    return f"greatest(size_{hops} - 1, friend_count)"
+
+
+def _from_balls(graph: FriendGraph, max_hops: int, bits: int, columns: list[str]) -> DataFrame:
+    """The SQL ``columns``, saved, over every user's ball sizes for 1 to ``max_hops``.
 
     A user's sketch of everyone within h hops is the union of the sketches for h - 1 of
     themselves and their friends (HyperANF: Boldi, Rosa and Vigna, 2011). Sketches have a bounded
-    size and are merged before the shuffle, so a hub costs no more than its rows. A friend is sent
+    size, and those for a hub are merged first, so it costs no more than its rows. A friend is sent
     only the registers that they don't get from the best-connected user's surroundings anyway.
     """
     if max_hops < 1:
         raise ValueError("the number of hops must be positive")
     graph = graph.saved()
-    users = degrees_of_separation(graph, max_hops=max_hops).selectExpr(
-        "user_id", f"ifnull(hops, {max_hops + 1}) AS depth"
-    )
-    users = materialize(users, "depths")
-    sketches = Sketches.around(users, max_hops, sketch_bits)
-    edges = edges_with_depth(graph, users)
-    state = IterationState("balls")
-    with relay(edges, graph.hubs) as send:
-        met = send(users.toDF("user_id", "own_depth")).selectExpr(
-            "sender_id AS user_id",
-            "own_depth AS depth",
-            "1L AS friend_count",
-            "depth AS deepest",
-            f"{sketches.of_one('user_id')} AS ball",
-        )
-        parts = met.union(users.selectExpr("*", "0L", "depth", sketches.of_one("user_id")))
-        for hops in range(1, max_hops + 1):
-            balls = sketches.united(parts, hops)
-            balls = balls.selectExpr("*", "greatest(size - 1, friend_count) AS reach_estimate")
-            balls, found = state.advance(
-                balls if hops < max_hops else balls.drop("ball"),
-                users="count(*)",
-                reached="ifnull(sum(reach_estimate), 0)",
-            )
-            yield balls, found
-            if hops < max_hops:
-                needed = balls.where("needed_from <= deepest")
-                parts = (
-                    send(needed.select("user_id", "ball", "needed_from"))
-                    .where("needed_from <= depth")
-                    .selectExpr("user_id", "depth", "0L AS friend_count", "0 AS deepest", "ball")
-                )
-                own = "if(needed_from <= depth, ball, X'')"
-                parts = parts.union(balls.selectExpr(*parts.columns[:-1], own))
+    with in_blocks(graph.edges, graph.hubs) as blocks:
+        return materialize(ball_sizes(blocks, max_hops, bits).selectExpr(*columns), "reach")

@@ -2,7 +2,7 @@
 
 A user ``depth`` hops from the best-connected one reaches, in h hops, everyone within h - ``depth``
 hops of that *centre*. The few sketches of those surroundings are known to all tasks and serve as
-*floors*. A user's ``ball`` lists only the registers that rise above their floor, which are mostly
+*floors*. A user's *ball* lists only the registers that rise above their floor, which are mostly
 few or none. Ball and floor together have exactly the registers of the whole sketch.
 """
 
@@ -12,132 +12,241 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import log
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithnet.plans.shipping import supply_package
+from kithnet.functions.hashes import xxhash64
+from kithnet.plans.blocks import (
+    FROM_FRIENDS,
+    KEPT,
+    Block,
+    Blocks,
+    Mail,
+    Pack,
+    members,
+    members_at,
+    records,
+)
+from kithnet.plans.staging import IterationState
 
-# A code is a register's number, followed by its rank in this many bits.
-_RANK_BITS = 6
-_RANKS = 2**_RANK_BITS
+_STEPS_PER_SAVE = 4
 
-_PART = ["user_id", "depth", "friend_count", "deepest", "ball"]
-_PARTS = "user_id bigint, depth int, friend_count bigint, deepest int, ball binary"
+# So many registers are united in one pass over a block's mail, and so many searched at a time.
+_UNITED_AT_ONCE = 2**27
+_SEARCHED_AT_ONCE = 2**21
 
-Batches = Iterator[pa.RecordBatch]
+_HUB_ENTRY = [("id", "i8"), ("register", "i4"), ("rank", "u1")]
+
+
+def ball_sizes(blocks: Blocks, max_hops: int, bits: int) -> DataFrame:
+    """``(user_id, friend_count, size_1, size_2, ...)`` for blocks of edges in both directions.
+
+    ``size_<h>`` estimates the users within h hops, oneself included, on ``2 ** bits`` registers.
+    """
+    state = IterationState("balls")
+    packs = _depths(blocks, max_hops, state)
+    entries = blocks.rows(packs, partial(_ring_entries, bits), "depth int, register int, rank int")
+    highest = entries.groupBy("depth", "register").agg(F.max("rank")).toArrow()
+    depth, register, rank = (column.to_numpy() for column in highest.columns)
+    rings = np.zeros((max_hops + 2, 2**bits), np.uint8)
+    rings[depth, register] = rank
+
+    sketches = _Sketches(bits, rings)
+    for hops in range(max_hops):
+        packs = blocks.step(packs, partial(sketches.pass_on, hops))
+        if hops and hops % _STEPS_PER_SAVE == 0:
+            packs, _ = state.advance(packs)
+    sizes = ", ".join(f"size_{hops} bigint" for hops in range(1, max_hops + 1))
+    schema = f"user_id bigint, friend_count bigint, {sizes}"
+    return blocks.rows(packs, partial(sketches.finish, max_hops), schema)
+
+
+class _Balls(NamedTuple):
+    """The balls of a block's users, end to end, and the ``sizes`` of their whole sketches."""
+
+    starts: np.ndarray
+    registers: np.ndarray
+    ranks: np.ndarray
+    sizes: np.ndarray
 
 
 @dataclass(frozen=True)
-class Sketches:
+class _Sketches:
     """Sketches of ``2 ** bits`` registers; ``rings`` holds those of the users at each depth."""
 
     bits: int
     rings: np.ndarray
 
-    @classmethod
-    def around(cls, users: DataFrame, max_hops: int, bits: int) -> Sketches:
-        """For ``(user_id, depth)``, where all depths beyond ``max_hops`` are ``max_hops + 1``."""
-        supply_package(users.sparkSession)
-        codes = users.selectExpr("depth", f"{_code('user_id', bits)} AS code")
-        highest = codes.groupBy("depth", F.expr(f"code div {_RANKS}")).agg(F.max("code")).toArrow()
-        depth, register, code = (column.to_numpy() for column in highest.columns)
-        rings = np.zeros((max_hops + 2, 2**bits), np.uint8)
-        rings[depth, register] = code % _RANKS
-        return cls(bits, rings)
-
-    def of_one(self, user: str) -> str:
-        """SQL for the ball that holds just ``user``."""
-        return f"unhex(lpad(hex({_code(user, self.bits)}), {2 * self._code_type.itemsize}, '0'))"
-
-    def united(self, parts: DataFrame, hops: int) -> DataFrame:
-        """One row per user from ``(user_id, depth, friend_count, deepest, ball)`` for ``hops``.
-
-        Friend counts are added, and ``deepest`` becomes the greatest. ``size`` estimates the users
-        in the sketch. The ball keeps what matters for the next hop at depths up to ``deepest``,
-        and ``needed_from`` is the least depth at which any of it does.
-        """
-        merged = parts.select(*_PART).mapInArrow(
-            lambda batches: (self._merged(batch, hops) for batch in batches), _PARTS
-        )
-        by_user = merged.repartition("user_id").sortWithinPartitions("user_id")
-        schema = f"{_PARTS}, size bigint, needed_from int"
-        return by_user.mapInArrow(partial(self._finish, hops), schema)
+    def pass_on(self, hops: int, block: Block, mail: Mail) -> Iterator[Pack]:
+        """Unite the balls for ``hops``, and send friends what rises above their next floors."""
+        balls, floors = self._balls(hops, block, mail), self._floors(hops + 1)
+        depth, deepest = mail.read(KEPT, np.int32), mail.read("deepest", np.int32)
+        yield block.keep(depth)
+        yield block.keep(deepest, kind="deepest")
+        if hops:
+            yield block.keep(np.append(mail.read("sizes", np.int64), balls.sizes), kind="sizes")
+        for other, places in block.routes:
+            at_depth, deepest = np.split(deepest, [len(places)])
+            yield from self._to_block(other, balls, places, floors, at_depth)
+        yield from self._to_hubs(block, balls, floors, np.minimum(depth + 1, len(floors) - 1))
+
+    def finish(self, hops: int, block: Block, mail: Mail) -> dict:
+        """The block's rows, with the sizes for all hops up to this last one."""
+        sizes = np.append(mail.read("sizes", np.int64), self._balls(hops, block, mail).sizes)
+        columns = {f"size_{at}": size for at, size in enumerate(np.split(sizes, hops), start=1)}
+        return {"user_id": block.users, "friend_count": block.list_sizes, **columns}
 
     @property
-    def _code_type(self) -> np.dtype:
-        return np.dtype(">u2" if self.bits + _RANK_BITS <= 16 else ">u4")
+    def _register_type(self) -> np.dtype:
+        return np.min_scalar_type(2**self.bits - 1)
 
     def _floors(self, hops: int) -> np.ndarray:
         """By depth, the registers of the users who are within ``hops`` by way of the centre."""
         reached = (self.rings[: max(hops - depth + 1, 0)] for depth in range(len(self.rings)))
         return np.stack([rings.max(axis=0, initial=0) for rings in reached])
 
-    def _finish(self, hops: int, batches: Batches) -> Batches:
-        unfinished = []
-        for batch in batches:
-            users = self._merged(pa.concat_batches([*unfinished, _nullable(batch)]), hops)
-            # The last user's rows may go on in the next batch.
-            unfinished = [users[-1:]]
-            if len(users) > 1:
-                yield self._measured(users[:-1], hops)
-        yield from (self._measured(users, hops) for users in unfinished)
-
-    def _merged(self, parts: pa.RecordBatch, hops: int) -> pa.RecordBatch:
-        user, depth, friend_count, deepest = (parts[name].to_numpy() for name in _PART[:-1])
-        users, first, places = np.unique(user, return_index=True, return_inverse=True)
-        row, register, rank = self._entries(parts["ball"])
-        keys = (places[row] << self.bits | register) << _RANK_BITS | rank
-        keys = np.sort(keys[rank > self._floors(hops)[depth[row], register]])
-        keys = keys[np.diff(keys >> _RANK_BITS, append=-1) != 0]
-        balls = self._balls(*np.divmod(keys, _RANKS << self.bits), len(users))
-        greatest = deepest[first]
-        np.maximum.at(greatest, places, deepest)
-        friends = np.bincount(places, friend_count).astype(np.int64)
-        return pa.record_batch([users, depth[first], friends, greatest, balls], names=_PART)
-
-    def _measured(self, users: pa.RecordBatch, hops: int) -> pa.RecordBatch:
-        depth, deepest = users["depth"].to_numpy(), users["deepest"].to_numpy()
-        row, register, rank = self._entries(users["ball"])
-        floors, weights = self._floors(hops), np.append(0, 0.5 ** np.arange(1, _RANKS))
-        below = floors[depth[row], register]
-        gained = np.bincount(row, weights[rank] - weights[below], len(users))
-        empty = (floors == 0).sum(axis=1)[depth] - np.bincount(row, below == 0, len(users))
-        size = _sizes(weights[floors].sum(axis=1)[depth] + gained, empty, 2**self.bits)
-
-        floors, needed_from = self._floors(hops + 1), deepest + 1
-        for at_depth in (np.maximum(depth - 1, 0), depth, deepest):
-            matters = rank > floors[at_depth[row], register]
-            is_needed = np.bincount(row, matters, len(users)) > 0
-            needed_from = np.where(is_needed, np.minimum(needed_from, at_depth), needed_from)
-        balls = self._balls(row[matters], (register << _RANK_BITS | rank)[matters], len(users))
-        columns = [*users.columns[:-1], balls, size, needed_from]
-        return pa.record_batch(columns, names=[*_PART, "size", "needed_from"])
-
-    def _entries(self, balls: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, register and rank of every code."""
-        _, offsets, data = balls.buffers()
-        ends = np.frombuffer(offsets, np.int32, len(balls) + 1, 4 * balls.offset)
-        lengths = np.diff(ends) // self._code_type.itemsize
-        codes = np.frombuffer(data or b"", self._code_type, lengths.sum(), ends[0]).astype(np.int32)
-        return np.repeat(np.arange(len(balls)), lengths), codes >> _RANK_BITS, codes & _RANKS - 1
-
-    def _balls(self, sorted_rows: np.ndarray, codes: np.ndarray, count: int) -> pa.BinaryArray:
-        ends = np.searchsorted(sorted_rows, np.arange(count + 1)) * self._code_type.itemsize
-        buffers = ends.astype(np.int32).tobytes(), codes.astype(self._code_type).tobytes()
-        return pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, buffers)])
-
-
-def _code(user: str, bits: int) -> str:
-    """SQL for a user's code: the low bits of their hash, and the place of its next one-bit."""
-    rest = f"(shiftrightunsigned(xxhash64({user}), {bits}) | {2**62}L)"
-    return f"((xxhash64({user}) & {2**bits - 1}) * {_RANKS} + bit_count({rest} ^ ({rest} - 1)))"
-
-
-def _nullable(batch: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.record_batch(batch.columns, names=batch.schema.names)
+    def _to_block(
+        self, other: int, balls: _Balls, places: np.ndarray, floors: np.ndarray, depths: np.ndarray
+    ) -> Iterator[Pack]:
+        """Balls as their lengths, the gaps from each register to the next, and the ranks."""
+        # A leading zero keeps the packs from being empty, so that all three arrive.
+        registers, ranks = [np.zeros(1, self._register_type)], [np.zeros(1, np.uint8)]
+        lengths = np.zeros(len(places), np.int32)
+        for slot, register, rank in _above(balls, places, floors, depths):
+            lengths += np.bincount(slot, minlength=len(places))
+            registers.append(register)
+            ranks.append(rank)
+        gaps = np.diff(np.concatenate(registers), prepend=registers[0]) & 2**self.bits - 1
+        yield Pack(other, FROM_FRIENDS, lengths)
+        yield Pack(other, "gaps", gaps)
+        yield Pack(other, "ranks", np.concatenate(ranks))
+
+    def _to_hubs(
+        self, block: Block, balls: _Balls, floors: np.ndarray, depths: np.ndarray
+    ) -> Iterator[Pack]:
+        """For each hub, the union of the balls of their friends in this block."""
+        hubs, into = np.unique(block.hubs, return_inverse=True)
+        for share in self._shares(len(hubs), _SEARCHED_AT_ONCE):
+            edges = slice(*np.searchsorted(into, [share.start, share.stop]))
+            senders, rows = block.hub_senders[edges], (into[edges] - share.start) << self.bits
+            ranks = np.zeros((len(hubs[share]), 2**self.bits), np.uint8)
+            for edge, register, rank in _above(balls, senders, floors, depths[senders]):
+                np.maximum.at(ranks.ravel(), rows[edge] | register, rank)
+            row, register = (column.astype(np.int32) for column in np.nonzero(ranks))
+            found = records(id=hubs[share][row], register=register, rank=ranks[row, register])
+            yield from block.to_owners("to hubs", found, found["id"])
+
+    def _shares(self, users: int, registers: int) -> Iterator[slice]:
+        """Runs of users whose sketches come to about so many ``registers``."""
+        size = max(registers >> self.bits, 1)
+        return (slice(first, min(first + size, users)) for first in range(0, users, size))
+
+    def _balls(self, hops: int, block: Block, mail: Mail) -> _Balls:
+        floors, depth, parts = self._floors(hops), mail.read(KEPT, np.int32), []
+        for share in self._shares(len(depth), _UNITED_AT_ONCE if hops else _SEARCHED_AT_ONCE):
+            united = self._united(block, mail, share)
+            for rows in self._shares(len(united), _SEARCHED_AT_ONCE):
+                parts.append(self._measured(floors, united[rows], depth[share][rows]))
+        lengths, *columns = map(np.concatenate, zip(*parts))
+        return _Balls(np.append(0, np.cumsum(lengths)), *columns)
+
+    def _united(self, block: Block, mail: Mail, share: slice) -> np.ndarray:
+        """All registers of a ``share`` of the users, from themselves and from what has arrived."""
+        users = block.users[share]
+        united = np.zeros((len(users), 2**self.bits), np.uint8)
+        register, rank = _entries(users, self.bits)
+        united[np.arange(len(users)), register] = rank
+        for _, sent in mail.each("to hubs", _HUB_ENTRY):
+            own = sent[(users[0] <= sent["id"]) & (sent["id"] <= users[-1])]
+            np.maximum.at(united, (np.searchsorted(users, own["id"]), own["register"]), own["rank"])
+        for (_, lengths, edges, slots), (_, gaps), (_, ranks) in zip(
+            block.by_origin(mail, np.int32),
+            mail.each("gaps", self._register_type),
+            mail.each("ranks", np.uint8),
+            strict=True,
+        ):
+            registers = np.cumsum(gaps[1:], dtype=gaps.dtype) & 2**self.bits - 1
+            rows = block.receivers[edges].astype(np.int64) - share.start
+            is_own = (0 <= rows) & (rows < len(users))
+            rows = rows[is_own] << self.bits
+            for edge, at in members(lengths, slots[is_own]):
+                np.maximum.at(united.ravel(), rows[edge] | registers[at], ranks[1:][at])
+        return united
+
+    def _measured(self, floors: np.ndarray, united: np.ndarray, depth: np.ndarray) -> tuple:
+        """The lengths, registers and ranks of some users' balls, and their sketches' sizes."""
+        at, users = np.flatnonzero(united > floors[depth]), len(united)
+        row, register, rank = at >> self.bits, at & 2**self.bits - 1, united.ravel()[at]
+        below, weights = floors[depth[row], register], np.append(0, 0.5 ** np.arange(1, 64))
+        gained = np.bincount(row, weights[rank] - weights[below], users)
+        empty = (floors == 0).sum(axis=1)[depth] - np.bincount(row, below == 0, users)
+        sizes = _sizes(weights[floors].sum(axis=1)[depth] + gained, empty, 2**self.bits)
+        return np.bincount(row, minlength=users), register.astype(self._register_type), rank, sizes
+
+
+def _depths(blocks: Blocks, max_hops: int, state: IterationState) -> DataFrame:
+    """Saved packs with each user's depth, where all beyond ``max_hops`` are ``max_hops + 1``."""
+    best = blocks.rows(None, _best_connected, "user_id bigint, friend_count bigint")
+    centre = best.selectExpr("max(struct(friend_count, user_id)).user_id").first()[0]
+    packs = blocks.step(
+        None, lambda block, _: _call(block, np.where(block.users == centre, 0, max_hops + 1), 0)
+    )
+    for hops in range(1, max_hops + 1):
+        packs = blocks.step(packs, partial(_deepen, hops, max_hops))
+        if hops == max_hops or hops % _STEPS_PER_SAVE == 0:
+            packs, _ = state.advance(packs)
+    return packs
+
+
+def _best_connected(block: Block, _: None) -> dict:
+    best = [block.list_sizes.argmax()]
+    return {"user_id": block.users[best], "friend_count": block.list_sizes[best]}
+
+
+def _call(block: Block, depth: np.ndarray, hops: int) -> Iterator[Pack]:
+    """Have the users who were reached at ``hops`` tell their friends."""
+    yield block.keep(depth.astype(np.int32))
+    yield from block.to_friends(depth == hops)
+    yield from block.sums_to_hubs(depth == hops)
+
+
+def _deepen(hops: int, max_hops: int, block: Block, mail: Mail) -> Iterator[Pack]:
+    """One step of the search. The last tells each sender their deepest friend's depth here."""
+    depth, is_called = mail.read(KEPT, np.int32), block.sums(mail, mail.read(FROM_FRIENDS, bool))
+    depth = np.where(is_called > 0, np.minimum(depth, hops), depth)
+    if hops < max_hops:
+        yield from _call(block, depth, hops)
+        return
+    yield block.keep(depth)
+    for origin, calls, edges, slots in block.by_origin(mail, bool):
+        deepest = np.zeros(len(calls), np.int32)
+        np.maximum.at(deepest, slots, depth[block.receivers[edges]])
+        yield Pack(origin, "deepest", deepest)
+
+
+def _ring_entries(bits: int, block: Block, mail: Mail) -> dict:
+    register, rank = (column.astype(np.int32) for column in _entries(block.users, bits))
+    return {"depth": mail.read(KEPT, np.int32), "register": register, "rank": rank}
+
+
+def _entries(users: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's register and rank: their hash's low bits, and the place of its next one-bit."""
+    hashes = xxhash64(users).view(np.uint64)
+    rest = hashes >> bits | 2**62
+    return (hashes & 2**bits - 1).astype(np.int64), np.bitwise_count(rest ^ (rest - 1))
+
+
+def _above(
+    balls: _Balls, places: np.ndarray, floors: np.ndarray, depths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Where the balls at ``places`` exceed the floors at ``depths``: index, register and rank."""
+    for which, at in members_at(balls.starts, places):
+        register, rank = balls.registers[at], balls.ranks[at]
+        rises = rank > floors[depths[which], register]
+        yield which[rises], register[rises], rank[rises]
 
 
 def _sizes(weight: np.ndarray, empty: np.ndarray, registers: int) -> np.ndarray:

@@ -7,7 +7,16 @@ import pytest
 
 from kithnet.functions.hashes import xxhash64
 from kithnet.learning.embeddings import user_embeddings
-from kithnet.operators import communities, cores, distances, estimates, influence, mutual, two_hop
+from kithnet.operators import (
+    communities,
+    cores,
+    distances,
+    estimates,
+    influence,
+    mutual,
+    sketches,
+    two_hop,
+)
 from kithnet.operators.sharding import assign_shards
 from kithnet.plans import blocks
 from kithnet.plans.skew import Hubs
@@ -199,3 +208,34 @@ def test_scattered_names_of_mutual_friends_travel_by_user(graph):
     assert rows_of(named.select("user_a", "user_b", "mutual_profiles.user_id")) == rows_of(lists)
     places = set(rows_of(named.selectExpr("user_a", "spark_partition_id()")))
     assert len(places) == 4 and len({task for _, task in places}) > 1
+
+
+def test_three_hop_reach_shuffles_no_row_for_each_edge(graph):
+    _, cost = per_edge(rows_shuffled_by, graph, estimates.reach_estimates)
+    assert cost < 0.5
+
+
+@pytest.mark.parametrize(("hops", "bits"), [(3, 10), (5, 6)])
+def test_packed_sketches_equal_whole_ones(crowded, friendships, small_blocks, hops, bits):
+    far_off = [(-(2**63), 2**63 - 1), *((USERS, USERS + fan) for fan in range(1, 30))]
+    friends = brute_force.friends_of(friendships + far_off)
+    users = np.array(sorted(friends))
+    whole = np.zeros((len(users), 2**bits), np.uint8)
+    for row, hashed in zip(whole, xxhash64(users).view(np.uint64).tolist()):
+        rest, register = divmod(hashed, 2**bits)
+        row[register] = (rest & -rest).bit_length()
+    closed = [np.searchsorted(users, [user, *friends[user]]) for user in users]
+    for _ in range(hops):
+        whole = np.array([whole[places].max(axis=0) for places in closed])
+    weights = np.where(whole > 0, 0.5**whole, 0).sum(axis=1)
+    sizes = sketches._sizes(weights, (whole == 0).sum(axis=1), 2**bits)
+    graph = graph_of(crowded, friendships + far_off)
+    assert rows_of(estimates.reach_estimates(graph, hops, bits)) == [
+        (user, len(friends[user]), max(size - 1, len(friends[user])))
+        for user, size in zip(users, sizes)
+    ]
+
+
+def test_sketches_too_wide_to_unite_at_once_are_nearly_exact(graph, friends):
+    rows = rows_of(estimates.reach_estimates(graph, hops=2, sketch_bits=17))
+    assert {user: n for user, _, n in rows} == pytest.approx(reach(friends, 2), rel=0.02, abs=2)

@@ -1,11 +1,13 @@
 """Iterations and reports move few rows and bytes for each friendship, and still agree."""
 
+from datetime import datetime
 from random import Random
 
 import numpy as np
 import pytest
 
 from kithnet.functions.hashes import xxhash64
+from kithnet.jobs.stores import TopPairStore
 from kithnet.learning.embeddings import user_embeddings
 from kithnet.operators import (
     communities,
@@ -17,12 +19,22 @@ from kithnet.operators import (
     sketches,
     two_hop,
 )
+from kithnet.operators.packed_triangles import packed_mutual_counts
 from kithnet.operators.sharding import assign_shards
 from kithnet.plans import blocks
+from kithnet.plans.pruning import sieved
 from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import materialize
 from tests import brute_force
-from tests.helpers import bytes_shuffled_by, graph_of, rows_of, rows_shuffled_by, session_with
+from tests.helpers import (
+    bytes_shuffled_by,
+    frame,
+    graph_of,
+    rows_of,
+    rows_shuffled_by,
+    session_with,
+    two_sided,
+)
 
 USERS, CIRCLE, HUB = 4000, 20, -1
 
@@ -239,3 +251,47 @@ def test_packed_sketches_equal_whole_ones(crowded, friendships, small_blocks, ho
 def test_sketches_too_wide_to_unite_at_once_are_nearly_exact(graph, friends):
     rows = rows_of(estimates.reach_estimates(graph, hops=2, sketch_bits=17))
     assert {user: n for user, _, n in rows} == pytest.approx(reach(friends, 2), rel=0.02, abs=2)
+
+
+def test_packed_mutual_counts_equal_brute_force(crowded, friendships, small_blocks):
+    pairs = [*friendships, (-(2**63), 0), (-(2**63), 2**63 - 1), (0, 2**63 - 1)]
+    with packed_mutual_counts(graph_of(crowded, pairs)) as counts:
+        assert rows_of(counts) == brute_force.mutual_counts(brute_force.friends_of(pairs))
+
+
+def test_rows_are_sorted_and_rid_of_copies_in_packs(skewed, small_blocks):
+    user = "if(id % 2 = 0, 7, xxhash64(id % 30000)) AS user_id"
+    rows = skewed.range(90_000).selectExpr(user, "if(id < 60000, id % 30000, 0) AS friend_id")
+    ranges, found = blocks.sorted_distinct(rows).selectExpr("spark_partition_id()", "*"), []
+    assert rows_shuffled_by(skewed, lambda: found.extend(ranges.collect())) < 500
+    assert [row[1:] for row in found] == rows_of(rows.distinct())
+    assert np.bincount([row[0] for row in found]).max() < 15_000
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(skewed):
+    rows = skewed.range(50_000).selectExpr("xxhash64(id) AS user_id", "id % 10 AS part")
+    table = materialize(rows, "table")
+    wanted = table.where("part = 0").union(skewed.sql("VALUES (NULL, 0)"))
+    kept = dict(rows_of(sieved(table, wanted, ["user_id"]).groupBy("part").count()))
+    assert kept.pop(0) == 5000 and sum(kept.values()) < 4500
+
+
+def test_a_key_behind_many_copies_of_another_is_not_pruned_away(skewed):
+    table = materialize(skewed.range(50_000).selectExpr("id", "xxhash64(id) AS filler"), "table")
+    few = skewed.range(0, 1000, 1, 1).selectExpr("id div 999 AS id")
+    assert rows_of(sieved(table, few, ["id"]).select("id")) == [(0,), (1,)]
+
+
+def test_a_batch_too_large_to_name_shuffles_little_of_the_store(graph, friendships, tmp_path):
+    session = graph.edges.sparkSession
+    ids = xxhash64(np.array(friendships).ravel()).reshape(-1, 2)
+    pairs = list(map(tuple, np.sort(ids).tolist()))
+    ended, begun, now = pairs[::80], pairs[1::80], datetime(2020, 1, 1)
+    changes = [(*pair, "remove") for pair in ended] + [(*e, "add") for e in two_sided(begun)]
+    batch = frame(session, "friend_changes", [(n, *c, now, now) for n, c in enumerate(changes)])
+    store = TopPairStore(session, str(tmp_path))
+    store.start_with(frame(session, "friend_links", two_sided(set(pairs) - set(begun))))
+    cost = rows_shuffled_by(session, lambda: store.apply(batch)) / (2 * len(pairs))
+    after = brute_force.friends_of(set(pairs) - set(ended))
+    assert rows_of(store.read()) == brute_force.mutual_counts(after)
+    assert cost < 2.5

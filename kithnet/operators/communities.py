@@ -14,7 +14,7 @@ from kithnet.errors import NotConvergedError
 from kithnet.functions.hashes import xxhash64
 from kithnet.operators.components import name_groups
 from kithnet.operators.graph import PAIR, FriendGraph, both_directions
-from kithnet.operators.triangles import mutual_counts
+from kithnet.operators.packed_triangles import packed_mutual_counts
 from kithnet.plans.blocks import FROM_FRIENDS, KEPT, Block, Mail, Pack, in_blocks, records, tallied
 from kithnet.plans.staging import IterationState, materialize
 
@@ -37,7 +37,8 @@ def friend_communities(
     for having many friends, so a hub can't flood the network with its label. If that share stops
     rising for ``patience`` steps, the job fails and does not return unsettled labels.
     """
-    graph = graph.with_friendships(mutual_counts(graph)).saved()
+    with packed_mutual_counts(graph) as counts:
+        graph = graph.with_friendships(counts).saved()
     state, best, best_step = IterationState("communities"), 0.0, 0
     with in_blocks(both_directions(graph.friendships), graph.hubs, "1 + mutual_count") as blocks:
         packs = blocks.step(None, lambda block, _: _announce(block, block.users))
@@ -66,15 +67,26 @@ def community_summary(graph: FriendGraph, communities: DataFrame) -> DataFrame:
     """
     graph = graph.saved()
     all_ends = 2 * graph.friendships.count()
-    ends = graph.attach_to_ends(graph.friendships.select(*PAIR), communities, "inner")
-    inside = "count_if(community_id = friend_community_id)"
+    members = communities.select("user_id", "community_id")
+    ends = graph.attach_to_ends(graph.friendships.select(*PAIR), members, "inner")
+    sizes = communities.selectExpr("community_id", "NULL", "community_size", "false")
     return (
-        both_directions(ends, "community_id", "community_size")
-        .groupBy("community_id", "community_size")
+        both_directions(ends, "community_id")
+        .selectExpr("community_id", "friend_community_id", "NULL AS size", "true AS is_end")
+        .union(sizes)
+        .groupBy("community_id")
         .agg(
-            F.expr(f"{inside} div 2 AS inside_friendships"),
-            F.expr(f"count(*) - {inside} AS outside_friendships"),
-            F.expr(f"{inside} / {all_ends} - pow(count(*) / {all_ends}, 2) AS modularity"),
+            F.expr("max(size) AS community_size"),
+            F.expr("count_if(community_id = friend_community_id) AS inside"),
+            F.expr("count_if(is_end) AS ends"),
+        )
+        .where("ends > 0")
+        .selectExpr(
+            "community_id",
+            "community_size",
+            "inside div 2 AS inside_friendships",
+            "ends - inside AS outside_friendships",
+            f"inside / {all_ends} - pow(ends / {all_ends}, 2) AS modularity",
         )
     )
 

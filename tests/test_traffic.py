@@ -295,3 +295,12 @@ def test_a_batch_too_large_to_name_shuffles_little_of_the_store(graph, friendshi
     after = brute_force.friends_of(set(pairs) - set(ended))
     assert rows_of(store.read()) == brute_force.mutual_counts(after)
     assert cost < 2.5
+
+
+def test_a_community_summary_shuffles_each_friendship_only_twice_as_a_row(graph, friends):
+    def summary(graph):
+        return communities.community_summary(graph, communities.friend_communities(graph))
+
+    rows, cost = per_edge(rows_shuffled_by, graph, summary)
+    assert sum(2 * row[2] + row[3] for row in rows) == sum(map(len, friends.values()))
+    assert cost < 2

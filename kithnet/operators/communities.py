@@ -103,17 +103,27 @@ def _announce(block: Block, labels: np.ndarray, settled: int = 0) -> Iterator[Pa
 
 
 def _count_votes(block: Block, mail: Mail) -> Iterator[Pack]:
-    """Send each user the best of the labels whose votes for them have met in this block."""
+    """Find each user the best of the labels whose votes for them have met in this block.
+
+    That decides for an ordinary user, so only the bits in which it differs from their label are
+    kept, which are mostly none. A hub's candidates go to the hub.
+    """
     labels, voters = mail.read(KEPT, np.int64), mail.read(FROM_FRIENDS, _VOTER)
     votes = _votes(block.users[block.receivers], voters[block.slots], block.weights)
     votes = np.concatenate([votes, _own_votes(block, labels), mail.read("votes", _VOTE)])
     winners = _winners(tallied(votes))
+    ordinary, moves = np.flatnonzero(np.bincount(block.receivers)), np.zeros_like(labels)
+    is_final = np.isin(winners["user"], block.users[ordinary], assume_unique=True)
+    moves[ordinary] = winners["label"][is_final] ^ labels[ordinary]
     yield block.keep(labels)
-    yield from block.to_owners("winners", winners, winners["user"])
+    yield block.keep(moves, kind="moves")
+    yield from block.to_owners("winners", winners[~is_final], winners["user"][~is_final])
 
 
 def _adopt(block: Block, mail: Mail, draw: tuple[int, int]) -> Iterator[Pack]:
-    own, best = mail.read(KEPT, np.int64), _winners(mail.read("winners", _VOTE))["label"]
+    own, of_hubs = mail.read(KEPT, np.int64), _winners(mail.read("winners", _VOTE))
+    best = own ^ mail.read("moves", np.int64)
+    best[np.searchsorted(block.users, of_hubs["user"])] = of_hubs["label"]
     rests = xxhash64(block.users, *draw) % _RESTING_ONE_IN == 0
     return _announce(block, np.where(rests, own, best), np.count_nonzero(own == best))
 

@@ -304,3 +304,14 @@ def test_a_community_summary_shuffles_each_friendship_only_twice_as_a_row(graph,
     rows, cost = per_edge(rows_shuffled_by, graph, summary)
     assert sum(2 * row[2] + row[3] for row in rows) == sum(map(len, friends.values()))
     assert cost < 2
+
+
+def test_only_the_winning_labels_of_hubs_travel_with_their_ids(graph):
+    def named(_, mail):
+        return {"user_id": np.unique(mail.read("winners", vote)["user"])}
+
+    vote, announce = communities._VOTE, communities._announce
+    with blocks.in_blocks(graph.edges, graph.hubs) as parts:
+        packs = parts.step(None, lambda block, _: announce(block, block.users))
+        packs = parts.step(packs, communities._count_votes)
+        assert rows_of(parts.rows(packs, named, "user_id bigint")) == [(HUB,)]

@@ -21,10 +21,11 @@ from kithnet.operators import (
 )
 from kithnet.operators.packed_triangles import packed_mutual_counts
 from kithnet.operators.sharding import assign_shards
-from kithnet.plans import blocks
+from kithnet.plans import blocks, sizes
 from kithnet.plans.pruning import sieved
 from kithnet.plans.skew import Hubs
 from kithnet.plans.staging import materialize
+from kithnet.sources import reports
 from tests import brute_force
 from tests.helpers import (
     bytes_shuffled_by,
@@ -222,6 +223,39 @@ def test_scattered_names_of_mutual_friends_travel_by_user(graph):
     assert len(places) == 4 and len({task for _, task in places}) > 1
 
 
+def test_more_mutual_lists_are_named_by_more_tasks_of_the_same_size(graph, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "_BYTES_PER_PARTITION", 2**17)
+    session = graph.edges.sparkSession
+    people = session.range(4).selectExpr("id AS user_id", "'x' AS name", "'TX' AS state")
+
+    def pairs_per_task(count):
+        ids, path = ("xxhash64(id) AS user_a", "xxhash64(id, 1) AS user_b"), f"{tmp_path}/{count}"
+        lists = session.range(count).selectExpr(*ids, "array(1L, 2L) AS mutual_friends")
+        reports.write_text(lists, path, reports.MUTUAL_FRIENDS)
+        stored = reports.read_mutual_friends(session, path)
+        named = mutual.attach_profiles(stored, people, graph.hubs)
+        return np.bincount([task for (task,) in rows_of(named.selectExpr("spark_partition_id()"))])
+
+    few, many = pairs_per_task(6000), pairs_per_task(18_000)
+    assert (few.sum(), many.sum()) == (6000, 18_000)
+    assert many.max() < 1.3 * few.max()
+
+
+def test_odd_lists_and_profiles_are_named_alike_in_many_tasks(graph, monkeypatch):
+    monkeypatch.setattr(sizes, "_BYTES_PER_PARTITION", 1)
+    session = graph.edges.sparkSession
+    lists = session.createDataFrame(
+        [(HUB, 5, [2, 1, 9]), (3, 4, [1, None]), (3, 4, [1]), (5, 6, []), (6, 7, None)],
+        "user_a bigint, user_b bigint, mutual_friends array<bigint>",
+    )
+    people = frame(session, "user_profiles", [(1, "x", "", "TX"), (2,), (None, "y", "", "OH")])
+    named = mutual.attach_profiles(lists, people, graph.hubs)
+    assert rows_of(named.select("user_a", "user_b", "mutual_profiles.name")) == [
+        (HUB, 5, ["x", None]),
+        (3, 4, ["x", "x"]),
+    ]
+
+
 def test_three_hop_reach_shuffles_no_row_for_each_edge(graph):
     _, cost = per_edge(rows_shuffled_by, graph, estimates.reach_estimates)
     assert cost < 0.5

requested_connection_degree: shuffle friend lists instead of a row per friend

Symptom: answering many requests shuffles about 13 times the bytes that it reads.
Evidence: each pair sent one wide row per friend to be looked up, 39 of 70 MB on 0.005 GB of input, and the friendships were shuffled as rows five times, another 18 MB.
Fix: when neither the graph nor the requests fit a broadcast, save the friend lists once and send a pair's list as one row. A hub's list is split over bounded rows, and the pairs of a much-asked user are spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1267 -> 1024 s, shuffle 8.67 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.92 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 336 -> 260 MB; at 6 GB of input CPU 5539 -> 4099 s, shuffle 53.46 -> 27.98 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 11.40 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 772 MB; with hot keys, at 1 GB of input CPU 909 -> 964 s, shuffle 5.76 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kithnet.functions.ids import ordered_pair
 from kithnet.plans.sizes import fits_broadcast
-from kithnet.plans.skew import Hubs
+from kithnet.plans.skew import SALT, Hubs
 from kithnet.plans.staging import materialize
 
 ENTRY = ["user_id", "friend_id"]
@@ -90,6 +90,7 @@ class FriendGraph:
     friendships: DataFrame
     hubs: Hubs
     is_saved: bool = False
+    lists: DataFrame | None = None
 
     @classmethod
     def from_links(cls, links: DataFrame, dated: bool = False) -> FriendGraph:
@@ -104,9 +105,21 @@ class FriendGraph:
             return self
         return FriendGraph(materialize(self.friendships, "friendships"), self.hubs, True)
 
+    def with_lists(self) -> FriendGraph:
+        """The same graph with saved ``lists``, for operators that ask about many pairs.
+
+        ``lists`` is ``(owner, salt, ids)``. An ordinary user's friends are one row, and a hub's
+        are dealt over as many rows as it has salts.
+        """
+        dealt = self.hubs.deal(self.edges.toDF("owner", "id"), ["owner"], spread="id")
+        # Gathering before the shuffle would make each task sort all that it reads.
+        by_owner = dealt.repartition("owner", SALT).groupBy("owner", SALT)
+        lists = by_owner.agg(F.expr("sort_array(collect_list(id)) AS ids"))
+        return replace(self, lists=materialize(lists, "lists"))
+
     def with_friendships(self, friendships: DataFrame) -> FriendGraph:
         """A graph of some or all of the same friendships, possibly with other columns."""
-        return replace(self, friendships=friendships, is_saved=False)
+        return replace(self, friendships=friendships, is_saved=False, lists=None)
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -15,7 +15,14 @@ from kithnet.functions.dates import micros, period_number
 from kithnet.functions.ids import ordered_pair
 from kithnet.operators.changes import USABLE_FRIEND_CHANGE
 from kithnet.operators.graph import PAIR, FriendGraph
-from kithnet.operators.pairs import connected_pairs, describe_pairs, shared_friends, smaller_first
+from kithnet.operators.pairs import (
+    connected_pairs,
+    describe_pairs,
+    shared_friends,
+    smaller_first,
+    steps_from,
+)
+from kithnet.plans.sizes import fits_broadcast
 from kithnet.plans.skew import lookup, lookup_distinct
 from kithnet.plans.staging import materialize
 
@@ -82,8 +89,10 @@ def connection_degrees(graph: FriendGraph, requests: DataFrame) -> DataFrame:
     ``degree`` is the length of the shortest chains of friendships if that is at most three,
     otherwise null, and ``route_count`` is the number of such chains.
     """
-    graph = graph.saved()
-    near = materialize(describe_pairs(graph, requested_pairs(requests)), "pairs")
+    graph, pairs = graph.saved(), requested_pairs(requests)
+    if not fits_broadcast(graph.friendships) and not fits_broadcast(pairs):
+        graph = graph.with_lists()
+    near = materialize(describe_pairs(graph, pairs), "pairs")
     distant = near.where("NOT are_friends AND mutual_count = 0")
     return near.join(_three_step_routes(graph, distant), PAIR, "left").selectExpr(
         *PAIR,
@@ -132,7 +141,7 @@ def _three_step_routes(graph: FriendGraph, pairs: DataFrame) -> DataFrame:
     After a first step from the smaller user, the routes on are the mutual friends of where it
     lands and the other user.
     """
-    first_steps = graph.hubs.join(graph.edges, smaller_first(pairs, graph.hubs), "user_id").select(
+    first_steps = steps_from(graph, smaller_first(pairs, graph.hubs)).select(
         "user_id", "other_id", *ordered_pair("friend_id", "other_id")
     )
     first_steps = materialize(first_steps, "first-steps")

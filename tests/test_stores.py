@@ -7,6 +7,7 @@ import pytest
 from kithnet.jobs import stores
 from kithnet.operators.history import profiles_at
 from kithnet.plans import pruning
+from kithnet.plans.staging import materialize
 from kithnet.queries import inputs
 from kithnet.queries.catalog import DEFINITIONS
 from kithnet.streaming import activity, export_counts
@@ -86,6 +87,23 @@ def test_reading_by_key_loses_no_change(skewed, odd_dir, tmp_path, monkeypatch,
     assert rows_of(store.changed_since(0)) == rows_of(expected)
 
 
+def test_storing_entries_reads_them_twice(spark, ring, tmp_path):
+    links, store = materialize(ring, "links"), stores.LinkStore(spark, str(tmp_path))
+    assert rows_read_by(spark, lambda: store.start_with(links)) < 2.1 * ENTRIES
+    assert store.read().count() == ENTRIES
+
+
+@pytest.mark.parametrize(
+    ("links", "stored"),
+    [([], []), ([(2, 1), (1, None), (None, 2), (2, 1), (1, 1)], [(1, 1, None), (2, 1, None)])],
+    ids=["none", "nulls and copies"],
+)
+def test_entries_too_few_to_sample_are_stored(spark, tmp_path, links, stored):
+    store = stores.LinkStore(spark, str(tmp_path))
+    store.start_with(frame(spark, "friend_links", links))
+    assert rows_of(store.read()) == stored
+
+
 def test_one_change_by_a_hub_reads_little_of_the_counts(spark, ring, tmp_path):
     store = stores.TopPairStore(spark, str(tmp_path), k=2)
     store.start_with(ring)
